@@ -80,6 +80,14 @@ class Table:
     def read_or_empty(self, ddl: str) -> DataFrame:
         return self.read() if self.exists() else small_frame(self.spark, [], ddl)
 
+    def create_if_absent(self, ddl: str) -> "Table":
+        """Create the table without rows, so that readers find it before the first write."""
+        if not self.exists():
+            folder = self._new_folder(_WHOLE)
+            folder.put(_COLUMNS_FILE, ddl.encode())
+            self._declare(folder)
+        return self
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the table's rows and schema, or create it."""
         self._declare(self._write(rows, _WHOLE))
@@ -137,8 +145,11 @@ class Table:
             f"SELECT {', '.join(names)} FROM {self.name} WHERE {self._is_partition(partition)}"
         )
 
+    def _new_folder(self, kind: str) -> Folder:
+        return self._writes / f"{time.time_ns()}-{uuid.uuid4().hex[:8]}-{kind}"
+
     def _write(self, rows: DataFrame, kind: str) -> Folder:
-        folder = self._writes / f"{time.time_ns()}-{uuid.uuid4().hex[:8]}-{kind}"
+        folder = self._new_folder(kind)
         rows.write.parquet(folder.path, partitionBy=self.partition_by)
         folder.put(_COLUMNS_FILE, rows.schema.toNullable().toDDL().encode())
         return folder

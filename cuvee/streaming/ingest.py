@@ -8,6 +8,7 @@ from cuvee.sources.delimited import scan_text
 from cuvee.sources.folders import Folder
 from cuvee.sources.warehouse import Warehouse
 from cuvee.streaming.job import MAX_FILES_PER_BATCH, StreamJob
+from cuvee.wine import FILE_MEASUREMENTS
 
 TRAINING_TABLE = "streamed_training_rows"
 QUARANTINE_TABLE = "streamed_quarantine"
@@ -16,8 +17,14 @@ QUARANTINE_TABLE = "streamed_quarantine"
 def ingest_files(warehouse: Warehouse, source: str) -> StreamJob:
     """Append each new file's trainable lines to one table and its malformed lines to another."""
     folder = Folder(warehouse.spark, source)
-    training = warehouse.table(TRAINING_TABLE, partition_by="batch_id")
-    quarantine = warehouse.table(QUARANTINE_TABLE, partition_by="batch_id")
+    measured = ", ".join(f"{name} double" for name in FILE_MEASUREMENTS)
+    training = warehouse.table(TRAINING_TABLE, partition_by="batch_id").create_if_absent(
+        f"file_id bigint, line_no bigint, {measured}, quality int, is_red int, batch_id bigint"
+    )
+    quarantine = warehouse.table(QUARANTINE_TABLE, partition_by="batch_id").create_if_absent(
+        "file_id bigint, file_path string, line_no bigint, problem string, line string, "
+        "batch_id bigint"
+    )
 
     def write(text: DataFrame, batch_id: int) -> None:
         with parsed_lines(text, folder) as parsed, cached(parsed):

@@ -21,7 +21,9 @@ def watch_missing_values(
     warehouse: Warehouse, arrivals: DataFrame, features: Sequence[str]
 ) -> StreamJob:
     """Per day of measurement and feature: the number of reports and of missing values."""
-    table = warehouse.table(DAILY_MISSING, partition_by="month")
+    table = warehouse.table(DAILY_MISSING, partition_by="month").create_if_absent(
+        "measured_on date, feature string, n_rows bigint, n_missing bigint, month string"
+    )
     daily = (
         arrivals.select("arrival_id", "measured_at", *features)
         .dropDuplicates(["arrival_id"])
@@ -50,7 +52,9 @@ def watch_weekly_auc(
     """
     keys = ["version_id", "week_start"]
     sketches = warehouse.table(WEEKLY_SKETCHES, partition_by="week_start")
-    figures = warehouse.table(WEEKLY_AUC, partition_by="week_start")
+    figures = warehouse.table(WEEKLY_AUC, partition_by="week_start").create_if_absent(
+        "version_id bigint, n_pos bigint, n_neg bigint, auc double, week_start date"
+    )
 
     def write(scores: DataFrame, batch_id: int) -> None:
         sketch = merge_sketches(score_sketch(scores, keys, max_error), keys)
@@ -70,7 +74,10 @@ def watch_sweep_leaders(
     warehouse: Warehouse, runs: DataFrame, k: int = 3, n_buckets: int = 8
 ) -> StreamJob:
     """The `k` best trials of every sweep. The standings themselves are the only state."""
-    table = warehouse.table(SWEEP_LEADERS, partition_by="bucket")
+    table = warehouse.table(SWEEP_LEADERS, partition_by="bucket").create_if_absent(
+        "parent_run_id string, place int, run_id string, start_time timestamp_ntz, auc double, "
+        "bucket int"
+    )
     bucket = F.pmod(F.hash("parent_run_id"), F.lit(n_buckets)).alias("bucket")
     trials = scored_trials(runs).select("parent_run_id", "run_id", "start_time", "auc", bucket)
 

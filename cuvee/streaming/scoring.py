@@ -31,7 +31,9 @@ def score_with_champion(
 
     A promotion needs no restart, and a batch that was already written keeps its predictions.
     """
-    table = warehouse.table(CHAMPION_PREDICTIONS, partition_by="batch_id")
+    table = warehouse.table(CHAMPION_PREDICTIONS, partition_by="batch_id").create_if_absent(
+        "arrival_id bigint, version_id bigint, prediction double, batch_id bigint"
+    )
     load = lru_cache(maxsize=1)(registry.load)
 
     def write(reports: DataFrame, batch_id: int) -> None:
