@@ -59,6 +59,7 @@ class TaskRows:
         self.labels = joined("labels", np.int8)
         stored = joined("margins", np.float64)
         self._restart(stored if len(stored) else np.zeros(len(self.labels)))
+        self.mark()
 
     def histograms(self, tree: BinnedTree, nodes: np.ndarray) -> np.ndarray:
         """Sums of the log loss's gradients and hessians by open node, feature and bin."""
@@ -73,6 +74,17 @@ class TaskRows:
         likelihood = np.abs(1 - self.labels - self._probabilities)
         return float(_to_grain(-np.log(np.maximum(likelihood, 1e-16))).sum())
 
+    def mark(self) -> None:
+        """Remember the present scores."""
+        self._marked = self._probabilities
+
+    def auc_at_mark(self) -> float | None:
+        """The exact AUC of the marked scores, which spares scoring these rows a second time."""
+        _, score = np.unique(self._marked, return_inverse=True)
+        pos, neg = np.bincount(score, self.labels), np.bincount(score, 1 - self.labels)
+        pairs = pos.sum() * neg.sum()
+        return float((pos * (neg.cumsum() - neg / 2)).sum() / pairs) if pairs else None
+
     def _restart(self, margins: np.ndarray) -> None:
         self.margins = margins
         self._probabilities = sigmoid(margins)

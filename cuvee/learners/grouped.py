@@ -18,7 +18,7 @@ from cuvee.learners.forest import ForestParams, fit_forest
 from cuvee.learners.growth import N_BINS, Descent, GrowthRule, edge_table, grow_tree, to_bins
 from cuvee.models.signature import Signature
 from cuvee.models.trees import FOREST, Tree, TreeEnsemble, feature_matrix, nodes_column
-from cuvee.session import Scratch, concurrently
+from cuvee.session import Scratch, concurrently, shuffle_width
 from cuvee.sources.tables import NODES_TYPE
 
 MAX_ROWS_IN_ONE_TASK = 200_000
@@ -83,7 +83,7 @@ def fit_forest_per_group(
     (
         train.where(is_small)
         .select(group, "position", signature.pack().alias("features"), "label")
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), group)
+        .repartition(shuffle_width(spark), group)
         .groupBy(group)
         .applyInArrow(fit_small, columns)
         .write.parquet((forests / "small").path)

@@ -109,8 +109,9 @@ class Descent:
         """The node that each row has reached in the tree as it now stands."""
         flat = self._bins.ravel()
         while self._depth < tree.depth:
-            own_bin = flat[self._row_start + tree.feature[self._node]]
-            self._node = tree.left[self._node] + (own_bin > tree.last_left_bin[self._node])
+            node = self._node
+            own_bin = flat.take(self._row_start + tree.feature.take(node))
+            self._node = tree.left.take(node) + (own_bin > tree.last_left_bin.take(node))
             self._depth += 1
         return self._node
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from cuvee.functions.columns import column
+from cuvee.functions.columns import column, quoted
 
 _WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
 
@@ -61,10 +61,10 @@ class Signature:
         if faults:
             raise SignatureError(f"The input does not fit the model: {'; '.join(faults)}")
 
-    def pack(self, replacing: Mapping[str, Column] | None = None) -> Column:
-        """The inputs as one array of doubles, optionally with some taken from elsewhere."""
-        replacing = replacing or {}
-        return F.array(*(replacing.get(n, column(n)).cast("double") for n in self.names))
+    def pack(self, stand_ins: Mapping[str, str] | None = None) -> Column:
+        """The inputs as one array of doubles; `stand_ins` names other columns for some of them."""
+        sources = ((stand_ins or {}).get(name, name) for name in self.names)
+        return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in sources)})")
 
     def cast_inputs(self) -> dict[str, Column]:
         """Each numeric input in its declared type; null where it would be cut or overflow."""

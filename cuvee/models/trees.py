@@ -100,9 +100,9 @@ def leaf_sums(trees: Sequence[Tree], matrix: np.ndarray) -> np.ndarray:
         children = np.column_stack([tree.right, tree.left]).ravel()
         node = np.zeros(n_rows, np.intp)
         for _ in range(tree.depth()):
-            goes_left = values[row_start + offset[node]] <= tree.threshold[node]
-            node = children[2 * node + goes_left]
-        sums += tree.value[node]
+            goes_left = values.take(row_start + offset.take(node)) <= tree.threshold.take(node)
+            node = children.take(2 * node + goes_left)
+        sums += tree.value.take(node)
     return sums
 
 

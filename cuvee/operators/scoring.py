@@ -55,24 +55,23 @@ def measure(rows: DataFrame, models: Sequence[Model]) -> list[Row]:
 
 
 def with_donors(rows: DataFrame, key: str, features: Sequence[str], seed: int) -> DataFrame:
-    """Add `donor`, a struct of the features of another row; every row gives exactly once.
+    """Add `donor_<feature>`, the features of another row; every row gives exactly once.
 
     The rows are dealt by lot into small cycles and each takes from the next in its cycle. Any
     row is as likely a donor as any other, yet this takes one shuffle and no global order.
     """
     n_cycles = max(1, math.ceil(rows.count() / ROWS_PER_CYCLE))
     cycle = Window.partitionBy(F.pmod(lot(key, seed), F.lit(n_cycles))).orderBy(lot(key, seed), key)
-    own = F.struct(*(column(name).alias(name) for name in features))
-    return rows.withColumn("donor", F.coalesce(F.lead(own).over(cycle), F.first(own).over(cycle)))
+    own = F.struct(*(column(name).alias(f"donor_{name}") for name in features))
+    donor = F.coalesce(F.lead(own).over(cycle), F.first(own).over(cycle))
+    return rows.withColumn("_donor", donor).select("*", "_donor.*").drop("_donor")
 
 
 def permutation_importance(rows: DataFrame, key: str, model: TreeEnsemble, seed: int) -> DataFrame:
     """Per feature: the AUC that the model loses when that feature alone is shuffled."""
     signature = model.signature
     signature.check(rows)
-    shuffled = [
-        model.prediction(signature.pack({name: F.col("donor")[name]})) for name in signature.names
-    ]
+    shuffled = [model.prediction(signature.pack({n: f"donor_{n}"})) for n in signature.names]
     base, *results = _measure_columns(
         with_donors(rows, key, signature.names, seed), [model.prediction(), *shuffled]
     )

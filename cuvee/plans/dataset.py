@@ -75,6 +75,11 @@ def load_splits(warehouse: Warehouse, splits: Sequence[str] = SPLITS) -> Dataset
     return Dataset(features.join(labels, [key, "split"]), key, names)
 
 
+def split_sizes(warehouse: Warehouse) -> dict[str, int]:
+    sizes = dict(warehouse.table(LABEL_TABLE).read().groupBy("split").count().collect())
+    return {split: sizes.get(split, 0) for split in SPLITS}
+
+
 def store_lines(warehouse: Warehouse, lines: DataFrame, seed: int = SEED) -> None:
     """Split well-formed lines and store them, with the training features as the table to score."""
     keyed = trainable(lines).withColumn("row_key", F.concat_ws(":", "file_id", "line_no"))

@@ -44,24 +44,25 @@ def forest_run(
     return Run(FOREST_RUN, settings, {"auc": measured.auc}, fit.model, start_time=started), fit
 
 
-def boosted_run(
-    data: BoostingData, held_out: DataFrame, params: BoostingParams
-) -> tuple[Run, BoostedFit]:
-    """Boost with early stopping and measure the AUC on `held_out`."""
+def boosted_run(data: BoostingData, params: BoostingParams) -> tuple[Run, BoostedFit]:
+    """Boost with early stopping; the run's AUC is that on the validation rows."""
     started = now()
     fit = data.fit(params)
-    (measured,) = measure(held_out, [fit.model])
     settings = {**asdict(params), "n_train": data.n_train, "n_val": data.n_val}
-    metrics = {"auc": measured.auc, "n_rounds": len(fit.val_losses), "best_round": fit.best_round}
+    metrics = {"auc": fit.val_auc, "n_rounds": len(fit.val_losses), "best_round": fit.best_round}
     return Run(BOOSTED_RUN, settings, metrics, fit.model, fit.val_losses, start_time=started), fit
 
 
 def single_boosted_run(
     dataset: Dataset, judged_on: str = "val", params: BoostingParams = BoostingParams()
 ) -> tuple[Run, BoostedFit]:
-    """One `boosted_run` on the train split, stopped by the validation split."""
+    """One `boosted_run` on a dataset, with its AUC measured on the split `judged_on`."""
     with boosting_data(dataset.part("train"), dataset.part("val"), dataset.features) as data:
-        return boosted_run(data, dataset.part(judged_on), params)
+        run, fit = boosted_run(data, params)
+    if judged_on != "val":
+        (measured,) = measure(dataset.part(judged_on), [fit.model])
+        run = replace(run, metrics={**run.metrics, "auc": measured.auc})
+    return run, fit
 
 
 def train_candidates(

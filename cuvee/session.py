@@ -19,13 +19,14 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master and sizing come from `settings` or from spark-submit."""
-    defaults = {
+    standard = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     builder = SparkSession.builder.appName("cuvee")
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**standard, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -44,6 +45,16 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with.
+
+    Naming it in `repartition` keeps Spark from merging partitions that are small in bytes but
+    costly to process.
+    """
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 class Scratch(Folder):
     """A folder with a fresh name inside the shared folder."""
 

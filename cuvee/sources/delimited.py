@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cuvee.functions.fields import column_name, content
-from cuvee.session import Scratch, defaults
+from cuvee.session import Scratch, checkpoint, defaults, shuffle_width
 from cuvee.sources.folders import Folder
 
 SEPARATOR = ";"
@@ -29,6 +29,9 @@ LAYOUT = ("names", "folded", "collides")
 # An archived file is parsed in pieces of this many lines, so a huge one is shared among tasks.
 LINES_PER_PIECE = 2000
 
+# The headers of a folder's files are broadcast up to this size, and shuffled beyond it.
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 
 def read_csv(
     spark: SparkSession, paths: str | list[str], schema: str | None = None
@@ -76,7 +79,8 @@ def archive_lines(archive: DataFrame, keep: Sequence[str]) -> DataFrame:
         F.get(lines, 0).alias("header"),
         F.posexplode(F.transform(starts, lambda start: F.slice(lines, start, LINES_PER_PIECE))),
     ).withColumnsRenamed({"pos": "piece_no", "col": "piece"})
-    spread = _with_layout(pieces.repartition(*keep, "piece_no"))
+    n_tasks = shuffle_width(archive.sparkSession)
+    spread = _with_layout(pieces.repartition(n_tasks, *keep, "piece_no"))
     numbered = spread.select(*keep, *LAYOUT, "piece_no", F.posexplode("piece").alias("at", "line"))
     line_no = F.col("piece_no").cast("long") * LINES_PER_PIECE + F.col("at") + 1
     return numbered.select(*keep, line_no.alias("line_no"), "line", *LAYOUT)
@@ -138,9 +142,16 @@ def folder_lines(
             )
         )
         described = describe(F.col("file_path"))
+        headers = checkpoint(_with_layout(blocks).withColumns(dict(described)))
         yield (
-            stored.join(_with_layout(blocks).withColumns(dict(described)), block)
+            stored.join(headers.hint(_join_strategy(headers)), block)
             .withColumn("line_no", F.col("place") + F.col("shift"))
             .where(F.col("line_no") > 0)
             .select("file_path", *described, "line_no", "line", *LAYOUT)
         )
+
+
+def _join_strategy(headers: DataFrame) -> str:
+    row_bytes = F.octet_length("file_path") + 2 * F.octet_length("header") + 48 * F.size("names")
+    size = headers.agg(F.sum(row_bytes)).first()[0] or 0
+    return "broadcast" if size <= MAX_BROADCAST_BYTES else "shuffle_hash"

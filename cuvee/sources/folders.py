@@ -8,7 +8,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         handle = self._path_type(path)
         self._fs = handle.getFileSystem(spark._jsc.hadoopConfiguration())
         self._handle = self._fs.makeQualified(handle)

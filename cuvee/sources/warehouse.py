@@ -19,18 +19,26 @@ from cuvee.functions.columns import column, quoted, same_keys
 from cuvee.session import Scratch, cached, small_frame
 from cuvee.sources.folders import Folder
 
-# A folder is finished once it holds this file, which lists the table's columns.
-_COLUMNS_FILE = "_columns"
+# A folder is finished once it holds this file, which states the table's columns and partitioning.
+_DEFINITION_FILE = "_definition"
 
 # Endings of folder names: all of a table, or some of its partitions.
 _WHOLE = "whole"
 _PATCH = "patch"
 
 
+class NotFound(LookupError):
+    """A table, version, alias or saved model that a job needs is not there."""
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _equals(name: str, value: str) -> str:
+    return f"{quoted(name)} = {_literal(value)}"
+
+
 class Warehouse:
     """One schema of a catalog, created at `location` if it is not there yet."""
 
@@ -73,7 +81,7 @@ class Table:
 
     def read(self) -> DataFrame:
         if not self.exists():
-            raise LookupError(f"Table {self.name} does not exist")
+            raise NotFound(f"Table {self.name} does not exist")
         self.spark.catalog.refreshTable(self.name)
         return self.spark.read.table(self.name)
 
@@ -84,7 +92,7 @@ class Table:
         """Create the table without rows, so that readers find it before the first write."""
         if not self.exists():
             folder = self._new_folder(_WHOLE)
-            folder.put(_COLUMNS_FILE, ddl.encode())
+            self._finish(folder, ddl)
             self._declare(folder)
         return self
 
@@ -142,7 +150,8 @@ class Table:
         names = [quoted(name) for name in self.read().columns if name != self.partition_by]
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self._warehouse.name}.{quoted(view)} AS "
-            f"SELECT {', '.join(names)} FROM {self.name} WHERE {self._is_partition(partition)}"
+            f"SELECT {', '.join(names)} FROM {self.name} "
+            f"WHERE {_equals(self.partition_by, partition)}"
         )
 
     def _new_folder(self, kind: str) -> Folder:
@@ -151,19 +160,18 @@ class Table:
     def _write(self, rows: DataFrame, kind: str) -> Folder:
         folder = self._new_folder(kind)
         rows.write.parquet(folder.path, partitionBy=self.partition_by)
-        folder.put(_COLUMNS_FILE, rows.schema.toNullable().toDDL().encode())
+        self._finish(folder, rows.schema.toNullable().toDDL())
         return folder
 
+    def _finish(self, folder: Folder, ddl: str) -> None:
+        layout = f" PARTITIONED BY ({quoted(self.partition_by)})" if self.partition_by else ""
+        folder.put(_DEFINITION_FILE, f"({ddl}) USING parquet{layout}".encode())
+
     def _declare(self, folder: Folder) -> None:
-        columns = folder.get(_COLUMNS_FILE).decode()
-        layout = f"PARTITIONED BY ({quoted(self.partition_by)})" if self.partition_by else ""
+        definition = folder.get(_DEFINITION_FILE).decode()
         self._free_name()
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({columns}) USING parquet {layout} "
-            f"LOCATION {_literal(folder.path)}"
-        )
-        if self.partition_by:
-            self._point_partitions_at(folder)
+        self.spark.sql(f"CREATE TABLE {self.name} {definition} LOCATION {_literal(folder.path)}")
+        self._point_partitions_at(folder)
 
     def _free_name(self) -> None:
         """Dropping a managed table would delete its files, so such a table is renamed instead."""
@@ -176,11 +184,11 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {aside}")
 
     def _point_partitions_at(self, folder: Folder) -> None:
-        known = self._partitions()
+        partitions = [partition for partition in folder.subfolders() if "=" in partition.name]
+        known = self._partitions() if partitions else set()
         additions = []
-        for partition in folder.subfolders():
-            value = unquote(partition.name.partition("=")[2])
-            spec = f"PARTITION ({self._is_partition(value)})"
+        for partition in partitions:
+            spec = f"PARTITION ({_equals(*map(unquote, partition.name.split('=')))})"
             location = f"LOCATION {_literal(partition.path)}"
             if partition.name in known:
                 self.spark.sql(f"ALTER TABLE {self.name} {spec} SET {location}")
@@ -190,12 +198,9 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(additions)}")
 
     def _partitions(self, only: int | None = None) -> set[str]:
-        spec = "" if only is None else f"PARTITION ({self._is_partition(str(only))})"
+        spec = "" if only is None else f"PARTITION ({_equals(self.partition_by, str(only))})"
         return {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name} {spec}").collect()}
 
-    def _is_partition(self, value: str) -> str:
-        return f"{quoted(self.partition_by)} = {_literal(value)}"
-
     def _restore(self) -> bool:
         """Declare the table again from its finished folders, if it has any.
 
@@ -204,7 +209,7 @@ class Table:
         """
         patches = []
         for folder in reversed(self._writes.subfolders()):
-            if not folder.holds(_COLUMNS_FILE):
+            if not folder.holds(_DEFINITION_FILE):
                 continue
             if folder.name.endswith(_PATCH):
                 patches.append(folder)

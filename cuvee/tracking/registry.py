@@ -17,7 +17,7 @@ from cuvee.models.signature import Signature
 from cuvee.models.trees import TreeEnsemble
 from cuvee.session import concurrently, small_frame
 from cuvee.sources.tables import SCHEMAS, read_table
-from cuvee.sources.warehouse import Warehouse
+from cuvee.sources.warehouse import NotFound, Warehouse
 from cuvee.tracking.runlog import RunLog, now
 
 CHAMPION = "champion"
@@ -63,11 +63,13 @@ class Registry:
     def versions(self, model_name: str) -> list[Version]:
         return self.versions_where(F.col("model_name") == model_name)
 
-    def version(self, model_name: str, version_no: int) -> Version:
-        for version in self.versions(model_name):
-            if version.version_no == version_no:
+    def version(self, model_name: str, version_no: int | None = None) -> Version:
+        """The version with a given number, by default the newest."""
+        for version in reversed(self.versions(model_name)):
+            if version_no in (None, version.version_no):
                 return version
-        raise LookupError(f"Model {model_name!r} has no version {version_no}")
+        wanted = "versions" if version_no is None else f"version {version_no}"
+        raise NotFound(f"Model {model_name!r} has no {wanted}")
 
     def alias_id(self, model_name: str, alias: str) -> int | None:
         models = self.table("registered_models").where(F.col("model_name") == model_name)
@@ -79,7 +81,7 @@ class Registry:
         version_id = self.alias_id(model_name, alias)
         found = self.versions_where(F.col("version_id") == F.lit(version_id).cast("long"))
         if not found:
-            raise LookupError(f"Model {model_name!r} has no {alias}")
+            raise NotFound(f"Model {model_name!r} has no {alias}")
         return found[0]
 
     def incumbent(self, model_name: str) -> tuple[str, Version]:
@@ -88,7 +90,7 @@ class Registry:
             return CHAMPION, self.holder(model_name, CHAMPION)
         baselines = [v for v in self.versions(model_name) if v.tags.get(BASELINE) == "true"]
         if not baselines:
-            raise LookupError(f"Model {model_name!r} has neither a champion nor a baseline")
+            raise NotFound(f"Model {model_name!r} has neither a champion nor a baseline")
         return BASELINE, baselines[-1]
 
     def load(self, version: Version) -> TreeEnsemble | PythonModel:
@@ -97,7 +99,7 @@ class Registry:
         own = self.table("model_trees").where(F.col("version_id") == version.version_id)
         nodes = own.select("tree_no", "nodes").toArrow().sort_by("tree_no")["nodes"]
         if not len(nodes):
-            raise LookupError(f"No trees saved for {version.model_name!r} {version.version_no}")
+            raise NotFound(f"No trees saved for {version.model_name!r} {version.version_no}")
         return TreeEnsemble.from_nodes(version.learner, version.signature, nodes)
 
     def load_alias(self, model_name: str, alias: str) -> TreeEnsemble | PythonModel:
@@ -132,7 +134,7 @@ class StoredRegistry(Registry):
         saved = RunLog(self._warehouse).models().where(F.col("run_id") == run_id)
         head = saved.where(F.col("tree_no") == 0).select("learner", "signature").collect()
         if not head:
-            raise LookupError(f"Run {run_id} has saved no model")
+            raise NotFound(f"Run {run_id} has saved no model")
         signature = Signature.from_records(head[0].signature)
         tags = {**(tags or {}), "run_id": run_id}
         version = _next_version(earlier, model_name, head[0].learner, tags, signature)
@@ -199,7 +201,8 @@ class StoredRegistry(Registry):
         self._append_record("model_versions", {**name, **details})
 
     def _append_record(self, table: str, record: Mapping) -> None:
-        self._warehouse.table(table).append(small_frame(self.spark, [record], SCHEMAS[table]))
+        rows = self.table(table).unionByName(small_frame(self.spark, [record], SCHEMAS[table]))
+        self._warehouse.table(table).replace(rows.coalesce(1))
 
 
 def _next_version(

@@ -1,20 +1,28 @@
 """Helpers shared by the tests: small frames, brute-force measures and result comparison."""
 
+import itertools
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cuvee.session import small_frame
+from cuvee.sources.folders import Folder
 
 NAN = float("nan")
 INF = float("inf")
 
+LEARNABLE_FEATURES = ("strong", "weak", "noise", "flat")
+
 
 def frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
     names = StructType.fromDDL(ddl).names
@@ -26,6 +34,10 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=_order)
 
 
+def local_path(folder: Folder) -> Path:
+    return Path(folder.path.removeprefix("file:"))
+
+
 def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float | None:
     """AUC by comparing every positive with every negative."""
     labels, scores = np.asarray(labels), np.asarray(scores)
@@ -72,3 +84,33 @@ def _same(got, wanted) -> bool:
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted
+
+
+def learnable_rows(spark: SparkSession, n: int, seed: int = 0) -> DataFrame:
+    """Rows whose `label` depends much on `strong`, a little on `weak` and not on the others."""
+    random = np.random.default_rng(seed)
+    strong, weak, noise = random.normal(size=(3, n)).round(2)
+    labels = random.random(n) < 1 / (1 + np.exp(1 - 4 * strong - weak))
+    rows = zip(range(n), strong, weak, noise, [1] * n, labels.astype(int))
+    return frame(
+        spark, "id bigint, strong double, weak double, noise double, flat int, label int", rows
+    )
+
+
+class Crash(Exception):
+    """Stands for a job that is stopped from outside."""
+
+
+@contextmanager
+def crashing(owner: object, method: str, on_call: int = 1) -> Iterator[None]:
+    """Stop the block just before its `on_call`-th call of a method; fail if it is not stopped."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def stand_in(*args, **kwargs):
+        if next(calls) == on_call:
+            raise Crash("Crash")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, method, stand_in):
+        with pytest.raises((Crash, StreamingQueryException), match="Crash"):
+            yield
