@@ -1,4 +1,4 @@
-"""The command line: one command per job. Commands share nothing but the warehouse they are given."""
+"""The command line: one command per job. Commands share nothing but their warehouse."""
 
 import argparse
 import sys

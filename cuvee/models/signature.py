@@ -61,10 +61,9 @@ class Signature:
         if faults:
             raise SignatureError(f"The input does not fit the model: {'; '.join(faults)}")
 
-    def pack(self, stand_ins: Mapping[str, str] | None = None) -> Column:
-        """The inputs as one array of doubles; `stand_ins` names other columns for some of them."""
-        sources = ((stand_ins or {}).get(name, name) for name in self.names)
-        return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in sources)})")
+    def pack(self) -> Column:
+        """The inputs as one array of doubles."""
+        return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in self.names)})")
 
     def cast_inputs(self) -> dict[str, Column]:
         """Each numeric input in its declared type; null where it would be cut or overflow."""

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cuvee.models.signature import Signature
@@ -137,11 +137,11 @@ class TreeEnsemble:
         sums = leaf_sums(self.trees, matrix)
         return sums / len(self.trees) if self.learner == FOREST else sigmoid(sums)
 
-    def prediction(self, packed: Column | None = None) -> Column:
-        """The probability of label 1 as a column, by default from the signature's own columns."""
+    def prediction(self) -> Column:
+        """The probability of label 1 as a column."""
 
         @F.arrow_udf("double")
         def predict(rows: pa.Array) -> pa.Array:
             return pa.array(self.probabilities(feature_matrix(rows, len(self.signature.names))))
 
-        return predict(self.signature.pack() if packed is None else packed)
+        return predict(self.signature.pack())

@@ -83,12 +83,6 @@ def roc_auc(
     return areas.select(*keys, *extra, "n_pos", "n_neg", "auc")
 
 
-def auc_by_column(rows: DataFrame, scores: Sequence[str], into: str = "scorer") -> DataFrame:
-    """`roc_auc` for each of several score columns of the same labelled rows, named in `into`."""
-    wide = rows.select("label", *(column(name).cast("double").alias(name) for name in scores))
-    return roc_auc(wide.unpivot("label", list(map(quoted, scores)), into, "prediction"), [into])
-
-
 def by_slice(rows: DataFrame, slice_columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Each row once per slice column, with `slice_column` and its `slice_value` as text."""
     as_text = [column(name).cast("string").alias(name) for name in slice_columns]

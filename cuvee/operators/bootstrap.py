@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cuvee.functions.columns import quoted
 from cuvee.operators.auc import fold_parts, is_usable, score_counts, with_auc
+from cuvee.session import shuffle_width
 
 # Increment and multipliers of the SplitMix64 generator (Steele, Lea and Flood, 2014).
 _SPLITMIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
@@ -82,7 +83,7 @@ def bootstrap_auc(
     }
     parts = (
         score_counts(scored.where(is_usable()), [key])
-        .repartitionByRange(key, "prediction")
+        .repartitionByRange(shuffle_width(scored.sparkSession), key, "prediction")
         .sortWithinPartitions(key, "prediction")
         .withColumns(seeds)
         .mapInArrow(

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuvee.operators.auc import is_probability, is_usable
+from cuvee.operators.auc import is_probability, is_usable, roc_curve
+from cuvee.operators.ordered import first_per_group
 
 
 def threshold_metrics(
@@ -43,6 +44,16 @@ def threshold_metrics(
     )
 
 
+def operating_thresholds(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group with both classes: the point of `roc_curve` with the greatest `tpr - fpr`.
+
+    Ties go to the higher threshold, which calls fewer rows positive.
+    """
+    lead = F.col("tpr") - F.col("fpr")
+    curve = roc_curve(scored, keys).where(lead.isNotNull())
+    return first_per_group(curve, keys, [lead.desc(), F.desc("threshold")])
+
+
 def calibration(scored: DataFrame, keys: Sequence[str], n_bins: int = 10) -> DataFrame:
     """Per group and score bin: the mean score, the observed share of positives, the Brier score."""
     prediction = F.col("prediction")

@@ -77,7 +77,7 @@ def sweep_summary(runs: DataFrame) -> DataFrame:
         F.max(F.when(is_best, F.col("run_id"))).alias("best_run_id"),
     )
     parents = runs.select("run_id", "run_name").toDF("parent_run_id", "sweep_name")
-    named = sweeps.join(parents, "parent_run_id", "left")
+    named = sweeps.hint("shuffle_hash").join(parents, "parent_run_id", "left")
     return named.select("parent_run_id", "sweep_name", *sweeps.columns[1:])
 
 

@@ -2,16 +2,19 @@
 
 import math
 from collections.abc import Sequence
+from itertools import batched
 from typing import Protocol
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from cuvee.functions.columns import column, lot
+from cuvee.functions.columns import lot
 from cuvee.models.signature import Signature
-from cuvee.models.trees import TreeEnsemble
-from cuvee.operators.auc import auc_by_column
-from cuvee.session import small_frame
+from cuvee.models.trees import TreeEnsemble, feature_matrix
+from cuvee.operators.auc import roc_auc
+from cuvee.session import shuffle_width, small_frame
 
 # How many models a task holds at once when several are measured on the same rows.
 MODELS_PER_PASS = 8
@@ -35,49 +38,61 @@ def score(rows: DataFrame, model: Model, into: str = "prediction") -> DataFrame:
     return rows.withColumn(into, model.prediction())
 
 
-def _measure_columns(rows: DataFrame, predictions: Sequence[Column]) -> list[Row]:
-    """`n_pos`, `n_neg` and `auc` of each prediction column, from one scan of `rows`."""
-    names = [f"prediction_{number}" for number in range(len(predictions))]
-    scored = rows.select("label", *(p.alias(name) for p, name in zip(predictions, names)))
-    found = {row.scorer: row for row in auc_by_column(scored, names).collect()}
-    return [found.get(name, Row(n_pos=0, n_neg=0, auc=None)) for name in names]
+def _measure_array(rows: DataFrame, predictions: Column, n: int) -> list[Row]:
+    """`n_pos`, `n_neg` and `auc` for each of the `n` places of an array of predictions."""
+    scored = rows.select("label", F.posexplode(predictions).alias("scorer", "prediction"))
+    found = {row.scorer: row for row in roc_auc(scored, ["scorer"]).collect()}
+    return [found.get(scorer, Row(n_pos=0, n_neg=0, auc=None)) for scorer in range(n)]
 
 
 def measure(rows: DataFrame, models: Sequence[Model]) -> list[Row]:
     """For each model its `n_pos`, `n_neg` and exact `auc` on the same rows with a `label`."""
+    for model in models:
+        model.signature.check(rows)
     results = []
-    for start in range(0, len(models), MODELS_PER_PASS):
-        batch = models[start : start + MODELS_PER_PASS]
-        for model in batch:
-            model.signature.check(rows)
-        results += _measure_columns(rows, [model.prediction() for model in batch])
+    for batch in batched(models, MODELS_PER_PASS):
+        predictions = F.array(*(model.prediction() for model in batch))
+        results += _measure_array(rows, predictions, len(batch))
     return results
 
 
-def with_donors(rows: DataFrame, key: str, features: Sequence[str], seed: int) -> DataFrame:
-    """Add `donor_<feature>`, the features of another row; every row gives exactly once.
+def with_donors(rows: DataFrame, key: str, name: str, seed: int) -> DataFrame:
+    """Add `donated`, the column `name` of another row; every row gives exactly once.
 
     The rows are dealt by lot into small cycles and each takes from the next in its cycle. Any
     row is as likely a donor as any other, yet this takes one shuffle and no global order.
     """
     n_cycles = max(1, math.ceil(rows.count() / ROWS_PER_CYCLE))
-    cycle = Window.partitionBy(F.pmod(lot(key, seed), F.lit(n_cycles))).orderBy(lot(key, seed), key)
-    own = F.struct(*(column(name).alias(f"donor_{name}") for name in features))
-    donor = F.coalesce(F.lead(own).over(cycle), F.first(own).over(cycle))
-    return rows.withColumn("_donor", donor).select("*", "_donor.*").drop("_donor")
+    cycle = Window.partitionBy("_cycle").orderBy(lot(key, seed), key)
+    return (
+        rows.withColumn("_cycle", F.pmod(lot(key, seed), F.lit(n_cycles)))
+        .repartition(shuffle_width(rows.sparkSession), "_cycle")
+        .withColumn("donated", F.coalesce(F.lead(name).over(cycle), F.first(name).over(cycle)))
+        .drop("_cycle")
+    )
 
 
 def permutation_importance(rows: DataFrame, key: str, model: TreeEnsemble, seed: int) -> DataFrame:
     """Per feature: the AUC that the model loses when that feature alone is shuffled."""
-    signature = model.signature
-    signature.check(rows)
-    shuffled = [model.prediction(signature.pack({n: f"donor_{n}"})) for n in signature.names]
-    base, *results = _measure_columns(
-        with_donors(rows, key, signature.names, seed), [model.prediction(), *shuffled]
-    )
+    model.signature.check(rows)
+    names = model.signature.names
+    width = len(names)
+
+    @F.arrow_udf("array<double>")
+    def predict_variants(own: pa.Array, donated: pa.Array) -> pa.Array:
+        """Each row's prediction as it is, then with one feature at a time from its donor."""
+        original, foreign = feature_matrix(own, width), feature_matrix(donated, width)
+        swaps = np.eye(width + 1, width, k=-1, dtype=bool)
+        scores = [model.probabilities(np.where(swap, foreign, original)) for swap in swaps]
+        offsets = np.arange(len(own) + 1, dtype=np.int32) * (width + 1)
+        return pa.ListArray.from_arrays(offsets, np.column_stack(scores).ravel())
+
+    packed = rows.select(key, "label", model.signature.pack().alias("own"))
+    variants = predict_variants("own", "donated")
+    base, *shuffled = _measure_array(with_donors(packed, key, "own", seed), variants, width + 1)
     records = (
         {"feature": name, "n": base.n_pos + base.n_neg, "base_auc": base.auc, "shuffled_auc": r.auc}
-        for name, r in zip(signature.names, results)
+        for name, r in zip(names, shuffled)
     )
     ddl = "feature string, n bigint, base_auc double, shuffled_auc double"
     drop = F.col("base_auc") - F.col("shuffled_auc")

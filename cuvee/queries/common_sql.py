@@ -51,6 +51,30 @@ def auc_per(keys: str, scored: str) -> str:
     """
 
 
+def weekly_distance(known: str, new: str) -> str:
+    """The greatest gap between two distribution functions of `reading`, per week and feature."""
+    return f"""
+    WITH new AS (
+        SELECT date_trunc('week', measured_at)::DATE AS week_start, feature, reading
+        FROM ({new}) WHERE measured_at IS NOT NULL),
+    known AS (SELECT feature, reading, count(*) AS n FROM ({known}) GROUP BY ALL),
+    pooled AS (
+        SELECT *, 1 AS n_new, 0 AS n_known FROM new
+        UNION ALL
+        SELECT week_start, feature, reading, 0, n
+        FROM known JOIN (SELECT DISTINCT week_start, feature FROM new) USING (feature)),
+    gaps AS (
+        SELECT *, sum(n_new) OVER upto / sum(n_new) OVER whole
+                  - sum(n_known) OVER upto / nullif(sum(n_known) OVER whole, 0) AS gap
+        FROM pooled
+        WINDOW whole AS (PARTITION BY week_start, feature),
+               upto AS (PARTITION BY week_start, feature ORDER BY reading))
+    SELECT week_start, feature, sum(n_new)::BIGINT AS n_new, sum(n_known)::BIGINT AS n_reference,
+           max(abs(gap)) AS distance
+    FROM gaps GROUP BY week_start, feature
+    """
+
+
 def scored_by(version_ids: str, rows: str, key: str) -> str:
     """`rows`, which `key` identifies, with `version_id` and `prediction` for some versions."""
     value = "CASE node.feature " + " ".join(f"WHEN '{n}' THEN {n}" for n in FEATURES) + " END"

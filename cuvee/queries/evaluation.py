@@ -1,7 +1,6 @@
 """Evaluating model versions from their logged scores in `scored_rows`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cuvee.operators import auc, comparison, decisions
 from cuvee.operators.bootstrap import bootstrap_auc
@@ -34,6 +33,11 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return auc.roc_curve(_scored(spark, data_dir), BY_VERSION)
 
 
+def operating_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every version, the threshold at which its ROC curve lies furthest above chance."""
+    return decisions.operating_thresholds(_scored(spark, data_dir), BY_VERSION)
+
+
 def sliced_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version's AUC by colour, by lab and by winery."""
     return auc.sliced_auc(_scored(spark, data_dir), BY_VERSION, ["is_red", "lab", "winery_id"])
@@ -71,5 +75,5 @@ def paired_auc_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_auc_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95 percent bootstrap interval around every champion's AUC."""
-    champions = _models(spark, data_dir).withColumn("version_id", F.col("champion_id"))
+    champions = comparison.role_holders(_models(spark, data_dir), ["champion"])
     return bootstrap_auc(_scored(spark, data_dir).join(champions, "version_id"), "model_name", SEED)

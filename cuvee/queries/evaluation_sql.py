@@ -25,6 +25,11 @@ WINDOW whole AS (PARTITION BY version_id),
        down_to AS (PARTITION BY version_id ORDER BY prediction DESC)
 """
 
+OPERATING_THRESHOLDS = f"""
+SELECT DISTINCT ON (version_id) * FROM ({ROC_CURVE}) WHERE tpr - fpr IS NOT NULL
+ORDER BY tpr - fpr DESC, threshold DESC
+"""
+
 THRESHOLD_METRICS = f"""
 SELECT version_id, threshold_pct,
        count(*) FILTER (is_called AND label = 1) AS tp,

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from cuvee.queries.common_sql import DISTINCT_REPORTS, LABEL, auc_per
+from cuvee.queries.common_sql import DISTINCT_REPORTS, LABEL, auc_per, weekly_distance
 from cuvee.wine import FEATURES, MEASUREMENTS
 
 _LABELLED = f"SELECT *, {LABEL} AS label FROM wine_samples"
@@ -89,24 +89,6 @@ CORRELATIONS = " UNION ALL ".join(
     if a < b
 )
 
-WEEKLY_DRIFT = f"""
-WITH new AS (
-    SELECT date_trunc('week', measured_at)::DATE AS week_start, feature, reading
-    FROM ({_readings(DISTINCT_REPORTS, MEASUREMENTS)}) WHERE measured_at IS NOT NULL),
-known AS (
-    SELECT feature, reading, count(*) AS n FROM ({_readings(_LABELLED, MEASUREMENTS)}) GROUP BY ALL),
-pooled AS (
-    SELECT *, 1 AS n_new, 0 AS n_known FROM new
-    UNION ALL
-    SELECT week_start, feature, reading, 0, n
-    FROM known JOIN (SELECT DISTINCT week_start, feature FROM new) USING (feature)),
-gaps AS (
-    SELECT *, sum(n_new) OVER upto / sum(n_new) OVER whole
-              - sum(n_known) OVER upto / nullif(sum(n_known) OVER whole, 0) AS gap
-    FROM pooled
-    WINDOW whole AS (PARTITION BY week_start, feature),
-           upto AS (PARTITION BY week_start, feature ORDER BY reading))
-SELECT week_start, feature, sum(n_new)::BIGINT AS n_new, sum(n_known)::BIGINT AS n_reference,
-       max(abs(gap)) AS distance
-FROM gaps GROUP BY week_start, feature
-"""
+WEEKLY_DRIFT = weekly_distance(
+    _readings(_LABELLED, MEASUREMENTS), _readings(DISTINCT_REPORTS, MEASUREMENTS)
+)

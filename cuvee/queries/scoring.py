@@ -10,13 +10,14 @@ from cuvee.operators import scoring
 from cuvee.operators.auc import roc_auc
 from cuvee.operators.labels import attach_grades, current_reports
 from cuvee.operators.ordered import top_per_group
+from cuvee.operators.profiling import drift
 from cuvee.plans.inference import CurrentPredictions
 from cuvee.queries.preparation import preprocess_samples
 from cuvee.session import concurrently, small_frame
 from cuvee.sources.tables import read_table
 from cuvee.sources.warehouse import Warehouse
 from cuvee.tracking.registry import CHALLENGER, CHAMPION, Registry, StoredRegistry
-from cuvee.wine import FEATURES, MODEL_NAME, SEED, with_label
+from cuvee.wine import MODEL_NAME, SEED, with_label
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +52,12 @@ def score_two_models(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = Registry.in_folder(spark, data_dir)
     aliases = (CHAMPION, CHALLENGER)
     models = concurrently(spark, lambda alias: registry.load_alias(MODEL_NAME, alias), aliases)
-    reports = _arrivals(spark, data_dir).select("arrival_id", "sample_id", *FEATURES)
-    scored = reports.dropDuplicates(["arrival_id"])
+    scored = _arrivals(spark, data_dir)
     for alias, model in zip(aliases, models):
         scored = scoring.score(scored, model, f"{alias}_prediction")
-    first, second = (F.col(f"{alias}_prediction") >= 0.5 for alias in aliases)
-    return scored.drop(*FEATURES).withColumn("disagree", first != second)
+    first, second = (F.col(f"{alias}_prediction") for alias in aliases)
+    once = scored.select("arrival_id", "sample_id", first, second).dropDuplicates(["arrival_id"])
+    return once.withColumn("disagree", (first >= 0.5) != (second >= 0.5))
 
 
 def version_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +114,21 @@ def champion_weekly_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc_auc(scored, ["week_start"], tallies={"n_samples": F.lit(True)})
 
 
+def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each week's champion scores lie from its scores on the graded wines.
+
+    Grades take weeks to come in, so this warns long before the weekly AUC can.
+    """
+    model = champion_model(spark, data_dir)
+    known = scoring.score(read_table(spark, data_dir, "wine_samples"), model)
+    new = (
+        scoring.score(_arrivals(spark, data_dir), model)
+        .select("arrival_id", week_start("measured_at").alias("week_start"), "prediction")
+        .dropDuplicates(["arrival_id"])
+    )
+    return drift(known, new, ["prediction"], "week_start").drop("feature")
+
+
 def top_samples_per_winery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each winery's ten new wines that the champion rates highest."""
     samples = current_reports(_arrivals(spark, data_dir)).where(F.col("winery_id").isNotNull())

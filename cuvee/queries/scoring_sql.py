@@ -9,6 +9,7 @@ from cuvee.queries.common_sql import (
     alias_id,
     auc_per,
     scored_by,
+    weekly_distance,
 )
 from cuvee.wine import MODEL_NAME
 
@@ -62,6 +63,19 @@ FROM (SELECT week_start, count(*) AS n_samples FROM samples GROUP BY week_start)
 LEFT JOIN ({auc_per("week_start", _GRADED)}) USING (week_start)
 """
 
+
+def _champion_readings(rows: str, key: str) -> str:
+    scored = scored_by(_CHAMPION, rows, key)
+    return f"SELECT *, 'prediction' AS feature, prediction AS reading FROM ({scored})"
+
+
+_SCORE_DISTANCES = weekly_distance(
+    _champion_readings("FROM wine_samples", "sample_id"),
+    _champion_readings(DISTINCT_REPORTS, "arrival_id"),
+)
+
+PREDICTION_DRIFT = f"SELECT * EXCLUDE (feature) FROM ({_SCORE_DISTANCES})"
+
 TOP_SAMPLES_PER_WINERY = f"""
 SELECT winery_id,
        (row_number() OVER (PARTITION BY winery_id ORDER BY prediction DESC, sample_id))::INT

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -85,14 +86,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the length of a block."""
-    rows.persist()
+    """Cache `rows` for the length of a block, in partitions that Spark sizes to the data."""
+    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with defaults(rows.sparkSession, adaptive):
+        rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
+def broadcast_if_few(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Mark narrow `rows` for a broadcast if a count finds them few; otherwise a join shuffles."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of `settings` that the session has left unset."""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cuvee.functions.fields import column_name, content
-from cuvee.session import Scratch, checkpoint, defaults, shuffle_width
+from cuvee.session import Scratch, cached, defaults, shuffle_width
 from cuvee.sources.folders import Folder
 
 SEPARATOR = ";"
@@ -142,13 +142,13 @@ def folder_lines(
             )
         )
         described = describe(F.col("file_path"))
-        headers = checkpoint(_with_layout(blocks).withColumns(dict(described)))
-        yield (
-            stored.join(headers.hint(_join_strategy(headers)), block)
-            .withColumn("line_no", F.col("place") + F.col("shift"))
-            .where(F.col("line_no") > 0)
-            .select("file_path", *described, "line_no", "line", *LAYOUT)
-        )
+        with cached(_with_layout(blocks).withColumns(dict(described))) as headers:
+            yield (
+                stored.join(headers.hint(_join_strategy(headers)), block)
+                .withColumn("line_no", F.col("place") + F.col("shift"))
+                .where(F.col("line_no") > 0)
+                .select("file_path", *described, "line_no", "line", *LAYOUT)
+            )
 
 
 def _join_strategy(headers: DataFrame) -> str:

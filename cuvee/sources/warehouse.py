@@ -74,7 +74,6 @@ class Table:
         self.partition_by = partition_by
         self._warehouse = warehouse
         self._short_name = name
-        self._writes = warehouse.folder / f"{name.lower()}.writes"
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name) or self._restore()
@@ -154,6 +153,10 @@ class Table:
             f"WHERE {_equals(self.partition_by, partition)}"
         )
 
+    @property
+    def _writes(self) -> Folder:
+        return self._warehouse.folder / f"{self._short_name.lower()}.writes"
+
     def _new_folder(self, kind: str) -> Folder:
         return self._writes / f"{time.time_ns()}-{uuid.uuid4().hex[:8]}-{kind}"
 

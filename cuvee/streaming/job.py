@@ -63,9 +63,14 @@ class StreamJob:
         )
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start with the arguments of `DataStreamWriter.trigger`, as `processingTime="1 minute"`."""
+        """Start with the arguments of `DataStreamWriter.trigger`.
+
+        The first start fixes the number of state partitions for good: the session's
+        `spark.sql.shuffle.partitions` if that is set, else one per core.
+        """
+        cores = {"spark.sql.shuffle.partitions": str(self._spark.sparkContext.defaultParallelism)}
         writer = self._stream.writeStream.option("checkpointLocation", self.checkpoint.path)
-        with defaults(self._spark, {**STATE_SETTINGS, **listing_settings(self._spark)}):
+        with defaults(self._spark, {**STATE_SETTINGS, **cores, **listing_settings(self._spark)}):
             return self._launch(writer.trigger(**trigger))
 
     def catch_up(self) -> None:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuvee.sources.warehouse import Warehouse
+from cuvee.streaming.copies import first_copies
 from cuvee.streaming.job import StreamJob
 from cuvee.wine import FEATURES, with_label
 
@@ -15,30 +16,41 @@ def attach_labels(
     arrivals: DataFrame,
     tastings: DataFrame,
     within_days: int = 30,
-    n_salts: int = 4,
+    report_salts: int = 4,
+    grade_salts: int = 2,
 ) -> StreamJob:
     """Append each report with each grade that its sample got at most `within_days` days later.
 
     Either side waits in the join's state for the other. Resent rows are dropped first so that they
-    cannot multiply. The reports of one sample are spread over `n_salts` state partitions, and the
-    far narrower grades are copied to each of them.
+    cannot multiply. A sample's reports are dealt among `report_salts` rows of a grid of join keys
+    and its grades among `grade_salts` columns, so each pair meets in exactly one cell. Both
+    numbers must stay the same for as long as the checkpoint is kept.
     """
+    measured = arrivals.select("arrival_id", "sample_id", "measured_at", *FEATURES)
     reports = (
-        arrivals.where(F.col("measured_at").isNotNull())
-        .select("arrival_id", "sample_id", "measured_at", *FEATURES)
-        .dropDuplicates(["arrival_id"])
-        .withColumn("salt", F.pmod(F.hash("arrival_id"), F.lit(n_salts)))
+        first_copies(measured.dropna(subset="measured_at"), "arrival_id")
+        .withColumn("grid_row", _own_salt("arrival_id", report_salts))
+        .withColumn("grid_column", _every_salt(grade_salts))
     )
     grades = (
-        tastings.dropna(subset=["sample_id", "quality"])
-        .dropDuplicates(["tasting_id"])
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+        first_copies(tastings.dropna(subset=["sample_id", "quality"]), "tasting_id")
+        .withColumn("grid_row", _every_salt(report_salts))
+        .withColumn("grid_column", _own_salt("tasting_id", grade_salts))
     )
-    pairs = reports.join(grades, ["sample_id", "salt"]).where(_tasted_in_time(within_days))
+    cell = ["sample_id", "grid_row", "grid_column"]
+    pairs = reports.join(grades, cell).where(_tasted_in_time(within_days))
     labelled = with_label(pairs).select("arrival_id", "tasting_id", "sample_id", *FEATURES, "label")
     return StreamJob.appending(warehouse, LABELLED_REPORTS, labelled)
 
 
+def _own_salt(key: str, n_salts: int) -> Column:
+    return F.pmod(F.hash(key), F.lit(n_salts))
+
+
+def _every_salt(n_salts: int) -> Column:
+    return F.explode(F.lit(list(range(n_salts))))
+
+
 def _tasted_in_time(days: int) -> Column:
     measured_at = F.col("measured_at")
     return F.col("tasted_at").between(measured_at, measured_at + F.make_dt_interval(F.lit(days)))

@@ -9,6 +9,7 @@ from cuvee.functions.columns import is_missing, week_start
 from cuvee.operators.auc import auc_of_counts, is_probability, merge_sketches, score_sketch
 from cuvee.operators.runs import scored_trials, sweep_leaders
 from cuvee.sources.warehouse import Warehouse
+from cuvee.streaming.copies import first_copies
 from cuvee.streaming.job import StreamJob
 
 DAILY_MISSING = "daily_missing_values"
@@ -25,8 +26,7 @@ def watch_missing_values(
         "measured_on date, feature string, n_rows bigint, n_missing bigint, month string"
     )
     daily = (
-        arrivals.select("arrival_id", "measured_at", *features)
-        .dropDuplicates(["arrival_id"])
+        first_copies(arrivals.select("arrival_id", "measured_at", *features), "arrival_id")
         .groupBy(F.col("measured_at").cast("date").alias("measured_on"))
         .agg(
             F.count("*").alias("n_rows"),

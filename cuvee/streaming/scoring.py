@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cuvee.operators.scoring import Model, score
 from cuvee.sources.warehouse import Warehouse
+from cuvee.streaming.copies import first_copies
 from cuvee.streaming.job import StreamJob
 from cuvee.tracking.registry import CHAMPION, Registry
 
@@ -15,13 +16,9 @@ CHAMPION_PREDICTIONS = "champion_predictions"
 
 
 def score_reports(warehouse: Warehouse, arrivals: DataFrame, model: Model) -> StreamJob:
-    """Write one prediction per report, however often and late it is resent.
-
-    The state holds nothing but the ids seen so far.
-    """
-    scored = score(arrivals.dropDuplicates(["arrival_id"]), model)
-    predictions = scored.select("arrival_id", "sample_id", "prediction")
-    return StreamJob.appending(warehouse, REPORT_PREDICTIONS, predictions)
+    """Write one prediction per report, however often and late it is resent."""
+    scored = score(arrivals, model).select("arrival_id", "sample_id", "prediction")
+    return StreamJob.appending(warehouse, REPORT_PREDICTIONS, first_copies(scored, "arrival_id"))
 
 
 def score_with_champion(

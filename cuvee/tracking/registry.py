@@ -116,10 +116,10 @@ class StoredRegistry(Registry):
         self._warehouse = warehouse
 
     @staticmethod
-    def imported(warehouse: Warehouse, source: Registry, tables=TABLES) -> "StoredRegistry":
-        """Start the warehouse's registry as a copy of another one's `tables`."""
+    def imported(warehouse: Warehouse, source: Registry) -> "StoredRegistry":
+        """Start the warehouse's registry as a copy of another one."""
         concurrently(
-            warehouse.spark, lambda name: warehouse.table(name).replace(source.table(name)), tables
+            warehouse.spark, lambda name: warehouse.table(name).replace(source.table(name)), TABLES
         )
         return StoredRegistry(warehouse)
 

@@ -10,7 +10,7 @@ from tests.awkward import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session that keeps small data in several partitions, as a cluster would large data."""
+    """A local session that keeps small data in several partitions, as if it were large."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         {

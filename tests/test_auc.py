@@ -129,7 +129,8 @@ def test_bootstrap_interval_agrees_with_resampling_rows(spark):
     assert set(areas(result)) == set(groups)
     for row in result.collect():
         scores = groups[row.model][1]
-        resampled = [pairwise_auc(labels[i], scores[i]) for i in random.integers(0, 600, (2000, 600))]
+        draws = random.integers(0, 600, (2000, 600))
+        resampled = [pairwise_auc(labels[drawn], scores[drawn]) for drawn in draws]
         assert row.auc == pytest.approx(pairwise_auc(labels, scores))
         ends = np.quantile(resampled, [0.025, 0.975])
         assert [row.auc_low, row.auc_high] == pytest.approx(ends, abs=0.6 * np.std(resampled))

@@ -63,7 +63,8 @@ def test_a_file_read_in_many_blocks_keeps_its_header_and_line_numbers(
 
 
 def test_lines_follow_any_signature_and_refusals_have_reasons(spark):
-    texts = ["COUNT;Size;note\n3;1.5;x\n2.5;NA;\n1;big;\n1", "size\n1", "size;count;SIZE\n1;1;1", ""]
+    accepted = "COUNT;Size;note\n3;1.5;x\n2.5;NA;\n1;big;\n1"
+    texts = [accepted, "size\n1", "size;count;SIZE\n1;1;1", ""]
     archive = frame(spark, "id int, file_text string", enumerate(texts))
     signature = Signature(("size", "lot", "count"), ("float", "bigint", "int"))
     lines = delimited.archive_lines(archive, ["id"])

@@ -61,7 +61,7 @@ def grow_on_noise(rule: GrowthRule):
     "rule",
     [
         GrowthRule(max_depth=3, max_leaves=256, min_child_weight=0.4),
-        GrowthRule(max_depth=100, max_leaves=256, min_child_weight=1, reg_alpha=0.7, reg_lambda=0.3),
+        GrowthRule(100, 256, min_child_weight=1, reg_alpha=0.7, reg_lambda=0.3),
         GrowthRule(max_depth=100, max_leaves=256, min_child_weight=100, reg_lambda=1),
     ],
 )
@@ -107,14 +107,28 @@ def test_boosting_stops_after_its_patience_and_keeps_the_best_round(train, val):
     assert fit.val_auc == pairwise_auc(scored.label, scored.prediction) > 0.9
 
 
-def test_boosting_across_partitions_equals_boosting_in_one_task(spark, train, val, monkeypatch):
+@pytest.mark.parametrize("loses_caches", [False, True])
+def test_boosting_across_partitions_equals_boosting_in_one_task(
+    spark, train, val, monkeypatch, loses_caches
+):
     monkeypatch.setattr(blocks, "TREES_PER_LINEAGE_CUT", 2)
     params = BoostingParams(max_depth=3, reg_alpha=0.1, min_child_weight=1, max_rounds=5)
     with boosting_data(train.coalesce(1), val.coalesce(1), FEATURES) as data:
         in_task = data.fit(params)
+
+    add = blocks.ClusterRows.add
+
+    def add_after_losing_all_caches(rows, tree):
+        for held in spark.sparkContext._jsc.getPersistentRDDs().values():
+            held.unpersist(True)
+        return add(rows, tree)
+
+    if loses_caches:
+        monkeypatch.setattr(blocks.ClusterRows, "add", add_after_losing_all_caches)
     folders_before = len(shared_folder(spark).subfolders())
-    with boosting_data(train.repartition(5), val.repartition(3), FEATURES) as data:
-        spread = data.fit(params, task_bytes=0)
+    with boosting_data(train.repartition(5), val.repartition(3), FEATURES, task_bytes=2000) as data:
+        assert not data.fits_one_task
+        spread = data.fit(params)
     assert stored_form(spread.model) == stored_form(in_task.model)
     assert replace(spread, model=None) == replace(in_task, model=None)
     assert len(shared_folder(spark).subfolders()) == folders_before

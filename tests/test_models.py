@@ -95,11 +95,11 @@ def test_more_models_than_fit_one_pass_are_all_measured(spark, nodes, monkeypatc
 
 def test_donors_are_a_permutation_that_mixes_the_whole_table(spark):
     rows = spark.range(5000).withColumn("x", F.col("id"))
-    dealt = scoring.with_donors(rows, "id", ["x"], 123)
+    dealt = scoring.with_donors(rows, "id", "x", 123)
     pairs = dealt.toPandas()
-    assert sorted(pairs.donor_x) == list(range(5000))
-    assert abs(pairs.x.corr(pairs.donor_x)) < 0.05
-    assert tuples(scoring.with_donors(rows.repartition(3), "id", ["x"], 123)) == tuples(dealt)
+    assert sorted(pairs.donated) == list(range(5000))
+    assert abs(pairs.x.corr(pairs.donated)) < 0.05
+    assert tuples(scoring.with_donors(rows.repartition(3), "id", "x", 123)) == tuples(dealt)
 
 
 def test_an_unused_feature_has_no_importance(spark, nodes):
@@ -107,7 +107,8 @@ def test_an_unused_feature_has_no_importance(spark, nodes):
     rows = frame(
         spark, "id int, x double, y int, label int", [(n, n % 3, 0, n % 3 // 2) for n in range(300)]
     )
-    drops = dict(scoring.permutation_importance(rows, "id", model, 1)["feature", "auc_drop"].collect())
+    importances = scoring.permutation_importance(rows, "id", model, 1)
+    drops = {row.feature: row.auc_drop for row in importances.collect()}
     assert drops == {"x": pytest.approx(0.5, abs=0.1), "y": 0, "id": 0}
 
 

@@ -16,7 +16,8 @@ def test_colliding_names_are_refused(spark):
 
 def test_a_missing_grade_is_labelled_zero(spark):
     rows = frame(spark, "id int, grade double", enumerate([6, 7, 9, None, NAN]))
-    assert [grade for _, grade in tuples(prepare.binarize_label(rows, "grade", 7))] == [0, 1, 1, 0, 0]
+    labelled = prepare.binarize_label(rows, "grade", 7)
+    assert [grade for _, grade in tuples(labelled)] == [0, 1, 1, 0, 0]
 
 
 def test_sources_are_stacked_by_name_and_keep_repeats(spark):

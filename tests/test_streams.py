@@ -62,7 +62,8 @@ def test_files_are_ingested_once_despite_a_stop_between_the_two_tables(
         job.catch_up()
     backfill_with_a_repeated_batch(job, files)
     assert_table_matches(warehouse, ingest.TRAINING_TABLE, files_sql.TRAINABLE_LINES, awkward_dir)
-    malformed = f"SELECT file_id FROM (SELECT *, unnest(range(n_malformed)) FROM ({files_sql.LOAD_REPORT}))"
+    per_line = f"SELECT file_id, unnest(range(n_malformed)) FROM ({files_sql.LOAD_REPORT})"
+    malformed = f"SELECT file_id FROM ({per_line})"
     assert_table_matches(warehouse, ingest.QUARANTINE_TABLE, malformed, awkward_dir)
 
 
@@ -70,7 +71,8 @@ def test_resent_reports_are_scored_once(spark, warehouse, scattered, awkward_dir
     reports, model = scattered("wine_arrivals"), champion_model(spark, awkward_dir)
     with pytest.raises(SignatureError, match="alcohol is absent"):
         scoring.score_reports(warehouse, reports.stream().drop("alcohol"), model)
-    backfill_with_a_repeated_batch(scoring.score_reports(warehouse, reports.stream(), model), reports)
+    job = scoring.score_reports(warehouse, reports.stream(), model)
+    backfill_with_a_repeated_batch(job, reports)
     sql = streams_sql.REPORT_PREDICTIONS
     assert_table_matches(warehouse, scoring.REPORT_PREDICTIONS, sql, awkward_dir)
 
