@@ -124,7 +124,6 @@ def folder_lines(
     )
     in_file = Window.partitionBy("uri").orderBy("block_start")
     lines_before = F.sum("n_lines").over(in_file) - F.col("n_lines")
-    depth = len([step for step in folder.path.split("/") if step])
     with Scratch(text.sparkSession) as scratch:
         stored = scratch.hold(placed)
         blocks = (
@@ -136,7 +135,7 @@ def folder_lines(
             .withColumn("uri", F.col("first.uri"))
             .select(
                 *block,
-                F.regexp_replace("uri", rf"\A(?:[^/]+/+){{{depth}}}", "").alias("file_path"),
+                _path_below(folder, F.col("uri")).alias("file_path"),
                 F.first("first.line").over(in_file).alias("header"),
                 (lines_before - F.col("first.place")).alias("shift"),
             )
@@ -151,6 +150,12 @@ def folder_lines(
             )
 
 
+def _path_below(folder: Folder, uri: Column) -> Column:
+    depth = len([step for step in folder.path.split("/") if step])
+    escaped = F.regexp_replace(uri, rf"\A(?:[^/]+/+){{{depth}}}", "")
+    return F.url_decode(F.regexp_replace(escaped, r"\+", "%2B"))
+
+
 def _join_strategy(headers: DataFrame) -> str:
     row_bytes = F.octet_length("file_path") + 2 * F.octet_length("header") + 48 * F.size("names")
     size = headers.agg(F.sum(row_bytes)).first()[0] or 0

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from cuvee.operators.prepare import binarize_label, drop_missing
 
 MODEL_NAME = "wine_quality"
+
+# The seed of every split, fit and resampling.
 SEED = 123
 
 # The lowest grade that counts as high quality.

@@ -38,14 +38,14 @@ def test_each_file_is_read_by_its_own_header_and_coloured_by_its_path(warehouse,
 
 def test_malformed_lines_are_quarantined_with_their_file(warehouse, tmp_path):
     (tmp_path / "a.csv").write_text("alcohol;quality\n9,5;6\n10\nalcohol;quality\n11;7\n1.2.3;7\n")
-    (tmp_path / "b.csv").write_text("citric acid;Citric_acid\n1;2\n")
+    (tmp_path / "b + 5%.csv").write_text("citric acid;Citric_acid\n1;2\n")
     assert tuples(load_folder(warehouse, str(tmp_path)).select("line_no", "alcohol")) == [(4, 11)]
     assert tuples(warehouse.table(QUARANTINE_TABLE).read().drop("file_id")) == [
         ("a.csv", 1, parsing.NOT_A_NUMBER, "9,5;6"),
         ("a.csv", 2, parsing.WRONG_FIELD_COUNT, "10"),
         ("a.csv", 3, parsing.NOT_A_NUMBER, "alcohol;quality"),
         ("a.csv", 5, parsing.NOT_A_NUMBER, "1.2.3;7"),
-        ("b.csv", 1, parsing.NAMES_COLLIDE, "1;2"),
+        ("b + 5%.csv", 1, parsing.NAMES_COLLIDE, "1;2"),
     ]
 
 

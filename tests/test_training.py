@@ -176,6 +176,7 @@ def test_the_full_sweep_registers_its_best_trial_as_the_next_version(spark, smal
 
 
 def test_the_adaptive_sweep_improves_as_it_goes(spark, small_dir):
-    aucs = queries.adaptive_sweep(spark, small_dir).toPandas().sort_values("trial_no").val_auc
-    assert len(aucs) == 96
-    assert aucs[-48:].mean() > aucs[:19].mean()
+    trials = queries.adaptive_sweep(spark, small_dir).toPandas().sort_values("trial_no")
+    assert len(trials) == 96
+    assert (trials.trial_no - trials.n_informing).between(1, 10).all()
+    assert trials.val_auc[-48:].mean() > trials.val_auc[:19].mean()
