@@ -32,12 +32,12 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def is_nan(rows: DataFrame, name: str) -> Column:
     """Whether a column of any type holds NaN."""
     floating = isinstance(rows.schema[name].dataType, (FloatType, DoubleType))
-    return F.isnan(column(name)) if floating else F.lit(False)
+    return F.isnan(quoted(name)) if floating else F.lit(False)
 
 
 def is_missing(rows: DataFrame, name: str) -> Column:
     """Whether a column holds null or NaN. Infinity is a value."""
-    return column(name).isNull() | is_nan(rows, name)
+    return F.isnull(quoted(name)) | is_nan(rows, name)
 
 
 def is_finite(value: Column) -> Column:

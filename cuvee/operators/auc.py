@@ -18,12 +18,12 @@ from cuvee.operators.ordered import RANGE, in_ranges, running_sum, with_running
 
 def is_usable() -> Column:
     """Whether a row counts: `label` is 0 or 1 and `prediction` is neither null nor NaN."""
-    return F.col("label").isin(0, 1) & F.col("prediction").isNotNull() & ~F.isnan("prediction")
+    return F.expr("label IN (0, 1) AND prediction IS NOT NULL AND NOT isnan(prediction)")
 
 
 def is_probability() -> Column:
     """Whether `prediction` lies within [0, 1], which null and NaN do not."""
-    return F.col("prediction").isNotNull() & F.col("prediction").between(0, 1)
+    return F.expr("prediction IS NOT NULL AND prediction BETWEEN 0 AND 1")
 
 
 def score_counts(
@@ -37,22 +37,22 @@ def score_counts(
     )
 
 
-def _product(left: str, right: Column) -> Column:
-    """A number of pairs, which outgrows a bigint at a few billion rows."""
-    return F.col(left).cast("decimal(18, 0)") * right.cast("decimal(18, 0)")
+def _pairs(left: str, right: str) -> Column:
+    """The product of two counts, which outgrows a bigint at a few billion rows."""
+    return F.expr(f"CAST({left} AS DECIMAL(18, 0)) * CAST({right} AS DECIMAL(18, 0))")
 
 
 def _as_parts(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("points", _product("n_pos", F.col("n_neg")))
+    return counts.withColumn("points", _pairs("n_pos", "n_neg"))
 
 
 def fold_parts(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Fold each group's parts, ascending in `order`, into one. Further columns are summed."""
     upto = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    beaten = F.sum("n_neg").over(upto) - F.col("n_neg")
     summed = [name for name in parts.columns if name not in (*keys, order)]
     return (
-        parts.withColumn("points", F.col("points") + _product("n_pos", 2 * beaten))
+        parts.withColumn("neg_upto", F.sum("n_neg").over(upto))
+        .withColumn("points", F.col("points") + _pairs("n_pos", "2 * (neg_upto - n_neg)"))
         .groupBy(*keys)
         .agg(*(F.sum(name).alias(name) for name in summed))
     )
@@ -60,7 +60,7 @@ def fold_parts(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 def with_auc(folded: DataFrame) -> DataFrame:
     """Add `auc` to fully folded parts; it is null without both classes."""
-    possible = _product("n_pos", 2 * F.col("n_neg")).cast("double")
+    possible = _pairs("n_pos", "2 * n_neg").cast("double")
     return folded.withColumn("auc", F.try_divide(F.col("points").cast("double"), possible))
 
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuvee.functions.columns import any_of, column, is_missing
+from cuvee.functions.columns import any_of, column, is_missing, quoted
 
 
 def tag_source(rows: DataFrame, name: str, value: int) -> DataFrame:
@@ -43,7 +43,7 @@ def binarize_label(
 
 def drop_missing(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """Keep the rows without null or NaN in `names`, by default in any column."""
-    return rows.where(~any_of(is_missing(rows, name) for name in names or rows.columns))
+    return rows.dropna(subset=[quoted(name) for name in names or rows.columns])
 
 
 def preprocess(

@@ -12,9 +12,13 @@ one row per data line:
     collides   whether two of the names are equal but for case
 """
 
+import posixpath
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -86,8 +90,29 @@ def archive_lines(archive: DataFrame, keep: Sequence[str]) -> DataFrame:
     return numbered.select(*keep, line_no.alias("line_no"), "line", *LAYOUT)
 
 
+def write_files(files: DataFrame, folder: Folder) -> None:
+    """Write each row's `file_text` to its `file_path` below `folder`.
+
+    Spark's writers cannot name their files, so the tasks use Arrow's file systems. A retried task
+    writes the same bytes to the same names.
+    """
+    root_uri = re.sub(r"^s3[an]:", "s3:", folder.uri)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = FileSystem.from_uri(root_uri)
+        for batch in batches:
+            for path, text in zip(batch["file_path"].to_pylist(), batch["file_text"]):
+                storage.create_dir(posixpath.dirname(f"{root}/{path}"))
+                with storage.open_output_stream(f"{root}/{path}") as file:
+                    file.write(text.as_buffer())
+        yield from ()
+
+    folder.create()
+    files.mapInArrow(write, files.schema).write.format("noop").mode("append").save()
+
+
 def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """List a tree of small folders with one task per core rather than one per folder."""
+    """List many paths with one task per core rather than one per path."""
     cores = spark.sparkContext.defaultParallelism
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
 

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder by its full URI, with the few operations that Spark's readers and writers lack."""
+    """A folder by its full path, with the few operations that Spark's readers and writers lack."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -18,6 +18,11 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The path with special characters escaped."""
+        return self._handle.toUri().toASCIIString()
+
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 

@@ -21,6 +21,7 @@ from cuvee.sources.folders import Folder
 
 # A folder is finished once it holds this file, which states the table's columns and partitioning.
 _DEFINITION_FILE = "_definition"
+_DEFINITION_PROPERTY = "cuvee.definition"
 
 # Endings of folder names: all of a table, or some of its partitions.
 _WHOLE = "whole"
@@ -92,17 +93,27 @@ class Table:
         if not self.exists():
             folder = self._new_folder(_WHOLE)
             self._finish(folder, ddl)
-            self._declare(folder)
+            self._create(folder)
         return self
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the table's rows and schema, or create it."""
-        self._declare(self._write(rows, _WHOLE))
+        """Replace the table's rows and schema, or create it.
+
+        An unpartitioned table that keeps its columns switches in one step. Any other is dropped
+        and created, so it is absent from the catalog for a moment.
+        """
+        folder = self._write(rows, _WHOLE)
+        if self.spark.catalog.tableExists(self.name):
+            if not self.partition_by and self._is_defined_as(folder):
+                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(folder.path)}")
+                return
+            self._free_name()
+        self._create(folder)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
         if self.exists():
-            rows.select(*map(column, self.read().columns)).write.insertInto(self.name)
+            rows.select(*map(quoted, self.read().columns)).write.insertInto(self.name)
         else:
             self.replace(rows)
 
@@ -170,16 +181,23 @@ class Table:
         layout = f" PARTITIONED BY ({quoted(self.partition_by)})" if self.partition_by else ""
         folder.put(_DEFINITION_FILE, f"({ddl}) USING parquet{layout}".encode())
 
-    def _declare(self, folder: Folder) -> None:
+    def _create(self, folder: Folder) -> None:
+        """A reader that finds the table absent may get there first, with the same folder."""
         definition = folder.get(_DEFINITION_FILE).decode()
-        self._free_name()
-        self.spark.sql(f"CREATE TABLE {self.name} {definition} LOCATION {_literal(folder.path)}")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} {definition} LOCATION {_literal(folder.path)} "
+            f"TBLPROPERTIES ({_DEFINITION_PROPERTY} = {_literal(definition)})"
+        )
         self._point_partitions_at(folder)
 
+    def _is_defined_as(self, folder: Folder) -> bool:
+        (stated,) = self.spark.sql(
+            f"SHOW TBLPROPERTIES {self.name} ({_DEFINITION_PROPERTY})"
+        ).collect()
+        return stated.value == folder.get(_DEFINITION_FILE).decode()
+
     def _free_name(self) -> None:
         """Dropping a managed table would delete its files, so such a table is renamed instead."""
-        if not self.spark.catalog.tableExists(self.name):
-            return
         if self.spark.catalog.getTable(self.name).tableType == "EXTERNAL":
             self.spark.sql(f"DROP TABLE {self.name}")
         else:
@@ -198,14 +216,14 @@ class Table:
             else:
                 additions.append(f"{spec} {location}")
         if additions:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(additions)}")
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(additions)}")
 
     def _partitions(self, only: int | None = None) -> set[str]:
         spec = "" if only is None else f"PARTITION ({_equals(self.partition_by, str(only))})"
         return {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name} {spec}").collect()}
 
     def _restore(self) -> bool:
-        """Declare the table again from its finished folders, if it has any.
+        """Create the table again from its finished folders, if it has any.
 
         A catalog loses a table when a job stops between dropping and creating it, and an
         in-memory catalog loses all of them when its application ends.
@@ -217,7 +235,7 @@ class Table:
             if folder.name.endswith(_PATCH):
                 patches.append(folder)
                 continue
-            self._declare(folder)
+            self._create(folder)
             for patch in reversed(patches):
                 self._point_partitions_at(patch)
             return True

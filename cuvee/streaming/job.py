@@ -16,6 +16,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # A backlog is worked off in micro-batches of at most this many files.
@@ -68,11 +69,15 @@ class StreamJob:
         The first start fixes the number of state partitions for good: the session's
         `spark.sql.shuffle.partitions` if that is set, else one per core.
         """
-        cores = {"spark.sql.shuffle.partitions": str(self._spark.sparkContext.defaultParallelism)}
         writer = self._stream.writeStream.option("checkpointLocation", self.checkpoint.path)
-        with defaults(self._spark, {**STATE_SETTINGS, **cores, **listing_settings(self._spark)}):
+        with defaults(self._spark, self._settings()):
             return self._launch(writer.trigger(**trigger))
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, then stop."""
-        self.start(availableNow=True).awaitTermination()
+        with defaults(self._spark, self._settings()):
+            self.start(availableNow=True).awaitTermination()
+
+    def _settings(self) -> dict[str, str]:
+        cores = {"spark.sql.shuffle.partitions": str(self._spark.sparkContext.defaultParallelism)}
+        return {**STATE_SETTINGS, **cores, **listing_settings(self._spark)}

@@ -1,4 +1,5 @@
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from unittest import mock
 
 import pytest
@@ -33,6 +34,27 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     assert tuples(table.read()) == tuples(spark.range(100))
 
 
+def test_a_stop_between_dropping_and_creating_loses_nothing(spark, warehouse):
+    table = warehouse.table("numbers")
+    table.replace(spark.range(2))
+    with crashing(Table, "_create"):
+        table.replace(table.read().withColumn("more", F.lit(1)))
+    assert tuples(table.read()) == [(0, 1), (1, 1)]
+
+
+def test_a_reader_always_sees_one_whole_version_while_the_table_is_replaced(spark, warehouse):
+    table = warehouse.table("numbers")
+    versions = [spark.range(start, start + 3) for start in range(12)]
+    table.replace(versions[0])
+    with ThreadPoolExecutor(1) as pool:
+        writer = pool.submit(lambda: [table.replace(rows) for rows in versions])
+        while not writer.done():
+            ids = [number for (number,) in tuples(table.read())]
+            assert ids == [ids[0], ids[0] + 1, ids[0] + 2]
+        writer.result()
+    assert tuples(table.read()) == tuples(versions[-1])
+
+
 def test_a_managed_table_is_set_aside_rather_than_deleted(spark, warehouse):
     table = warehouse.table("numbers")
     spark.range(2).write.saveAsTable(table.name)
