@@ -1,10 +1,13 @@
 """The command line: one command per job. Commands share nothing but their warehouse."""
 
 import argparse
+import pkgutil
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame
+
 from cuvee.learners.boosting import MAX_ROUNDS
 from cuvee.models.signature import SignatureError
 from cuvee.plans import validation
@@ -16,8 +19,11 @@ from cuvee.plans.release import STAGES, ReleaseCycle, release_history
 from cuvee.plans.training import train_candidates
 from cuvee.plans.tuning import Sweep, tune_and_register
 from cuvee.session import build_session
+from cuvee.sources.tables import SCHEMAS
 from cuvee.sources.warehouse import NotFound, Warehouse
 from cuvee.streaming.ingest import ingest_files
+from cuvee.streaming.job import StreamJob, read_landing
+from cuvee.streaming.scoring import score_with_champion
 from cuvee.tracking.registry import Registry, StoredRegistry
 from cuvee.wine import MODEL_NAME
 
@@ -98,11 +104,21 @@ def explore(warehouse: Warehouse, args: Namespace) -> bool:
 
 def ingest(warehouse: Warehouse, args: Namespace) -> bool:
     """Append the files that are new in a folder to the streamed training table."""
-    job = ingest_files(warehouse, args.source)
-    if args.every:
-        job.start(processingTime=args.every).awaitTermination()
-    else:
-        job.catch_up()
+    return _run_stream(ingest_files(warehouse, args.source), args)
+
+
+def score_arrivals(warehouse: Warehouse, args: Namespace) -> bool:
+    """Score the Parquet files of lab reports that are new in a folder with the champion."""
+    reports = read_landing(warehouse.spark, args.source, SCHEMAS["wine_arrivals"])
+    job = score_with_champion(warehouse, reports, StoredRegistry(warehouse), args.model)
+    return _run_stream(job, args)
+
+
+def report(warehouse: Warehouse, args: Namespace) -> bool:
+    """Run a query of cuvee.queries on a folder of tables and store its result under its name."""
+    table = warehouse.table(args.query.__name__)
+    table.replace(args.query(warehouse.spark, args.source))
+    table.read().show()
     return True
 
 
@@ -112,6 +128,24 @@ def import_registry(warehouse: Warehouse, args: Namespace) -> bool:
     return True
 
 
+def _run_stream(job: StreamJob, args: Namespace) -> bool:
+    if args.every:
+        job.start(processingTime=args.every).awaitTermination()
+    else:
+        job.catch_up()
+    return True
+
+
+def _query_named(name: str) -> Callable:
+    try:
+        query = pkgutil.resolve_name(f"cuvee.queries.{name}")
+    except (AttributeError, ImportError, ValueError):
+        query = None
+    if getattr(query, "__annotations__", {}).get("return") is not DataFrame:
+        raise argparse.ArgumentTypeError(f"cuvee.queries has no query {name}")
+    return query
+
+
 def _sweep(warehouse: Warehouse, args: Namespace) -> Sweep:
     """Sweeps are numbered as they get registered, so running an unfinished one again resumes it."""
     tuned = [v for v in StoredRegistry(warehouse).versions(args.model) if "sweep" in v.tags]
@@ -131,6 +165,9 @@ def _parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("source", help="the folder to read")
 
+    watching = argparse.ArgumentParser(add_help=False)
+    watching.add_argument("--every", help='keep watching the folder, as in "1 minute"')
+
     budgets = argparse.ArgumentParser(add_help=False)
     budgets.add_argument("--trials", type=int, default=Sweep.n_trials)
     budgets.add_argument("--max-rounds", type=int, default=MAX_ROUNDS, help="per trial")
@@ -159,7 +196,9 @@ def _parser() -> argparse.ArgumentParser:
     cycle.add_argument("--cycle", type=int, required=True)
     cycle.add_argument("--until", choices=STAGES, default=STAGES[-1])
     command(explore, source, model, budgets)
-    command(ingest, source).add_argument("--every", help='keep watching, as in "1 minute"')
+    command(ingest, source, watching)
+    command(score_arrivals, source, model, watching)
+    command(report, source).add_argument("query", type=_query_named, help="as evaluation.roc_auc")
     command(import_registry, source)
     return parser
 

@@ -150,6 +150,32 @@ def merge_sketches(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def shrink_sketches(sketches: DataFrame, keys: Sequence[str], max_error: float) -> DataFrame:
+    """Merge a limited number of sketches per group into one, at the price of `max_error` more.
+
+    Shrinking the result again changes nothing.
+    """
+    k = math.ceil(1 / max_error)
+    by_class = merge_sketches(sketches, keys).unpivot(
+        [*keys, "prediction"], ["n_pos", "n_neg"], "class", "n"
+    )
+    whole = Window.partitionBy(*keys, "class")
+    before = F.sum("n").over(whole.orderBy("prediction")) - F.col("n")
+    return (
+        by_class.where(F.col("n") > 0)
+        .withColumn("step", F.floor(k * before / F.sum("n").over(whole)))
+        .groupBy(*keys, "class", "step")
+        .agg(
+            F.max("prediction").alias("prediction"),
+            *(
+                F.sum(F.when(F.col("class") == name, F.col("n")).otherwise(0)).alias(name)
+                for name in ("n_pos", "n_neg")
+            ),
+        )
+        .drop("class", "step")
+    )
+
+
 def approx_roc_auc(scored: DataFrame, keys: Sequence[str], max_error: float = 0.002) -> DataFrame:
     """AUC within `max_error` from one scan that shuffles sketches instead of scores."""
     counts = merge_sketches(score_sketch(scored, keys, max_error).repartition(*keys), keys)

@@ -40,6 +40,11 @@ def _equals(name: str, value: str) -> str:
     return f"{quoted(name)} = {_literal(value)}"
 
 
+def _spec(folder_name: str) -> str:
+    """The SQL clause that names the partition stored in a folder such as `split=train`."""
+    return f"PARTITION ({_equals(*map(unquote, folder_name.split('=')))})"
+
+
 class Warehouse:
     """One schema of a catalog, created at `location` if it is not there yet."""
 
@@ -126,7 +131,7 @@ class Table:
 
     def append_once(self, rows: DataFrame, partition: int) -> None:
         """Add `rows` as one new partition, unless an earlier attempt already has."""
-        if not (self.exists() and self._partitions(only=partition)):
+        if not (self.exists() and self._partitions(_spec(f"{self.partition_by}={partition}"))):
             value = F.lit(partition).cast("long")
             self.replace_partitions(rows.withColumn(self.partition_by, value))
 
@@ -206,11 +211,13 @@ class Table:
 
     def _point_partitions_at(self, folder: Folder) -> None:
         partitions = [partition for partition in folder.subfolders() if "=" in partition.name]
-        known = self._partitions() if partitions else set()
+        if not partitions:
+            return
+        # A stream adds its partitions one at a time and should not list all the earlier ones.
+        known = self._partitions(_spec(partitions[0].name) if len(partitions) == 1 else "")
         additions = []
         for partition in partitions:
-            spec = f"PARTITION ({_equals(*map(unquote, partition.name.split('=')))})"
-            location = f"LOCATION {_literal(partition.path)}"
+            spec, location = _spec(partition.name), f"LOCATION {_literal(partition.path)}"
             if partition.name in known:
                 self.spark.sql(f"ALTER TABLE {self.name} {spec} SET {location}")
             else:
@@ -218,8 +225,7 @@ class Table:
         if additions:
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(additions)}")
 
-    def _partitions(self, only: int | None = None) -> set[str]:
-        spec = "" if only is None else f"PARTITION ({_equals(self.partition_by, str(only))})"
+    def _partitions(self, spec: str) -> set[str]:
         return {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name} {spec}").collect()}
 
     def _restore(self) -> bool:

@@ -7,7 +7,7 @@ from cuvee.session import cached
 from cuvee.sources.delimited import scan_text
 from cuvee.sources.folders import Folder
 from cuvee.sources.warehouse import Warehouse
-from cuvee.streaming.job import MAX_FILES_PER_BATCH, StreamJob
+from cuvee.streaming.job import FILE_SOURCE_OPTIONS, StreamJob
 from cuvee.wine import FILE_MEASUREMENTS
 
 TRAINING_TABLE = "streamed_training_rows"
@@ -31,5 +31,5 @@ def ingest_files(warehouse: Warehouse, source: str) -> StreamJob:
             quarantine.append_once(malformed(parsed), batch_id)
             training.append_once(trainable(well_formed(parsed)), batch_id)
 
-    reader = warehouse.spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+    reader = warehouse.spark.readStream.options(**FILE_SOURCE_OPTIONS)
     return StreamJob.per_batch(warehouse, TRAINING_TABLE, scan_text(reader, folder), write)

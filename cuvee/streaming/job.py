@@ -19,13 +19,14 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A backlog is worked off in micro-batches of at most this many files.
-MAX_FILES_PER_BATCH = 10_000
+# A backlog is worked off in bounded micro-batches. By default Spark would also skip any file that
+# is a week older than the newest one.
+FILE_SOURCE_OPTIONS = {"maxFilesPerTrigger": "10000", "maxFileAge": "36500d"}
 
 
 def read_landing(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A stream of the Parquet files that land anywhere below `path`."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+    reader = spark.readStream.schema(schema).options(**FILE_SOURCE_OPTIONS)
     return reader.parquet(path, recursiveFileLookup=True)
 
 

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuvee.functions.columns import is_missing, week_start
-from cuvee.operators.auc import auc_of_counts, is_probability, merge_sketches, score_sketch
+from cuvee.operators.auc import (
+    auc_of_counts,
+    is_probability,
+    merge_sketches,
+    score_sketch,
+    shrink_sketches,
+)
 from cuvee.operators.runs import scored_trials, sweep_leaders
 from cuvee.sources.warehouse import Warehouse
 from cuvee.streaming.copies import first_copies
@@ -17,6 +23,9 @@ WEEKLY_AUC = "weekly_auc"
 WEEKLY_SKETCHES = "weekly_score_sketches"
 SWEEP_LEADERS = "sweep_leaders"
 
+# Once a span of this many batches is over, their sketches are shrunk into one.
+SKETCH_SPANS = (32, 1024)
+
 
 def watch_missing_values(
     warehouse: Warehouse, arrivals: DataFrame, features: Sequence[str]
@@ -47,19 +56,23 @@ def watch_weekly_auc(
 ) -> StreamJob:
     """Per version and week: exact class counts and the AUC within `max_error`.
 
-    Each batch leaves a sketch of bounded size per version and week. Sketches add up without
-    further error, so only the weeks that a batch touches are read and computed again.
+    Each batch leaves a sketch of bounded size per version and week, and only the weeks that it
+    touches are read and computed again. A score is sketched once and shrunk at most once per entry
+    of `SKETCH_SPANS`, so those steps share the allowed error equally.
     """
     keys = ["version_id", "week_start"]
+    step_error = max_error / (1 + len(SKETCH_SPANS))
     sketches = warehouse.table(WEEKLY_SKETCHES, partition_by="week_start")
     figures = warehouse.table(WEEKLY_AUC, partition_by="week_start").create_if_absent(
         "version_id bigint, n_pos bigint, n_neg bigint, auc double, week_start date"
     )
 
     def write(scores: DataFrame, batch_id: int) -> None:
-        sketch = merge_sketches(score_sketch(scores, keys, max_error), keys)
-        own = sketch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        weeks = sketches.upsert(own, ["batch_id"])
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return _earlier_sketches(stored, keys, batch_id, step_error).unionByName(new)
+
+        sketch = merge_sketches(score_sketch(scores, keys, step_error), keys)
+        weeks = sketches.merge(sketch.withColumn("batch_id", F.lit(batch_id).cast("long")), combine)
         counts = merge_sketches(sketches.read().where(F.col("week_start").isin(weeks)), keys)
         areas = auc_of_counts(counts, keys).select(*keys, "n_pos", "n_neg", "auc")
         figures.replace_partitions(areas.hint("rebalance", "week_start"))
@@ -70,6 +83,20 @@ def watch_weekly_auc(
     return StreamJob.per_batch(warehouse, WEEKLY_AUC, probabilities, write)
 
 
+def _earlier_sketches(
+    stored: DataFrame, keys: Sequence[str], batch_id: int, max_error: float
+) -> DataFrame:
+    """The sketches from before a batch, with the longest span that ends there shrunk into one."""
+    earlier = stored.where(F.col("batch_id") < batch_id)
+    ended = [span for span in SKETCH_SPANS if batch_id and batch_id % span == 0]
+    if not ended:
+        return earlier
+    first = batch_id - max(ended)
+    shrunk = shrink_sketches(earlier.where(F.col("batch_id") >= first), keys, max_error)
+    older = earlier.where(F.col("batch_id") < first)
+    return older.unionByName(shrunk.withColumn("batch_id", F.lit(first)))
+
+
 def watch_sweep_leaders(
     warehouse: Warehouse, runs: DataFrame, k: int = 3, n_buckets: int = 8
 ) -> StreamJob:

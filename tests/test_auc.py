@@ -96,13 +96,20 @@ def test_the_approximation_keeps_its_bound_and_exact_counts(hard_to_bin):
     assert tuples(estimate.drop("auc")) == tuples(exact.drop("auc"))
 
 
-def test_merged_sketches_keep_the_bound(hard_to_bin):
+def test_merged_sketches_keep_the_bound_and_shrinking_adds_its_own(hard_to_bin):
     part = F.pmod(F.hash("prediction"), F.lit(6))
     sketches = [auc.score_sketch(hard_to_bin.where(part == n), ["model"], 0.005) for n in range(6)]
     merged = auc.merge_sketches(union_sources(sketches), ["model"])
     exact = areas(auc.roc_auc(hard_to_bin, ["model"]))
     assert areas(auc.auc_of_counts(merged, ["model"])) == pytest.approx(exact, abs=0.005)
 
+    shrunk = auc.shrink_sketches(merged, ["model"], 0.01).checkpoint()
+    assert areas(auc.auc_of_counts(auc.merge_sketches(shrunk, ["model"]), ["model"])) == (
+        pytest.approx(exact, abs=0.015)
+    )
+    assert max(row["count"] for row in shrunk.groupBy("model").count().collect()) <= 200
+    assert tuples(auc.shrink_sketches(shrunk, ["model"], 0.01)) == tuples(shrunk)
+
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
 def test_approximate_query_is_close_to_the_exact_one(spark, request, tables):

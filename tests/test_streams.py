@@ -1,5 +1,7 @@
 """Streams must end in the same tables however their input is cut, ordered or interrupted."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from cuvee.streaming.job import StreamJob
 from cuvee.streaming.replay import N_WAVES, Replay
 from cuvee.tracking.registry import CHALLENGER, CHAMPION, Registry, StoredRegistry
 from cuvee.wine import FEATURES, MODEL_NAME
+from tests.awkward import HEADER
 from tests.support import assert_same_table, crashing, duckdb_result, local_path, tuples
 
 
@@ -67,6 +70,17 @@ def test_files_are_ingested_once_despite_a_stop_between_the_two_tables(
     assert_table_matches(warehouse, ingest.QUARANTINE_TABLE, malformed, awkward_dir)
 
 
+def test_a_file_that_was_written_long_ago_is_still_picked_up(warehouse, tmp_path):
+    text = ";".join(HEADER) + "\n" + ";".join(["7"] * len(HEADER))
+    job = ingest.ingest_files(warehouse, str(tmp_path))
+    (tmp_path / "new.csv").write_text(text)
+    job.catch_up()
+    (tmp_path / "old.csv").write_text(text)
+    os.utime(tmp_path / "old.csv", (1e9, 1e9))
+    job.catch_up()
+    assert warehouse.table(ingest.TRAINING_TABLE).read().count() == 2
+
+
 def test_resent_reports_are_scored_once(spark, warehouse, scattered, awkward_dir):
     reports, model = scattered("wine_arrivals"), champion_model(spark, awkward_dir)
     with pytest.raises(SignatureError, match="alcohol is absent"):
@@ -140,7 +154,9 @@ def assert_close_to_exact_weekly_auc(figures, data_dir: str) -> None:
     assert actual == pytest.approx(expected, abs=0.005)
 
 
-def test_late_scores_count_in_their_own_week(warehouse, scattered, awkward_dir):
+@pytest.mark.parametrize("spans", [monitors.SKETCH_SPANS, (1, 2)])
+def test_late_scores_count_in_their_own_week(warehouse, scattered, awkward_dir, monkeypatch, spans):
+    monkeypatch.setattr(monitors, "SKETCH_SPANS", spans)
     scores = scattered("scored_rows")
     backfill_with_a_repeated_batch(monitors.watch_weekly_auc(warehouse, scores.stream()), scores)
     assert_close_to_exact_weekly_auc(warehouse.table(monitors.WEEKLY_AUC).read(), awkward_dir)
