@@ -129,6 +129,10 @@ class TreeEnsemble:
     def from_nodes(
         cls, learner: str, signature: Signature, nodes: pa.Array | pa.ChunkedArray
     ) -> "TreeEnsemble":
+        """Read stored trees. Without a signature, the inputs are the features they split on."""
+        if not signature.names:
+            used = pc.struct_field(pc.list_flatten(nodes), "feature").drop_null().unique()
+            signature = Signature(tuple(used.to_pylist()), ("double",) * len(used))
         trees = tuple(Tree.from_nodes(tree.values, signature.names) for tree in nodes)
         return cls(learner, signature, trees)
 

@@ -17,7 +17,7 @@ from cuvee.operators.prepare import union_sources
 from cuvee.operators.scoring import measure, score
 from cuvee.operators.splits import exact_folds, exact_split_per_group
 from cuvee.plans.dataset import Dataset, load_splits
-from cuvee.session import Scratch, cached, checkpoint, concurrently
+from cuvee.session import Scratch, checkpoint, concurrently
 from cuvee.sources.warehouse import Warehouse
 from cuvee.tracking.registry import BASELINE, CHALLENGER, CHAMPION, StoredRegistry, Version
 from cuvee.tracking.runlog import Run, RunLog, now
@@ -114,7 +114,8 @@ def cross_validate(
 ) -> DataFrame:
     """Add each row's `fold` and its `prediction` by a forest fitted on the other folds."""
     parent = Run("cross_validation", {**asdict(params), "n_folds": n_folds})
-    folded = exact_folds(rows, key, params.seed, n_folds)
+    dealt = exact_folds(rows, key, params.seed, n_folds)
+    folded = Scratch(rows.sparkSession).hold(dealt, partition_by=["fold"])
     folds = range(1, n_folds + 1)
 
     def fit(fold: int) -> Run:
@@ -123,8 +124,7 @@ def cross_validate(
         run, _ = forest_run(dataset, params=params)
         return replace(run, name=f"fold_{fold}", parent_run_id=parent.run_id)
 
-    with cached(folded):
-        runs = concurrently(rows.sparkSession, fit, folds)
+    runs = concurrently(rows.sparkSession, fit, folds)
     log.record(*runs, replace(parent, end_time=now()))
     return union_sources(
         score(folded.where(F.col("fold") == fold), run.model) for fold, run in zip(folds, runs)

@@ -30,7 +30,8 @@ from cuvee.sources.folders import Folder
 SEPARATOR = ";"
 LAYOUT = ("names", "folded", "collides")
 
-# An archived file is parsed in pieces of this many lines, so a huge one is shared among tasks.
+# Parsing a line costs several times more than shuffling it. Lines are therefore dealt out in
+# pieces of this size, which shares even a huge archived or compressed file among all tasks.
 LINES_PER_PIECE = 2000
 
 # The headers of a folder's files are broadcast up to this size, and shuffled beyond it.
@@ -147,10 +148,11 @@ def folder_lines(
             "place": F.monotonically_increasing_id(),
         }
     )
+    piece = F.expr(f"place div {LINES_PER_PIECE}")
     in_file = Window.partitionBy("uri").orderBy("block_start")
     lines_before = F.sum("n_lines").over(in_file) - F.col("n_lines")
     with Scratch(text.sparkSession) as scratch:
-        stored = scratch.hold(placed)
+        stored = scratch.hold(placed.repartition(shuffle_width(folder.spark), piece))
         blocks = (
             stored.groupBy(*block)
             .agg(

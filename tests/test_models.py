@@ -53,6 +53,11 @@ def test_trees_return_to_their_stored_form(nodes):
     assert trees.nodes_column(model.trees, SIGNATURE.names).to_pylist() == nodes.to_pylist()
 
 
+def test_a_model_saved_without_a_signature_needs_the_features_it_splits_on(nodes):
+    model = TreeEnsemble.from_nodes(FOREST, Signature.from_records(None), nodes)
+    assert model.signature.names == ("x", "y")
+
+
 def test_unfit_input_is_refused_before_any_work(spark, nodes):
     model = TreeEnsemble.from_nodes(FOREST, SIGNATURE, nodes)
     with pytest.raises(SignatureError, match="x is string, not numeric; y is absent"):

@@ -1,5 +1,6 @@
 """The training and tuning jobs: what they return and what they leave in the run log."""
 
+from functools import partial
 from unittest import mock
 
 import pytest
@@ -94,6 +95,18 @@ def test_a_stopped_sweep_resumes_and_registers_its_best_trial_once(warehouse, da
     assert tuples(summary) == [(tuning.SWEEP_RUN, 7)]
 
 
+def test_concurrent_trials_across_partitions_equal_those_in_one_task(
+    warehouse, dataset, monkeypatch
+):
+    def trials() -> list[tuple]:
+        sweep = tuning.Sweep(n_trials=3, max_rounds=2)
+        return tuples(tuning.run_sweep(RunLog(warehouse), dataset, sweep).drop("run_id"))
+
+    in_one_task = trials()
+    monkeypatch.setattr(tuning, "boosting_data", partial(tuning.boosting_data, task_bytes=1000))
+    assert trials() == in_one_task
+
+
 @pytest.mark.parametrize("query", [queries.train_random_forest, queries.train_boosted_trees])
 def test_models_tell_unseen_wines_apart(spark, small_dir, query):
     result = query(spark, small_dir)
