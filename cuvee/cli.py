@@ -5,6 +5,7 @@ import pkgutil
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -46,7 +47,8 @@ def train(warehouse: Warehouse, args: Namespace) -> bool:
 def tune(warehouse: Warehouse, args: Namespace) -> bool:
     """Sweep over boosted trees on the stored splits and register the best trial."""
     dataset = load_splits(warehouse, ["train", "val"])
-    version = tune_and_register(warehouse, dataset, args.model, _sweep(warehouse, args))
+    sweep = replace(_sweep(args), name=_resumable_name(warehouse, args.model))
+    version = tune_and_register(warehouse, dataset, args.model, sweep)
     print(f"best trial: {args.model} version {version.version_no}")
     return True
 
@@ -98,7 +100,7 @@ def release(warehouse: Warehouse, args: Namespace) -> bool:
 
 def explore(warehouse: Warehouse, args: Namespace) -> bool:
     """Profile files, train a forest, replace it with a tuned model and score, all in one go."""
-    explore_train_tune_score(warehouse, args.source, args.model, _sweep(warehouse, args)).show()
+    explore_train_tune_score(warehouse, args.source, args.model, _sweep(args)).show()
     return True
 
 
@@ -146,11 +148,19 @@ def _query_named(name: str) -> Callable:
     return query
 
 
-def _sweep(warehouse: Warehouse, args: Namespace) -> Sweep:
-    """Sweeps are numbered as they get registered, so running an unfinished one again resumes it."""
-    tuned = [v for v in StoredRegistry(warehouse).versions(args.model) if "sweep" in v.tags]
-    name = f"{args.model} sweep {len(tuned) + 1}"
-    return Sweep(name, args.trials, args.max_rounds, args.parallelism, not args.random_search)
+def _sweep(args: Namespace) -> Sweep:
+    return Sweep(
+        n_trials=args.trials,
+        max_rounds=args.max_rounds,
+        parallelism=args.parallelism,
+        adaptive=not args.random_search,
+    )
+
+
+def _resumable_name(warehouse: Warehouse, model_name: str) -> str:
+    """A sweep name that stays the same until a sweep is registered or the splits change size."""
+    n_tuned = sum("sweep" in v.tags for v in StoredRegistry(warehouse).versions(model_name))
+    return f"{model_name} sweep {n_tuned + 1} on {sum(split_sizes(warehouse).values())} rows"
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -33,39 +33,6 @@ class Tree:
     right: np.ndarray
     value: np.ndarray
 
-    @classmethod
-    def from_nodes(cls, nodes: pa.StructArray, features: Sequence[str]) -> "Tree":
-        """Read the stored form; `features` gives the column order of the rows to be scored."""
-        is_leaf = nodes.field("feature").is_null().to_numpy(zero_copy_only=False)
-        feature = pc.index_in(nodes.field("feature"), pa.array(features, pa.string()))
-        if feature.null_count > is_leaf.sum():
-            raise ValueError("A tree splits on a feature that is not in its model's signature")
-
-        def field(name: str, default) -> np.ndarray:
-            return nodes.field(name).fill_null(default).to_numpy(zero_copy_only=False)
-
-        itself = np.arange(len(nodes))
-        return cls(
-            feature=feature.fill_null(0).to_numpy().astype(np.intp),
-            threshold=field("threshold", 0.0),
-            missing_left=field("missing_left", False),
-            left=np.where(is_leaf, itself, field("left_child", 0)),
-            right=np.where(is_leaf, itself, field("right_child", 0)),
-            value=field("leaf_value", 0.0),
-        )
-
-    def to_nodes(self, features: Sequence[str]) -> pa.StructArray:
-        is_leaf = self.is_leaf()
-        fields = {
-            "feature": pa.array(features, pa.string()).take(pa.array(self.feature, mask=is_leaf)),
-            "threshold": pa.array(self.threshold, pa.float64(), mask=is_leaf),
-            "missing_left": pa.array(self.missing_left, pa.bool_(), mask=is_leaf),
-            "left_child": pa.array(self.left, pa.int32(), mask=is_leaf),
-            "right_child": pa.array(self.right, pa.int32(), mask=is_leaf),
-            "leaf_value": pa.array(self.value, pa.float64(), mask=~is_leaf),
-        }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
     def is_leaf(self) -> np.ndarray:
         return self.left == np.arange(len(self.left))
 
@@ -76,11 +43,44 @@ class Tree:
         return depth
 
 
+def read_trees(stored: pa.Array | pa.ChunkedArray, features: Sequence[str]) -> tuple[Tree, ...]:
+    """Trees from their lists of nodes; `features` is the column order of the rows to be scored."""
+    nodes = pa.Table.from_struct_array(pc.list_flatten(stored))
+    sizes = pc.list_value_length(stored).to_numpy()
+    is_leaf = nodes["feature"].is_null().to_numpy()
+    feature = pc.index_in(nodes["feature"], pa.array(features, pa.string()))
+    if feature.null_count > is_leaf.sum():
+        raise ValueError("A tree splits on a feature that is not in its model's signature")
+    itself = np.concatenate([np.arange(size) for size in sizes])
+    fields = (
+        feature.fill_null(0).to_numpy().astype(np.intp),
+        nodes["threshold"].fill_null(0.0).to_numpy(),
+        nodes["missing_left"].fill_null(False).to_numpy(),
+        np.where(is_leaf, itself, nodes["left_child"].fill_null(0).to_numpy()),
+        np.where(is_leaf, itself, nodes["right_child"].fill_null(0).to_numpy()),
+        nodes["leaf_value"].fill_null(0.0).to_numpy(),
+    )
+    return tuple(map(Tree, *(np.split(values, sizes.cumsum()[:-1]) for values in fields)))
+
+
 def nodes_column(trees: Sequence[Tree], features: Sequence[str]) -> pa.ListArray:
-    """The stored form of several trees, one list of nodes each."""
-    nodes = [tree.to_nodes(features) for tree in trees]
-    offsets = np.cumsum([0, *map(len, nodes)], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.concat_arrays(nodes))
+    """The stored form of trees: one list of nodes each."""
+
+    def joined(field: str) -> np.ndarray:
+        return np.concatenate([getattr(tree, field) for tree in trees])
+
+    is_leaf = np.concatenate([tree.is_leaf() for tree in trees])
+    fields = {
+        "feature": pa.array(features, pa.string()).take(pa.array(joined("feature"), mask=is_leaf)),
+        "threshold": pa.array(joined("threshold"), pa.float64(), mask=is_leaf),
+        "missing_left": pa.array(joined("missing_left"), pa.bool_(), mask=is_leaf),
+        "left_child": pa.array(joined("left"), pa.int32(), mask=is_leaf),
+        "right_child": pa.array(joined("right"), pa.int32(), mask=is_leaf),
+        "leaf_value": pa.array(joined("value"), pa.float64(), mask=~is_leaf),
+    }
+    nodes = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    offsets = np.cumsum([0, *(len(tree.value) for tree in trees)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, nodes)
 
 
 def feature_matrix(packed: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -133,8 +133,7 @@ class TreeEnsemble:
         if not signature.names:
             used = pc.struct_field(pc.list_flatten(nodes), "feature").drop_null().unique()
             signature = Signature(tuple(used.to_pylist()), ("double",) * len(used))
-        trees = tuple(Tree.from_nodes(tree.values, signature.names) for tree in nodes)
-        return cls(learner, signature, trees)
+        return cls(learner, signature, read_trees(nodes, signature.names))
 
     def probabilities(self, matrix: np.ndarray) -> np.ndarray:
         """The probability of label 1 for rows whose columns follow the signature."""

@@ -48,8 +48,8 @@ class StreamJob:
     @classmethod
     def appending(cls, warehouse: Warehouse, table: str, stream: DataFrame) -> "StreamJob":
         """Append to a table through Spark's file sink, which commits each batch exactly once."""
-        name = warehouse.table(table).name
-        return cls(warehouse, table, stream, lambda writer: writer.toTable(name, "parquet"))
+        name, path = warehouse.table(table).name, (warehouse.folder / f"{table}.appends").path
+        return cls(warehouse, table, stream, lambda w: w.toTable(name, "parquet", path=path))
 
     @classmethod
     def per_batch(

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from cuvee.session import small_frame
 from cuvee.sources.folders import Folder
+from cuvee.sources.warehouse import Warehouse
 
 NAN = float("nan")
 INF = float("inf")
@@ -34,6 +36,11 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=_order)
 
 
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The same storage under a new schema name, as a new application with no metastore sees it."""
+    return Warehouse(warehouse.spark, f"s{uuid.uuid4().hex}", location=warehouse.folder.path)
+
+
 def local_path(folder: Folder) -> Path:
     return Path(folder.path.removeprefix("file:"))
 

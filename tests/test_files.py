@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from cuvee.models.signature import Signature
 from cuvee.operators import parsing
-from cuvee.plans.ingest import QUARANTINE_TABLE, load_folder
+from cuvee.plans.ingest import QUARANTINE_TABLE, load_folder, restore_files
 from cuvee.session import defaults
 from cuvee.sources import delimited
+from cuvee.sources.folders import Folder
+from cuvee.sources.warehouse import Warehouse
 from tests.support import frame, tuples
 
 
@@ -62,6 +64,17 @@ def test_a_file_read_in_many_blocks_keeps_its_header_and_line_numbers(
     assert tuples(lines.select("line_no", "alcohol")) == [(n, n) for n in range(1, 3001)]
 
 
+def test_folders_may_have_any_characters_in_their_names(spark, tmp_path):
+    home = Folder(spark, str(tmp_path / "cave d'été 100%"))
+    files = [(-7, "red", "alcohol\n9.5"), (8, "white", "")]
+    archive = frame(spark, "file_id bigint, colour string, file_text string", files)
+    restore_files(archive, home / "in")
+    warehouse = Warehouse(spark, "odd_location", location=(home / "tables").path)
+    lines = load_folder(warehouse, (home / "in").path)
+    assert tuples(lines.select("file_id", "is_red", "alcohol")) == [(-7, 1, 9.5)]
+    assert [folder.name for folder in home.subfolders()] == ["in", "tables"]
+
+
 def test_lines_follow_any_signature_and_refusals_have_reasons(spark):
     accepted = "COUNT;Size;note\n3;1.5;x\n2.5;NA;\n1;big;\n1"
     texts = [accepted, "size\n1", "size;count;SIZE\n1;1;1", ""]

@@ -19,7 +19,7 @@ from cuvee.streaming.replay import N_WAVES, Replay
 from cuvee.tracking.registry import CHALLENGER, CHAMPION, Registry, StoredRegistry
 from cuvee.wine import FEATURES, MODEL_NAME
 from tests.awkward import HEADER
-from tests.support import assert_same_table, crashing, duckdb_result, local_path, tuples
+from tests.support import assert_same_table, crashing, duckdb_result, local_path, reopened, tuples
 
 
 @pytest.fixture
@@ -91,6 +91,16 @@ def test_resent_reports_are_scored_once(spark, warehouse, scattered, awkward_dir
     assert_table_matches(warehouse, scoring.REPORT_PREDICTIONS, sql, awkward_dir)
 
 
+def test_a_new_application_continues_an_appending_stream(spark, warehouse, scattered, awkward_dir):
+    reports, model = scattered("wine_arrivals"), champion_model(spark, awkward_dir)
+    for wave in range(N_WAVES):
+        warehouse = reopened(warehouse)
+        reports.release(wave)
+        scoring.score_reports(warehouse, reports.stream(), model).catch_up()
+    sql = streams_sql.REPORT_PREDICTIONS
+    assert_table_matches(warehouse, scoring.REPORT_PREDICTIONS, sql, awkward_dir)
+
+
 def test_a_running_stream_follows_a_promotion_and_keeps_earlier_predictions(
     spark, warehouse, scattered, awkward_dir
 ):

@@ -153,6 +153,12 @@ def test_the_loss_curve_ends_fifty_rounds_after_its_best(spark, small_dir):
     assert curve.val_loss[best] < 0.25 and curve.train_loss.is_monotonic_decreasing
 
 
+def test_the_pilot_gives_the_start_of_the_full_loss_curve(spark, tiny_dir):
+    full = queries.boosting_loss_curve(spark, tiny_dir).where("round_no < 10")
+    pilot = queries.pilot_boosting(spark, tiny_dir)
+    assert tuples(pilot.drop("is_best")) == tuples(full.drop("is_best"))
+
+
 def test_saved_models_reload_unchanged(spark, small_dir):
     checks = queries.rescore_check(spark, small_dir).collect()
     assert [(c.learner, c.n_changed, c.matches) for c in checks] == [

@@ -1,4 +1,3 @@
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from unittest import mock
 
@@ -7,8 +6,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cuvee.session import Scratch, defaults, shared_folder
-from cuvee.sources.warehouse import NotFound, Table, Warehouse
-from tests.support import crashing, frame, tuples
+from cuvee.sources.warehouse import NotFound, Table
+from tests.support import crashing, frame, reopened, tuples
 
 KEYED = "id int, value string, part string"
 
@@ -115,8 +114,7 @@ def test_a_catalog_that_has_forgotten_a_table_finds_it_in_storage(spark, warehou
     table.replace(frame(spark, KEYED, [(1, "a", "x"), (2, "b", "y")]))
     for value in ("older", "newer"):
         table.upsert(frame(spark, KEYED, [(2, value, "y")]), ["id"])
-    reopened = Warehouse(spark, f"again_{uuid.uuid4().hex}", location=warehouse.folder.path)
-    assert tuples(reopened.table("keyed").read()) == [(1, "a", "x"), (2, "newer", "y")]
+    assert tuples(reopened(warehouse).table("keyed").read()) == [(1, "a", "x"), (2, "newer", "y")]
 
 
 def test_scratch_folders_lie_in_the_shared_folder_and_remove_only_themselves(spark):
