@@ -19,6 +19,7 @@ from cuvee.learners.growth import N_BINS, Descent, GrowthRule, edge_table, grow_
 from cuvee.models.signature import Signature
 from cuvee.models.trees import FOREST, Tree, TreeEnsemble, feature_matrix, nodes_column
 from cuvee.session import Scratch, concurrently, shuffle_width
+from cuvee.sources.folders import Folder
 from cuvee.sources.tables import NODES_TYPE
 
 MAX_ROWS_IN_ONE_TASK = 200_000
@@ -54,56 +55,78 @@ def _small_forest(matrix: np.ndarray, labels: np.ndarray, params: ForestParams)
     return [one_tree() for _ in range(params.n_estimators)]
 
 
-def fit_forest_per_group(
-    rows: DataFrame,
-    group: str,
-    features: Sequence[str],
-    params: ForestParams,
-    task_rows: int = MAX_ROWS_IN_ONE_TASK,
-) -> DataFrame:
-    """Fit on each group's train rows; returns one row of `nodes` per group and `tree_no`."""
-    spark = rows.sparkSession
-    signature = Signature.of(rows, features)
+def _tree_columns(rows: DataFrame, group: str) -> str:
     group_type = rows.schema[group].dataType.simpleString()
-    columns = f"{quoted(group)} {group_type}, tree_no int, nodes {NODES_TYPE}"
+    return f"{quoted(group)} {group_type}, tree_no int, nodes {NODES_TYPE}"
+
+
+def _tree_rows(
+    group: str, value: pa.Scalar, trees: Sequence[Tree], features: Sequence[str]
+) -> pa.Table:
+    return pa.table(
+        {
+            group: pa.repeat(value, len(trees)),
+            "tree_no": np.arange(len(trees), dtype=np.int32),
+            "nodes": nodes_column(trees, features),
+        }
+    )
 
-    def tree_rows(value: pa.Scalar, trees: Sequence[Tree]) -> pa.Table:
-        numbers = np.arange(len(trees), dtype=np.int32)
-        nodes = nodes_column(trees, signature.names)
-        return pa.table({group: pa.repeat(value, len(trees)), "tree_no": numbers, "nodes": nodes})
 
-    def fit_small(own: pa.Table) -> pa.Table:
+def _fit_small_groups(
+    train: DataFrame, group: str, features: Sequence[str], params: ForestParams, target: Folder
+) -> None:
+    def fit(own: pa.Table) -> pa.Table:
         own = own.sort_by("position")
         matrix = feature_matrix(own["features"], len(features))
-        return tree_rows(own[group][0], _small_forest(matrix, own["label"].to_numpy(), params))
+        trees = _small_forest(matrix, own["label"].to_numpy(), params)
+        return _tree_rows(group, own[group][0], trees, features)
 
-    train = rows.where(F.col("split") == "train")
-    is_small = F.col("group_size") <= task_rows
-    forests = Scratch(spark)
+    packed = Signature.of(train, features).pack().alias("features")
     (
-        train.where(is_small)
-        .select(group, "position", signature.pack().alias("features"), "label")
-        .repartition(shuffle_width(spark), group)
+        train.select(group, "position", packed, "label")
+        .repartition(shuffle_width(train.sparkSession), group)
         .groupBy(group)
-        .applyInArrow(fit_small, columns)
-        .write.parquet((forests / "small").path)
+        .applyInArrow(fit, _tree_columns(train, group))
+        .write.parquet(target.path)
     )
 
-    large = train.where(~is_small)
-    large_groups = [row[0] for row in large.select(group).distinct().collect()]
-    if large_groups:
-        with Scratch(spark) as scratch:
-            by_group = scratch.hold(large, partition_by=[group])
-
-            def fit_large(number: int) -> None:
-                own = by_group.where(column(group) == large_groups[number])
-                trees = fit_forest(own, "position", features, params).model.trees
-                saved = tree_rows(pa.scalar(large_groups[number]), trees)
-                target = (forests / f"large-{number}").path
-                spark.createDataFrame(saved, columns).coalesce(1).write.parquet(target)
-
-            concurrently(spark, fit_large, range(len(large_groups)))
-    return spark.read.schema(columns).parquet(forests.path, recursiveFileLookup=True)
+
+def _fit_large_groups(
+    train: DataFrame, group: str, features: Sequence[str], params: ForestParams, target: Folder
+) -> None:
+    """The rows are first stored by group, so that each fit reads only its own."""
+    spark = train.sparkSession
+    values = [row[0] for row in train.select(group).distinct().collect()]
+    if not values:
+        return
+    with Scratch(spark) as scratch:
+        by_group = scratch.hold(train, partition_by=[group])
+
+        def fit(number: int) -> None:
+            own = by_group.where(column(group) == values[number])
+            trees = fit_forest(own, "position", features, params).model.trees
+            saved = _tree_rows(group, pa.scalar(values[number]), trees, features)
+            forest = spark.createDataFrame(saved, _tree_columns(train, group))
+            forest.coalesce(1).write.parquet((target / str(number)).path)
+
+        concurrently(spark, fit, range(len(values)))
+
+
+def fit_forest_per_group(
+    rows: DataFrame,
+    group: str,
+    features: Sequence[str],
+    params: ForestParams,
+    task_rows: int = MAX_ROWS_IN_ONE_TASK,
+) -> DataFrame:
+    """Fit on each group's train rows; returns one row of `nodes` per group and `tree_no`."""
+    train = rows.where(F.col("split") == "train")
+    is_small = F.col("group_size") <= task_rows
+    forests = Scratch(rows.sparkSession)
+    _fit_small_groups(train.where(is_small), group, features, params, forests / "small")
+    _fit_large_groups(train.where(~is_small), group, features, params, forests / "large")
+    reader = rows.sparkSession.read.schema(_tree_columns(rows, group))
+    return reader.parquet(forests.path, recursiveFileLookup=True)
 
 
 def score_per_group(

@@ -4,7 +4,8 @@ Every row draws a lot from the seed and its own unique key, so a split never dep
 partitioning, features or labels.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -92,47 +93,56 @@ def _deal(
     return _first_that_holds(up_to_cut, parts)
 
 
-def _rows_at_ranks(lots: DataFrame, ranks: Callable[[int], list[int]]) -> list[Row | None]:
-    """Radix selection: the rows with the given ranks in lot order, or None for rank 0."""
+class _Spot(NamedTuple):
+    """Where a rank lies: at place `within` among the `size` lots that start with `prefix`."""
 
-    def prefix(bits: int) -> Column:
-        return F.shiftright("lot", 64 - bits)
+    prefix: int
+    within: int
+    size: int
 
-    def count_by_prefix(rows: DataFrame, bits: int) -> np.ndarray:
-        counts = sorted(rows.groupBy(prefix(bits)).count().collect())
-        return np.array(counts, dtype=np.int64).reshape(-1, 2)
 
-    def locate(rank: int, counts: np.ndarray) -> tuple[int, int, int]:
-        """The prefix that holds a rank, the rank within it, and its number of rows."""
-        reached = counts[:, 1].cumsum()
-        at = reached.searchsorted(rank)
-        bucket, size = counts[at].tolist()
-        return bucket, rank - int(reached[at]) + size, size
+def _with_prefix(lots: DataFrame, bits: int) -> DataFrame:
+    return lots.withColumn("prefix", F.shiftright("lot", 64 - bits))
 
-    bits = _BITS_PER_PASS
-    counts = count_by_prefix(lots, bits)
-    wanted = ranks(int(counts[:, 1].sum()))
-    spots = {rank: locate(rank, counts) for rank in wanted if rank > 0}
 
-    def near_cuts() -> DataFrame:
-        return lots.where(prefix(bits).isin([bucket for bucket, _, _ in spots.values()]))
+def _count_prefixes(lots: DataFrame) -> np.ndarray:
+    counts = sorted(lots.groupBy("prefix").count().collect())
+    return np.array(counts, dtype=np.int64).reshape(-1, 2)
+
+
+def _locate(rank: int, counts: np.ndarray) -> _Spot:
+    reached = counts[:, 1].cumsum()
+    at = reached.searchsorted(rank)
+    prefix, size = counts[at].tolist()
+    return _Spot(prefix, rank - int(reached[at]) + size, size)
+
+
+def _around(lots: DataFrame, spots: Iterable[_Spot]) -> DataFrame:
+    return lots.where(F.col("prefix").isin([spot.prefix for spot in spots]))
+
+
+def _rows_at_ranks(lots: DataFrame, ranks: Callable[[int], list[int]]) -> list[Row | None]:
+    """Radix selection: the rows with the given ranks in lot order, or None for rank 0."""
+    lots = _with_prefix(lots, _BITS_PER_PASS)
+    counts = _count_prefixes(lots)
+    wanted = ranks(int(counts[:, 1].sum()))
+    spots = {rank: _locate(rank, counts) for rank in wanted if rank > 0}
 
-    while bits + _BITS_PER_PASS <= 64 and any(
-        size > MAX_ROWS_AROUND_CUT for _, _, size in spots.values()
-    ):
-        counts = count_by_prefix(near_cuts(), bits + _BITS_PER_PASS)
-        bits += _BITS_PER_PASS
+    for bits in range(2 * _BITS_PER_PASS, 64, _BITS_PER_PASS):
+        if all(spot.size <= MAX_ROWS_AROUND_CUT for spot in spots.values()):
+            break
+        lots = _with_prefix(_around(lots, spots.values()), bits)
+        counts = _count_prefixes(lots)
         spots = {
-            rank: locate(within, counts[counts[:, 0] >> _BITS_PER_PASS == bucket])
-            for rank, (bucket, within, _) in spots.items()
+            rank: _locate(spot.within, counts[counts[:, 0] >> _BITS_PER_PASS == spot.prefix])
+            for rank, spot in spots.items()
         }
 
-    in_bucket = Window.partitionBy("bucket").orderBy("lot", "key")
-    numbered = near_cuts().withColumn("bucket", prefix(bits))
-    numbered = numbered.withColumn("within", F.row_number().over(in_bucket))
+    within = F.row_number().over(Window.partitionBy("prefix").orderBy("lot", "key"))
     at_cut = any_of(
-        (F.col("bucket") == bucket) & (F.col("within") == within)
-        for bucket, within, _ in spots.values()
+        (F.col("prefix") == spot.prefix) & (F.col("within") == spot.within)
+        for spot in spots.values()
     )
-    found = {(row.bucket, row.within): row for row in numbered.where(at_cut).collect()}
-    return [found[spots[rank][:2]] if rank > 0 else None for rank in wanted]
+    cuts = _around(lots, spots.values()).withColumn("within", within).where(at_cut).collect()
+    found = {(row.prefix, row.within): row for row in cuts}
+    return [found[spots[rank].prefix, spots[rank].within] if rank else None for rank in wanted]

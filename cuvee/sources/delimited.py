@@ -149,24 +149,9 @@ def folder_lines(
         }
     )
     piece = F.expr(f"place div {LINES_PER_PIECE}")
-    in_file = Window.partitionBy("uri").orderBy("block_start")
-    lines_before = F.sum("n_lines").over(in_file) - F.col("n_lines")
     with Scratch(text.sparkSession) as scratch:
         stored = scratch.hold(placed.repartition(shuffle_width(folder.spark), piece))
-        blocks = (
-            stored.groupBy(*block)
-            .agg(
-                F.count("*").alias("n_lines"),
-                F.min(F.struct("place", "line", "uri")).alias("first"),
-            )
-            .withColumn("uri", F.col("first.uri"))
-            .select(
-                *block,
-                _path_below(folder, F.col("uri")).alias("file_path"),
-                F.first("first.line").over(in_file).alias("header"),
-                (lines_before - F.col("first.place")).alias("shift"),
-            )
-        )
+        blocks = _block_headers(stored, block, folder)
         described = describe(F.col("file_path"))
         with cached(_with_layout(blocks).withColumns(dict(described))) as headers:
             yield (
@@ -177,6 +162,23 @@ def folder_lines(
             )
 
 
+def _block_headers(placed: DataFrame, block: Sequence[str], folder: Folder) -> DataFrame:
+    """Per block: its file's path and `header`, and the `shift` from a place to a line number."""
+    in_file = Window.partitionBy("uri").orderBy("block_start")
+    lines_before = F.sum("n_lines").over(in_file) - F.col("n_lines")
+    return (
+        placed.groupBy(*block)
+        .agg(F.count("*").alias("n_lines"), F.min(F.struct("place", "line", "uri")).alias("first"))
+        .withColumn("uri", F.col("first.uri"))
+        .select(
+            *block,
+            _path_below(folder, F.col("uri")).alias("file_path"),
+            F.first("first.line").over(in_file).alias("header"),
+            (lines_before - F.col("first.place")).alias("shift"),
+        )
+    )
+
+
 def _path_below(folder: Folder, uri: Column) -> Column:
     depth = len([step for step in folder.path.split("/") if step])
     escaped = F.regexp_replace(uri, rf"\A(?:[^/]+/+){{{depth}}}", "")
