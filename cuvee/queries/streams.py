@@ -91,5 +91,5 @@ def stream_sweep_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     runs = Replay.by_time(read_table(spark, data_dir, "training_runs"), "start_time")
     backfill(monitors.watch_sweep_leaders(warehouse, runs.stream()), runs)
-    standings = warehouse.table(monitors.SWEEP_LEADERS).read()
+    standings = monitors.sweep_standings(warehouse).read()
     return standings.select("parent_run_id", "place", "run_id", "auc")

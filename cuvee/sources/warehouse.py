@@ -1,12 +1,13 @@
 """Catalog tables that can be replaced or merged into while they are being read.
 
-Plain Parquet has no transactions, and Spark's overwrite deletes before it writes. So every write
+File formats have no transactions, and Spark's overwrite deletes before it writes. So every write
 goes to a new folder, and only a finished folder is given to the catalog as the location of the
 table or of a partition. A job may stop at any moment without losing a row, and a table may be
 replaced by a query over itself. Superseded folders stay in place for readers still scanning them.
 A table has one writer at a time.
 """
 
+import json
 import time
 import uuid
 from collections.abc import Callable, Sequence
@@ -19,11 +20,15 @@ from cuvee.functions.columns import column, quoted, same_keys
 from cuvee.session import Scratch, cached, small_frame
 from cuvee.sources.folders import Folder
 
-# A folder is finished once it holds this file, which states the table's columns and partitioning.
+DEFAULT_FORMAT = "parquet"
+
+# A folder is finished once it holds this file, which states the table's columns and layout.
 _DEFINITION_FILE = "_definition"
 _DEFINITION_PROPERTY = "cuvee.definition"
+_STAMP_PROPERTY = "cuvee.stamp"
 
-# Endings of folder names: all of a table, or some of its partitions.
+# Endings of folder names: the home of a table, all of its rows, or some of its partitions.
+_WRITES = ".writes"
 _WHOLE = "whole"
 _PATCH = "patch"
 
@@ -46,7 +51,12 @@ def _spec(folder_name: str) -> str:
 
 
 class Warehouse:
-    """One schema of a catalog, created at `location` if it is not there yet."""
+    """One schema of a catalog, created at `location` if it is not there yet.
+
+    Tables are written in `table_format`. Without one, existing tables keep their format and new ones
+    are Parquet. An in-memory catalog forgets everything when its application ends, so a schema that
+    has to be created takes up the tables that are already in its folder.
+    """
 
     def __init__(
         self,
@@ -54,25 +64,30 @@ class Warehouse:
         schema: str,
         catalog: str | None = None,
         location: str | None = None,
+        table_format: str | None = None,
     ):
-        self.spark = spark
+        self.spark, self.table_format = spark, table_format
         self.name = f"{quoted(catalog or spark.catalog.currentCatalog())}.{quoted(schema)}"
+        is_new = not spark.catalog.databaseExists(self.name)
         at = f" LOCATION {_literal(Folder(spark, location).path)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name}{at}")
         self.folder = Folder(spark, spark.catalog.getDatabase(self.name).locationUri)
+        for home in self.folder.subfolders() if is_new else ():
+            if home.name.endswith(_WRITES):
+                self.table(home.name.removesuffix(_WRITES)).reopen()
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, table_format: str | None = None) -> "Warehouse":
         """An empty schema with a fresh name, stored in the shared folder."""
         folder = Scratch(spark)
-        return cls(spark, folder.name.replace("-", "_"), location=folder.path)
+        return cls(spark, folder.name.replace("-", "_"), None, folder.path, table_format)
 
     def table(self, name: str, partition_by: str | None = None) -> "Table":
         return Table(self, name, partition_by)
 
 
 class Table:
-    """An external Parquet table. A partition column must not hold nulls."""
+    """A table in a file format. Those made here are external. A partition column has no nulls."""
 
     def __init__(self, warehouse: Warehouse, name: str, partition_by: str | None = None):
         self.spark = warehouse.spark
@@ -80,9 +95,23 @@ class Table:
         self.partition_by = partition_by
         self._warehouse = warehouse
         self._short_name = name
+        self._successor = f"{warehouse.name}.{quoted(f'{name}__successor')}"
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name) or self._restore()
+        """Whether the table is there. A replacement that stopped at its last step is completed."""
+        if self.spark.catalog.tableExists(self.name):
+            return True
+        if self.spark.catalog.tableExists(self._successor):
+            self._succeed()
+            return True
+        return False
+
+    def stored_format(self) -> str | None:
+        return self._details().get("provider")
+
+    def stamp(self) -> str | None:
+        """The stamp with which the table was last replaced."""
+        return self._own_properties().get(_STAMP_PROPERTY)
 
     def read(self) -> DataFrame:
         if not self.exists():
@@ -97,23 +126,33 @@ class Table:
         """Create the table without rows, so that readers find it before the first write."""
         if not self.exists():
             folder = self._new_folder(_WHOLE)
-            self._finish(folder, ddl)
-            self._create(folder)
+            self._finish(folder, ddl, *self._layout({}, []))
+            self._create(self.name, folder)
         return self
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the table's rows and schema, or create it.
+    def replace(self, rows: DataFrame, stamp: str = "") -> None:
+        """Replace the table's rows and columns, or create it.
 
-        An unpartitioned table that keeps its columns switches in one step. Any other is dropped
-        and created, so it is absent from the catalog for a moment.
+        An existing table keeps its format and partitioning, and stays managed if it is. An external,
+        unpartitioned one that keeps its columns switches in one step. For any other a successor is
+        built beside it and then takes its name, so it is absent from the catalog for a moment.
         """
-        folder = self._write(rows, _WHOLE)
-        if self.spark.catalog.tableExists(self.name):
-            if not self.partition_by and self._is_defined_as(folder):
+        details = self._details()
+        table_format, partitions = self._layout(details, rows.columns)
+        self._free(self._successor)
+        if details.get("type") == "MANAGED":
+            rows.write.saveAsTable(self._successor, table_format, partitionBy=partitions)
+        else:
+            folder = self._write(rows, _WHOLE, table_format, partitions, stamp)
+            if not details:
+                self._create(self.name, folder)
+                return
+            if not partitions and _properties(folder) == self._own_properties():
                 self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(folder.path)}")
                 return
-            self._free_name()
-        self._create(folder)
+            self._create(self._successor, folder)
+        self._free(self.name)
+        self._succeed()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
@@ -125,7 +164,9 @@ class Table:
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows` and leave the others alone."""
         if self.exists():
-            self._point_partitions_at(self._write(rows, _PATCH))
+            self._point_partitions_at(
+                self._write(rows, _PATCH, self.stored_format(), [self.partition_by])
+            )
         else:
             self.replace(rows)
 
@@ -169,45 +210,90 @@ class Table:
             f"WHERE {_equals(self.partition_by, partition)}"
         )
 
+    def reopen(self) -> None:
+        """Enter the table's newest finished folders in a catalog that does not know it."""
+        patches = []
+        for folder in reversed(self._writes.subfolders()):
+            if not folder.holds(_DEFINITION_FILE):
+                continue
+            if folder.name.endswith(_WHOLE):
+                self._create(self.name, folder)
+                for patch in reversed(patches):
+                    self._point_partitions_at(patch)
+                return
+            patches.append(folder)
+
     @property
     def _writes(self) -> Folder:
-        return self._warehouse.folder / f"{self._short_name.lower()}.writes"
+        return self._warehouse.folder / f"{self._short_name.lower()}{_WRITES}"
+
+    def _details(self) -> dict:
+        """What the catalog says about the table; nothing if it is absent."""
+        if not self.exists():
+            return {}
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()[0][0])
+
+    def _own_properties(self) -> dict[str, str]:
+        stated = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()
+        return {key: value for key, value in stated if key in (_DEFINITION_PROPERTY, _STAMP_PROPERTY)}
+
+    def _layout(self, details: dict, columns: Sequence[str]) -> tuple[str, list[str]]:
+        """The format and the partition columns for new rows with these `columns`."""
+        inherited = [name for name in details.get("partition_columns", ()) if name in columns]
+        return (
+            self._warehouse.table_format or details.get("provider", DEFAULT_FORMAT),
+            [self.partition_by] if self.partition_by else inherited,
+        )
 
     def _new_folder(self, kind: str) -> Folder:
         return self._writes / f"{time.time_ns()}-{uuid.uuid4().hex[:8]}-{kind}"
 
-    def _write(self, rows: DataFrame, kind: str) -> Folder:
+    def _write(
+        self, rows: DataFrame, kind: str, table_format: str, partitions: list[str], stamp: str = ""
+    ) -> Folder:
         folder = self._new_folder(kind)
-        rows.write.parquet(folder.path, partitionBy=self.partition_by)
-        self._finish(folder, rows.schema.toNullable().toDDL())
+        rows.write.save(folder.path, table_format, partitionBy=partitions)
+        self._finish(folder, rows.schema.toNullable().toDDL(), table_format, partitions, stamp)
         return folder
 
-    def _finish(self, folder: Folder, ddl: str) -> None:
-        layout = f" PARTITIONED BY ({quoted(self.partition_by)})" if self.partition_by else ""
-        folder.put(_DEFINITION_FILE, f"({ddl}) USING parquet{layout}".encode())
-
-    def _create(self, folder: Folder) -> None:
-        """A reader that finds the table absent may get there first, with the same folder."""
-        definition = folder.get(_DEFINITION_FILE).decode()
+    def _finish(
+        self, folder: Folder, ddl: str, table_format: str, partitions: list[str], stamp: str = ""
+    ) -> None:
+        layout = f" PARTITIONED BY ({', '.join(map(quoted, partitions))})" if partitions else ""
+        stated = {_DEFINITION_PROPERTY: f"({ddl}) USING {table_format}{layout}"}
+        if stamp:
+            stated[_STAMP_PROPERTY] = stamp
+        folder.put(_DEFINITION_FILE, json.dumps(stated).encode())
+
+    def _create(self, name: str, folder: Folder) -> None:
+        properties = _properties(folder)
+        pairs = ", ".join(f"{key} = {_literal(value)}" for key, value in properties.items())
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} {definition} LOCATION {_literal(folder.path)} "
-            f"TBLPROPERTIES ({_DEFINITION_PROPERTY} = {_literal(definition)})"
+            f"CREATE TABLE {name} {properties[_DEFINITION_PROPERTY]} "
+            f"LOCATION {_literal(folder.path)} TBLPROPERTIES ({pairs})"
         )
-        self._point_partitions_at(folder)
+        if any("=" in partition.name for partition in folder.subfolders()):
+            self.spark.catalog.recoverPartitions(name)
 
-    def _is_defined_as(self, folder: Folder) -> bool:
-        (stated,) = self.spark.sql(
-            f"SHOW TBLPROPERTIES {self.name} ({_DEFINITION_PROPERTY})"
-        ).collect()
-        return stated.value == folder.get(_DEFINITION_FILE).decode()
-
-    def _free_name(self) -> None:
+    def _free(self, name: str) -> None:
         """Dropping a managed table would delete its files, so such a table is renamed instead."""
-        if self.spark.catalog.getTable(self.name).tableType == "EXTERNAL":
-            self.spark.sql(f"DROP TABLE {self.name}")
+        if not self.spark.catalog.tableExists(name):
+            return
+        if self.spark.catalog.getTable(name).tableType == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {name}")
         else:
-            aside = quoted(f"{self._short_name}_replaced_{uuid.uuid4().hex[:8]}")
-            self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {aside}")
+            self._rename(name, f"{self._short_name}_replaced_{uuid.uuid4().hex[:8]}")
+
+    def _succeed(self) -> None:
+        self._rename(self._successor, self._short_name)
+
+    def _rename(self, name: str, short_name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {name} RENAME TO {quoted(short_name)}")
+        renamed = self._warehouse.table(short_name)
+        details = renamed._details()
+        # The in-memory catalog moves a managed table's files but not its partitions' locations.
+        if details["type"] == "MANAGED" and "partition_columns" in details:
+            self.spark.sql(f"MSCK REPAIR TABLE {renamed.name} SYNC PARTITIONS")
 
     def _point_partitions_at(self, folder: Folder) -> None:
         partitions = [partition for partition in folder.subfolders() if "=" in partition.name]
@@ -228,21 +314,6 @@ class Table:
     def _partitions(self, spec: str) -> set[str]:
         return {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name} {spec}").collect()}
 
-    def _restore(self) -> bool:
-        """Create the table again from its finished folders, if it has any.
 
-        A catalog loses a table when a job stops between dropping and creating it, and an
-        in-memory catalog loses all of them when its application ends.
-        """
-        patches = []
-        for folder in reversed(self._writes.subfolders()):
-            if not folder.holds(_DEFINITION_FILE):
-                continue
-            if folder.name.endswith(_PATCH):
-                patches.append(folder)
-                continue
-            self._create(folder)
-            for patch in reversed(patches):
-                self._point_partitions_at(patch)
-            return True
-        return False
+def _properties(folder: Folder) -> dict[str, str]:
+    return json.loads(folder.get(_DEFINITION_FILE))

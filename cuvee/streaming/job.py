@@ -30,6 +30,12 @@ def read_landing(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return reader.parquet(path, recursiveFileLookup=True)
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """The session's `spark.sql.shuffle.partitions` if that is set, else one per core."""
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or spark.sparkContext.defaultParallelism)
+
+
 class StreamJob:
     """A stream and its sink. `name` identifies its checkpoint within the warehouse."""
 
@@ -67,8 +73,7 @@ class StreamJob:
     def start(self, **trigger) -> StreamingQuery:
         """Start with the arguments of `DataStreamWriter.trigger`.
 
-        The first start fixes the number of state partitions for good: the session's
-        `spark.sql.shuffle.partitions` if that is set, else one per core.
+        The first start fixes the number of `state_partitions` for good.
         """
         writer = self._stream.writeStream.option("checkpointLocation", self.checkpoint.path)
         with defaults(self._spark, self._settings()):
@@ -80,5 +85,5 @@ class StreamJob:
             self.start(availableNow=True).awaitTermination()
 
     def _settings(self) -> dict[str, str]:
-        cores = {"spark.sql.shuffle.partitions": str(self._spark.sparkContext.defaultParallelism)}
-        return {**STATE_SETTINGS, **cores, **listing_settings(self._spark)}
+        partitions = {"spark.sql.shuffle.partitions": str(state_partitions(self._spark))}
+        return {**STATE_SETTINGS, **partitions, **listing_settings(self._spark)}

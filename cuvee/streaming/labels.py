@@ -1,31 +1,34 @@
 """Matching lab reports with their grades as both stream in."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuvee.sources.warehouse import Warehouse
 from cuvee.streaming.copies import first_copies
-from cuvee.streaming.job import StreamJob
+from cuvee.streaming.job import StreamJob, state_partitions
 from cuvee.wine import FEATURES, with_label
 
 LABELLED_REPORTS = "labelled_reports"
 
+GRADE_SALTS = 2
+MIN_REPORT_SALTS = 4
+
 
 def attach_labels(
     warehouse: Warehouse,
     arrivals: DataFrame,
     tastings: DataFrame,
     within_days: int = 30,
-    report_salts: int = 4,
-    grade_salts: int = 2,
 ) -> StreamJob:
     """Append each report with each grade that its sample got at most `within_days` days later.
 
     Either side waits in the join's state for the other. Resent rows are dropped first so that they
-    cannot multiply. A sample's reports are dealt among `report_salts` rows of a grid of join keys
-    and its grades among `grade_salts` columns, so each pair meets in exactly one cell. Both
-    numbers must stay the same for as long as the checkpoint is kept.
+    cannot multiply. A sample's reports are dealt among the rows of a grid of join keys and its
+    grades among the columns, so each pair meets in exactly one cell.
     """
+    report_salts, grade_salts = _report_salts(warehouse), GRADE_SALTS
     measured = arrivals.select("arrival_id", "sample_id", "measured_at", *FEATURES)
     reports = (
         first_copies(measured.dropna(subset="measured_at"), "arrival_id")
@@ -43,6 +46,19 @@ def attach_labels(
     return StreamJob.appending(warehouse, LABELLED_REPORTS, labelled)
 
 
+def _report_salts(warehouse: Warehouse) -> int:
+    """The rows of the grid. Like the state partitions, they are fixed when the stream first starts.
+
+    More rows spread a much-measured sample further, but each one costs a copy of every grade. The
+    square root of the number of partitions balances the two.
+    """
+    name = f"{LABELLED_REPORTS}.salts"
+    if not warehouse.folder.holds(name):
+        n_salts = max(math.isqrt(state_partitions(warehouse.spark)), MIN_REPORT_SALTS)
+        warehouse.folder.put(name, str(n_salts).encode())
+    return int(warehouse.folder.get(name))
+
+
 def _own_salt(key: str, n_salts: int) -> Column:
     return F.pmod(F.hash(key), F.lit(n_salts))
 

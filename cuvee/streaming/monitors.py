@@ -14,6 +14,7 @@ from cuvee.operators.auc import (
     shrink_sketches,
 )
 from cuvee.operators.runs import scored_trials, sweep_leaders
+from cuvee.sources.changes import ChangingTable
 from cuvee.sources.warehouse import Warehouse
 from cuvee.streaming.copies import first_copies
 from cuvee.streaming.job import StreamJob
@@ -97,21 +98,18 @@ def _earlier_sketches(
     return older.unionByName(shrunk.withColumn("batch_id", F.lit(first)))
 
 
-def watch_sweep_leaders(
-    warehouse: Warehouse, runs: DataFrame, k: int = 3, n_buckets: int = 8
-) -> StreamJob:
-    """The `k` best trials of every sweep. The standings themselves are the only state."""
-    table = warehouse.table(SWEEP_LEADERS, partition_by="bucket").create_if_absent(
-        "parent_run_id string, place int, run_id string, start_time timestamp_ntz, auc double, "
-        "bucket int"
-    )
-    bucket = F.pmod(F.hash("parent_run_id"), F.lit(n_buckets)).alias("bucket")
-    trials = scored_trials(runs).select("parent_run_id", "run_id", "start_time", "auc", bucket)
+def sweep_standings(warehouse: Warehouse, k: int = 3) -> ChangingTable:
+    """The `k` best trials of every sweep with their `place`, as `watch_sweep_leaders` keeps them."""
+    ddl = "parent_run_id string, run_id string, start_time timestamp_ntz, auc double"
+    return ChangingTable(warehouse, SWEEP_LEADERS, ddl, lambda rows: sweep_leaders(rows.distinct(), k))
+
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return sweep_leaders(stored.unionByName(new).drop("place").distinct(), k)
+def watch_sweep_leaders(warehouse: Warehouse, runs: DataFrame, k: int = 3) -> StreamJob:
+    """Add each batch's leaders to the `sweep_standings`, which are the only state."""
+    standings = sweep_standings(warehouse, k)
+    trials = scored_trials(runs).select("parent_run_id", "run_id", "start_time", "auc")
 
     def write(new_trials: DataFrame, _: int) -> None:
-        table.merge(sweep_leaders(new_trials, k), combine)
+        standings.add(sweep_leaders(new_trials, k))
 
     return StreamJob.per_batch(warehouse, SWEEP_LEADERS, trials, write)

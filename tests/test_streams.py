@@ -147,7 +147,20 @@ def test_late_reports_count_on_their_own_day(warehouse, scattered, awkward_dir):
 def test_late_trials_displace_worse_ones(warehouse, scattered, awkward_dir):
     runs = scattered("training_runs")
     backfill_with_a_repeated_batch(monitors.watch_sweep_leaders(warehouse, runs.stream()), runs)
-    assert_table_matches(warehouse, monitors.SWEEP_LEADERS, streams_sql.SWEEP_LEADERS, awkward_dir)
+    expected = duckdb_result(streams_sql.SWEEP_LEADERS, awkward_dir)
+    standings = monitors.sweep_standings(warehouse).read().select(expected.column_names)
+    assert_same_table(standings.toArrow(), expected)
+
+
+def test_a_few_more_trials_rewrite_no_standings(spark, warehouse, small_dir):
+    is_late = F.col("run_id").startswith("00").cast("int")
+    runs = Replay(read_table(spark, small_dir, "training_runs"), is_late)
+    job, files = monitors.watch_sweep_leaders(warehouse, runs.stream()), []
+    for wave in (0, 1):
+        runs.release(wave)
+        job.catch_up()
+        files.append(set(warehouse.table(monitors.SWEEP_LEADERS).read().inputFiles()))
+    assert files[0] < files[1]
 
 
 def assert_close_to_exact_weekly_auc(figures, data_dir: str) -> None:

@@ -6,7 +6,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cuvee.session import Scratch, defaults, shared_folder
-from cuvee.sources.warehouse import NotFound, Table
+from cuvee.sources.changes import ChangingTable
+from cuvee.sources.warehouse import NotFound, Table, Warehouse
 from tests.support import crashing, frame, reopened, tuples
 
 KEYED = "id int, value string, part string"
@@ -29,14 +30,22 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     with pytest.raises(PySparkException, match="stopped"):
         table.replace(table.read().withColumn("more", failing))
     assert tuples(table.read()) == tuples(spark.range(100))
+    assert tuples(reopened(warehouse).table("numbers").read()) == tuples(spark.range(100))
+
+
+def test_a_dropped_table_stays_dropped(spark, warehouse):
+    table = warehouse.table("numbers")
+    table.replace(spark.range(3))
     spark.sql(f"DROP TABLE {table.name}")
-    assert tuples(table.read()) == tuples(spark.range(100))
+    assert not table.exists()
+    table.append(spark.range(7, 8))
+    assert tuples(table.read()) == [(7,)]
 
 
 def test_a_stop_between_dropping_and_creating_loses_nothing(spark, warehouse):
     table = warehouse.table("numbers")
     table.replace(spark.range(2))
-    with crashing(Table, "_create"):
+    with crashing(Table, "_succeed"):
         table.replace(table.read().withColumn("more", F.lit(1)))
     assert tuples(table.read()) == [(0, 1), (1, 1)]
 
@@ -63,6 +72,40 @@ def test_a_managed_table_is_set_aside_rather_than_deleted(spark, warehouse):
     assert tuples(warehouse.table(aside.name).read()) == [(0,), (1,)]
 
 
+@pytest.mark.parametrize("kind", ["MANAGED", "EXTERNAL"])
+def test_a_table_keeps_its_kind_format_and_partitions(spark, warehouse, tmp_path, kind):
+    table, rows = warehouse.table("keyed"), [(1, "a", "x"), (2, "b", "y")]
+    place = {"path": str(tmp_path / "own")} if kind == "EXTERNAL" else {}
+    frame(spark, KEYED, rows).write.saveAsTable(table.name, "orc", None, ["value", "part"], **place)
+    with pytest.raises(PySparkException, match="stopped"):
+        table.replace(table.read().withColumn("more", F.expr("if(id = 2, raise_error('stopped'), 1)")))
+    table.replace(table.read().withColumn("more", F.lit(1)))
+    assert tuples(table.read().where("more = 1").drop("more")) == rows
+    assert (spark.catalog.getTable(table.name).tableType, table.stored_format()) == (kind, "orc")
+    partitions = tuples(spark.sql(f"SHOW PARTITIONS {table.name}"))
+    assert partitions == [("value=a/part=x",), ("value=b/part=y",)]
+
+
+def test_a_warehouse_writes_in_the_chosen_format(spark):
+    warehouse = Warehouse.scratch(spark, "orc")
+    table = warehouse.table("keyed", partition_by="part")
+    for value in ("old", "new"):
+        table.upsert(frame(spark, KEYED, [(1, value, "x")]), ["id"])
+    stored = reopened(warehouse).table("keyed").read()
+    assert tuples(stored) == [(1, "new", "x")] and stored.inputFiles()[0].endswith(".orc")
+
+
+def test_small_loads_leave_the_stored_files_alone_until_they_add_up(spark, warehouse):
+    table = ChangingTable(warehouse, "seen", "id bigint", lambda rows: rows.distinct())
+    table.add(spark.range(100))
+    settled = set(table.table.read().inputFiles())
+    table.add(spark.range(90, 130))
+    assert settled < set(table.table.read().inputFiles())
+    assert tuples(table.read()) == tuples(spark.range(130))
+    table.add(spark.range(120, 140))
+    assert tuples(table.table.read()) == [(n, True) for n in range(140)]
+
+
 def test_an_absent_table_is_reported_or_read_as_empty(warehouse):
     with pytest.raises(NotFound, match="absent"):
         warehouse.table("absent").read()
