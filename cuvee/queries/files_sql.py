@@ -55,6 +55,19 @@ SELECT * EXCLUDE (quality), CASE WHEN quality >= 7 THEN 1 ELSE 0 END AS quality
 FROM ({WELL_FORMED_LINES}) WHERE {_COMPLETE}
 """
 
+MALFORMED_LINES = f"""
+WITH {_FIELDS},
+garbled AS (
+    SELECT file_id, line_no, arg_min(column_name, field_no) AS leftmost
+    FROM fields WHERE is_garbled AND column_name IN ({_KNOWN}) GROUP BY file_id, line_no)
+SELECT file_id, file_name, line_no,
+       CASE WHEN in_colliding_file THEN 'colliding_names' WHEN NOT fits THEN 'field_count'
+            WHEN leftmost IS NOT NULL THEN 'not_a_number' END AS fault,
+       CASE WHEN fault = 'not_a_number' THEN leftmost END AS column_name, line AS line_text
+FROM lines LEFT JOIN garbled USING (file_id, line_no) JOIN wine_files USING (file_id)
+WHERE fault IS NOT NULL
+"""
+
 FILE_SCHEMAS = f"""
 WITH {_FIELDS}
 SELECT file_id, field_no, raw_name, column_name, collides,

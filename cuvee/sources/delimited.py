@@ -10,6 +10,9 @@ one row per data line:
     names      the file's column names
     folded     the same in lower case
     collides   whether two of the names are equal but for case
+
+Both cut lines by one rule: a line ends at a line feed or with the file, less one carriage return
+before that. A byte-order mark is not content, and empty lines do not count.
 """
 
 import posixpath
@@ -24,14 +27,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cuvee.functions.fields import column_name, content
-from cuvee.session import Scratch, cached, defaults, shuffle_width
+from cuvee.session import cached, defaults, shuffle_width
 from cuvee.sources.folders import Folder
 
 SEPARATOR = ";"
 LAYOUT = ("names", "folded", "collides")
 
-# Parsing a line costs several times more than shuffling it. Lines are therefore dealt out in
-# pieces of this size, which shares even a huge archived or compressed file among all tasks.
+_LINE_END = r"(?:\r?\n|\r?\z)"
+
+# An archived file is a single value, which no scan can split. Its lines are therefore dealt out in
+# pieces of this size, which shares even a huge one among all tasks.
 LINES_PER_PIECE = 2000
 
 # The headers of a folder's files are broadcast up to this size, and shuffled beyond it.
@@ -67,9 +72,14 @@ def _with_layout(files: DataFrame) -> DataFrame:
     )
 
 
+def _archived_text() -> Column:
+    text = F.col("file_text")
+    return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def archive_headers(archive: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The layout of each file in `file_text`; null for an empty file."""
-    first_line = F.regexp_extract("file_text", r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)", 1)
+    first_line = F.regexp_extract(_archived_text(), rf"\A(?:\r?\n)*+([^\n]*?){_LINE_END}", 1)
     files = archive.select(*keep, F.nullif(first_line, F.lit("")).alias("header"))
     return _with_layout(files).drop("header")
 
@@ -77,7 +87,8 @@ def archive_headers(archive: DataFrame, keep: Sequence[str]) -> DataFrame:
 def archive_lines(archive: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The data lines of the files in `file_text`. The columns `keep` must identify a file."""
     lines = F.col("lines")
-    files = archive.select(*keep, F.array_remove(F.split("file_text", r"\r?\n"), "").alias("lines"))
+    filled = F.array_remove(F.split(_archived_text(), _LINE_END), "")
+    files = archive.select(*keep, filled.alias("lines"))
     starts = F.sequence(F.lit(2), F.greatest(F.size(lines), F.lit(2)), F.lit(LINES_PER_PIECE))
     pieces = files.select(
         *keep,
@@ -138,7 +149,7 @@ def folder_lines(
     Each line has its `file_path` below the folder and the columns that `describe` derives from
     that path. Large files are read in blocks by many tasks, and no step gathers a file: every
     block reports its first line and its length, which gives all blocks their header and their
-    first line number. The scan is stored once so that both steps see the same blocks.
+    first line number. A second scan then joins those to the lines where they are read.
     """
     block = ["scan_task", "file_hash", "block_start"]
     placed = text.withColumns(
@@ -148,18 +159,21 @@ def folder_lines(
             "place": F.monotonically_increasing_id(),
         }
     )
-    piece = F.expr(f"place div {LINES_PER_PIECE}")
-    with Scratch(text.sparkSession) as scratch:
-        stored = scratch.hold(placed.repartition(shuffle_width(folder.spark), piece))
-        blocks = _block_headers(stored, block, folder)
-        described = describe(F.col("file_path"))
-        with cached(_with_layout(blocks).withColumns(dict(described))) as headers:
-            yield (
-                stored.join(headers.hint(_join_strategy(headers)), block)
-                .withColumn("line_no", F.col("place") + F.col("shift"))
-                .where(F.col("line_no") > 0)
-                .select("file_path", *described, "line_no", "line", *LAYOUT)
-            )
+    blocks = _block_headers(placed, block, folder)
+    described = describe(F.col("file_path"))
+    shift = F.coalesce("shift", F.raise_error("The files were cut into other blocks the second time"))
+    # Spark sizes blocks by the number of cores, which may change between the two scans.
+    cores = str(folder.spark.sparkContext.defaultParallelism)
+    with (
+        defaults(text.sparkSession, {"spark.sql.files.minPartitionNum": cores}),
+        cached(_with_layout(blocks).withColumns(dict(described))) as headers,
+    ):
+        yield (
+            placed.join(headers.hint(_join_strategy(headers)), block, "left")
+            .where(F.coalesce(F.col("place") + F.col("shift") > 0, F.lit(True)))
+            .withColumn("line_no", F.col("place") + shift)
+            .select("file_path", *described, "line_no", "line", *LAYOUT)
+        )
 
 
 def _block_headers(placed: DataFrame, block: Sequence[str], folder: Folder) -> DataFrame:

@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from cuvee.models.signature import Signature
 from cuvee.operators import parsing
-from cuvee.plans.ingest import QUARANTINE_TABLE, load_folder, restore_files
+from cuvee.plans.ingest import (
+    QUARANTINE_TABLE,
+    describe_file,
+    load_folder,
+    parsed_lines,
+    restore_files,
+)
 from cuvee.session import defaults
 from cuvee.sources import delimited
 from cuvee.sources.folders import Folder
 from cuvee.sources.warehouse import Warehouse
-from tests.support import frame, tuples
+from tests.support import executed_plan, frame, tuples
 
 
 def test_csv_types_are_inferred_or_declared(spark, tmp_path):
@@ -64,6 +70,39 @@ def test_a_file_read_in_many_blocks_keeps_its_header_and_line_numbers(
     assert tuples(lines.select("line_no", "alcohol")) == [(n, n) for n in range(1, 3001)]
 
 
+def test_raw_lines_are_parsed_where_they_are_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("alcohol;quality\n9.5;6\n")
+    folder = Folder(spark, str(tmp_path))
+    with parsed_lines(delimited.scan_text(spark.read, folder), folder) as parsed:
+        above_the_scan = executed_plan(parsed).partition("FileScan text")[0]
+    assert "BroadcastHashJoin" in above_the_scan and "Exchange" not in above_the_scan
+
+
+def test_archive_and_folder_cut_lines_alike(spark, tmp_path):
+    texts = ["a;b\r\n1;2\r", "\N{BYTE ORDER MARK}a;b\n1;2\n", "a\n1\r\r\n\r\n2\n\r", "a;b\r"]
+    rows = [(file_id, "red", text) for file_id, text in enumerate(texts)]
+    archive = frame(spark, "file_id bigint, colour string, file_text string", rows)
+    folder, columns = Folder(spark, str(tmp_path)), ["file_id", "line_no", "line", "names"]
+    restore_files(archive, folder)
+    expected = [(0, 1, "1;2", ["a", "b"]), (1, 1, "1;2", ["a", "b"])]
+    expected += [(2, 1, "1\r", ["a"]), (2, 2, "2", ["a"])]
+    text = delimited.scan_text(spark.read, folder)
+    with delimited.folder_lines(text, folder, describe_file) as lines:
+        assert tuples(lines.select(columns)) == expected
+    assert tuples(delimited.archive_lines(archive, ["file_id"]).select(columns)) == expected
+
+
+def test_a_line_gets_its_first_fault_and_its_leftmost_garbled_column(spark):
+    texts = ["note;y;x\nok;?;?\nok;NA;1,5\n?;?\n?;1;2", "x;X\n?"]
+    lines = delimited.archive_lines(frame(spark, "id int, file_text string", enumerate(texts)), ["id"])
+    assert tuples(parsing.line_faults(lines, ["x", "y"]).drop("line")) == [
+        (0, 1, parsing.NOT_A_NUMBER, "y"),
+        (0, 2, parsing.NOT_A_NUMBER, "x"),
+        (0, 3, parsing.WRONG_FIELD_COUNT, None),
+        (1, 1, parsing.NAMES_COLLIDE, None),
+    ]
+
+
 def test_folders_may_have_any_characters_in_their_names(spark, tmp_path):
     home = Folder(spark, str(tmp_path / "cave d'été 100%"))
     files = [(-7, "red", "alcohol\n9.5"), (8, "white", "")]
