@@ -1,5 +1,6 @@
 """The stored train, validation and test splits."""
 
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -7,11 +8,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cuvee.functions.columns import quoted
 from cuvee.operators.prepare import incomplete_rows, split_features_label
 from cuvee.operators.splits import SPLITS, exact_split
 from cuvee.plans.ingest import load_folder, trainable
 from cuvee.session import cached, concurrently
-from cuvee.sources.warehouse import Table, Warehouse
+from cuvee.sources.warehouse import NotFound, Table, Warehouse
 from cuvee.wine import FILE_FEATURES, SEED
 
 SCORING_TABLE = "wine_data"
@@ -40,6 +42,14 @@ class Dataset:
     def part(self, split: str) -> DataFrame:
         return self.rows.where(F.col("split") == split)
 
+    def fingerprint(self, splits: Sequence[str]) -> str:
+        """A digest of the rows of some splits that changes with any of their values."""
+        names = (self.key, *self.features, "label", "split")
+        content = F.xxhash64(F.lit(repr(names)), *map(quoted, names))
+        own = self.rows.where(F.col("split").isin(*splits))
+        n_rows, digest = own.agg(F.count("*"), F.hex(F.bit_xor(content))).first()
+        return f"{n_rows}-{digest}"
+
     @contextmanager
     def cached(self) -> Iterator["Dataset"]:
         with cached(self.rows) as rows:
@@ -54,10 +64,11 @@ def save_splits(warehouse: Warehouse, dataset: Dataset) -> None:
     """Replace the stored splits. Nothing is written if a value is missing."""
     incomplete_rows(dataset.rows, dataset.key, [*dataset.features, "label"], strict=True)
     sides = split_features_label(dataset.rows, [dataset.key, "split"], "label")
+    write_id = uuid.uuid4().hex
 
     def save(side: tuple[str, Table, DataFrame]) -> None:
         name, table, rows = side
-        table.replace(rows)
+        table.replace(rows, stamp=write_id)
         for split in SPLITS:
             table.name_partition(split, f"{name}_{split}")
 
@@ -66,10 +77,14 @@ def save_splits(warehouse: Warehouse, dataset: Dataset) -> None:
 
 
 def load_splits(warehouse: Warehouse, splits: Sequence[str] = SPLITS) -> Dataset:
-    """Pair the stored features and labels by key. Only the files of `splits` are read."""
-    features, labels = (
-        table.read().where(F.col("split").isin(*splits)) for table in _split_tables(warehouse)
-    )
+    """Pair the stored features and labels by key. Only the files of `splits` are read.
+
+    Raises NotFound unless both tables come from the same `save_splits`.
+    """
+    tables = _split_tables(warehouse)
+    features, labels = (table.read().where(F.col("split").isin(*splits)) for table in tables)
+    if len({table.stamp() for table in tables}) > 1:
+        raise NotFound("The stored features and labels are of different writes; store them again")
     key = labels.columns[0]
     names = tuple(name for name in features.columns if name not in (key, "split"))
     return Dataset(features.join(labels, [key, "split"]), key, names)
@@ -80,12 +95,17 @@ def split_sizes(warehouse: Warehouse) -> dict[str, int]:
     return {split: sizes.get(split, 0) for split in SPLITS}
 
 
+def store_dataset(warehouse: Warehouse, dataset: Dataset) -> None:
+    """Store the splits, and the training features as the table to score."""
+    save_splits(warehouse, dataset)
+    warehouse.table(SCORING_TABLE).replace(warehouse.table(f"{FEATURE_TABLE}_train").read())
+
+
 def store_lines(warehouse: Warehouse, lines: DataFrame, seed: int = SEED) -> None:
-    """Split well-formed lines and store them, with the training features as the table to score."""
+    """Split the trainable ones among well-formed lines and `store_dataset` them."""
     keyed = trainable(lines).withColumn("row_key", F.concat_ws(":", "file_id", "line_no"))
     labelled = keyed.withColumnRenamed("quality", "label")
-    save_splits(warehouse, Dataset.split(labelled, "row_key", FILE_FEATURES, seed))
-    warehouse.table(SCORING_TABLE).replace(warehouse.table(f"{FEATURE_TABLE}_train").read())
+    store_dataset(warehouse, Dataset.split(labelled, "row_key", FILE_FEATURES, seed))
 
 
 def prepare_dataset(warehouse: Warehouse, source: str, seed: int = SEED) -> None:
