@@ -1,158 +1,58 @@
-"""The rows that a boosted model is fitted on, as compact blocks in a DataFrame.
+"""The rows that trees are fitted on, packed into blocks that a DataFrame holds one to a row."""
 
-A block holds one Arrow batch of rows: a byte per feature, a byte per label, and each row's margin,
-the sum of the leaves it has reached so far. `TaskRows` works on blocks inside a task, and
-`ClusterRows` offers the same two operations as Spark jobs over any number of blocks.
-"""
-
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cuvee.learners.growth import N_BINS, BinnedTree, Descent, to_bins
-from cuvee.models.signature import Signature
-from cuvee.models.trees import feature_matrix, sigmoid
-from cuvee.session import Scratch
+from cuvee.learners.bins import to_bins
+from cuvee.models.trees import feature_matrix
+from cuvee.session import cached
+
+ROWS_PER_PARTITION = 1_000_000
+
+_PIECE_ROWS = 2500
 
-BLOCK_COLUMNS = "n_rows bigint, bins binary, labels binary, margins binary, loss double"
 
-# Cached margins depend on those before them; this often they are written out to cut that lineage.
-TREES_PER_LINEAGE_CUT = 10
-
-# Terms that are multiples of this add up without rounding, so the order of a sum, and with it the
-# partitioning, has no effect on the model.
-_GRAIN = 2.0**-20
+def row_type(width: int, **fields: str) -> np.dtype:
+    """Packed rows have their `bins`, their `label` and whatever `fields` their learner adds."""
+    return np.dtype([("bins", "u1", (width,)), ("label", "i1"), *fields.items()])
 
 
-def _to_grain(values: np.ndarray) -> np.ndarray:
-    return np.rint(values / _GRAIN) * _GRAIN
-
+def pack(rows: pa.RecordBatch | pa.Table, edges: np.ndarray, dtype: np.dtype) -> np.ndarray:
+    """Bin the packed `features`, and copy the columns that are named like a field of `dtype`."""
+    packed = np.zeros(len(rows), dtype)
+    packed["bins"] = to_bins(feature_matrix(rows["features"], len(edges)), edges)
+    for name in set(dtype.names) & set(rows.column_names):
+        packed[name] = rows[name].to_numpy()
+    return packed
 
-def _block(bins: bytes, labels: bytes, margins: bytes = b"", loss: float = 0.0) -> pa.RecordBatch:
-    values = {"n_rows": len(labels), "bins": bins, "labels": labels, "margins": margins}
-    return pa.RecordBatch.from_pylist([{**values, "loss": loss}])
-
-
-def pack_blocks(rows: DataFrame, signature: Signature, edges: np.ndarray) -> DataFrame:
-    """Turn rows with features and a `label` into blocks, without a shuffle."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bins = to_bins(feature_matrix(batch["features"], len(edges)), edges)
-            yield _block(bins.tobytes(), batch["label"].to_numpy().tobytes())
-
-    inputs = rows.select(signature.pack().alias("features"), F.col("label").cast("tinyint"))
-    return inputs.mapInArrow(pack, BLOCK_COLUMNS)
-
-
-class TaskRows:
-    """The rows of some blocks, in the memory of one task."""
-
-    def __init__(self, blocks: pa.RecordBatch | pa.Table, width: int):
-        def joined(name: str, dtype) -> np.ndarray:
-            return np.frombuffer(b"".join(blocks[name].to_pylist()), dtype)
-
-        self.bins = joined("bins", np.uint8).reshape(-1, width)
-        self.labels = joined("labels", np.int8)
-        stored = joined("margins", np.float64)
-        self._restart(stored if len(stored) else np.zeros(len(self.labels)))
-        self.mark()
-
-    def histograms(self, tree: BinnedTree, nodes: np.ndarray) -> np.ndarray:
-        """Sums of the log loss's gradients and hessians by open node, feature and bin."""
-        if self._gradients is None:
-            p = self._probabilities
-            self._gradients = _to_grain(p - self.labels) + 1j * _to_grain(p * (1 - p))
-        return self._descent.histograms(tree, nodes, self._gradients)
-
-    def add(self, tree: BinnedTree) -> float:
-        """Add a finished tree to the margins; returns the rows' total log loss."""
-        self._restart(self.margins + tree.value[self._descent.nodes(tree)])
-        likelihood = np.abs(1 - self.labels - self._probabilities)
-        return float(_to_grain(-np.log(np.maximum(likelihood, 1e-16))).sum())
-
-    def mark(self) -> None:
-        """Remember the present scores."""
-        self._marked = self._probabilities
-
-    def auc_at_mark(self) -> float | None:
-        """The exact AUC of the marked scores, which spares scoring these rows a second time."""
-        _, score = np.unique(self._marked, return_inverse=True)
-        pos, neg = np.bincount(score, self.labels), np.bincount(score, 1 - self.labels)
-        pairs = pos.sum() * neg.sum()
-        return float((pos * (neg.cumsum() - neg / 2)).sum() / pairs) if pairs else None
-
-    def _restart(self, margins: np.ndarray) -> None:
-        self.margins = margins
-        self._probabilities = sigmoid(margins)
-        self._descent = Descent(self.bins)
-        self._gradients = None
-
-
-class ClusterRows:
-    """The rows of a DataFrame of blocks. Only histograms and loss totals leave the executors."""
-
-    def __init__(self, blocks: DataFrame, width: int):
-        self._blocks = blocks
-        self._width = width
-        self._n_trees = 0
-        self._scratch: Scratch | None = None
-
-    def histograms(self, tree: BinnedTree, nodes: np.ndarray) -> np.ndarray:
-        width = self._width
-        shape = (len(nodes), width, N_BINS)
-
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(shape, complex)
-            for rows in _each_block(batches, width):
-                sums += rows.histograms(tree, nodes)
-            cells = np.flatnonzero(sums)
-            filled = sums.ravel()[cells]
-            yield pa.record_batch({"cell": cells, "gradient": filled.real, "hessian": filled.imag})
-
-        totals = (
-            self._blocks.mapInArrow(partial_sums, "cell bigint, gradient double, hessian double")
-            .groupBy("cell")
-            .sum("gradient", "hessian")
-        )
-        cells, gradients, hessians = (values.to_numpy() for values in totals.toArrow().columns)
-        sums = np.zeros(shape, complex)
-        sums.flat[cells] = gradients + 1j * hessians
-        return sums
-
-    def add(self, tree: BinnedTree) -> float:
-        width = self._width
-
-        def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in _each_block(batches, width):
-                loss = rows.add(tree)
-                yield _block(*(a.tobytes() for a in (rows.bins, rows.labels, rows.margins)), loss)
-
-        advanced = self._blocks.mapInArrow(advance, BLOCK_COLUMNS)
-        superseded = None
-        if (self._n_trees + 1) % TREES_PER_LINEAGE_CUT == 0:
-            superseded, self._scratch = self._scratch, Scratch(advanced.sparkSession)
-            advanced = self._scratch.hold(advanced)
-        loss = advanced.persist().agg(F.sum("loss")).first()[0]
-        self._release(superseded)
-        self._blocks, self._n_trees = advanced, self._n_trees + 1
-        return loss
-
-    def close(self) -> None:
-        self._release(self._scratch)
-
-    def _release(self, scratch: Scratch | None) -> None:
-        """Give up the cached margins. The first blocks belong to the caller and stay."""
-        if self._n_trees:
-            self._blocks.unpersist()
-        if scratch:
-            scratch.discard()
-
-
-def _each_block(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[TaskRows]:
+
+def each_record(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
-        for at in range(batch.num_rows):
-            yield TaskRows(batch.slice(at, 1), width)
+        yield from batch.to_pylist()
+
+
+@contextmanager
+def packed_blocks(
+    rows: DataFrame, n_rows: int, edges: np.ndarray, dtype: np.dtype
+) -> Iterator[DataFrame]:
+    """`pack` the rows and cache them for the block, evenly spread, as one `block` per partition."""
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            parts = np.array_split(pack(batch, edges, dtype), math.ceil(len(batch) / _PIECE_ROWS))
+            yield pa.record_batch({"block": [part.tobytes() for part in parts]})
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if block := b"".join(piece["block"] for piece in each_record(batches)):
+            yield pa.record_batch({"block": [block]})
+
+    busy_cores = min(math.ceil(n_rows / _PIECE_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
+    n_tasks = max(math.ceil(n_rows / ROWS_PER_PARTITION), busy_cores)
+    spread = rows.mapInArrow(pieces, "block binary").repartition(n_tasks)
+    with cached(spread.mapInArrow(joined, "block binary")) as blocks:
+        yield blocks

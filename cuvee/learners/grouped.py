@@ -1,132 +1,117 @@
 """One forest per group, for groups of very different sizes.
 
-A distributed fit takes a dozen Spark jobs, far too many for each of thousands of small groups. So
-groups whose counted size fits one task are fitted side by side in a grouped map, and each larger
-group gets a distributed fit of its own. Inputs have the columns of `exact_split_per_group`.
+Every group gets the very forest that `fit_forest` would grow on its rows alone, but all groups share
+the same few Spark jobs. The trunks of the large groups grow together, from histograms keyed by group,
+tree and node. A small group's trees are branches from the root and never leave the executors. Inputs
+have the columns of `exact_split_per_group`.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuvee.functions.columns import column, quoted
-from cuvee.learners.forest import ForestParams, fit_forest
-from cuvee.learners.growth import N_BINS, Descent, GrowthRule, edge_table, grow_tree, to_bins
+from cuvee.learners.bins import bin_ranges, edge_table
+from cuvee.learners.blocks import pack
+from cuvee.learners.forest import ForestParams, forest_inputs, forest_rows
+from cuvee.learners.growth import NODE
+from cuvee.learners.spread import BRANCH_ROWS, TreeKey, Trunk
 from cuvee.models.signature import Signature
-from cuvee.models.trees import FOREST, Tree, TreeEnsemble, feature_matrix, nodes_column
-from cuvee.session import Scratch, concurrently, shuffle_width
-from cuvee.sources.folders import Folder
+from cuvee.models.trees import FOREST, TreeEnsemble, feature_matrix, nodes_column
+from cuvee.session import Scratch, cached, checkpoint, shuffle_width
 from cuvee.sources.tables import NODES_TYPE
 
-MAX_ROWS_IN_ONE_TASK = 200_000
+# Trunks are held in memory while they grow. Groups are therefore fitted in waves, each with about
+# this many tasks' worth of rows in its large groups.
+PARTS_PER_WAVE = 10_000
 
 
-def _midpoint_edges(values: np.ndarray) -> np.ndarray:
-    """Bin edges halfway between neighbouring values, which matters when values are few."""
-    distinct, counts = np.unique(values, return_counts=True)
-    bins_reached = counts.cumsum() * N_BINS // len(values)
-    closes_bin = np.diff(bins_reached, prepend=0)[:-1] > 0
-    return (distinct[:-1] / 2 + distinct[1:] / 2)[closes_bin]
+def _owner(group: str) -> Column:
+    return column(group).cast("string").alias("owner")
 
 
-def _small_forest(matrix: np.ndarray, labels: np.ndarray, params: ForestParams) -> list[Tree]:
-    """Under squared loss and without penalties, a split's gain is its Gini decrease."""
-    n_rows, width = matrix.shape
-    random = np.random.default_rng(params.seed)
-    edges = edge_table([_midpoint_edges(values) for values in matrix.T])
-    bins = to_bins(matrix, edges)
-    rule = GrowthRule(params.max_depth, min(n_rows, 2**params.max_depth), params.min_leaf_rows)
-
-    def barred_features(n_nodes: int) -> np.ndarray:
-        return random.random((n_nodes, width)).argsort(axis=1) >= math.ceil(math.sqrt(width))
-
-    def one_tree() -> Tree:
-        draws = np.bincount(random.integers(n_rows, size=n_rows), minlength=n_rows)
-        descent, gradients = Descent(bins), draws * (1j - labels)
-        grown = grow_tree(
-            lambda tree, nodes: descent.histograms(tree, nodes, gradients), rule, barred_features
-        )
-        return grown.to_tree(edges)
-
-    return [one_tree() for _ in range(params.n_estimators)]
-
-
-def _tree_columns(rows: DataFrame, group: str) -> str:
-    group_type = rows.schema[group].dataType.simpleString()
-    return f"{quoted(group)} {group_type}, tree_no int, nodes {NODES_TYPE}"
-
-
-def _tree_rows(
-    group: str, value: pa.Scalar, trees: Sequence[Tree], features: Sequence[str]
-) -> pa.Table:
-    return pa.table(
-        {
-            group: pa.repeat(value, len(trees)),
-            "tree_no": np.arange(len(trees), dtype=np.int32),
-            "nodes": nodes_column(trees, features),
-        }
-    )
-
-
-def _fit_small_groups(
-    train: DataFrame, group: str, features: Sequence[str], params: ForestParams, target: Folder
-) -> None:
-    def fit(own: pa.Table) -> pa.Table:
-        own = own.sort_by("position")
-        matrix = feature_matrix(own["features"], len(features))
-        trees = _small_forest(matrix, own["label"].to_numpy(), params)
-        return _tree_rows(group, own[group][0], trees, features)
-
-    packed = Signature.of(train, features).pack().alias("features")
-    (
-        train.select(group, "position", packed, "label")
-        .repartition(shuffle_width(train.sparkSession), group)
-        .groupBy(group)
-        .applyInArrow(fit, _tree_columns(train, group))
-        .write.parquet(target.path)
-    )
-
-
-def _fit_large_groups(
-    train: DataFrame, group: str, features: Sequence[str], params: ForestParams, target: Folder
-) -> None:
-    """The rows are first stored by group, so that each fit reads only its own."""
-    spark = train.sparkSession
-    values = [row[0] for row in train.select(group).distinct().collect()]
-    if not values:
-        return
-    with Scratch(spark) as scratch:
-        by_group = scratch.hold(train, partition_by=[group])
-
-        def fit(number: int) -> None:
-            own = by_group.where(column(group) == values[number])
-            trees = fit_forest(own, "position", features, params).model.trees
-            saved = _tree_rows(group, pa.scalar(values[number]), trees, features)
-            forest = spark.createDataFrame(saved, _tree_columns(train, group))
-            forest.coalesce(1).write.parquet((target / str(number)).path)
-
-        concurrently(spark, fit, range(len(values)))
+def _in_parts(rows: DataFrame, group: str, inputs: Sequence, shared: DataFrame, task_rows: int):
+    """Cogroup each part of at most `task_rows` rows of a group with all of that owner's `shared`."""
+    part = F.floor((F.col("position") - 1) / task_rows).alias("part")
+    parts = rows.where((F.col("position") - 1) % task_rows == 0).select(_owner(group), part)
+    copies = shared.join(parts, "owner")
+    own = rows.select(*inputs, _owner(group), part)
+    return own.groupBy("owner", "part").cogroup(copies.groupBy("owner", "part"))
 
 
 def fit_forest_per_group(
     rows: DataFrame,
     group: str,
+    key: str,
     features: Sequence[str],
     params: ForestParams,
-    task_rows: int = MAX_ROWS_IN_ONE_TASK,
+    task_rows: int = BRANCH_ROWS,
 ) -> DataFrame:
     """Fit on each group's train rows; returns one row of `nodes` per group and `tree_no`."""
     train = rows.where(F.col("split") == "train")
-    is_small = F.col("group_size") <= task_rows
+    owned = train.select(_owner(group), *map(quoted, features))
+    ranges = checkpoint(bin_ranges(owned, features, ["owner"]))
+
+    def as_block(own: pa.Table, own_ranges: pa.Table) -> pa.Table:
+        packed = pack(own, edge_table(own_ranges, features), forest_rows(len(features)))
+        return own.select(["owner", "part"])[:1].append_column("block", [[packed.tobytes()]])
+
+    inputs = forest_inputs(Signature.of(train, features), key)
+    parts = _in_parts(train, group, inputs, ranges, task_rows)
     forests = Scratch(rows.sparkSession)
-    _fit_small_groups(train.where(is_small), group, features, params, forests / "small")
-    _fit_large_groups(train.where(~is_small), group, features, params, forests / "large")
-    reader = rows.sparkSession.read.schema(_tree_columns(rows, group))
-    return reader.parquet(forests.path, recursiveFileLookup=True)
+    with cached(parts.applyInArrow(as_block, "owner string, part bigint, block binary")) as blocks:
+        n_waves = max(math.ceil(blocks.where("part > 0").count() / PARTS_PER_WAVE), 1)
+        for wave in range(n_waves):
+            is_due = F.pmod(F.xxhash64("owner"), F.lit(n_waves)) == wave
+            trees = _fit_wave(blocks.where(is_due), ranges.where(is_due), features, params, task_rows)
+            trees.write.mode("append").parquet(forests.path)
+    stored = rows.sparkSession.read.schema(trees.schema).parquet(forests.path)
+    name = F.col("owner").cast(rows.schema[group].dataType).alias(group)
+    return stored.select(name, "tree_no", "nodes")
+
+
+def _fit_wave(
+    blocks: DataFrame,
+    ranges: DataFrame,
+    features: Sequence[str],
+    params: ForestParams,
+    task_rows: int,
+) -> DataFrame:
+    tree_numbers = range(params.n_estimators)
+    large = [row.owner for row in blocks.where("part = 1").select("owner").collect()]
+    trunks = {(owner, tree_no): params.trunk(tree_no) for owner in large for tree_no in tree_numbers}
+    grower = params.grower(len(features))
+    grower.grow_trunks(blocks.where(F.col("owner").isin(large)), trunks, task_rows)
+
+    def bare_trunk(key: TreeKey) -> Trunk:
+        return params.trunk(key[1], is_crowded=False)
+
+    def assemble(group: tuple, parcels: pa.Table, own_ranges: pa.Table) -> pa.Table:
+        keys = [(group[0].as_py(), tree_no) for tree_no in tree_numbers]
+        edges, branches = edge_table(own_ranges, features), defaultdict(dict)
+        for parcel in parcels.to_pylist():
+            branches[parcel["tree_no"]][parcel["node"]] = np.frombuffer(parcel["content"], NODE)
+        tops = [(trunks.get(key) or bare_trunk(key)).tree for key in keys]
+        trees = [top.with_branches(branches[no]).to_tree(edges) for no, top in enumerate(tops)]
+        return pa.table(
+            {
+                "owner": pa.repeat(group[0], len(trees)),
+                "tree_no": pa.array(tree_numbers, pa.int32()),
+                "nodes": nodes_column(trees, features),
+            }
+        )
+
+    grown = grower.grow_branches(blocks, trunks, shuffle_width(blocks.sparkSession), bare_trunk)
+    return (
+        grown.groupBy("owner")
+        .cogroup(ranges.groupBy("owner"))
+        .applyInArrow(assemble, f"owner string, tree_no int, nodes {NODES_TYPE}")
+    )
 
 
 def score_per_group(
@@ -135,7 +120,7 @@ def score_per_group(
     group: str,
     signature: Signature,
     keep: Sequence[str],
-    task_rows: int = MAX_ROWS_IN_ONE_TASK,
+    task_rows: int = BRANCH_ROWS,
 ) -> DataFrame:
     """The columns `keep` and the `prediction` of the row's own group's forest, null without one.
 
@@ -151,13 +136,8 @@ def score_per_group(
             predictions = pa.array(model.probabilities(matrix))
         return own.select(list(keep)).append_column("prediction", predictions)
 
-    part = F.floor((F.col("position") - 1) / task_rows).alias("_part")
-    owner = column(group).alias("_group")
-    parts = rows.where((F.col("position") - 1) % task_rows == 0).select(owner, part)
-    copies = forests.select(owner, "tree_no", "nodes").join(parts, "_group")
-    return (
-        rows.select(*keep, signature.pack().alias("features"), owner, part)
-        .groupBy("_group", "_part")
-        .cogroup(copies.groupBy("_group", "_part"))
-        .applyInArrow(predict, rows.select(*keep).schema.add("prediction", "double"))
+    inputs = [*keep, signature.pack().alias("features")]
+    trees = forests.select(_owner(group), "tree_no", "nodes")
+    return _in_parts(rows, group, inputs, trees, task_rows).applyInArrow(
+        predict, rows.select(*keep).schema.add("prediction", "double")
     )

@@ -1,178 +1,197 @@
 """Choosing a tree's splits from histograms.
 
-A tree grows level by level and needs only one thing from the data: per open node, feature and bin,
-the sums of the rows' gradients and hessians. Such sums add up across partitions, so the rows can
-stay wherever Spark keeps them. Gains and leaves follow the regularised second-order objective of
-Chen and Guestrin (2016).
+A split needs only one thing from the data: per feature and bin, the sums of the gradients and
+hessians of the node's rows. Such sums add up across partitions, so it does not matter where they
+were made. Gains and leaves follow the regularised second-order objective of Chen and Guestrin (2016).
 
-A gradient and its hessian travel as the real and imaginary part of one complex number, which lets
-numpy add up both in a single call.
+Arrays of sums have the gradients at index 0 of their first axis and the hessians at index 1.
 """
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
+from cuvee.learners.bins import N_BINS
 from cuvee.models.trees import Tree
 
-N_BINS = 64
+# A leaf is its own left child and sends all bins there. `lot` seeds the node's random choices.
+NODE = np.dtype(
+    [
+        ("value", "<f8"),
+        ("gain", "<f8"),
+        ("lot", "<u8"),
+        ("left", "<i4"),
+        ("depth", "<i4"),
+        ("feature", "<i4"),
+        ("last_left_bin", "<i4"),
+    ]
+)
 
 # A split must gain more than rounding errors could.
-_MIN_GAIN = 1e-6
+MIN_GAIN = 1e-6
 
+_PAIRS_AT_ONCE = 64
 
-def to_bins(matrix: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """Each value's bin, given one row of upper `edges` per feature. Missing values get bin 0."""
-    bins = np.empty(matrix.shape, np.uint8)
-    for feature, upper in enumerate(edges):
-        bins[:, feature] = upper.searchsorted(matrix[:, feature])
-    bins[np.isnan(matrix)] = 0
-    return bins
 
+def redraw(lots: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
+    """New 64-bit draws that depend only on old ones and a salt, by the SplitMix64 mixer."""
+    mixed = lots + (np.atleast_1d(salt).astype(np.uint64) + 1) * 0x9E3779B97F4A7C15
+    mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9
+    mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB
+    return mixed ^ mixed >> 31
 
-def edge_table(edges: Sequence[Sequence[float]]) -> np.ndarray:
-    """Each feature's ascending bin edges, padded with infinity to `N_BINS`."""
-    table = np.full((len(edges), N_BINS), np.inf)
-    for feature, upper in enumerate(edges):
-        table[feature, : len(upper)] = upper
-    return table
+
+def tally(bins: np.ndarray, terms: np.ndarray, place: np.ndarray, n_nodes: int) -> np.ndarray:
+    """Sum each row of `terms` by node, feature and bin; `place` says which node a data row is in."""
+    width = bins.shape[1]
+    cells = (bins + np.arange(width) * N_BINS + (place * (width * N_BINS))[:, None]).ravel()
+    sums = [np.bincount(cells, term.repeat(width), n_nodes * width * N_BINS) for term in terms]
+    return np.array(sums, float).reshape(len(terms), n_nodes, width, N_BINS)
 
 
 @dataclass(frozen=True)
 class GrowthRule:
-    """Limits and penalties of one tree. `max_leaves` bounds it however many rows there are."""
+    """Limits and penalties of one tree."""
 
-    max_depth: int
-    max_leaves: int
+    max_depth: float
     min_child_weight: float
     reg_alpha: float = 0.0
     reg_lambda: float = 0.0
 
     def leaf_value(self, sums: np.ndarray) -> np.ndarray:
-        return -np.sign(sums.real) * self._pull(sums) / self._resistance(sums)
+        return -self._pull(sums) / self._resistance(sums) + 0.0
 
     def merit(self, sums: np.ndarray) -> np.ndarray:
         """Twice the loss that a leaf over these rows would save."""
         return np.square(self._pull(sums)) / self._resistance(sums)
 
+    def may_split(self, sums: np.ndarray, depth: np.ndarray) -> np.ndarray:
+        return (sums[1] >= 2 * self.min_child_weight) & (depth < self.max_depth)
+
+    def eligible(self, gains: np.ndarray, lots: np.ndarray) -> np.ndarray:
+        """The best `gains` by node and feature, with 0 for features that a node may not use."""
+        return gains
+
     def _pull(self, sums: np.ndarray) -> np.ndarray:
-        return np.maximum(np.abs(sums.real) - self.reg_alpha, 0)
+        return sums[0] - sums[0].clip(-self.reg_alpha, self.reg_alpha) if self.reg_alpha else sums[0]
 
     def _resistance(self, sums: np.ndarray) -> np.ndarray:
-        return sums.imag + max(self.reg_lambda, 1e-30)
+        return sums[1] + max(self.reg_lambda, 1e-30)
 
 
 class BinnedTree:
     """A growing tree that splits on bins. A node's right child comes just after its left one."""
 
-    def __init__(self, max_leaves: int):
-        capacity = 2 * max_leaves - 1
-        self.size, self.depth = 1, 0
-        self.feature = np.zeros(capacity, np.intp)
-        self.last_left_bin = np.full(capacity, N_BINS - 1, np.uint8)
-        self.left = np.arange(capacity)
-        self.value = np.zeros(capacity)
+    def __init__(self, nodes: np.ndarray):
+        self.nodes = nodes
 
-    def splits_left(self) -> int:
-        return (len(self.left) - self.size) // 2
+    @classmethod
+    def leaf(cls, lot: int = 0, depth: int = 0) -> "BinnedTree":
+        return cls(np.array([(0, 0, lot, 0, depth, 0, N_BINS)], NODE))
 
-    def add_level(self, nodes: np.ndarray, feature: np.ndarray, last_left_bin: np.ndarray):
-        """Split `nodes`; returns a row of their left children and a row of their right ones."""
-        self.feature[nodes], self.last_left_bin[nodes] = feature, last_left_bin
-        self.left[nodes] = self.size + 2 * np.arange(len(nodes))
-        self.size, self.depth = self.size + 2 * len(nodes), self.depth + 1
-        return np.array([self.left[nodes], self.left[nodes] + 1])
+    def split(self, nodes: np.ndarray, upto: np.ndarray, rule: GrowthRule):
+        """Split those of `nodes` that gain by it, given their sums up to and including each bin.
+
+        Returns their places in `nodes`, their pairs of children, and the children's sums.
+        """
+        total = upto[:, :, 0, -1]
+        self.nodes["value"][nodes] = rule.leaf_value(total)
+        beyond = total[:, :, None, None] - upto
+        merit = rule.merit(upto) + rule.merit(beyond)
+        merit *= np.minimum(upto[1], beyond[1]) >= rule.min_child_weight
+        gains = merit.max(axis=2) - rule.merit(total)[:, None]
+        gains = rule.eligible(gains, self.nodes["lot"][nodes])
+        chosen = np.flatnonzero(gains.max(axis=1) > MIN_GAIN)
+        parents, feature = nodes[chosen], gains[chosen].argmax(axis=1)
+        last_bin = merit[chosen, feature].argmax(axis=1)
+        sums = np.stack([side[:, chosen, feature, last_bin] for side in (upto, beyond)], axis=2)
+
+        children = len(self.nodes) + np.arange(2 * len(chosen)).reshape(-1, 2)
+        added = np.zeros(children.shape, NODE)
+        added["left"], added["last_left_bin"] = children, N_BINS
+        added["value"] = rule.leaf_value(sums)
+        added["depth"] = self.nodes["depth"][parents, None] + 1
+        added["lot"] = redraw(self.nodes["lot"][parents, None], np.arange(2))
+        self.nodes["left"][parents], self.nodes["feature"][parents] = children[:, 0], feature
+        self.nodes["last_left_bin"][parents] = last_bin
+        self.nodes["gain"][parents] = gains[chosen, feature]
+        self.nodes = _joined([self.nodes, added.ravel()])
+        return chosen, children, sums
+
+    def step(self, nodes: np.ndarray, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Where the given `rows` of contiguous `bins` go from their `nodes`."""
+        own = self.nodes.take(nodes)
+        own_bin = bins.ravel().take(rows * bins.shape[1] + own["feature"])
+        return own["left"] + (own_bin > own["last_left_bin"])
+
+    def leaves_of(self, bins: np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches in the tree as it now stands."""
+        bins, reached = np.ascontiguousarray(bins), np.zeros(len(bins), np.intp)
+        rows, nodes = np.arange(len(bins)), reached.copy()
+        while len(rows):
+            reached[rows] = below = self.step(nodes, bins, rows)
+            moved = np.flatnonzero(below != nodes)
+            rows, nodes = rows.take(moved), below.take(moved)
+        return reached
+
+    def with_branches(self, branches: dict[int, np.ndarray]) -> "BinnedTree":
+        """This tree with some of its leaves replaced by the nodes of other trees."""
+        parts, size = [self.nodes.copy()], len(self.nodes)
+        for leaf in sorted(branches):
+            branch = branches[leaf].copy()
+            branch["left"] = branch["left"] + size - 1 if len(branch) > 1 else leaf
+            parts[0][leaf] = branch[0]
+            parts.append(branch[1:])
+            size += len(branch) - 1
+        return BinnedTree(_joined(parts))
 
     def to_tree(self, edges: np.ndarray) -> Tree:
-        feature, left = self.feature[: self.size], self.left[: self.size]
+        feature, left = (self.nodes[field].astype(np.intp) for field in ("feature", "left"))
         return Tree(
             feature=feature,
-            threshold=edges[feature, self.last_left_bin[: self.size]],
-            missing_left=np.ones(self.size, bool),
+            threshold=edges[feature, np.minimum(self.nodes["last_left_bin"], N_BINS - 1)],
+            missing_left=np.ones(len(left), bool),
             left=left,
-            right=left + (left != np.arange(self.size)),
-            value=self.value[: self.size],
+            right=left + (left != np.arange(len(left))),
+            value=self.nodes["value"].copy(),
         )
 
 
-class Descent:
-    """A batch of binned rows on its way down one tree."""
-
-    def __init__(self, bins: np.ndarray):
-        self._bins = bins
-        self._row_start = np.arange(0, bins.size, bins.shape[1])
-        self._node = np.zeros(len(bins), np.intp)
-        self._depth = 0
-
-    def nodes(self, tree: BinnedTree) -> np.ndarray:
-        """The node that each row has reached in the tree as it now stands."""
-        flat = self._bins.ravel()
-        while self._depth < tree.depth:
-            node = self._node
-            own_bin = flat.take(self._row_start + tree.feature.take(node))
-            self._node = tree.left.take(node) + (own_bin > tree.last_left_bin.take(node))
-            self._depth += 1
-        return self._node
-
-    def histograms(self, tree: BinnedTree, nodes: np.ndarray, gradients: np.ndarray) -> np.ndarray:
-        """The sums of `gradients` by node, feature and bin, for the given open nodes."""
-        width = self._bins.shape[1]
-        first_cell = np.full(tree.size, -1)
-        first_cell[nodes] = np.arange(len(nodes)) * N_BINS
-        start = first_cell[self.nodes(tree)]
-        rows = np.flatnonzero(start >= 0)
-        start, own_bins, own_gradients = start[rows], self._bins.take(rows, axis=0), gradients[rows]
-        sums = np.zeros((width, len(nodes) * N_BINS), complex)
-        for feature in range(width):
-            np.add.at(sums[feature], start + own_bins[:, feature], own_gradients)
-        return sums.reshape(width, len(nodes), N_BINS).swapaxes(0, 1)
-
-
-def grow_tree(
-    histograms: Callable[[BinnedTree, np.ndarray], np.ndarray],
-    rule: GrowthRule,
-    barred_features: Callable[[int], np.ndarray] | None = None,
-) -> BinnedTree:
-    """Grow a tree with one call of `histograms(tree, open nodes)` per level.
-
-    `barred_features(n)` may rule out features for each of n nodes, as a random forest does. When
-    the leaves run out, the last of them go to the splits that gain most.
-    """
-    tree = BinnedTree(rule.max_leaves)
-    nodes = np.zeros(1, np.intp)
-    upto = histograms(tree, nodes).cumsum(axis=2)
-    tree.value[nodes] = rule.leaf_value(upto[:, 0, -1])
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    """Concatenate as bytes, which is many times faster than field by field."""
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(NODE)
 
-    def may_grow() -> bool:
-        return tree.depth < rule.max_depth and tree.splits_left() > 0
 
-    while may_grow():
-        total = upto[:, 0, -1]
-        beyond = total[:, None, None] - upto
-        merit = rule.merit(upto) + rule.merit(beyond)
-        merit *= np.minimum(upto.imag, beyond.imag) >= rule.min_child_weight
-        if barred_features:
-            merit[barred_features(len(nodes))] = 0
-        feature, last_bin = np.divmod(merit.reshape(len(nodes), -1).argmax(axis=1), N_BINS)
-        gain = merit[np.arange(len(nodes)), feature, last_bin] - rule.merit(total)
-        chosen = np.argsort(-gain, kind="stable")[: tree.splits_left()]
-        chosen = chosen[gain[chosen] > _MIN_GAIN]
-        if not len(chosen):
-            break
-
-        at = (chosen, feature[chosen], last_bin[chosen])
-        children = tree.add_level(nodes[chosen], feature[chosen], last_bin[chosen])
-        child_sums = np.array([upto[at], beyond[at]])
-        tree.value[children] = rule.leaf_value(child_sums)
-        pairs = np.flatnonzero(child_sums.imag.max(axis=0) >= 2 * rule.min_child_weight)
-        if not (may_grow() and len(pairs)):
-            break
-
-        # Only the lighter child is counted; the heavier one is its parent less its sibling.
-        lighter = child_sums.imag.argmin(axis=0)[pairs]
-        counted = histograms(tree, children[lighter, pairs]).cumsum(axis=2)
-        can_split = counted[:, 0, -1].imag >= 2 * rule.min_child_weight
-        nodes = np.concatenate([children[lighter, pairs][can_split], children[1 - lighter, pairs]])
-        upto = np.concatenate([counted[can_split], upto[chosen[pairs]] - counted])
-    return tree
+def grow_branch(
+    tree: BinnedTree, bins: np.ndarray, terms: np.ndarray, rule: GrowthRule
+) -> np.ndarray:
+    """Grow a single leaf into a whole tree, given all its rows; returns the leaf of each row.
+
+    Nodes are split a batch at a time and depth first, which bounds the histograms in memory.
+    """
+    bins, reached = np.ascontiguousarray(bins), np.zeros(len(bins), np.intp)
+    root = tally(bins, terms, reached, 1).cumsum(axis=3)
+    pending = [(np.zeros(1, np.intp), root, np.arange(len(bins)))]
+    while pending:
+        nodes, upto, rows = pending.pop()
+        chosen, children, sums = tree.split(nodes, upto, rule)
+        reached[rows] = below = tree.step(reached.take(rows), bins, rows)
+        is_open = rule.may_split(sums, tree.nodes["depth"][children])
+        open_pairs = np.flatnonzero(is_open.any(axis=1))
+        for start in range(0, len(open_pairs), _PAIRS_AT_ONCE):
+            # Only the lighter child is counted; the heavier one is its parent less its sibling.
+            pairs = open_pairs[start : start + _PAIRS_AT_ONCE]
+            lighter = sums[1, pairs].argmin(axis=1)
+            sides = np.tile(pairs, 2), np.concatenate([lighter, 1 - lighter])
+            places = np.full(len(tree.nodes), 2 * len(pairs), np.int16)
+            places[children[sides]] = np.arange(2 * len(pairs))
+            place = places.take(below).astype(np.intp)
+            is_light = place < len(pairs)
+            own = rows[is_light]
+            counted = tally(bins.take(own, axis=0), terms[:, own], place[is_light], len(pairs))
+            counted = counted.cumsum(axis=3)
+            both = np.concatenate([counted, upto.take(chosen[pairs], axis=1) - counted], axis=1)
+            goes_on = is_open[sides]
+            own = rows[np.append(goes_on, False).take(place)]
+            pending.append((children[sides][goes_on], both.compress(goes_on, axis=1), own))
+    return reached

@@ -18,8 +18,15 @@ from cuvee.models.signature import Signature
 FOREST = "forest"
 BOOSTED = "boosted"
 
-# A model is sent to every executor, so its size is limited: this many nodes take about 100 MB.
-MAX_MODEL_NODES = 2_500_000
+# A model is sent to every executor, so its size is limited: this many nodes take about 400 MB.
+MAX_MODEL_NODES = 10_000_000
+
+
+def check_size(n_nodes: int) -> None:
+    if n_nodes > MAX_MODEL_NODES:
+        raise ValueError(
+            f"A model may have at most {MAX_MODEL_NODES} nodes; ask for less depth or larger leaves"
+        )
 
 
 @dataclass(frozen=True)
@@ -122,8 +129,7 @@ class TreeEnsemble:
     def __post_init__(self):
         if self.learner not in (FOREST, BOOSTED):
             raise ValueError(f"Unknown learner {self.learner!r}")
-        if sum(len(tree.value) for tree in self.trees) > MAX_MODEL_NODES:
-            raise ValueError(f"A model may have at most {MAX_MODEL_NODES} nodes")
+        check_size(sum(len(tree.value) for tree in self.trees))
 
     @classmethod
     def from_nodes(

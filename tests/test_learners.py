@@ -1,4 +1,5 @@
 import math
+import uuid
 from dataclasses import replace
 
 import numpy as np
@@ -7,23 +8,33 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from cuvee.learners import blocks
-from cuvee.learners.boosting import BoostingParams, bin_edges, boosting_data
-from cuvee.learners.forest import ForestParams, fit_forest, trees_of
+from cuvee.learners import boosting, grouped, growth, spread
+from cuvee.learners.bins import N_BINS, bin_edges, to_bins
+from cuvee.learners.boosting import Booster, BoostingParams, boosting_data
+from cuvee.learners.forest import ForestParams, fit_forest, forest_data
 from cuvee.learners.grouped import fit_forest_per_group, score_per_group
-from cuvee.learners.growth import N_BINS, Descent, GrowthRule, grow_tree, to_bins
+from cuvee.learners.growth import BinnedTree, GrowthRule, grow_branch
 from cuvee.learners.search import SEARCH_SPACE, propose
+from cuvee.models import trees
 from cuvee.models.signature import Signature
-from cuvee.models.trees import FOREST, TreeEnsemble, nodes_column
+from cuvee.models.trees import Tree, TreeEnsemble
 from cuvee.operators.scoring import measure, score
 from cuvee.operators.splits import exact_split_per_group
-from cuvee.session import shared_folder
+from cuvee.session import checkpoint, concurrently, shared_folder
 from tests.support import LEARNABLE_FEATURES as FEATURES
 from tests.support import learnable_rows, pairwise_auc, tuples
 
 
-def stored_form(model: TreeEnsemble) -> list:
-    return nodes_column(model.trees, FEATURES).to_pylist()
+def structure(model: TreeEnsemble) -> list:
+    """The trees as nested splits and leaves, however their nodes are numbered."""
+
+    def below(tree: Tree, node: int):
+        if tree.left[node] == node:
+            return tree.value[node]
+        children = (below(tree, child) for child in (tree.left[node], tree.right[node]))
+        return tree.feature[node], tree.threshold[node], *children
+
+    return [below(tree, 0) for tree in model.trees]
 
 
 def leaves_by_brute_force(bins, gradients, rule: GrowthRule, depth: int = 0) -> np.ndarray:
@@ -48,31 +59,23 @@ def leaves_by_brute_force(bins, gradients, rule: GrowthRule, depth: int = 0) ->
     return values
 
 
-def grow_on_noise(rule: GrowthRule):
-    random = np.random.default_rng(2)
-    bins = random.integers(N_BINS, size=(200, 3), dtype=np.uint8)
-    gradients = random.normal(size=200) + 1j * random.uniform(0.05, 0.25, 200)
-    descent = Descent(bins)
-    tree = grow_tree(lambda tree, nodes: descent.histograms(tree, nodes, gradients), rule)
-    return tree.value[descent.nodes(tree)], bins, gradients
-
-
 @pytest.mark.parametrize(
     "rule",
     [
-        GrowthRule(max_depth=3, max_leaves=256, min_child_weight=0.4),
-        GrowthRule(100, 256, min_child_weight=1, reg_alpha=0.7, reg_lambda=0.3),
-        GrowthRule(max_depth=100, max_leaves=256, min_child_weight=100, reg_lambda=1),
+        GrowthRule(max_depth=3, min_child_weight=0.4),
+        GrowthRule(max_depth=100, min_child_weight=1, reg_alpha=0.7, reg_lambda=0.3),
+        GrowthRule(max_depth=100, min_child_weight=100, reg_lambda=1),
     ],
 )
-def test_histogram_splits_equal_an_exhaustive_search(rule):
-    leaves, bins, gradients = grow_on_noise(rule)
-    assert leaves == pytest.approx(leaves_by_brute_force(bins, gradients, rule))
-
-
-def test_a_tree_keeps_to_its_number_of_leaves():
-    leaves, _, _ = grow_on_noise(GrowthRule(max_depth=100, max_leaves=11, min_child_weight=0.1))
-    assert len(set(leaves)) == 11
+def test_histogram_splits_equal_an_exhaustive_search(rule, monkeypatch):
+    monkeypatch.setattr(growth, "_PAIRS_AT_ONCE", 2)
+    random = np.random.default_rng(2)
+    bins = random.integers(N_BINS, size=(200, 3), dtype=np.uint8)
+    gradients = random.normal(size=200) + 1j * random.uniform(0.05, 0.25, 200)
+    tree = BinnedTree.leaf()
+    reached = grow_branch(tree, bins, np.array([gradients.real, gradients.imag]), rule)
+    assert (reached == tree.leaves_of(bins)).all()
+    assert tree.nodes["value"][reached] == pytest.approx(leaves_by_brute_force(bins, gradients, rule))
 
 
 def test_bins_hold_equal_counts_despite_outliers_and_gaps(spark):
@@ -107,33 +110,59 @@ def test_boosting_stops_after_its_patience_and_keeps_the_best_round(train, val):
     assert fit.val_auc == pairwise_auc(scored.label, scored.prediction) > 0.9
 
 
-@pytest.mark.parametrize("loses_caches", [False, True])
-def test_boosting_across_partitions_equals_boosting_in_one_task(
-    spark, train, val, monkeypatch, loses_caches
+def test_depth_limits_a_tree_and_nothing_else_does(spark):
+    noise = learnable_rows(spark, 8000).withColumn("label", F.expr("pmod(hash(id), 2)"))
+    settings = [BoostingParams(depth, min_child_weight=0.4, max_rounds=1) for depth in (20, 100)]
+    with boosting_data(noise, noise, FEATURES) as data:
+        assert data.booster._cache.blocks.count() > 1
+        limited, free = (fit.model.trees[0] for fit in concurrently(spark, data.fit, settings))
+    assert limited.depth() == 20 < free.depth()
+    assert 256 < limited.is_leaf().sum() < free.is_leaf().sum()
+
+
+def test_a_boosted_model_depends_on_neither_layout_nor_trunk_nor_lost_caches(
+    spark, train, val, monkeypatch
 ):
-    monkeypatch.setattr(blocks, "TREES_PER_LINEAGE_CUT", 2)
-    params = BoostingParams(max_depth=3, reg_alpha=0.1, min_child_weight=1, max_rounds=5)
+    params = BoostingParams(5, 0.9, reg_alpha=0.1, min_child_weight=1, patience=3)
     with boosting_data(train.coalesce(1), val.coalesce(1), FEATURES) as data:
-        in_task = data.fit(params)
+        plain = data.fit(params)
 
-    add = blocks.ClusterRows.add
+    run_round = Booster.run_round
 
-    def add_after_losing_all_caches(rows, tree):
+    def round_after_losing_all_caches(booster, fits):
         for held in spark.sparkContext._jsc.getPersistentRDDs().values():
             held.unpersist(True)
-        return add(rows, tree)
+        run_round(booster, fits)
 
-    if loses_caches:
-        monkeypatch.setattr(blocks.ClusterRows, "add", add_after_losing_all_caches)
+    monkeypatch.setattr(Booster, "run_round", round_after_losing_all_caches)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_UPDATE", 1)
+    monkeypatch.setattr(boosting, "UPDATES_PER_LINEAGE_CUT", 2)
+    monkeypatch.setattr(spread, "_MAX_TASKS_READ_DIRECTLY", 1)
+    monkeypatch.setattr("cuvee.learners.blocks._PIECE_ROWS", 300)
     folders_before = len(shared_folder(spark).subfolders())
-    with boosting_data(train.repartition(5), val.repartition(3), FEATURES, task_bytes=2000) as data:
-        assert not data.fits_one_task
-        spread = data.fit(params)
-    assert stored_form(spread.model) == stored_form(in_task.model)
-    assert replace(spread, model=None) == replace(in_task, model=None)
+    with boosting_data(train.repartition(5), val.repartition(3), FEATURES, branch_rows=500) as data:
+        scattered = data.fit(params)
+    assert len(plain.val_losses) == plain.best_round + 4
+    assert structure(scattered.model) == structure(plain.model)
+    assert replace(scattered, model=None) == replace(plain, model=None)
     assert len(shared_folder(spark).subfolders()) == folders_before
 
 
+def test_ten_fits_share_the_jobs_of_a_round(spark, train, val):
+    context, group, n_rounds = spark.sparkContext, uuid.uuid4().hex, 6
+    settings = [BoostingParams(10 * n, min_child_weight=1, max_rounds=n_rounds) for n in range(1, 11)]
+    with boosting_data(train, val, FEATURES) as data:
+        alone = data.fit(settings[-1])
+        context.setLocalProperty("spark.jobGroup.id", group)
+        fits = [data.booster.start(params) for params in settings]
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for fit in fits:
+            fit.ended.result()
+    # A round is one shuffle, which Spark runs as two jobs; a late fit may add a round or two.
+    assert n_rounds < len(context.statusTracker().getJobIdsForGroup(group)) <= 2 * (n_rounds + 4)
+    assert [loss / data.n_val for loss in fits[-1].val_losses] == alone.val_losses
+
+
 def test_one_class_gives_a_model_but_no_auc(train, val):
     train, val = (rows.withColumn("label", F.lit(0)) for rows in (train, val))
     with boosting_data(train, val, FEATURES) as data:
@@ -142,51 +171,57 @@ def test_one_class_gives_a_model_but_no_auc(train, val):
     assert tuples(score(val, forest).select("prediction").distinct()) == [(0.0,)]
 
 
-def test_fits_refuse_empty_input_and_unbounded_models(train):
+def test_fits_refuse_empty_input_and_models_that_turn_out_too_large(train, monkeypatch):
     with pytest.raises(ValueError, match="training rows"):
         fit_forest(train.limit(0), "id", FEATURES, ForestParams(seed=1))
     with pytest.raises(ValueError, match="validation rows"):
         boosting_data(train, train.limit(0), FEATURES).__enter__()
+    monkeypatch.setattr(trees, "MAX_MODEL_NODES", 40)
     with pytest.raises(ValueError, match="nodes"):
-        ForestParams(seed=1, max_depth=30)
-    with pytest.raises(ValueError, match="nodes"):
-        BoostingParams(max_leaves=10**6)
+        fit_forest(train, "id", FEATURES, ForestParams(seed=1))
+    with boosting_data(train, train, FEATURES) as data, pytest.raises(ValueError, match="nodes"):
+        data.fit(BoostingParams())
 
 
-def test_a_converted_forest_predicts_as_mllib_does(train, val):
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    fitted = RandomForestRegressor(numTrees=4, maxDepth=8).fit(assembler.transform(train))
-    model = TreeEnsemble(FOREST, Signature.of(train, FEATURES), trees_of(fitted))
-    both = score(fitted.transform(assembler.transform(val)), model, "ours").drop("features")
-    assert both.where("abs(ours - prediction) > 1e-12").isEmpty()
-
-
-def test_a_forest_learns_and_does_not_depend_on_partitioning(train, val):
+def test_a_forest_is_as_good_as_mllibs_and_depends_on_neither_layout_nor_trunk(
+    train, val, monkeypatch
+):
     params = ForestParams(seed=123)
     fit = fit_forest(train, "id", FEATURES, params)
-    again = fit_forest(train.orderBy("noise").repartition(3), "id", FEATURES, params)
-    assert stored_form(again.model) == stored_form(fit.model)
-    assert measure(val, [fit.model])[0].auc > 0.9
+    monkeypatch.setattr(spread, "_NODES_PER_PASS", 15)
+    monkeypatch.setattr("cuvee.learners.blocks._PIECE_ROWS", 300)
+    with forest_data(train.orderBy("noise").repartition(3), "id", FEATURES) as data:
+        assert structure(data.fit(params, branch_rows=250).model) == structure(fit.model)
     assert sorted(FEATURES, key=fit.importances.get, reverse=True) == list(FEATURES)
 
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    rival = RandomForestRegressor(
+        numTrees=10, maxDepth=12, minInstancesPerNode=5, featureSubsetStrategy="sqrt", seed=1
+    ).fit(assembler.transform(train))
+    theirs = rival.transform(assembler.transform(val)).select("label", "prediction").toPandas()
+    assert measure(val, [fit.model])[0].auc > max(pairwise_auc(*theirs.T.values) - 0.02, 0.9)
+
 
-@pytest.mark.parametrize("task_rows", [10_000, 400])
-def test_each_group_learns_its_own_rule_whether_it_fits_a_task_or_not(train, task_rows):
+def test_each_group_gets_the_forest_of_its_own_rows_however_they_are_spread(train, monkeypatch):
     group = F.least(F.col("id") % 8, F.lit(2))
     label = F.when(group == 1, 1 - F.col("label")).otherwise(F.col("label"))
-    rows = train.withColumns({"group": group, "label": label})
+    rows, params = train.withColumns({"group": group, "label": label}), ForestParams(seed=1)
+    split = checkpoint(exact_split_per_group(rows, "group", "id", 123))
+    signature, keep = Signature.of(rows, FEATURES), ["id", "group", "split", "label"]
 
-    def predictions(rows):
-        split = exact_split_per_group(rows, "group", "id", 123)
-        forests = fit_forest_per_group(split, "group", FEATURES, ForestParams(seed=1), task_rows)
-        signature, keep = Signature.of(rows, FEATURES), ["id", "group", "split", "label"]
+    def predictions(task_rows: int):
+        forests = fit_forest_per_group(split, "group", "id", FEATURES, params, task_rows)
         return score_per_group(split, forests, "group", signature, keep, task_rows)
 
-    scored = predictions(rows)
+    scored = checkpoint(predictions(10_000))
     assert scored.count() == train.count()
     for _, own in scored.where("split != 'train'").toPandas().groupby("group"):
         assert pairwise_auc(own.label, own.prediction) > 0.85
-    assert tuples(predictions(rows.where("group > 0"))) == tuples(scored.where("group > 0"))
+    monkeypatch.setattr(grouped, "PARTS_PER_WAVE", 5)
+    assert tuples(predictions(100)) == tuples(scored)
+    largest = split.where("group = 2")
+    alone = fit_forest(largest.where("split = 'train'"), "id", FEATURES, params).model
+    assert tuples(score(largest, alone).select(scored.columns)) == tuples(scored.where("group = 2"))
 
 
 def test_random_proposals_are_repeatable_distinct_and_in_range():
