@@ -1,7 +1,7 @@
 """Applying models to tables and streams, and measuring them on labelled rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable
 from itertools import batched
 from typing import Protocol
 
@@ -45,12 +45,15 @@ def _measure_array(rows: DataFrame, predictions: Column, n: int) -> list[Row]:
     return [found.get(scorer, Row(n_pos=0, n_neg=0, auc=None)) for scorer in range(n)]
 
 
-def measure(rows: DataFrame, models: Sequence[Model]) -> list[Row]:
-    """For each model its `n_pos`, `n_neg` and exact `auc` on the same rows with a `label`."""
-    for model in models:
-        model.signature.check(rows)
+def measure(rows: DataFrame, models: Iterable[Model]) -> list[Row]:
+    """For each model its `n_pos`, `n_neg` and exact `auc` on the same rows with a `label`.
+
+    Models are drawn from `models` a few at a time, so an iterator need not hold them all.
+    """
     results = []
     for batch in batched(models, MODELS_PER_PASS):
+        for model in batch:
+            model.signature.check(rows)
         predictions = F.array(*(model.prediction() for model in batch))
         results += _measure_array(rows, predictions, len(batch))
     return results

@@ -8,6 +8,7 @@ from cuvee.models.python_model import EnsembleClassifier
 from cuvee.models.trees import TreeEnsemble
 from cuvee.operators import scoring
 from cuvee.operators.auc import roc_auc
+from cuvee.operators.explaining import explain, typical_row
 from cuvee.operators.labels import attach_grades, current_reports
 from cuvee.operators.ordered import top_per_group
 from cuvee.operators.profiling import drift
@@ -17,7 +18,7 @@ from cuvee.session import concurrently, small_frame
 from cuvee.sources.tables import read_table
 from cuvee.sources.warehouse import Warehouse
 from cuvee.tracking.registry import CHALLENGER, CHAMPION, Registry, StoredRegistry
-from cuvee.wine import MODEL_NAME, SEED, with_label
+from cuvee.wine import FEATURES, MODEL_NAME, SEED, with_label
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +66,7 @@ def version_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = Registry.in_folder(spark, data_dir)
     saved = registry.table("model_trees").select("version_id")
     versions = registry.versions_where(F.col("version_id").isin(saved))
-    models = concurrently(spark, registry.load, versions)
-    results = scoring.measure(preprocess_samples(spark, data_dir), models)
+    results = scoring.measure(preprocess_samples(spark, data_dir), map(registry.load, versions))
     areas = [result.auc for result in results if result.auc is not None]
     records = (
         {
@@ -141,3 +141,13 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much AUC the champion loses on the graded wines when each feature is shuffled."""
     samples, model = preprocess_samples(spark, data_dir), champion_model(spark, data_dir)
     return scoring.permutation_importance(samples, "sample_id", model, SEED)
+
+
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature raises or lowers the champion's output for each new wine.
+
+    The yardstick is the typical graded wine, which has the median of every feature.
+    """
+    typical = typical_row(read_table(spark, data_dir, "wine_samples"), FEATURES)
+    samples = current_reports(_arrivals(spark, data_dir))
+    return explain(samples, ["sample_id"], champion_model(spark, data_dir), typical)

@@ -9,9 +9,11 @@ from cuvee.models import python_model, trees
 from cuvee.models.signature import Signature, SignatureError
 from cuvee.models.trees import BOOSTED, FOREST, TreeEnsemble
 from cuvee.operators import scoring
+from cuvee.operators.explaining import explain, typical_row
+from cuvee.operators.labels import current_reports
 from cuvee.queries.preparation import preprocess_samples
-from cuvee.queries.scoring import champion_model, permutation_importance
-from cuvee.sources.tables import NODES_TYPE
+from cuvee.queries.scoring import champion_model, explain_predictions, permutation_importance
+from cuvee.sources.tables import NODES_TYPE, read_table
 from cuvee.tracking.registry import StoredRegistry
 from tests.support import INF, NAN, frame, pairwise_auc, tuples
 
@@ -132,3 +134,40 @@ def test_permutation_importance_agrees_with_shuffling_in_memory(spark, tiny_dir)
         areas = [area(samples.assign(**shuffle)) for shuffle in shuffles]
         assert (row.n, row.base_auc) == (len(samples), pytest.approx(area(samples)))
         assert row.shuffled_auc == pytest.approx(np.mean(areas), abs=4 * np.std(areas) + 1e-9)
+
+
+def test_contributions_of_a_small_forest_worked_out_by_hand(spark, nodes):
+    model = TreeEnsemble.from_nodes(FOREST, SIGNATURE, nodes)
+    known = frame(spark, "x double, y int, z double", [(0, 0, NAN), (1, 9, None), (INF, 0, INF)])
+    typical = typical_row(known, ["x", "y", "z"])
+    rows = frame(spark, "id int, x double, y int", [(1, 2, 1), (2, None, 1)])
+    assert tuples(explain(rows, ["id"], model, typical)) == [
+        (1, "x", 0.25, 0.1875),
+        (1, "y", 0.25, 0.0625),
+        (1, "z", 0.25, 0),
+        *((2, feature, 0.25, 0) for feature in "xyz"),
+    ]
+
+
+@pytest.mark.parametrize("tables", ["tiny_dir", "awkward_dir"])
+def test_contributions_equal_the_average_over_all_subsets(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    model = champion_model(spark, data_dir)
+    names = list(model.signature.names)
+    known = read_table(spark, data_dir, "wine_samples").toPandas()[names].astype(float)
+    typical = known.where(np.isfinite(known)).quantile(0.5, interpolation="lower").to_numpy()
+    samples = current_reports(read_table(spark, data_dir, "wine_arrivals")).toPandas()
+    samples = samples.set_index("sample_id")[names].astype(float)
+    found = explain_predictions(spark, data_dir).toPandas().set_index(["sample_id", "feature"])
+    assert len(found) == samples.size
+
+    subsets = np.arange(2 ** len(names))
+    members = subsets[:, None] >> np.arange(len(names)) & 1
+    weights = np.array([1 / (len(names) * math.comb(len(names) - 1, k)) for k in range(len(names))])
+    for sample_id, own in pd.concat([samples[:8], samples[samples.isna().any(axis=1)][:8]]).iterrows():
+        worth = trees.leaf_sums(model.trees, np.where(members, own, typical))
+        worth /= len(model.trees) if model.learner == FOREST else 1
+        for at, name in enumerate(names):
+            without = subsets[members[:, at] == 0]
+            value = weights[members[without].sum(axis=1)] @ (worth[without | 1 << at] - worth[without])
+            assert found.loc[sample_id, name].tolist() == pytest.approx([worth[0], value], abs=1e-10)
