@@ -10,14 +10,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from cuvee.learners.boosting import MAX_ROUNDS
+from cuvee.learners.forest import ForestParams
 from cuvee.models.signature import SignatureError
-from cuvee.plans import validation
+from cuvee.models.trees import BOOSTED, FOREST
+from cuvee.plans import training, validation
+from cuvee.plans.candidates import train_candidates
 from cuvee.plans.dataset import SCORING_TABLE, load_splits, prepare_dataset, split_sizes
 from cuvee.plans.exploration import explore_train_tune_score
 from cuvee.plans.inference import score_table
 from cuvee.plans.promotion import promote_challenger
 from cuvee.plans.release import STAGES, ReleaseCycle, release_history
-from cuvee.plans.training import train_candidates
+from cuvee.plans.rollback import MAX_FALL, review_champion
 from cuvee.plans.tuning import Sweep, tune_and_register
 from cuvee.session import build_session
 from cuvee.sources.tables import SCHEMAS
@@ -26,6 +29,7 @@ from cuvee.streaming.ingest import ingest_files
 from cuvee.streaming.job import StreamJob, read_landing
 from cuvee.streaming.scoring import score_with_champion
 from cuvee.tracking.registry import Registry, StoredRegistry
+from cuvee.tracking.runlog import RUNS_TABLE, RunLog
 from cuvee.wine import MODEL_NAME
 
 
@@ -39,7 +43,9 @@ def prepare(warehouse: Warehouse, args: Namespace) -> bool:
 
 def train(warehouse: Warehouse, args: Namespace) -> bool:
     """Train and register a challenger, and first a baseline if there is no champion."""
-    for role, version in train_candidates(warehouse, args.model).items():
+    sweep = _resumable_sweep(warehouse, args) if args.learner == BOOSTED else None
+    versions = train_candidates(warehouse, args.model, forest=_forest(args), sweep=sweep)
+    for role, version in versions.items():
         print(f"{role}: {args.model} version {version.version_no}")
     return True
 
@@ -47,12 +53,18 @@ def train(warehouse: Warehouse, args: Namespace) -> bool:
 def tune(warehouse: Warehouse, args: Namespace) -> bool:
     """Sweep over boosted trees on the stored splits and register the best trial."""
     dataset = load_splits(warehouse, ["train", "val"])
-    sweep = replace(_sweep(args), name=_resumable_name(warehouse, args.model))
-    version = tune_and_register(warehouse, dataset, args.model, sweep)
+    version = tune_and_register(warehouse, dataset, args.model, _resumable_sweep(warehouse, args))
     print(f"best trial: {args.model} version {version.version_no}")
     return True
 
 
+def compare_forests(warehouse: Warehouse, args: Namespace) -> bool:
+    """Fit forests of several depths and leaf sizes on the stored splits, and compare them."""
+    with load_splits(warehouse, ["train", "val"]).cached() as dataset:
+        training.compare_forests(RunLog(warehouse), dataset, args.depths, args.leaf_sizes).show(100)
+    return True
+
+
 def validate(warehouse: Warehouse, args: Namespace) -> bool:
     """Check a version, tag it and make it the challenger. Fails if a check does."""
     if args.all_models and (args.version or not args.scores):
@@ -89,9 +101,25 @@ def score(warehouse: Warehouse, args: Namespace) -> bool:
     return True
 
 
+def rollback(warehouse: Warehouse, args: Namespace) -> bool:
+    """Go back to the previous version and rescore a table if the champion's weekly AUC has fallen."""
+    table, tastings = warehouse.table(args.table), warehouse.table(args.tastings).read()
+    review = review_champion(warehouse, args.model, table, tastings, args.max_fall)
+    print(f"first fall: {review.fall_week or 'none'}; champion: version {review.champion.version_no}")
+    return True
+
+
+def close_runs(warehouse: Warehouse, args: Namespace) -> bool:
+    """Mark the runs that stopped jobs have left at RUNNING as KILLED."""
+    RunLog(warehouse, runs_table=args.log).close_abandoned(args.silent_hours)
+    return True
+
+
 def release(warehouse: Warehouse, args: Namespace) -> bool:
     """Run or resume a numbered cycle of prepare, train, validate, promote and score."""
-    stages = ReleaseCycle(warehouse, args.model, args.cycle, args.source).run(args.until)
+    sweep = _sweep(args) if args.learner == BOOSTED else None
+    cycle = ReleaseCycle(warehouse, args.model, args.cycle, args.source, _forest(args), sweep)
+    stages = cycle.run(args.until)
     print(f"stages run: {', '.join(stages) or 'none'}")
     history = release_history(warehouse, args.model)
     history.where(history.cycle_no == args.cycle).show()
@@ -100,7 +128,7 @@ def release(warehouse: Warehouse, args: Namespace) -> bool:
 
 def explore(warehouse: Warehouse, args: Namespace) -> bool:
     """Profile files, train a forest, replace it with a tuned model and score, all in one go."""
-    explore_train_tune_score(warehouse, args.source, args.model, _sweep(args)).show()
+    explore_train_tune_score(warehouse, args.source, args.model, _sweep(args), _forest(args)).show()
     return True
 
 
@@ -157,10 +185,14 @@ def _sweep(args: Namespace) -> Sweep:
     )
 
 
-def _resumable_name(warehouse: Warehouse, model_name: str) -> str:
-    """A sweep name that stays the same until a sweep is registered or the splits change size."""
-    n_tuned = sum("sweep" in v.tags for v in StoredRegistry(warehouse).versions(model_name))
-    return f"{model_name} sweep {n_tuned + 1} on {sum(split_sizes(warehouse).values())} rows"
+def _resumable_sweep(warehouse: Warehouse, args: Namespace) -> Sweep:
+    """A sweep whose name stays the same until its best trial is registered."""
+    n_tuned = sum("sweep" in v.tags for v in StoredRegistry(warehouse).versions(args.model))
+    return replace(_sweep(args), name=f"{args.model} sweep {n_tuned + 1}")
+
+
+def _forest(args: Namespace) -> ForestParams:
+    return ForestParams(training.UNTUNED_FOREST.seed, args.trees, args.max_depth, args.min_leaf_rows)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -168,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     where.add_argument("--catalog", help="default: the session's current catalog")
     where.add_argument("--schema", required=True, help="holds the tables, run log and registry")
     where.add_argument("--location", help="the schema's folder, if the catalog does not know it")
+    where.add_argument("--table-format", help="as orc; default: parquet, or what a table has now")
 
     model = argparse.ArgumentParser(add_help=False)
     model.add_argument("--model", default=MODEL_NAME, help="default: %(default)s")
@@ -184,6 +217,16 @@ def _parser() -> argparse.ArgumentParser:
     budgets.add_argument("--parallelism", type=int, default=Sweep.parallelism)
     budgets.add_argument("--random-search", action="store_true", help="ignore earlier trials")
 
+    forest = argparse.ArgumentParser(add_help=False)
+    forest.add_argument("--trees", type=int, default=ForestParams.n_estimators, help="per forest")
+    forest.add_argument("--max-depth", type=int, default=0, help="of a forest; default: no limit")
+    forest.add_argument("--min-leaf-rows", type=int, default=ForestParams.min_leaf_rows)
+
+    learner = argparse.ArgumentParser(add_help=False, parents=[forest, budgets])
+    learner.add_argument(
+        "--learner", choices=(FOREST, BOOSTED), default=FOREST, help="boosted: the best of a sweep"
+    )
+
     parser = argparse.ArgumentParser(prog="cuvee", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -194,18 +237,28 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(prepare, source)
-    command(train, model)
+    command(train, model, learner)
     command(tune, model, budgets)
+    grid = command(compare_forests)
+    grid.add_argument("--depths", type=int, nargs="+", default=training.COMPARED_DEPTHS)
+    grid.add_argument("--leaf-sizes", type=int, nargs="+", default=training.COMPARED_LEAF_SIZES)
     checks = command(validate, model)
     checks.add_argument("--version", type=int, help="default: the newest")
     checks.add_argument("--scores", help="a table of logged scores; default: the validation split")
     checks.add_argument("--all-models", action="store_true", help="check every newest version")
     command(promote, model)
     command(score, model).add_argument("--table", default=SCORING_TABLE)
-    cycle = command(release, source, model)
+    review = command(rollback, model)
+    review.add_argument("--table", required=True, help="one scored lab report per sample")
+    review.add_argument("--tastings", default="tastings", help="the table of grades")
+    review.add_argument("--max-fall", type=float, default=MAX_FALL)
+    repair = command(close_runs)
+    repair.add_argument("--log", default=RUNS_TABLE, help="the table of runs")
+    repair.add_argument("--silent-hours", type=float, default=24)
+    cycle = command(release, source, model, learner)
     cycle.add_argument("--cycle", type=int, required=True)
     cycle.add_argument("--until", choices=STAGES, default=STAGES[-1])
-    command(explore, source, model, budgets)
+    command(explore, source, model, forest, budgets)
     command(ingest, source, watching)
     command(score_arrivals, source, model, watching)
     command(report, source).add_argument("query", type=_query_named, help="as evaluation.roc_auc")
@@ -216,7 +269,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command; returns the exit status."""
     args = _parser().parse_args(argv)
-    warehouse = Warehouse(build_session(), args.schema, args.catalog, args.location)
+    spark = build_session()
+    warehouse = Warehouse(spark, args.schema, args.catalog, args.location, args.table_format)
     try:
         return 0 if args.job(warehouse, args) else 1
     except (NotFound, SignatureError) as error:

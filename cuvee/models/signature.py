@@ -1,4 +1,4 @@
-"""A model's signature: the names, order and types of its inputs."""
+"""A model's signature: the names, order and types of its inputs, and its output."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -9,6 +9,9 @@ from pyspark.sql.types import NumericType
 
 from cuvee.functions.columns import column, quoted
 
+# What a model returns unless it says otherwise: the probability of label 1.
+PROBABILITY = "prediction double"
+
 _WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 
@@ -20,6 +23,7 @@ class SignatureError(ValueError):
 class Signature:
     names: tuple[str, ...]
     types: tuple[str, ...]
+    output: str = PROBABILITY
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str]) -> "Signature":
@@ -28,11 +32,14 @@ class Signature:
         return cls(tuple(features), tuple(types))
 
     @classmethod
-    def from_records(cls, records: Iterable[Mapping] | None) -> "Signature":
+    def from_records(
+        cls, records: Iterable[Mapping] | None, output: str | None = None
+    ) -> "Signature":
         records = list(records or ())
         return cls(
             tuple(record["input_name"] for record in records),
             tuple(record["input_type"] for record in records),
+            output or PROBABILITY,
         )
 
     def to_records(self) -> list[dict[str, str]]:

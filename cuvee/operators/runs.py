@@ -189,3 +189,27 @@ def early_stopping(losses: DataFrame, patience: int) -> DataFrame:
         F.col("stop.round_no").alias("stop_round"),
         F.coalesce("stop.n_after", F.lit(0)).alias("n_after_stop"),
     )
+
+
+def abandoned_runs(runs: DataFrame, silent_hours: float) -> DataFrame:
+    """The runs left at RUNNING although neither they nor any child started in the last hours.
+
+    The hours count back from the log's latest start, which also fills in a missing `end_time`.
+    """
+    (latest,) = runs.agg(F.max("start_time").cast("string")).first()
+    clock = F.lit(latest).cast(runs.schema["start_time"].dataType)
+    is_recent = F.col("start_time") >= clock - F.make_dt_interval(secs=F.lit(silent_hours * 3600))
+    active_parents = runs.where(is_recent).select(F.col("parent_run_id").alias("run_id")).distinct()
+    silent = runs.where((F.col("run_status") == "RUNNING") & ~is_recent)
+    abandoned = silent.join(active_parents, "run_id", "left_anti")
+    return abandoned.withColumn("end_time", F.coalesce("end_time", clock))
+
+
+def with_orphaned(runs: DataFrame) -> DataFrame:
+    """Add `orphaned`: whether the run names a parent that is not in the log."""
+    parent = "parent_run_id"
+    children = runs.where(F.col(parent).isNotNull()).select("run_id", parent)
+    known = runs.select(F.col("run_id").alias(parent))
+    absent = children.select(parent).distinct().join(known, parent, "left_anti")
+    orphans = children.join(absent, parent, "left_semi").select("run_id", F.lit(True).alias("orphaned"))
+    return runs.join(orphans, "run_id", "left").fillna({"orphaned": False})

@@ -73,6 +73,18 @@ def exact_split_per_group(
     return number_within_groups(rows, group, key, seed).withColumn("split", split)
 
 
+def with_leaked(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add `leaked`: whether a test row equals some train row in all `features`.
+
+    Only test rows and the distinct values of the train rows are shuffled.
+    """
+    split, names = F.col("split"), list(features)
+    seen = rows.where(split == "train").select(names).distinct().withColumn("leaked", F.lit(True))
+    tested = rows.where(split == "test").join(seen, names, "left")
+    others = rows.where(split != "test").withColumn("leaked", F.lit(False))
+    return others.unionByName(tested.fillna({"leaked": False}))
+
+
 def _first_that_holds(conditions: Sequence[Column], parts: Sequence) -> Column:
     choices = [F.when(condition, part) for condition, part in zip(conditions, parts)]
     return F.coalesce(*choices, F.lit(parts[-1]))

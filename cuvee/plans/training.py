@@ -1,14 +1,16 @@
 """Training jobs. Every fit becomes a run with its settings, its AUC and its saved model."""
 
+import itertools
 import uuid
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuvee.learners.boosting import BoostedFit, BoostingData, BoostingParams, boosting_data
-from cuvee.learners.forest import ForestFit, ForestParams, fit_forest
+from cuvee.learners.forest import ForestData, ForestFit, ForestParams, forest_data
 from cuvee.learners.grouped import fit_forest_per_group, score_per_group
 from cuvee.models.signature import Signature
 from cuvee.models.trees import FOREST
@@ -16,18 +18,21 @@ from cuvee.operators.auc import roc_auc
 from cuvee.operators.prepare import union_sources
 from cuvee.operators.scoring import measure, score
 from cuvee.operators.splits import exact_folds, exact_split_per_group
-from cuvee.plans.dataset import Dataset, load_splits
-from cuvee.session import Scratch, checkpoint, concurrently
-from cuvee.sources.warehouse import Warehouse
-from cuvee.tracking.registry import BASELINE, CHALLENGER, CHAMPION, StoredRegistry, Version
-from cuvee.tracking.runlog import Run, RunLog, now
+from cuvee.plans.dataset import Dataset
+from cuvee.session import Scratch, checkpoint, concurrently, small_frame
+from cuvee.tracking.runlog import FINISHED, Run, RunLog, now
 from cuvee.wine import SEED
 
 FOREST_RUN = "untuned_random_forest"
+COMPARED_FOREST_RUN = "compared_random_forest"
 BOOSTED_RUN = "boosted_trees"
 
 UNTUNED_FOREST = ForestParams(SEED)
 
+# The depths and leaf sizes that are compared by default. A depth of 0 is no limit.
+COMPARED_DEPTHS = (5, 10, 20, 0)
+COMPARED_LEAF_SIZES = (1, 20)
+
 # A group may have only a few dozen training rows, so its leaves may be smaller.
 GROUP_FOREST = ForestParams(SEED, min_leaf_rows=2)
 
@@ -36,8 +41,20 @@ def forest_run(
     dataset: Dataset, judged_on: str = "val", params: ForestParams = UNTUNED_FOREST
 ) -> tuple[Run, ForestFit]:
     """Fit a forest on the train split and measure its AUC on the split `judged_on`."""
+    with packed_train(dataset) as data:
+        return packed_forest_run(dataset, data, params, judged_on)
+
+
+def packed_train(dataset: Dataset) -> AbstractContextManager[ForestData]:
+    """The train split, packed once for all the forests that are fitted inside the block."""
+    return forest_data(dataset.part("train"), dataset.key, dataset.features)
+
+
+def packed_forest_run(
+    dataset: Dataset, data: ForestData, params: ForestParams, judged_on: str = "val"
+) -> tuple[Run, ForestFit]:
     started = now()
-    fit = fit_forest(dataset.part("train"), dataset.key, dataset.features, params)
+    fit = data.fit(params)
     (measured,) = measure(dataset.part(judged_on), [fit.model])
     sizes = {"n_train": fit.n_train, f"n_{judged_on}": measured.n_pos + measured.n_neg}
     settings = {**asdict(params), **sizes}
@@ -65,43 +82,36 @@ def single_boosted_run(
     return run, fit
 
 
-def train_candidates(
-    warehouse: Warehouse, model_name: str, cycle_no: int | None = None
-) -> dict[str, Version]:
-    """Train and register a challenger forest on the stored splits; returns versions by role.
+def compare_forests(
+    log: RunLog, dataset: Dataset, depths: Sequence[int], leaf_sizes: Sequence[int]
+) -> DataFrame:
+    """Fit and log a forest for each depth (0: no limit) and leaf size, and compare size and AUCs.
 
-    A model without a champion first gets a baseline, so that there is something to compare with.
-    Given `cycle_no`, a role that this release cycle has already registered is not trained again.
+    `is_best` marks the highest validation AUC; ties go to the forest with the fewest leaves.
     """
-    registry, log = StoredRegistry(warehouse), RunLog(warehouse)
-    has_champion = registry.alias_id(model_name, CHAMPION) is not None
-    versions = {} if cycle_no is None else cycle_versions(registry, model_name, cycle_no)
-    roles = [CHALLENGER] if has_champion else [BASELINE, CHALLENGER]
-    missing = [role for role in roles if role not in versions]
-    with load_splits(warehouse, ["train", "val"]).cached() as dataset:
-        runs = concurrently(warehouse.spark, lambda _: forest_run(dataset)[0], missing)
-
-    for role, run in zip(missing, sorted(runs, key=lambda run: run.start_time)):
-        log.record(run)
-        tags = {"role": role}
-        if role == BASELINE:
-            tags[BASELINE] = "true"
-        if cycle_no is not None:
-            tags["cycle_no"] = str(cycle_no)
-        description = f"Untuned random forest, trained as the {role}"
-        versions[role] = registry.register(
-            model_name, log.newest(FOREST_RUN).run_id, description, tags
-        )
-    return versions
-
-
-def cycle_versions(registry: StoredRegistry, model_name: str, cycle_no: int) -> dict[str, Version]:
-    """The versions that a release cycle has registered, by role."""
-    return {
-        version.tags["role"]: version
-        for version in registry.versions(model_name)
-        if version.tags.get("cycle_no") == str(cycle_no)
-    }
+    spark = dataset.rows.sparkSession
+    with packed_train(dataset) as data:
+
+        def fit(setting: tuple[int, int]) -> dict:
+            params = replace(UNTUNED_FOREST, max_depth=setting[0], min_leaf_rows=setting[1])
+            planned = Run(COMPARED_FOREST_RUN, asdict(params))
+            run, _ = log.track(planned, lambda: packed_forest_run(dataset, data, params))
+            return {
+                **run.params,
+                "depth_reached": max(tree.depth() for tree in run.model.trees),
+                "n_leaves": sum(int(tree.is_leaf().sum()) for tree in run.model.trees),
+                "train_auc": measure(dataset.part("train"), [run.model])[0].auc,
+                "val_auc": run.metrics["auc"],
+            }
+
+        forests = concurrently(spark, fit, sorted(set(itertools.product(depths, leaf_sizes))))
+    best = min(forests, key=lambda forest: (-(forest["val_auc"] or 0), forest["n_leaves"]))
+    return small_frame(
+        spark,
+        ({**forest, "is_best": forest is best} for forest in forests),
+        "max_depth int, min_leaf_rows int, n_train bigint, depth_reached int, n_leaves bigint, "
+        "train_auc double, val_auc double, is_best boolean",
+    )
 
 
 def cross_validate(
@@ -121,11 +131,10 @@ def cross_validate(
     def fit(fold: int) -> Run:
         split = F.when(F.col("fold") == fold, "val").otherwise("train")
         dataset = Dataset(folded.withColumn("split", split), key, tuple(features))
-        run, _ = forest_run(dataset, params=params)
-        return replace(run, name=f"fold_{fold}", parent_run_id=parent.run_id)
+        planned = Run(f"fold_{fold}", asdict(params), parent_run_id=parent.run_id)
+        return log.track(planned, lambda: forest_run(dataset, params=params))[0]
 
-    runs = concurrently(rows.sparkSession, fit, folds)
-    log.record(*runs, replace(parent, end_time=now()))
+    _, runs = log.track(parent, lambda: (parent, concurrently(rows.sparkSession, fit, folds)))
     return union_sources(
         score(folded.where(F.col("fold") == fold), run.model) for fold, run in zip(folds, runs)
     )
@@ -150,18 +159,19 @@ def train_per_group(
     signature = Signature.of(rows, features)
     with Scratch(rows.sparkSession) as scratch:
         used = scratch.hold(split.where(F.col("group_size") >= min_rows))
-        forests = fit_forest_per_group(used, group, features, params)
+        forests = fit_forest_per_group(used, group, key, features, params)
         keep = [key, group, "split", "label"]
         scored = checkpoint(score_per_group(used, forests, group, signature, keep))
 
     name = F.col(group).cast("string")
     run_id = F.md5(F.concat(F.lit(uuid.uuid4().hex), name))
     saved = {"run_id": run_id, "learner": F.lit(FOREST), "signature": signature.to_column()}
-    log.append_models(forests.withColumns(saved))
+    log.append_models(forests.withColumns({**saved, "output": F.lit(signature.output)}))
     settings = [F.lit(str(part)) for entry in asdict(params).items() for part in entry]
     logged = {
         "run_id": run_id,
         "run_name": F.concat(F.lit(f"forest_{group}_"), name),
+        "run_status": F.lit(FINISHED),
         "start_time": F.lit(started.isoformat()).cast("timestamp_ntz"),
         "end_time": F.lit(now().isoformat()).cast("timestamp_ntz"),
         "params": F.create_map(F.lit(group), name, *settings),

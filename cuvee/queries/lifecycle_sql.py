@@ -1,6 +1,15 @@
 """The results of `queries.lifecycle` in DuckDB's SQL, where no fit is involved."""
 
-from cuvee.queries.common_sql import DISTINCT_REPORTS, USABLE_SCORES, alias_id, auc_per, scored_by
+from cuvee.queries.common_sql import (
+    CURRENT_GRADES,
+    CURRENT_REPORTS,
+    DISTINCT_REPORTS,
+    LABEL,
+    USABLE_SCORES,
+    alias_id,
+    auc_per,
+    scored_by,
+)
 from cuvee.queries.evaluation_sql import INCUMBENTS
 from cuvee.queries.scoring_sql import VERSION_LEADERBOARD
 from cuvee.wine import MODEL_NAME
@@ -41,3 +50,28 @@ SCORED_REPORTS = f"""
 SELECT wine_arrivals.*, prediction FROM wine_arrivals
 JOIN ({scored_by(alias_id("champion"), DISTINCT_REPORTS, "arrival_id")}) USING (arrival_id)
 """
+
+_EARLIER_SAMPLES = """
+SELECT weeks.week_start, label, prediction FROM weeks JOIN graded ON graded.week_start < weeks.week_start
+"""
+
+PREDICTIONS_AFTER_REVIEW = f"""
+WITH samples AS MATERIALIZED (
+    SELECT *, date_trunc('week', received_at)::DATE AS week_start FROM ({CURRENT_REPORTS})),
+graded AS MATERIALIZED (
+    SELECT week_start, prediction, {LABEL} AS label
+    FROM ({scored_by(alias_id("champion"), "FROM samples", "sample_id")})
+    JOIN ({CURRENT_GRADES}) USING (sample_id)),
+weeks AS MATERIALIZED ({auc_per("week_start", "FROM graded")}),
+fall AS MATERIALIZED (
+    SELECT min(week_start) AS fall_week
+    FROM weeks JOIN ({auc_per("week_start", _EARLIER_SAMPLES)}) earlier USING (week_start)
+    WHERE least(weeks.n_pos, weeks.n_neg) >= 30 AND earlier.auc - weeks.auc > 0.005),
+previous AS MATERIALIZED (
+    SELECT coalesce(arg_max(older.version_id, older.version_no), {alias_id("champion")})
+    FROM model_versions older JOIN model_versions judged USING (model_name)
+    WHERE judged.version_id = {alias_id("champion")} AND older.version_no < judged.version_no
+          AND (FROM fall) IS NOT NULL)
+SELECT sample_id, week_start, auc AS week_auc, (FROM fall) AS fall_week, version_id, prediction
+FROM ({scored_by("FROM previous", "FROM samples", "sample_id")}) LEFT JOIN weeks USING (week_start)
+"""

@@ -7,6 +7,8 @@ from cuvee.learners.search import SEARCH_SPACE
 from cuvee.operators import runs
 from cuvee.plans.training import FOREST_RUN
 from cuvee.sources.tables import read_table
+from cuvee.sources.warehouse import Warehouse
+from cuvee.tracking.runlog import RUNS_TABLE, RunLog
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +45,13 @@ def tuning_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_stopping_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the patience rule stops each logged loss curve, and how much boosting came after."""
     return runs.early_stopping(read_table(spark, data_dir, "round_losses"), PATIENCE)
+
+
+def close_abandoned_runs(spark: SparkSession, data_dir: str, silent_hours: float = 24) -> DataFrame:
+    """Store the run log, repair it twice as a schedule would, and flag the trials without a parent."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.table(RUNS_TABLE).replace(_runs(spark, data_dir))
+    log = RunLog(warehouse)
+    for _ in range(2):
+        log.close_abandoned(silent_hours)
+    return runs.with_orphaned(log.all_runs()["run_id", "parent_run_id", "run_status", "end_time"])

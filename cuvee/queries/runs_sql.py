@@ -78,3 +78,18 @@ SELECT run_id, max(round_no) FILTER (is_record AND NOT is_after) AS best_round,
        count(*) FILTER (is_after) AS n_after_stop
 FROM stops GROUP BY run_id, stop_round
 """
+
+REPAIRED_RUNS = """
+WITH timed AS (
+    SELECT *, max(start_time) OVER () AS clock, start_time >= clock - INTERVAL 24 HOUR AS is_recent
+    FROM training_runs),
+judged AS (
+    SELECT *, run_status = 'RUNNING' AND NOT is_recent AND NOT EXISTS (
+               FROM timed child WHERE child.is_recent AND child.parent_run_id = own.run_id
+           ) AS abandoned
+    FROM timed own)
+SELECT run_id, parent_run_id, if(abandoned, 'KILLED', run_status) AS run_status,
+       if(abandoned, coalesce(end_time, clock), end_time) AS end_time,
+       coalesce(parent_run_id NOT IN (SELECT run_id FROM training_runs), false) AS orphaned
+FROM judged
+"""

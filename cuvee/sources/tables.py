@@ -41,8 +41,8 @@ SCHEMAS = {
     ),
     "model_trees": f"tree_id bigint, version_id bigint, tree_no int, nodes {NODES_TYPE}",
     "run_models": (
-        f"run_id string, learner string, signature {SIGNATURE_TYPE}, tree_no int, "
-        f"nodes {NODES_TYPE}"
+        f"run_id string, learner string, signature {SIGNATURE_TYPE}, output string, "
+        f"tree_no int, nodes {NODES_TYPE}"
     ),
 }
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cuvee.models.python_model import PYTHON, Classifier, PythonModel, save_classifier
 from cuvee.models.signature import Signature
-from cuvee.models.trees import TreeEnsemble
+from cuvee.models.trees import TreeEnsemble, check_size
 from cuvee.session import concurrently, small_frame
 from cuvee.sources.tables import SCHEMAS, read_table
 from cuvee.sources.warehouse import NotFound, Warehouse
@@ -24,6 +24,9 @@ CHAMPION = "champion"
 CHALLENGER = "challenger"
 BASELINE = "baseline"
 
+# The column `signature` lists a version's inputs, and this tag states its output.
+OUTPUT_TAG = "signature_output"
+
 TABLES = ("registered_models", "model_versions", "model_trees")
 
 
@@ -38,10 +41,9 @@ class Version:
 
     @classmethod
     def from_row(cls, row: Row) -> "Version":
-        signature = Signature.from_records(row.signature)
-        return cls(
-            row.version_id, row.model_name, row.version_no, row.learner, row.tags or {}, signature
-        )
+        tags = row.tags or {}
+        signature = Signature.from_records(row.signature, tags.get(OUTPUT_TAG))
+        return cls(row.version_id, row.model_name, row.version_no, row.learner, tags, signature)
 
 
 class Registry:
@@ -97,9 +99,11 @@ class Registry:
         if version.learner == PYTHON:
             return PythonModel.load(self.spark, version.tags["address"], version.signature)
         own = self.table("model_trees").where(F.col("version_id") == version.version_id)
-        nodes = own.select("tree_no", "nodes").toArrow().sort_by("tree_no")["nodes"]
-        if not len(nodes):
+        n_nodes = sum(row[0] for row in own.select(F.size("nodes")).collect())
+        if not n_nodes:
             raise NotFound(f"No trees saved for {version.model_name!r} {version.version_no}")
+        check_size(n_nodes)
+        nodes = own.select("tree_no", "nodes").toArrow().sort_by("tree_no")["nodes"]
         return TreeEnsemble.from_nodes(version.learner, version.signature, nodes)
 
     def load_alias(self, model_name: str, alias: str) -> TreeEnsemble | PythonModel:
@@ -132,10 +136,10 @@ class StoredRegistry(Registry):
             if version.tags.get("run_id") == run_id:
                 return version
         saved = RunLog(self._warehouse).models().where(F.col("run_id") == run_id)
-        head = saved.where(F.col("tree_no") == 0).select("learner", "signature").collect()
+        head = saved.where(F.col("tree_no") == 0).select("learner", "signature", "output").collect()
         if not head:
             raise NotFound(f"Run {run_id} has saved no model")
-        signature = Signature.from_records(head[0].signature)
+        signature = Signature.from_records(head[0].signature, head[0].output)
         tags = {**(tags or {}), "run_id": run_id}
         version = _next_version(earlier, model_name, head[0].learner, tags, signature)
         version_id = F.lit(version.version_id).cast("long")
@@ -213,4 +217,5 @@ def _next_version(
     signature: Signature,
 ) -> Version:
     version_no = max((version.version_no for version in earlier), default=0) + 1
+    tags = {**tags, OUTPUT_TAG: signature.output}
     return Version(uuid.uuid4().int >> 65, model_name, version_no, learner, tags, signature)

@@ -1,15 +1,18 @@
 """Recording fits: their settings and metrics, their loss curves and the models they made.
 
-The log is three append-only tables, so `operators.runs` can query it like any other.
+The log is three append-only tables. A run gets one row when it starts and another when it ends, and
+`RunLog.runs` gives the later one, so `operators.runs` can query the log like any other.
 """
 
 import hashlib
+import threading
 import uuid
-from collections.abc import Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from queue import SimpleQueue
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +21,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cuvee.models.trees import TreeEnsemble, nodes_column
-from cuvee.session import small_frame, submit
+from cuvee.operators.ordered import first_per_group
+from cuvee.operators.runs import abandoned_runs
+from cuvee.session import small_frame
 from cuvee.sources.tables import SCHEMAS
 from cuvee.sources.warehouse import Warehouse
 
+RUNS_TABLE = "training_runs"
+
+RUNNING = "RUNNING"
+FINISHED = "FINISHED"
+FAILED = "FAILED"
+KILLED = "KILLED"
+
+Result = TypeVar("Result")
+
 
 def now() -> datetime:
     """The time in UTC without a zone, as the tables store it."""
@@ -43,19 +57,32 @@ class Run:
     parent_run_id: str | None = None
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     start_time: datetime = field(default_factory=now)
-    end_time: datetime = field(default_factory=now)
+    end_time: datetime | None = field(default_factory=now)
+    status: str = FINISHED
 
 
 class RunLog:
     """The runs of one experiment in a warehouse."""
 
-    def __init__(self, warehouse: Warehouse, experiment_id: int = 1):
-        self._warehouse = warehouse
+    def __init__(self, warehouse: Warehouse, experiment_id: int = 1, runs_table: str = RUNS_TABLE):
         self.spark = warehouse.spark
         self.experiment_id = experiment_id
+        self._tables = {name: warehouse.table(name) for name in ("round_losses", "run_models")}
+        self._tables[RUNS_TABLE] = warehouse.table(runs_table)
+        self._unsaved: SimpleQueue[tuple[Sequence[Run], Future]] = SimpleQueue()
+        self._writing = threading.Lock()
 
     def runs(self) -> DataFrame:
-        return self._read("training_runs").where(F.col("experiment_id") == self.experiment_id)
+        """The experiment's runs, each in its latest state."""
+        return _latest(self._read(RUNS_TABLE).where(F.col("experiment_id") == self.experiment_id))
+
+    def all_runs(self) -> DataFrame:
+        """The runs of all experiments, each in its latest state."""
+        return _latest(self._read(RUNS_TABLE))
+
+    def finished_runs(self) -> DataFrame:
+        own = F.col("experiment_id") == self.experiment_id
+        return self._read(RUNS_TABLE).where(own & (F.col("run_status") == FINISHED))
 
     def losses(self) -> DataFrame:
         return self._read("round_losses")
@@ -64,14 +91,61 @@ class RunLog:
         return self._read("run_models")
 
     def find(self, run_id: str) -> Row | None:
-        return self.runs().where(F.col("run_id") == run_id).first()
+        """A run, if it has finished."""
+        return self.finished_runs().where(F.col("run_id") == run_id).first()
 
     def newest(self, name: str) -> Row | None:
-        named = self.runs().where(F.col("run_name") == name)
+        named = self.finished_runs().where(F.col("run_name") == name)
         return named.orderBy(F.desc("start_time"), "run_id").first()
 
+    def track(self, planned: Run, work: Callable[[], tuple[Run, Result]]) -> tuple[Run, Result]:
+        """Log a run as RUNNING, do its `work`, and log it as FINISHED or, on an error, as FAILED.
+
+        The run that `work` returns supplies the metrics, the model and further params.
+        """
+        opened = replace(planned, start_time=now(), end_time=None, status=RUNNING)
+        self.record(opened)
+        try:
+            outcome, result = work()
+        except Exception:
+            self.record(replace(opened, end_time=now(), status=FAILED))
+            raise
+        finished = replace(
+            opened,
+            params={**planned.params, **outcome.params},
+            metrics=outcome.metrics,
+            model=outcome.model,
+            val_losses=outcome.val_losses,
+            end_time=now(),
+            status=FINISHED,
+        )
+        self.record(finished)
+        return finished, result
+
+    def close_abandoned(self, silent_hours: float = 24) -> None:
+        """Mark the `abandoned_runs` of all experiments as KILLED. Only their rows are written."""
+        closed = abandoned_runs(self.all_runs(), silent_hours)
+        self._append(RUNS_TABLE, closed.withColumn("run_status", F.lit(KILLED)).hint("rebalance"))
+
     def record(self, *runs: Run) -> None:
-        """Log finished runs. Their rows are written last, so a logged run always has its model."""
+        """Log runs, from any thread. Those that wait for the same write share the next one."""
+        saved = Future()
+        self._unsaved.put((runs, saved))
+        with self._writing:
+            waiting = [self._unsaved.get() for _ in range(self._unsaved.qsize())]
+            try:
+                if waiting:
+                    self._write([run for own, _ in waiting for run in own])
+            except BaseException as error:
+                for _, outcome in waiting:
+                    outcome.set_exception(error)
+            else:
+                for _, outcome in waiting:
+                    outcome.set_result(None)
+        saved.result()
+
+    def _write(self, runs: Sequence[Run]) -> None:
+        """The runs' own rows are written last, so a finished run always has its model."""
         models = [_model_rows(run) for run in runs if run.model]
         if models:
             rows = self.spark.createDataFrame(pa.concat_tables(models), SCHEMAS["run_models"])
@@ -84,7 +158,7 @@ class RunLog:
         if losses:
             rows = small_frame(self.spark, losses, SCHEMAS["round_losses"])
             self._append("round_losses", rows.coalesce(1))
-        rows = small_frame(self.spark, map(_run_row, runs), SCHEMAS["training_runs"])
+        rows = small_frame(self.spark, map(_run_row, runs), SCHEMAS[RUNS_TABLE])
         self.append_runs(rows.coalesce(1))
 
     def append_models(self, trees: DataFrame) -> None:
@@ -92,46 +166,19 @@ class RunLog:
         self._append("run_models", trees)
 
     def append_runs(self, runs: DataFrame) -> None:
-        """Log finished runs that are already rows of `training_runs`, however many there are."""
-        constants = {"experiment_id": F.lit(self.experiment_id), "run_status": F.lit("FINISHED")}
-        self._append("training_runs", runs.withColumns(constants))
+        """Log runs that are already rows of `training_runs`, however many there are."""
+        self._append(RUNS_TABLE, runs.withColumn("experiment_id", F.lit(self.experiment_id)))
 
     def _read(self, table: str) -> DataFrame:
-        return self._warehouse.table(table).read_or_empty(SCHEMAS[table])
+        return self._tables[table].read_or_empty(SCHEMAS[table])
 
     def _append(self, table: str, rows: DataFrame) -> None:
-        self._warehouse.table(table).append(rows.to(StructType.fromDDL(SCHEMAS[table])))
-
-
-class BackgroundRecorder:
-    """Records runs without holding up the caller.
-
-    Runs that arrive while a write is under way share the next one, so quick trials make few files.
-    """
-
-    def __init__(self, log: RunLog):
-        self._log = log
-        self._unsaved: SimpleQueue[Run] = SimpleQueue()
-        self._writer = ThreadPoolExecutor(1)
-        self._writes: list[Future] = []
-
-    def add(self, run: Run) -> None:
-        self._raise_failures()
-        self._unsaved.put(run)
-        self._writes.append(submit(self._log.spark, self._writer, self._flush))
-
-    def close(self) -> None:
-        """Wait until all runs are recorded."""
-        self._writer.shutdown()
-        self._raise_failures()
+        self._tables[table].append(rows.to(StructType.fromDDL(SCHEMAS[table])))
 
-    def _flush(self) -> None:
-        if runs := [self._unsaved.get() for _ in range(self._unsaved.qsize())]:
-            self._log.record(*runs)
 
-    def _raise_failures(self) -> None:
-        while self._writes and self._writes[0].done():
-            self._writes.pop(0).result()
+def _latest(rows: DataFrame) -> DataFrame:
+    """A run that was started again has several rows of each kind; the last attempt counts."""
+    return first_per_group(rows, ["run_id"], [F.desc("start_time"), F.col("run_status") == RUNNING])
 
 
 def _run_row(run: Run) -> dict:
@@ -139,6 +186,7 @@ def _run_row(run: Run) -> dict:
         "run_id": run.run_id,
         "parent_run_id": run.parent_run_id,
         "run_name": run.name,
+        "run_status": run.status,
         "start_time": run.start_time,
         "end_time": run.end_time,
         "params": {name: str(value) for name, value in run.params.items()},
@@ -153,6 +201,7 @@ def _model_rows(run: Run) -> pa.Table:
             "run_id": [run.run_id] * n_trees,
             "learner": [model.learner] * n_trees,
             "signature": [model.signature.to_records()] * n_trees,
+            "output": [model.signature.output] * n_trees,
             "tree_no": np.arange(n_trees, dtype=np.int32),
             "nodes": nodes_column(model.trees, model.signature.names),
         }

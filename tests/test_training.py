@@ -1,6 +1,7 @@
 """The training and tuning jobs: what they return and what they leave in the run log."""
 
-from functools import partial
+from dataclasses import replace
+from datetime import datetime, timedelta
 from unittest import mock
 
 import pytest
@@ -9,15 +10,17 @@ from pyspark.sql import functions as F
 from cuvee.learners.boosting import PATIENCE, BoostingData
 from cuvee.operators.runs import early_stopping, sweep_summary
 from cuvee.operators.scoring import score
+from cuvee.operators.splits import with_leaked
 from cuvee.plans import training, tuning
 from cuvee.plans.dataset import Dataset
 from cuvee.queries import training as queries
 from cuvee.queries.common_sql import HAS_ALL_FEATURES
 from cuvee.queries.preparation import split_samples
 from cuvee.tracking.registry import StoredRegistry
-from cuvee.tracking.runlog import RunLog
+from cuvee.tracking.runlog import FAILED, FINISHED, RUNNING, Run, RunLog
+from cuvee.wine import MEASUREMENTS
 from tests.support import LEARNABLE_FEATURES as FEATURES
-from tests.support import crashing, duckdb_result, learnable_rows, pairwise_auc, tuples
+from tests.support import crashing, duckdb_result, frame, learnable_rows, pairwise_auc, tuples
 
 
 @pytest.fixture(scope="module")
@@ -74,37 +77,104 @@ def test_every_large_enough_group_gets_a_run_and_a_model(warehouse, dataset):
 
 def test_a_stopped_sweep_resumes_and_registers_its_best_trial_once(warehouse, dataset):
     log = RunLog(warehouse)
-    sweep = tuning.Sweep(n_trials=7, max_rounds=8, parallelism=2)
+    sweep = tuning.Sweep(n_trials=7, max_rounds=8, parallelism=2).on(dataset)
     with crashing(BoostingData, "fit", on_call=5):
         tuning.tune_and_register(warehouse, dataset, "m", sweep)
-    finished = tuples(tuning.logged_trials(log, sweep))
+    finished = tuples(tuning.logged_trials(log, sweep.run_id))
     assert 4 <= len(finished) < 7
+    failed = log.runs().where(F.col("run_status") == FAILED).select("parent_run_id")
+    assert tuples(failed) == [(None,), (sweep.run_id,)]
 
     with mock.patch.object(BoostingData, "fit", autospec=True, side_effect=BoostingData.fit) as fit:
         version = tuning.tune_and_register(warehouse, dataset, "m", sweep)
         assert tuning.tune_and_register(warehouse, dataset, "m", sweep) == version
     assert fit.call_count == 7 - len(finished)
 
-    trials = tuning.logged_trials(log, sweep).collect()
+    trials = tuning.logged_trials(log, sweep.run_id).collect()
     assert sorted(trial.trial_no for trial in trials) == list(range(1, 8))
     assert set(finished) < set(map(tuple, trials))
     best = max(trials, key=lambda trial: (trial.val_auc, trial.trial_no))
     val = score(dataset.part("val"), StoredRegistry(warehouse).load(version)).toPandas()
     assert pairwise_auc(val.label, val.prediction) == best.val_auc
-    summary = sweep_summary(log.runs()).select("sweep_name", "n_trials")
+    summary = sweep_summary(log.runs()).select("sweep_name", "n_scored")
     assert tuples(summary) == [(tuning.SWEEP_RUN, 7)]
+    assert tuples(log.runs().groupBy("run_status").count()) == [(FAILED, 1), (FINISHED, 8)]
+
+
+def test_other_rows_or_budgets_do_not_resume_a_sweep(dataset):
+    sweep = tuning.Sweep("weekly")
+    relabelled = Dataset(flipped(dataset.rows, "id < 9"), "id", FEATURES)
+    others = [sweep.on(relabelled), replace(sweep, max_rounds=9).on(dataset)]
+    same = replace(sweep, parallelism=3).on(replace(dataset, rows=dataset.rows.repartition(3)))
+    assert sweep.on(dataset).run_id == same.run_id not in [other.run_id for other in others]
+
+
+def test_a_run_is_in_the_log_while_it_is_running(warehouse):
+    log = RunLog(warehouse)
+
+    def state() -> list[tuple]:
+        return tuples(log.runs().select("run_status", F.isnull("end_time"), F.size("metrics")))
 
+    _, during = log.track(Run("fit"), lambda: (Run("outcome", metrics={"auc": 0.9}), state()))
+    assert (during, state()) == ([(RUNNING, True, 0)], [(FINISHED, False, 1)])
 
-def test_concurrent_trials_across_partitions_equal_those_in_one_task(
-    warehouse, dataset, monkeypatch
-):
-    def trials() -> list[tuple]:
-        sweep = tuning.Sweep(n_trials=3, max_rounds=2)
-        return tuples(tuning.run_sweep(RunLog(warehouse), dataset, sweep).drop("run_id"))
 
-    in_one_task = trials()
-    monkeypatch.setattr(tuning, "boosting_data", partial(tuning.boosting_data, task_bytes=1000))
-    assert trials() == in_one_task
+def test_only_silent_runs_without_active_children_are_closed(spark, warehouse):
+    clock = datetime(2025, 3, 3)
+
+    def run(run_id: str, hours_ago: float, status: str = RUNNING, **more) -> Run:
+        times = {"start_time": clock - timedelta(hours=hours_ago), "end_time": None}
+        return Run("fit", {"depth": 4}, run_id=run_id, status=status, **{**times, **more})
+
+    log = RunLog(warehouse, runs_table="own_log")
+    log.record(run("old", 24.01), run("recent", 24), run("parent", 99), run("failed", 99, FAILED))
+    RunLog(warehouse, 2, "own_log").record(run("child", 0, FINISHED, parent_run_id="parent"))
+    for _ in range(2):
+        log.close_abandoned(24)
+    killed = log.all_runs().where("run_status = 'KILLED'")
+    assert tuples(killed.select("run_id", "end_time", "params.depth")) == [("old", clock, "4")]
+    assert warehouse.table("own_log").read().count() == log.all_runs().count() + 1 == 6
+
+
+def test_a_forest_deeper_than_thirty_levels_is_saved_and_reloaded(spark, warehouse):
+    noise = learnable_rows(spark, 12_000).withColumn("label", F.expr("pmod(hash(id), 2)"))
+    dataset, log = Dataset.split(noise, "id", FEATURES), RunLog(warehouse)
+    run, _ = training.forest_run(dataset, params=replace(training.UNTUNED_FOREST, min_leaf_rows=1))
+    log.record(run)
+    registry = StoredRegistry(warehouse)
+    reloaded = registry.load(registry.register("m", run.run_id, "Fully grown"))
+    assert max(tree.depth() for tree in reloaded.trees) > 30
+    assert reloaded.signature == run.model.signature
+    assert noise.where(reloaded.prediction() != run.model.prediction()).isEmpty()
+
+
+def test_the_fully_grown_forest_overfits_most(spark, small_dir):
+    forests = queries.compare_forest_settings(spark, small_dir).toPandas()
+    forests = forests.set_index(["max_depth", "min_leaf_rows"])
+    assert len(forests) == 8 and forests.val_auc.min() > 0.85
+    assert forests.depth_reached[5].tolist() == [5, 5]
+    assert forests.depth_reached[0, 1] >= 15 and forests.train_auc[0, 1] >= 0.999
+    assert forests.index[forests.is_best].tolist() == [forests.val_auc.idxmax()]
+
+
+def test_only_test_rows_with_a_twin_in_train_have_leaked(spark):
+    rows = [("train", 0.0, 1), ("train", 0.0, 1), ("val", 2.0, 2), ("val", 0.0, 1)]
+    rows += [("test", -0.0, 1), ("test", 0.0, 2), ("test", 2.0, 2)]
+    marked = with_leaked(frame(spark, "split string, x double, y int", rows), ["x", "y"])
+    assert marked.count() == 7
+    assert tuples(marked.where("leaked").select("split", "y")) == [("test", 1)]
+
+
+def test_leakage_figures_follow_from_the_rows(spark, small_dir):
+    result = queries.split_leakage(spark, small_dir)
+    rows = result.join(split_samples(spark, small_dir).rows["sample_id", *MEASUREMENTS], "sample_id")
+    rows = rows.toPandas().set_index(list(MEASUREMENTS))
+    test = rows[rows.split == "test"]
+    clean = test[~test.index.isin(rows.index[rows.split == "train"])]
+    assert 0 < rows.leaked.sum() == len(test) - len(clean) and not clean.leaked.any()
+    areas = [pairwise_auc(own.label, own.prediction) for own in (test, clean)]
+    figures = result.select("n_test", "n_leaked", "test_auc", "clean_auc").distinct()
+    assert tuples(figures) == [(len(test), len(test) - len(clean), *areas)]
 
 
 @pytest.mark.parametrize("query", [queries.train_random_forest, queries.train_boosted_trees])
@@ -153,12 +223,6 @@ def test_the_loss_curve_ends_fifty_rounds_after_its_best(spark, small_dir):
     assert curve.val_loss[best] < 0.25 and curve.train_loss.is_monotonic_decreasing
 
 
-def test_the_pilot_gives_the_start_of_the_full_loss_curve(spark, tiny_dir):
-    full = queries.boosting_loss_curve(spark, tiny_dir).where("round_no < 10")
-    pilot = queries.pilot_boosting(spark, tiny_dir)
-    assert tuples(pilot.drop("is_best")) == tuples(full.drop("is_best"))
-
-
 def test_saved_models_reload_unchanged(spark, small_dir):
     checks = queries.rescore_check(spark, small_dir).collect()
     assert [(c.learner, c.n_changed, c.matches) for c in checks] == [
