@@ -13,7 +13,7 @@ N_BINS = 64
 
 
 def bin_ranges(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Per group of `keys`, `feature` and bin: its `low` and `high` value. Cuts are exact quantiles."""
+    """Per group, `feature` and `bin`: its `low` and `high` value. The cuts are exact quantiles."""
     spread = distribution(finite_readings(rows, features, keys), [*keys, "feature"])
     own_bin = F.expr(f"(n_upto - n) * {N_BINS} div n_upto_final").alias("bin")
     return spread.groupBy(*keys, "feature", own_bin).agg(

@@ -51,7 +51,8 @@ def packed_blocks(
         if block := b"".join(piece["block"] for piece in each_record(batches)):
             yield pa.record_batch({"block": [block]})
 
-    busy_cores = min(math.ceil(n_rows / _PIECE_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(math.ceil(n_rows / _PIECE_ROWS), cores)
     n_tasks = max(math.ceil(n_rows / ROWS_PER_PARTITION), busy_cores)
     spread = rows.mapInArrow(pieces, "block binary").repartition(n_tasks)
     with cached(spread.mapInArrow(joined, "block binary")) as blocks:

@@ -1,9 +1,9 @@
 """One forest per group, for groups of very different sizes.
 
-Every group gets the very forest that `fit_forest` would grow on its rows alone, but all groups share
-the same few Spark jobs. The trunks of the large groups grow together, from histograms keyed by group,
-tree and node. A small group's trees are branches from the root and never leave the executors. Inputs
-have the columns of `exact_split_per_group`.
+Every group gets the very forest that `fit_forest` would grow on its rows alone, but all groups
+share the same few Spark jobs. The trunks of the large groups grow together, from histograms keyed
+by group, tree and node. A small group's trees are branches from the root and never leave the
+executors. Inputs have the columns of `exact_split_per_group`.
 """
 
 import math
@@ -36,7 +36,7 @@ def _owner(group: str) -> Column:
 
 
 def _in_parts(rows: DataFrame, group: str, inputs: Sequence, shared: DataFrame, task_rows: int):
-    """Cogroup each part of at most `task_rows` rows of a group with all of that owner's `shared`."""
+    """Cogroup each part of at most `task_rows` rows of a group with its owner's `shared` rows."""
     part = F.floor((F.col("position") - 1) / task_rows).alias("part")
     parts = rows.where((F.col("position") - 1) % task_rows == 0).select(_owner(group), part)
     copies = shared.join(parts, "owner")
@@ -68,7 +68,8 @@ def fit_forest_per_group(
         n_waves = max(math.ceil(blocks.where("part > 0").count() / PARTS_PER_WAVE), 1)
         for wave in range(n_waves):
             is_due = F.pmod(F.xxhash64("owner"), F.lit(n_waves)) == wave
-            trees = _fit_wave(blocks.where(is_due), ranges.where(is_due), features, params, task_rows)
+            due_blocks, due_ranges = blocks.where(is_due), ranges.where(is_due)
+            trees = _fit_wave(due_blocks, due_ranges, features, params, task_rows)
             trees.write.mode("append").parquet(forests.path)
     stored = rows.sparkSession.read.schema(trees.schema).parquet(forests.path)
     name = F.col("owner").cast(rows.schema[group].dataType).alias(group)
@@ -84,7 +85,7 @@ def _fit_wave(
 ) -> DataFrame:
     tree_numbers = range(params.n_estimators)
     large = [row.owner for row in blocks.where("part = 1").select("owner").collect()]
-    trunks = {(owner, tree_no): params.trunk(tree_no) for owner in large for tree_no in tree_numbers}
+    trunks = {(owner, no): params.trunk(no) for owner in large for no in tree_numbers}
     grower = params.grower(len(features))
     grower.grow_trunks(blocks.where(F.col("owner").isin(large)), trunks, task_rows)
 

@@ -2,7 +2,8 @@
 
 A split needs only one thing from the data: per feature and bin, the sums of the gradients and
 hessians of the node's rows. Such sums add up across partitions, so it does not matter where they
-were made. Gains and leaves follow the regularised second-order objective of Chen and Guestrin (2016).
+were made. Gains and leaves follow the regularised second-order objective of Chen and Guestrin
+(2016).
 
 Arrays of sums have the gradients at index 0 of their first axis and the hessians at index 1.
 """
@@ -42,11 +43,14 @@ def redraw(lots: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
 
 
 def tally(bins: np.ndarray, terms: np.ndarray, place: np.ndarray, n_nodes: int) -> np.ndarray:
-    """Sum each row of `terms` by node, feature and bin; `place` says which node a data row is in."""
-    width = bins.shape[1]
-    cells = (bins + np.arange(width) * N_BINS + (place * (width * N_BINS))[:, None]).ravel()
-    sums = [np.bincount(cells, term.repeat(width), n_nodes * width * N_BINS) for term in terms]
-    return np.array(sums, float).reshape(len(terms), n_nodes, width, N_BINS)
+    """Sum each of `terms` by node, feature and bin; `place` says which node a row is in."""
+    shape = (n_nodes, bins.shape[1], N_BINS)
+    sums, first_cell = np.empty((len(terms), *shape)), place * N_BINS
+    for feature, own_bins in enumerate(bins.T):
+        cells = first_cell + own_bins
+        for own_sums, term in zip(sums, terms):
+            own_sums[:, feature] = np.bincount(cells, term, n_nodes * N_BINS).reshape(-1, N_BINS)
+    return sums
 
 
 @dataclass(frozen=True)
@@ -59,11 +63,14 @@ class GrowthRule:
     reg_lambda: float = 0.0
 
     def leaf_value(self, sums: np.ndarray) -> np.ndarray:
-        return -self._pull(sums) / self._resistance(sums) + 0.0
+        return 0.0 - np.sign(sums[0]) * self._pull(sums) / self._resistance(sums)
 
     def merit(self, sums: np.ndarray) -> np.ndarray:
         """Twice the loss that a leaf over these rows would save."""
-        return np.square(self._pull(sums)) / self._resistance(sums)
+        merit = self._pull(sums)
+        merit *= merit
+        merit /= self._resistance(sums)
+        return merit
 
     def may_split(self, sums: np.ndarray, depth: np.ndarray) -> np.ndarray:
         return (sums[1] >= 2 * self.min_child_weight) & (depth < self.max_depth)
@@ -73,7 +80,9 @@ class GrowthRule:
         return gains
 
     def _pull(self, sums: np.ndarray) -> np.ndarray:
-        return sums[0] - sums[0].clip(-self.reg_alpha, self.reg_alpha) if self.reg_alpha else sums[0]
+        pull = np.abs(sums[0])
+        pull -= self.reg_alpha
+        return np.maximum(pull, 0, out=pull)
 
     def _resistance(self, sums: np.ndarray) -> np.ndarray:
         return sums[1] + max(self.reg_lambda, 1e-30)
@@ -97,7 +106,8 @@ class BinnedTree:
         total = upto[:, :, 0, -1]
         self.nodes["value"][nodes] = rule.leaf_value(total)
         beyond = total[:, :, None, None] - upto
-        merit = rule.merit(upto) + rule.merit(beyond)
+        merit = rule.merit(upto)
+        merit += rule.merit(beyond)
         merit *= np.minimum(upto[1], beyond[1]) >= rule.min_child_weight
         gains = merit.max(axis=2) - rule.merit(total)[:, None]
         gains = rule.eligible(gains, self.nodes["lot"][nodes])
@@ -118,21 +128,16 @@ class BinnedTree:
         self.nodes = _joined([self.nodes, added.ravel()])
         return chosen, children, sums
 
-    def step(self, nodes: np.ndarray, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Where the given `rows` of contiguous `bins` go from their `nodes`."""
-        own = self.nodes.take(nodes)
-        own_bin = bins.ravel().take(rows * bins.shape[1] + own["feature"])
-        return own["left"] + (own_bin > own["last_left_bin"])
-
     def leaves_of(self, bins: np.ndarray) -> np.ndarray:
         """The leaf that each row reaches in the tree as it now stands."""
-        bins, reached = np.ascontiguousarray(bins), np.zeros(len(bins), np.intp)
-        rows, nodes = np.arange(len(bins)), reached.copy()
-        while len(rows):
-            reached[rows] = below = self.step(nodes, bins, rows)
-            moved = np.flatnonzero(below != nodes)
-            rows, nodes = rows.take(moved), below.take(moved)
-        return reached
+        feature, left = (self.nodes[field].astype(np.intp) for field in ("feature", "left"))
+        last_left_bin = self.nodes["last_left_bin"].astype(np.uint8)
+        flat, starts = bins.ravel(), np.arange(len(bins)) * bins.shape[1]
+        nodes = np.zeros(len(bins), np.intp)
+        for _ in range(np.ptp(self.nodes["depth"])):
+            own_bin = flat.take(starts + feature.take(nodes))
+            nodes = left.take(nodes) + (own_bin > last_left_bin.take(nodes))
+        return nodes
 
     def with_branches(self, branches: dict[int, np.ndarray]) -> "BinnedTree":
         """This tree with some of its leaves replaced by the nodes of other trees."""
@@ -171,27 +176,40 @@ def grow_branch(
     """
     bins, reached = np.ascontiguousarray(bins), np.zeros(len(bins), np.intp)
     root = tally(bins, terms, reached, 1).cumsum(axis=3)
-    pending = [(np.zeros(1, np.intp), root, np.arange(len(bins)))]
+    pending = [(np.zeros(1, np.intp), root, np.arange(len(bins)), reached.copy())]
     while pending:
-        nodes, upto, rows = pending.pop()
+        nodes, upto, rows, place = pending.pop()
         chosen, children, sums = tree.split(nodes, upto, rule)
-        reached[rows] = below = tree.step(reached.take(rows), bins, rows)
         is_open = rule.may_split(sums, tree.nodes["depth"][children])
+
+        # A row's slot is twice its node's place, plus 1 if it goes right.
+        parents, slots = tree.nodes.take(nodes), 2 * chosen[:, None] + (0, 1)
+        own_bin = bins.take(rows * bins.shape[1] + parents["feature"].astype(np.intp).take(place))
+        slot = 2 * place + (own_bin > parents["last_left_bin"].astype(np.uint8).take(place))
+        is_leaf = np.ones(2 * len(nodes), bool)
+        is_leaf[slots[is_open]] = False
+        arrived = np.flatnonzero(is_leaf.take(slot))
+        reached[rows.take(arrived)] = (parents["left"][:, None] + (0, 1)).take(slot.take(arrived))
+
+        def rows_in(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            places = np.full(2 * len(nodes), -1)
+            places[wanted] = np.arange(len(wanted))
+            found = np.flatnonzero((places >= 0).take(slot))
+            return rows.take(found), places.take(slot.take(found))
+
         open_pairs = np.flatnonzero(is_open.any(axis=1))
         for start in range(0, len(open_pairs), _PAIRS_AT_ONCE):
             # Only the lighter child is counted; the heavier one is its parent less its sibling.
             pairs = open_pairs[start : start + _PAIRS_AT_ONCE]
             lighter = sums[1, pairs].argmin(axis=1)
-            sides = np.tile(pairs, 2), np.concatenate([lighter, 1 - lighter])
-            places = np.full(len(tree.nodes), 2 * len(pairs), np.int16)
-            places[children[sides]] = np.arange(2 * len(pairs))
-            place = places.take(below).astype(np.intp)
-            is_light = place < len(pairs)
-            own = rows[is_light]
-            counted = tally(bins.take(own, axis=0), terms[:, own], place[is_light], len(pairs))
-            counted = counted.cumsum(axis=3)
-            both = np.concatenate([counted, upto.take(chosen[pairs], axis=1) - counted], axis=1)
-            goes_on = is_open[sides]
-            own = rows[np.append(goes_on, False).take(place)]
-            pending.append((children[sides][goes_on], both.compress(goes_on, axis=1), own))
+            own, own_place = rows_in(slots[pairs, lighter])
+            counted = tally(bins.take(own, axis=0), terms.take(own, axis=1), own_place, len(pairs))
+            np.cumsum(counted, axis=3, out=counted)
+            light, heavy = (np.flatnonzero(is_open[pairs, side]) for side in (lighter, 1 - lighter))
+            which = np.concatenate([light, heavy])
+            below = counted.take(which, axis=1)
+            rest = below[:, len(light) :]
+            np.subtract(upto.take(chosen[pairs[heavy]], axis=1), rest, out=rest)
+            sides = pairs[which], np.concatenate([lighter[light], 1 - lighter[heavy]])
+            pending.append((children[sides], below, *rows_in(slots[sides])))
     return reached

@@ -3,9 +3,9 @@
 The scheme is that of PLANET (Panda et al., 2009). The top of a tree, its *trunk*, is split from
 histograms that Spark sums over all partitions, with one aggregation per level for all trees. Deeper
 down, the nodes' histograms would outweigh their rows. So each node with few enough rows becomes a
-*branch*: one shuffle brings its rows together, and tasks finish the branches side by side. A split is
-chosen by the same rule from the same sums in both places, so where the trunk ends has no effect on
-the tree.
+*branch*: one shuffle brings its rows together, and tasks finish the branches side by side. A split
+is chosen by the same rule from the same sums in both places, so where the trunk ends has no effect
+on the tree.
 """
 
 import itertools
@@ -51,7 +51,7 @@ TreeKey = tuple[str, int]
 
 
 class Trunk:
-    """The top of a tree. Its `crowded` leaves await histograms; `branches` maps leaves to row counts."""
+    """The top of a tree: `crowded` leaves await histograms, `branches` have their row counts."""
 
     def __init__(self, rule: GrowthRule, lot: int = 0, is_crowded: bool = True):
         self.rule, self.tree = rule, BinnedTree.leaf(lot)
@@ -59,7 +59,7 @@ class Trunk:
         self.branches: dict[int, float] = {} if is_crowded else {0: 0}
 
     def split(self, histograms: np.ndarray, branch_rows: int) -> None:
-        """Split the first crowded leaves, given their gradients, hessians and row counts per bin."""
+        """Split the first crowded leaves, given their gradients, hessians and rows per bin."""
         n_nodes = histograms.shape[1]
         nodes, self.crowded = np.array(self.crowded[:n_nodes]), self.crowded[n_nodes:]
         _, children, sums = self.tree.split(nodes, histograms.cumsum(axis=3), self.rule)
