@@ -102,10 +102,11 @@ def score(warehouse: Warehouse, args: Namespace) -> bool:
 
 
 def rollback(warehouse: Warehouse, args: Namespace) -> bool:
-    """Go back to the previous version and rescore a table if the champion's weekly AUC has fallen."""
+    """Go back one version and rescore a table if the champion's weekly AUC has fallen."""
     table, tastings = warehouse.table(args.table), warehouse.table(args.tastings).read()
     review = review_champion(warehouse, args.model, table, tastings, args.max_fall)
-    print(f"first fall: {review.fall_week or 'none'}; champion: version {review.champion.version_no}")
+    print(f"first fall: {review.fall_week or 'none'}")
+    print(f"champion: {args.model} version {review.champion.version_no}")
     return True
 
 
@@ -192,7 +193,8 @@ def _resumable_sweep(warehouse: Warehouse, args: Namespace) -> Sweep:
 
 
 def _forest(args: Namespace) -> ForestParams:
-    return ForestParams(training.UNTUNED_FOREST.seed, args.trees, args.max_depth, args.min_leaf_rows)
+    shape = {"max_depth": args.max_depth, "min_leaf_rows": args.min_leaf_rows}
+    return replace(training.UNTUNED_FOREST, n_estimators=args.trees, **shape)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,9 +1,10 @@
 """How much each feature moves a tree ensemble's output away from that for a typical row.
 
 A set of features is worth the output for the row that takes those features from the row to explain
-and the others from the typical one. The exact Shapley values of that game need no look at all subsets
-(Lundberg et al., 2020): a leaf is reached exactly when certain features are in the set and certain
-others are not, and each of these features' share of the leaf depends only on their two numbers.
+and the others from the typical one. The exact Shapley values of that game need no look at all
+subsets (Lundberg et al., 2020): a leaf is reached exactly when certain features are in the set and
+certain others are not, and each of these features' share of the leaf depends only on their two
+numbers.
 """
 
 import math
@@ -75,7 +76,8 @@ def shapley_values(trees: Sequence[Tree], matrix: np.ndarray, typical: np.ndarra
             part, shares = matrix[start : start + step], values[:, start : start + step]
             rows, leaves, own, others = np.hstack(list(_reachable_leaves(tree, part, typical)))
             n_own, n_others = np.bitwise_count(own), np.bitwise_count(others)
-            for masks, weight in ((own, chance[n_own, n_others]), (others, -chance[n_others, n_own])):
+            gained, lost = chance[n_own, n_others], chance[n_others, n_own]
+            for masks, weight in ((own, gained), (others, -lost)):
                 worth = tree.value[leaves] * weight
                 for feature in np.unique(tree.feature):
                     has = np.flatnonzero(masks >> feature & 1)
@@ -86,7 +88,7 @@ def shapley_values(trees: Sequence[Tree], matrix: np.ndarray, typical: np.ndarra
 def explain(
     rows: DataFrame, keep: Sequence[str], model: TreeEnsemble, typical: dict[str, float]
 ) -> DataFrame:
-    """Per row and feature of `typical`: the columns `keep`, `feature`, `base_value`, `contribution`.
+    """Per row and feature of `typical`: `keep`, `feature`, `base_value` and `contribution`.
 
     A row's contributions add up to its output less the typical row's `base_value`. The output is a
     forest's probability, or a boosted model's log odds. No row is shuffled.

@@ -211,5 +211,6 @@ def with_orphaned(runs: DataFrame) -> DataFrame:
     children = runs.where(F.col(parent).isNotNull()).select("run_id", parent)
     known = runs.select(F.col("run_id").alias(parent))
     absent = children.select(parent).distinct().join(known, parent, "left_anti")
-    orphans = children.join(absent, parent, "left_semi").select("run_id", F.lit(True).alias("orphaned"))
+    flag = F.lit(True).alias("orphaned")
+    orphans = children.join(absent, parent, "left_semi").select("run_id", flag)
     return runs.join(orphans, "run_id", "left").fillna({"orphaned": False})

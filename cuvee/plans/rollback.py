@@ -27,19 +27,21 @@ MIN_SAMPLES_PER_LABEL = 30
 
 @dataclass(frozen=True)
 class Review:
-    """The AUC per week of the champion that was judged, its first fall, and the champion afterwards."""
+    """The judged champion's AUC per week and its first fall, and who is champion afterwards."""
 
     week_aucs: dict[date, float | None]
     fall_week: date | None
     champion: Version
 
 
-def first_fall(labelled: DataFrame, max_fall: float) -> tuple[dict[date, float | None], date | None]:
-    """Each `week_start`'s exact AUC, and the first to fall too far below all earlier weeks together."""
+def first_fall(
+    labelled: DataFrame, max_fall: float
+) -> tuple[dict[date, float | None], date | None]:
+    """Each `week_start`'s exact AUC, and the first too far below all earlier weeks together."""
     week = F.col("week_start")
     with cached(score_counts(labelled, ["week_start"])) as counts:
         weeks = auc_of_counts(counts, ["week_start"]).collect()
-        judged = [row.week_start for row in weeks if min(row.n_pos, row.n_neg) >= MIN_SAMPLES_PER_LABEL]
+        judged = [w.week_start for w in weeks if min(w.n_pos, w.n_neg) >= MIN_SAMPLES_PER_LABEL]
         later = F.filter(F.lit(judged).cast("array<date>"), lambda start: start > week)
         pooled = (
             counts.withColumn("week_start", F.explode(later))
@@ -70,7 +72,8 @@ def review_champion(
     if set(predictions_by_version(table)) != {champion.version_no}:
         score_table(table, registry, model_name, stamp_version=True)
 
-    scores = table.read().select("sample_id", "prediction", week_start("received_at").alias("week_start"))
+    week = week_start("received_at").alias("week_start")
+    scores = table.read().select("sample_id", "prediction", week)
     grades = with_label(current_grades(tastings)).select("sample_id", "label")
     week_aucs, fall_week = first_fall(scores.join(grades, "sample_id"), max_fall)
     older = [v for v in registry.versions(model_name) if v.version_no < champion.version_no]

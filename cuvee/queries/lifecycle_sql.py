@@ -52,7 +52,8 @@ JOIN ({scored_by(alias_id("champion"), DISTINCT_REPORTS, "arrival_id")}) USING (
 """
 
 _EARLIER_SAMPLES = """
-SELECT weeks.week_start, label, prediction FROM weeks JOIN graded ON graded.week_start < weeks.week_start
+SELECT weeks.week_start, label, prediction
+FROM weeks JOIN graded ON graded.week_start < weeks.week_start
 """
 
 PREDICTIONS_AFTER_REVIEW = f"""

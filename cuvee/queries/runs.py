@@ -48,7 +48,7 @@ def early_stopping_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def close_abandoned_runs(spark: SparkSession, data_dir: str, silent_hours: float = 24) -> DataFrame:
-    """Store the run log, repair it twice as a schedule would, and flag the trials without a parent."""
+    """Store the run log, repair it twice as a schedule would, and flag trials without a parent."""
     warehouse = Warehouse.scratch(spark)
     warehouse.table(RUNS_TABLE).replace(_runs(spark, data_dir))
     log = RunLog(warehouse)

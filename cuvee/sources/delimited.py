@@ -161,7 +161,7 @@ def folder_lines(
     )
     blocks = _block_headers(placed, block, folder)
     described = describe(F.col("file_path"))
-    shift = F.coalesce("shift", F.raise_error("The files were cut into other blocks the second time"))
+    shift = F.coalesce("shift", F.raise_error("The second scan cut the files into other blocks"))
     # Spark sizes blocks by the number of cores, which may change between the two scans.
     cores = str(folder.spark.sparkContext.defaultParallelism)
     with (

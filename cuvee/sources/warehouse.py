@@ -53,9 +53,9 @@ def _spec(folder_name: str) -> str:
 class Warehouse:
     """One schema of a catalog, created at `location` if it is not there yet.
 
-    Tables are written in `table_format`. Without one, existing tables keep their format and new ones
-    are Parquet. An in-memory catalog forgets everything when its application ends, so a schema that
-    has to be created takes up the tables that are already in its folder.
+    Tables are written in `table_format`. Without one, existing tables keep their format and new
+    ones are Parquet. An in-memory catalog forgets everything when its application ends, so a schema
+    that has to be created takes up the tables that are already in its folder.
     """
 
     def __init__(
@@ -133,9 +133,10 @@ class Table:
     def replace(self, rows: DataFrame, stamp: str = "") -> None:
         """Replace the table's rows and columns, or create it.
 
-        An existing table keeps its format and partitioning, and stays managed if it is. An external,
-        unpartitioned one that keeps its columns switches in one step. For any other a successor is
-        built beside it and then takes its name, so it is absent from the catalog for a moment.
+        An existing table keeps its format and partitioning, and stays managed if it is. An
+        external, unpartitioned one that keeps its columns switches in one step. For any other a
+        successor is built beside it and then takes its name, so it is absent from the catalog for a
+        moment.
         """
         details = self._details()
         table_format, partitions = self._layout(details, rows.columns)
@@ -235,7 +236,7 @@ class Table:
 
     def _own_properties(self) -> dict[str, str]:
         stated = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()
-        return {key: value for key, value in stated if key in (_DEFINITION_PROPERTY, _STAMP_PROPERTY)}
+        return {key: text for key, text in stated if key in (_DEFINITION_PROPERTY, _STAMP_PROPERTY)}
 
     def _layout(self, details: dict, columns: Sequence[str]) -> tuple[str, list[str]]:
         """The format and the partition columns for new rows with these `columns`."""

@@ -99,9 +99,11 @@ def _earlier_sketches(
 
 
 def sweep_standings(warehouse: Warehouse, k: int = 3) -> ChangingTable:
-    """The `k` best trials of every sweep with their `place`, as `watch_sweep_leaders` keeps them."""
+    """The `k` best trials of each sweep with their `place`, as `watch_sweep_leaders` keeps them."""
     ddl = "parent_run_id string, run_id string, start_time timestamp_ntz, auc double"
-    return ChangingTable(warehouse, SWEEP_LEADERS, ddl, lambda rows: sweep_leaders(rows.distinct(), k))
+    return ChangingTable(
+        warehouse, SWEEP_LEADERS, ddl, lambda rows: sweep_leaders(rows.distinct(), k)
+    )
 
 
 def watch_sweep_leaders(warehouse: Warehouse, runs: DataFrame, k: int = 3) -> StreamJob:

@@ -75,7 +75,8 @@ def test_histogram_splits_equal_an_exhaustive_search(rule, monkeypatch):
     tree = BinnedTree.leaf()
     reached = grow_branch(tree, bins, np.array([gradients.real, gradients.imag]), rule)
     assert (reached == tree.leaves_of(bins)).all()
-    assert tree.nodes["value"][reached] == pytest.approx(leaves_by_brute_force(bins, gradients, rule))
+    expected = leaves_by_brute_force(bins, gradients, rule)
+    assert tree.nodes["value"][reached] == pytest.approx(expected)
 
 
 def test_bins_hold_equal_counts_despite_outliers_and_gaps(spark):
@@ -150,7 +151,8 @@ def test_a_boosted_model_depends_on_neither_layout_nor_trunk_nor_lost_caches(
 
 def test_ten_fits_share_the_jobs_of_a_round(spark, train, val):
     context, group, n_rounds = spark.sparkContext, uuid.uuid4().hex, 6
-    settings = [BoostingParams(10 * n, min_child_weight=1, max_rounds=n_rounds) for n in range(1, 11)]
+    depths = range(10, 101, 10)
+    settings = [BoostingParams(depth, min_child_weight=1, max_rounds=n_rounds) for depth in depths]
     with boosting_data(train, val, FEATURES) as data:
         alone = data.fit(settings[-1])
         context.setLocalProperty("spark.jobGroup.id", group)

@@ -164,10 +164,12 @@ def test_contributions_equal_the_average_over_all_subsets(spark, request, tables
     subsets = np.arange(2 ** len(names))
     members = subsets[:, None] >> np.arange(len(names)) & 1
     weights = np.array([1 / (len(names) * math.comb(len(names) - 1, k)) for k in range(len(names))])
-    for sample_id, own in pd.concat([samples[:8], samples[samples.isna().any(axis=1)][:8]]).iterrows():
+    incomplete = samples[samples.isna().any(axis=1)]
+    for sample_id, own in pd.concat([samples[:8], incomplete[:8]]).iterrows():
         worth = trees.leaf_sums(model.trees, np.where(members, own, typical))
         worth /= len(model.trees) if model.learner == FOREST else 1
         for at, name in enumerate(names):
             without = subsets[members[:, at] == 0]
-            value = weights[members[without].sum(axis=1)] @ (worth[without | 1 << at] - worth[without])
-            assert found.loc[sample_id, name].tolist() == pytest.approx([worth[0], value], abs=1e-10)
+            gains = worth[without | 1 << at] - worth[without]
+            expected = [worth[0], weights[members[without].sum(axis=1)] @ gains]
+            assert found.loc[sample_id, name].tolist() == pytest.approx(expected, abs=1e-10)

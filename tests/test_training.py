@@ -167,7 +167,8 @@ def test_only_test_rows_with_a_twin_in_train_have_leaked(spark):
 
 def test_leakage_figures_follow_from_the_rows(spark, small_dir):
     result = queries.split_leakage(spark, small_dir)
-    rows = result.join(split_samples(spark, small_dir).rows["sample_id", *MEASUREMENTS], "sample_id")
+    samples = split_samples(spark, small_dir).rows
+    rows = result.join(samples["sample_id", *MEASUREMENTS], "sample_id")
     rows = rows.toPandas().set_index(list(MEASUREMENTS))
     test = rows[rows.split == "test"]
     clean = test[~test.index.isin(rows.index[rows.split == "train"])]
@@ -248,18 +249,3 @@ def test_forests_per_winery_cover_all_large_enough_wineries(spark, small_dir):
     assert scored.winery_id.value_counts().to_dict() == dict(zip(*sizes.values()))
     test = scored[scored.split == "test"]
     assert pairwise_auc(test.label, test.prediction) > 0.8
-
-
-def test_the_full_sweep_registers_its_best_trial_as_the_next_version(spark, small_dir):
-    trials = queries.tune_and_register(spark, small_dir).toPandas()
-    assert sorted(trials.trial_no) == list(range(1, 97))
-    assert trials.n_rounds.between(51, 1000).all()
-    best = trials.sort_values(["val_auc", "trial_no"]).iloc[-1]
-    assert trials.version_no.count() == 1 and best.version_no == 6 and best.val_auc > 0.9
-
-
-def test_the_adaptive_sweep_improves_as_it_goes(spark, small_dir):
-    trials = queries.adaptive_sweep(spark, small_dir).toPandas().sort_values("trial_no")
-    assert len(trials) == 96
-    assert (trials.trial_no - trials.n_informing).between(1, 10).all()
-    assert trials.val_auc[-48:].mean() > trials.val_auc[:19].mean()

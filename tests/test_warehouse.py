@@ -77,8 +77,9 @@ def test_a_table_keeps_its_kind_format_and_partitions(spark, warehouse, tmp_path
     table, rows = warehouse.table("keyed"), [(1, "a", "x"), (2, "b", "y")]
     place = {"path": str(tmp_path / "own")} if kind == "EXTERNAL" else {}
     frame(spark, KEYED, rows).write.saveAsTable(table.name, "orc", None, ["value", "part"], **place)
+    failing = F.expr("if(id = 2, raise_error('stopped'), 1)")
     with pytest.raises(PySparkException, match="stopped"):
-        table.replace(table.read().withColumn("more", F.expr("if(id = 2, raise_error('stopped'), 1)")))
+        table.replace(table.read().withColumn("more", failing))
     table.replace(table.read().withColumn("more", F.lit(1)))
     assert tuples(table.read().where("more = 1").drop("more")) == rows
     assert (spark.catalog.getTable(table.name).tableType, table.stored_format()) == (kind, "orc")
