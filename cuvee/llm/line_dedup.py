@@ -95,7 +95,9 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     A null or empty text has one empty line. A document that loses all lines is left with an empty text.
     """
-    rows = docs.select(F.struct("*").alias("row"), _document()).join(bitmaps, "document", "left")
+    # The bitmaps grow with the corpus, so they are never broadcast. A hash join sorts no text.
+    keyed = docs.select(F.struct("*").alias("row"), _document())
+    rows = keyed.join(bitmaps.hint("shuffle_hash"), "document", "left")
     split = rows.withColumn("lines", lines(F.coalesce("row.text", F.lit(""))))
     return split.withColumn("kept", kept_lines(F.col("lines"), F.col("flips"))).select(
         "row",
