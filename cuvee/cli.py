@@ -182,6 +182,7 @@ def _sweep(args: Namespace) -> Sweep:
         n_trials=args.trials,
         max_rounds=args.max_rounds,
         parallelism=args.parallelism,
+        rounds_per_trunk=args.rounds_per_trunk,
         adaptive=not args.random_search,
     )
 
@@ -217,6 +218,9 @@ def _parser() -> argparse.ArgumentParser:
     budgets.add_argument("--trials", type=int, default=Sweep.n_trials)
     budgets.add_argument("--max-rounds", type=int, default=MAX_ROUNDS, help="per trial")
     budgets.add_argument("--parallelism", type=int, default=Sweep.parallelism)
+    budgets.add_argument(
+        "--rounds-per-trunk", type=int, default=Sweep.rounds_per_trunk, help="that share a shuffle"
+    )
     budgets.add_argument("--random-search", action="store_true", help="ignore earlier trials")
 
     forest = argparse.ArgumentParser(add_help=False)

@@ -111,7 +111,8 @@ class BinnedTree:
         merit *= np.minimum(upto[1], beyond[1]) >= rule.min_child_weight
         gains = merit.max(axis=2) - rule.merit(total)[:, None]
         gains = rule.eligible(gains, self.nodes["lot"][nodes])
-        chosen = np.flatnonzero(gains.max(axis=1) > MIN_GAIN)
+        is_open = rule.may_split(total, self.nodes["depth"][nodes])
+        chosen = np.flatnonzero(is_open & (gains.max(axis=1) > MIN_GAIN))
         parents, feature = nodes[chosen], gains[chosen].argmax(axis=1)
         last_bin = merit[chosen, feature].argmax(axis=1)
         sums = np.stack([side[:, chosen, feature, last_bin] for side in (upto, beyond)], axis=2)

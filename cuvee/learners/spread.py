@@ -51,24 +51,33 @@ TreeKey = tuple[str, int]
 
 
 class Trunk:
-    """The top of a tree: `crowded` leaves await histograms, `branches` have their row counts."""
+    """The top of a tree: `crowded` leaves await histograms, `branches` have their row counts.
 
-    def __init__(self, rule: GrowthRule, lot: int = 0, is_crowded: bool = True):
-        self.rule, self.tree = rule, BinnedTree.leaf(lot)
+    A trunk whose leaves are all branches can carry up to `max_trees` consecutive trees. Its tasks
+    then grow one branch after another from the rows that they already have.
+    """
+
+    def __init__(self, rule: GrowthRule, lot: int = 0, is_crowded: bool = True, max_trees: int = 1):
+        self.rule, self.tree, self._max_trees = rule, BinnedTree.leaf(lot), max_trees
         self.crowded: list[int] = [0] if is_crowded else []
         self.branches: dict[int, float] = {} if is_crowded else {0: 0}
 
+    def keys_from(self, first: TreeKey) -> list[TreeKey]:
+        """The trees that the finished trunk carries."""
+        has_only_branches = len(self.tree.nodes) == 2 * len(self.branches) - 1
+        n_trees = self._max_trees if has_only_branches else 1
+        return [(first[0], first[1] + later) for later in range(n_trees)]
+
     def split(self, histograms: np.ndarray, branch_rows: int) -> None:
         """Split the first crowded leaves, given their gradients, hessians and rows per bin."""
         n_nodes = histograms.shape[1]
         nodes, self.crowded = np.array(self.crowded[:n_nodes]), self.crowded[n_nodes:]
         _, children, sums = self.tree.split(nodes, histograms.cumsum(axis=3), self.rule)
         is_open = self.rule.may_split(sums, self.tree.nodes["depth"][children])
-        for child, n_rows in zip(children[is_open].tolist(), sums[2][is_open].tolist()):
-            if n_rows > branch_rows:
-                self.crowded.append(child)
-            else:
-                self.branches[child] = n_rows
+        is_large = sums[2] > branch_rows
+        is_branch = ~is_large & (is_open | (self._max_trees > 1))
+        self.crowded += children[is_open & is_large].tolist()
+        self.branches |= zip(children[is_branch].tolist(), sums[2][is_branch].tolist())
 
 
 @dataclass(frozen=True)
@@ -76,8 +85,8 @@ class Grower:
     """How a learner's trees see the blocks.
 
     `rows_of(block)` gives each tree's rows of a block, of type `dtype`, and `terms_of(rows)` their
-    gradients and hessians. If there is a `review(key, rows, leaf values)`, its results are summed
-    over all rows of a finished tree in the same job that finishes it.
+    gradients and hessians. If there is a `review(key, rows, leaf values)`, it updates the rows for
+    the next tree, and its results are summed over all rows in the job that finishes the tree.
     """
 
     dtype: np.dtype
@@ -173,12 +182,13 @@ class Grower:
                 if node == _REVIEW:
                     reviews[key] += sum(map(np.frombuffer, contents))
                     continue
-                trunk, rows = trunk_of(key), np.frombuffer(b"".join(contents), dtype)
-                branch = BinnedTree.leaf(*trunk.tree.nodes[["lot", "depth"]][node])
-                reached = grow_branch(branch, rows["bins"], terms_of(rows), trunk.rule)
-                yield addressed(key, node, branch.nodes)
-                if review:
-                    reviews[key] += review(key, rows, branch.nodes["value"][reached])
+                trunk, rows = trunk_of(key), np.frombuffer(bytearray().join(contents), dtype)
+                for own_key in trunk.keys_from(key):
+                    branch = BinnedTree.leaf(*trunk.tree.nodes[["lot", "depth"]][node])
+                    reached = grow_branch(branch, rows["bins"], terms_of(rows), trunk.rule)
+                    yield addressed(own_key, node, branch.nodes)
+                    if review:
+                        reviews[own_key] += review(own_key, rows, branch.nodes["value"][reached])
             yield from (addressed(key, _REVIEW, sums) for key, sums in reviews.items())
 
         sent = _map_parcels(blocks, send).repartitionById(n_tasks, "task")
@@ -203,7 +213,8 @@ class Grower:
                 branches[tuple(key)][node] = np.frombuffer(content, NODE)
         return {
             key: (trunk.tree.with_branches(branches[key]), reviews.get(key))
-            for key, trunk in trunks.items()
+            for first, trunk in trunks.items()
+            for key in trunk.keys_from(first)
         }
 
 

@@ -149,6 +149,22 @@ def test_a_boosted_model_depends_on_neither_layout_nor_trunk_nor_lost_caches(
     assert len(shared_folder(spark).subfolders()) == folders_before
 
 
+def test_trees_that_share_a_trunk_learn_as_well_and_stop_on_the_exact_round(spark, train, val):
+    shared = BoostingParams(5, 0.5, patience=6, rounds_per_trunk=4)
+    stumps = replace(shared, max_depth=1, max_rounds=6)
+    with boosting_data(train, val, FEATURES) as data:
+        settings = [shared, replace(shared, rounds_per_trunk=1), stumps]
+        fit, greedy, shallow = concurrently(spark, data.fit, settings)
+    first_four = structure(fit.model)[:4]
+    assert len({tree[:2] for tree in first_four}) == 1 and len(set(first_four)) == 4
+    assert len(fit.val_losses) == fit.best_round + 7
+    scored = score(val, fit.model).toPandas()
+    log_loss = -np.log(np.where(scored.label, scored.prediction, 1 - scored.prediction)).mean()
+    assert min(fit.val_losses) == pytest.approx(log_loss, abs=1e-6)
+    assert fit.val_auc == pytest.approx(greedy.val_auc, abs=0.01)
+    assert {tree.depth() for tree in shallow.model.trees} == {1}
+
+
 def test_ten_fits_share_the_jobs_of_a_round(spark, train, val):
     context, group, n_rounds = spark.sparkContext, uuid.uuid4().hex, 6
     depths = range(10, 101, 10)
