@@ -20,7 +20,7 @@ from cuvee.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts included; `labels` calibrates them."""
+    """Drop what the quality rules, calibrated on `labels`, reject; null and empty texts too."""
     return filter_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
@@ -35,7 +35,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents so that the sources meet their weights. Copies keep their `doc_id`."""
+    """Repeat or drop documents so that the sources meet their weights. Copies keep their id."""
     return apply_mix(docs, plan_mix(docs, **STANDARD_MIX))
 
 
