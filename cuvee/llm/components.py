@@ -6,6 +6,7 @@ Both steps are a minimum per node and a join back, so no node's neighbours ever
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cuvee.llm.storage import detached
 from cuvee.session import checkpoint
 
 
@@ -34,7 +35,7 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to the smallest node around it."""
     least = edges.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("least"))
-    moved = edges.join(least, "parent", "left")
+    moved = edges.join(detached(least), "parent", "left")
     return moved.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
@@ -42,4 +43,4 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     least = edges.groupBy("node").agg(F.min("parent").alias("least"))
     mover = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return edges.join(least, "node").select(mover.alias("node"), F.col("least").alias("parent"))
+    return edges.join(detached(least), "node").select(mover.alias("node"), F.col("least").alias("parent"))

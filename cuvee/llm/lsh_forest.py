@@ -29,12 +29,13 @@ from pyspark.sql.types import StructType
 
 from cuvee.llm.components import smallest_connected
 from cuvee.llm.minhash import DIGIT_BITS, FINDING_COLUMNS, Forest, verify_tile
-from cuvee.llm.storage import hold
+from cuvee.llm.storage import detached, hold
 from cuvee.llm.text import positions, whole_text
 from cuvee.session import Scratch, broadcast_if_few, shuffle_width
 
 _TILE = ("leader", "low_block", "high_block")
 _ROWS_AT_ONCE = 1024
+_MAX_BROADCAST_IDS = 2_000_000
 
 # A block is meant to hold at most this many texts and this many shingles.
 BLOCK_TEXTS = 1024
@@ -111,7 +112,7 @@ def jaccard_join(
 
         levels, n_found, n_expected = [], 0, [0.0] * len(forest.depths)
         for level, depth in enumerate(forest.depths):
-            sent = routes.where(F.col("depth") == depth).join(suspects, "text_id")
+            sent = suspects.join(routes.where(F.col("depth") == depth).hint("shuffle_hash"), "text_id")
             levels.append(hold(_verified(sent, forest, depth, keep_pairs)))
             sums = (F.sum(F.col("n_expected")[at]) for at in range(len(n_expected)))
             found, *expected = (n or 0 for n in levels[-1].agg(F.sum("n_found"), *sums).first())
@@ -166,7 +167,7 @@ def _tries(texts: DataFrame, forest: Forest) -> DataFrame:
     """The labels in sorted order, but for those that are alone even under the shortest prefix."""
     trunk = F.shiftright("label", DIGIT_BITS * forest.extra_levels)
     leaves = texts.select("text_id", "size", F.posexplode("labels").alias("tree", "label"))
-    shared = leaves.groupBy(trunk.alias("trunk")).count().where("count > 1")
+    shared = detached(leaves.groupBy(trunk.alias("trunk")).count().where("count > 1"))
     return leaves.join(shared, trunk == shared["trunk"], "left_semi").sortWithinPartitions("label")
 
 
@@ -188,23 +189,26 @@ def _routes(texts: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
         .where("branches")
     )
     followers = hold(
-        paths.join(branching, node)
+        paths.join(detached(branching), node)
         .groupBy("depth", "leader", "text_id", "size")
         .agg(F.bit_or(F.expr("shiftleft(1L, tree)")).alias("trees"))
     )
     load = F.greatest(F.count("*") / block_texts, F.sum("size") / BLOCK_SHINGLES)
     n_blocks = F.least(F.ceil(load), F.count("*")).cast("int").alias("n_blocks")
-    crowds = followers.groupBy("depth", "leader").agg(n_blocks).where("n_blocks > 1")
+    crowds = detached(followers.groupBy("depth", "leader").agg(n_blocks).where("n_blocks > 1"))
     return followers.join(crowds, ["depth", "leader"], "left").fillna({"n_blocks": 1}).drop("size")
 
 
 def _suspects(docs: DataFrame, texts: DataFrame, routes: DataFrame) -> DataFrame:
     """The texts that have a candidate, with their content. They are usually a small share of all."""
-    wanted = hold(texts.join(routes.select("text_id").distinct(), "text_id", "left_semi"))
-    wanted = wanted.select("text_id", "text_hash", "n_copies", "labels")
-    contents = docs.select(F.col("doc_id").alias("text_id"), "text_hash", F.col("text").cast("binary"))
-    found = contents.join(broadcast_if_few(wanted), ["text_id", "text_hash"])
-    return found.dropDuplicates(["text_id", "text_hash"]).drop("text_hash")
+    wanted = broadcast_if_few(hold(routes.select("text_id").distinct()), _MAX_BROADCAST_IDS)
+    contents, signatures = (
+        rows.join(wanted, "text_id", "left_semi")
+        for rows in (docs.withColumnRenamed("doc_id", "text_id"), texts)
+    )
+    key = ["text_id", "text_hash"]
+    found = contents.dropDuplicates(key).join(signatures.hint("merge"), key)
+    return found.select("text_id", "n_copies", "labels", F.col("text").cast("binary"))
 
 
 def _verified(sent: DataFrame, forest: Forest, depth: int, keep_pairs: bool) -> DataFrame:

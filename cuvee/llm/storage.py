@@ -1,6 +1,7 @@
-"""Intermediate tables in the shared folder, and files that tasks write and read themselves."""
+"""Intermediate tables, and files that tasks write and read themselves."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,13 +18,27 @@ def hold(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).hold(rows)
 
 
+def detached(summary: DataFrame) -> DataFrame:
+    """Prepare an aggregate for being joined back to its rows.
+
+    Spark splits a hot key of a join only if it shuffles both sides itself, and it does not shuffle
+    an aggregate that is still partitioned by that key.
+    """
+    return summary.hint("rebalance")
+
+
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """Arrow knows Hadoop's S3 schemes by another name."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
 @contextmanager
 def whole_file(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file that gets its name only once it is complete.
 
     A lost task therefore leaves no torn file, and its second attempt may safely use the same name.
     """
-    system, path = FileSystem.from_uri(uri)
+    system, path = _locate(uri)
     folder, name = posixpath.split(path)
     unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"
     with system.open_output_stream(unfinished, compression=None, buffer_size=2**20) as stream:
@@ -33,5 +48,5 @@ def whole_file(uri: str) -> Iterator[pa.NativeFile]:
 
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for reads at any offset."""
-    system, path = FileSystem.from_uri(uri)
+    system, path = _locate(uri)
     return system.open_input_file(path)
