@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cuvee.functions.columns import column
 from cuvee.llm.storage import hold
-from cuvee.llm.text import let, lines, ngrams, positions, stripped, total, whole_text, words
+from cuvee.llm.text import let, lines, ngram_hashes, positions, stripped, total, whole_text, words
 from cuvee.operators.ordered import first_per_group
 from cuvee.session import broadcast_if_few
 
@@ -52,17 +52,17 @@ _TERMS_AT_ONCE = 4096
 def measures(text: Column) -> Column:
     """A struct of the counts that the rules use. None of them needs a shuffle."""
 
-    def n_chars_of(characters: str) -> Column:
-        return F.length(text) - F.length(F.regexp_replace(text, f"[{characters}]+", ""))
+    def counts(own_words: Column, own_lines: Column, unusual: Column) -> Column:
+        def n_chars_of(characters: str) -> Column:
+            return F.length(unusual) - F.length(F.regexp_replace(unusual, f"[{characters}]+", ""))
 
-    def counts(own_words: Column, own_lines: Column) -> Column:
         doubled = F.filter(own_words, lambda word, at: word == F.get(own_words, at - 1))
         fields = {
             "n_words": F.size(own_words),
             "word_chars": F.length(F.concat_ws("", own_words)),
             "n_symbols": n_chars_of("#*$%&|<>"),
             "n_dup_lines": F.size(own_lines) - F.size(F.array_distinct(own_lines)),
-            "n_repeat_words": let(ngrams(own_words, REPEAT_WINDOW), _words_in_repeats),
+            "n_repeat_words": let(ngram_hashes(own_words, REPEAT_WINDOW), _words_in_repeats),
             "n_lines": F.size(own_lines),
             "n_non_letters": n_chars_of(r"^\p{L}\p{M}\s"),
             "n_capitals": n_chars_of(r"\p{Lu}"),
@@ -71,11 +71,16 @@ def measures(text: Column) -> Column:
         return F.struct(*(value.cast("long").alias(name) for name, value in fields.items()))
 
     filled_lines = F.filter(lines(text), lambda line: stripped(line) != "")
-    return let(words(text), lambda found: let(filled_lines, lambda filled: counts(found, filled)))
+    parts = F.struct(
+        words(text).alias("words"),
+        filled_lines.alias("lines"),
+        F.regexp_replace(text, "[a-z ]+", "").alias("unusual"),
+    )
+    return let(parts, lambda own: counts(own["words"], own["lines"], own["unusual"]))
 
 
 def _words_in_repeats(windows: Column) -> Column:
-    """How many words lie in a window that occurs more than once."""
+    """How many words lie in a window that occurs more than once, given the windows' hashes."""
 
     def repeated_starts(ranked: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
@@ -90,7 +95,7 @@ def _words_in_repeats(windows: Column) -> Column:
 
         return total(F.transform(starts, own_words))
 
-    placed = F.transform(windows, lambda text, at: F.struct(text.alias("window"), at.alias("start")))
+    placed = F.transform(windows, lambda own, at: F.struct(own.alias("window"), at.alias("start")))
     in_repeats = let(let(F.sort_array(placed), repeated_starts), covered)
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), in_repeats).otherwise(0)
 

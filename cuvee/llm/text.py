@@ -52,6 +52,19 @@ def ngrams(items: Column, n: int) -> Column:
     )
 
 
+def ngram_hashes(items: Column, n: int) -> Column:
+    """A 64-bit hash of every run of `n` consecutive `items`, from runs of half that length."""
+    if n == 1:
+        return F.transform(items, lambda item: F.xxhash64(item))
+
+    def paired(halves: Column) -> Column:
+        n_runs = F.greatest(F.size(halves) - n // 2, F.lit(0))
+        fronts, backs = F.slice(halves, 1, n_runs), F.slice(halves, n // 2 + 1, n_runs)
+        return F.zip_with(fronts, backs, lambda front, back: F.xxhash64(front, back))
+
+    return let(items if n == 2 else ngram_hashes(items, n - n // 2), paired)
+
+
 def total(numbers: Column) -> Column:
     """The sum of an array of integers."""
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
