@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cuvee.llm.storage import hold, open_file, whole_file
+from cuvee.llm.storage import detached, hold, open_file, whole_file
 from cuvee.session import broadcast_if_few, checkpoint
 from cuvee.sources.folders import Folder
 
@@ -104,7 +104,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .where(F.col("n_copies") > 1)
     )
     revisits = hold(
-        large.join(originals, "digest")
+        large.join(detached(originals), "digest")
         .where(~F.col("page_id").eqNullSafe(F.col("refers_to")))
         .select(F.struct("page_id", "digest").alias("page"), "refers_to")
         .distinct()
