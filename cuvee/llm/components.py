@@ -1,6 +1,7 @@
 """Connected components by alternating large and small stars (Kiveris et al., 2014).
 
-Both steps are a minimum per node and a join back, so no node's neighbours ever have to fit one task.
+Both steps are a minimum per node and a join back, so no node's neighbours ever have to fit one
+task.
 """
 
 from pyspark.sql import DataFrame
@@ -43,4 +44,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     least = edges.groupBy("node").agg(F.min("parent").alias("least"))
     mover = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return edges.join(detached(least), "node").select(mover.alias("node"), F.col("least").alias("parent"))
+    moved = edges.join(detached(least), "node")
+    return moved.select(mover.alias("node"), F.col("least").alias("parent"))

@@ -37,7 +37,7 @@ def _leaves(text: str, encoder: Encoder) -> list[str]:
 
 
 class SegmentTree:
-    """Rows of (characters, tokens). Node 1 is the root, and node n has the children 2n and 2n + 1."""
+    """Rows of (characters, tokens). Node 1 is the root; node n has the children 2n and 2n + 1."""
 
     def __init__(self, sums: np.ndarray):
         self._sums = sums
@@ -87,7 +87,8 @@ class SegmentTree:
     def _fill(self, first: int, end: int, leaves: np.ndarray) -> None:
         sums, first, end = self._sums, first + self._n_slots, end + self._n_slots
         sums[first:end] = 0
-        np.add.at(sums, first + np.arange(len(leaves)) * (end - first) // max(len(leaves), 1), leaves)
+        slots = first + np.arange(len(leaves)) * (end - first) // max(len(leaves), 1)
+        np.add.at(sums, slots, leaves)
         while first > 1:
             first, end = first // 2, (end + 1) // 2
             sums[first:end] = sums[2 * first : 2 * end : 2] + sums[2 * first + 1 : 2 * end : 2]
@@ -109,7 +110,8 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
             flat = [leaf for leaves in split for leaf in leaves]
             n_chars = np.fromiter(map(len, flat), np.int32)
             sizes = np.column_stack([n_chars, encoder.count(pa.array(flat, pa.large_string()))])
-            own_sizes = np.split(sizes.astype(np.int32), np.cumsum(list(map(len, split[:-1])), dtype=int))
+            ends = np.cumsum(list(map(len, split)))
+            own_sizes = np.split(sizes.astype(np.int32), ends[:-1])
             trees = [SegmentTree.of(leaves) for leaves in own_sizes]
             yield _counted(batch, texts, trees, list(map(len, texts)))
 
@@ -177,7 +179,10 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _counted(
-    before: pa.RecordBatch, texts: Sequence[str], trees: Sequence[SegmentTree], encoded: Sequence[int]
+    before: pa.RecordBatch,
+    texts: Sequence[str],
+    trees: Sequence[SegmentTree],
+    encoded: Sequence[int],
 ) -> pa.RecordBatch:
     n_tokens = np.array([tree.n_tokens for tree in trees], np.int64)
     return pa.record_batch(

@@ -13,7 +13,7 @@ import numpy as np
 
 _BLOCK_BITS = 256
 
-# The number of values, the number of blocks of high bits, the width of the low bits, the first value.
+# The numbers of values and of blocks of high bits, the width of the low bits, and the first value.
 _HEADER = "<IIIq"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 

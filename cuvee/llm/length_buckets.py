@@ -1,8 +1,8 @@
 """Batches of sequences of similar length, with the least padding that a number of buckets allows.
 
-Every sequence is padded to the upper edge of its bucket. The edges are chosen by dynamic programming
-over the histogram of all lengths, which has at most `max_length` rows however large the corpus is.
-Inside a bucket the sequences are shuffled and cut into batches that fill a token budget.
+Every sequence is padded to the upper edge of its bucket. The edges are chosen by dynamic
+programming over the histogram of all lengths, which has at most `max_length` rows however large the
+corpus is. Inside a bucket the sequences are shuffled and cut into batches that fill a token budget.
 """
 
 from collections.abc import Mapping
@@ -72,17 +72,17 @@ def plan_batches(
     `slot` in the batch, all counted from 0. A batch holds as many padded sequences as fit in
     `token_budget`; only the last one of a bucket holds fewer.
 
-    Repeated rows are sequences of their own, and `doc_id` may be null. Rows with no tokens or a null
-    count have nothing to place and are left out. Other columns are ignored.
+    Repeated rows are sequences of their own, and `doc_id` may be null. Rows with no tokens or a
+    null count have nothing to place and are left out. Other columns are ignored.
     """
     if n_buckets < 1 or not 0 < max_length <= token_budget:
         raise ValueError("There must be a bucket, and the longest sequence must fit the budget")
     n_tokens = F.col("n_tokens")
     sizes = hold(docs.select("doc_id", n_tokens.cast("long")))
     start = F.col("piece") * max_length
-    sequences = sizes.withColumn("piece", F.explode(positions(F.ceil(n_tokens / max_length)))).select(
-        "doc_id", start.alias("start"), F.least(n_tokens - start, F.lit(max_length)).alias("n_tokens")
-    )
+    length = F.least(n_tokens - start, F.lit(max_length))
+    pieces = sizes.withColumn("piece", F.explode(positions(F.ceil(n_tokens / max_length))))
+    sequences = pieces.select("doc_id", start.alias("start"), length.alias("n_tokens"))
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
     edges = optimal_edges(histogram, n_buckets) or [max_length]
 
@@ -131,5 +131,5 @@ def fill_batches(plan: DataFrame, tokens: DataFrame, pad_id: int = 0) -> DataFra
         plan.join(tokens.select("doc_id", "ids"), "doc_id", "left")
         .groupBy("batch_id")
         .agg(F.sort_array(F.collect_list(row)).alias("rows"))
-        .select("batch_id", F.col("rows.ids").alias("input_ids"), F.col("rows.length").alias("lengths"))
+        .selectExpr("batch_id", "rows.ids AS input_ids", "rows.length AS lengths")
     )

@@ -73,7 +73,7 @@ def _catalogue(
         stride = 1 << (math.ceil(len(shingles) / min_containment) - 1).bit_length()
         floor = needed / (2 * stride + len(shingles) - needed)
         n_bands[stride] = max(n_bands.get(stride, 0), bands_needed(floor, miss_probability))
-        catalogue.append({"license": name, "shingles": shingles, "needed": needed, "stride": stride})
+        catalogue.append(dict(license=name, shingles=shingles, needed=needed, stride=stride))
     return [{**entry, "n_bands": n_bands[entry["stride"]]} for entry in catalogue]
 
 
@@ -119,12 +119,12 @@ def scan_licenses(
     min_containment: float = 0.8,
     miss_probability: float = 1e-5,
 ) -> DataFrame:
-    """One row per document and license found: `doc_id`, `license`, `containment` and the best match's
+    """One row per document and license: `doc_id`, `license`, `containment` and the best match's
     `first_word` and `last_word`, counted from 0 in runs of letters and digits.
 
-    `templates` are pairs of a license and a text. An occurrence goes unnoticed with a probability of
-    at most `miss_probability`. Where matches of different licenses cover mostly the same words, as
-    those of two versions of a notice do, only the best ones are reported.
+    `templates` are pairs of a license and a text. An occurrence goes unnoticed with a probability
+    of at most `miss_probability`. Where matches of different licenses cover mostly the same words,
+    as those of two versions of a notice do, only the best ones are reported.
 
     Documents without a notice, null and empty texts among them, have no rows. Rows that share a
     `doc_id`, null included, are reported as one document. Other columns are ignored.
@@ -136,7 +136,8 @@ def scan_licenses(
     catalogue = _catalogue(spark, templates, shingle_words, min_containment, miss_probability)
 
     def bands(shingles: str) -> Column:
-        return F.explode(_band_keys(F.col(shingles), F.col("stride"), F.col("n_bands"))).alias("band")
+        keys = _band_keys(F.col(shingles), F.col("stride"), F.col("n_bands"))
+        return F.explode(keys).alias("band")
 
     known = small_frame(spark, catalogue, _TEMPLATE_COLUMNS)
     known = known.withColumn("template", F.xxhash64("license", "shingles"))

@@ -31,7 +31,7 @@ def line_key(line: Column) -> Column:
 
 
 def _occurrences(text: Column, min_chars: int) -> Column:
-    """The hash and position of each long line, and whether it is the first of its kind in the text."""
+    """The hash and position of each long line, and whether it is the text's first of its kind."""
 
     def hashed(key: Column, position: Column) -> Column:
         halves = F.xxhash64(key).alias("high"), F.xxhash64(F.lit(1), key).alias("low")
@@ -56,7 +56,8 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Dat
     all its lines, except in the largest `doc_id` that has it. The bitmap is given as `flips`: the
     ascending line numbers, from 0, at which keeping turns into dropping and back.
 
-    Repeated rows count as separate documents and get the same bitmap. A null id is the smallest one.
+    Repeated rows count as separate documents and get the same bitmap. A null id is the smallest
+    one.
     """
     found = docs.select(_document(), F.inline(_occurrences(whole_text(), min_chars)))
     with Scratch(docs.sparkSession) as scratch:
@@ -93,7 +94,8 @@ def kept_lines(own_lines: Column, flips: Column) -> Column:
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """For each row of `docs`: the struct `row` of its columns, `n_lines`, `n_dropped`, `kept_text`.
 
-    A null or empty text has one empty line. A document that loses all lines is left with an empty text.
+    A null or empty text has one empty line. A document that loses all lines is left with an empty
+    text.
     """
     # The bitmaps grow with the corpus, so they are never broadcast. A hash join sorts no text.
     keyed = docs.select(F.struct("*").alias("row"), _document())

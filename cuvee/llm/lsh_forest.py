@@ -3,8 +3,8 @@
 The forest is that of Bawa, Condie and Ganesan (2005). In each tree a text has a label made of
 MinHash values, and texts whose labels share a prefix are candidates. The search starts with whole
 labels. After each level the links found so far tell how many others have probably been missed, and
-the prefixes are shortened for as long as that recall is below the target. Every candidate is verified
-on its full shingle set.
+the prefixes are shortened for as long as that recall is below the target. Every candidate is
+verified on its full shingle set.
 
 Three things keep the work in proportion:
 
@@ -12,7 +12,8 @@ Three things keep the work in proportion:
 - The smallest text under a node of a tree leads that node. A text is sent once to each of its
   leaders, not once per tree, and a pair is verified only for the first tree in which it meets.
 - A leader with many followers has them cut into blocks, and each pair of blocks is a task's unit of
-  work. Tasks return link counts and a spanning forest, so a crowd of near copies costs no row per pair.
+  work. Tasks return link counts and a spanning forest, so a crowd of near copies costs no row per
+  pair.
 """
 
 import itertools
@@ -46,9 +47,9 @@ BLOCK_SHINGLES = 1_000_000
 class JaccardJoin:
     """The outcome of `jaccard_join`.
 
-    `copies` gives each `doc_id` its `text_id`, the smallest `doc_id` with the same shingles, and their
-    number `n_copies`. `depth` is the length of the shortest prefixes that were searched, and `recall`
-    the estimated share of all links that were found.
+    `copies` gives each `doc_id` its `text_id`, the smallest `doc_id` with the same shingles, and
+    their number `n_copies`. `depth` is the length of the shortest prefixes that were searched, and
+    `recall` the estimated share of all links that were found.
     """
 
     copies: DataFrame
@@ -72,7 +73,7 @@ class JaccardJoin:
         )
 
     def pairs(self) -> DataFrame:
-        """Each link between different texts once: `text_id`, the larger `other_id` and `similarity`.
+        """Each link between different texts once: `text_id`, a larger `other_id`, `similarity`.
 
         They are only kept if the join was asked to keep them.
         """
@@ -91,9 +92,10 @@ def jaccard_join(
 ) -> JaccardJoin:
     """Link the documents whose shingle sets have a Jaccard similarity of at least the threshold.
 
-    A text with too few words for a shingle has all of them as its only one, so null, empty and blank
-    texts are copies of each other. Rows without a `doc_id` take no part. Rows that share one are one
-    document, with whichever of their texts has the smallest hash. Other columns are ignored.
+    A text with too few words for a shingle has all of them as its only one, so null, empty and
+    blank texts are copies of each other. Rows without a `doc_id` take no part. Rows that share one
+    are one document, with whichever of their texts has the smallest hash. Other columns are
+    ignored.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).dropna()
@@ -112,13 +114,15 @@ def jaccard_join(
 
         levels, n_found, n_expected = [], 0, [0.0] * len(forest.depths)
         for level, depth in enumerate(forest.depths):
-            sent = suspects.join(routes.where(F.col("depth") == depth).hint("shuffle_hash"), "text_id")
+            own_routes = routes.where(F.col("depth") == depth)
+            sent = suspects.join(own_routes.hint("shuffle_hash"), "text_id")
             levels.append(hold(_verified(sent, forest, depth, keep_pairs)))
             sums = (F.sum(F.col("n_expected")[at]) for at in range(len(n_expected)))
             found, *expected = (n or 0 for n in levels[-1].agg(F.sum("n_found"), *sums).first())
             n_found, n_expected = n_found + found, list(map(sum, zip(n_expected, expected)))
             # One imagined link at the threshold keeps a few easy links from ending the search.
-            recall = (n_found + 1) / (n_expected[level] + 1 / forest.recall(forest.threshold, depth))
+            imagined = 1 / forest.recall(forest.threshold, depth)
+            recall = (n_found + 1) / (n_expected[level] + imagined)
             if recall >= forest.target_recall:
                 break
         return JaccardJoin(hold(copies), reduce(DataFrame.union, levels), depth, recall)
@@ -138,14 +142,15 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
 
 
 def _signed(docs: DataFrame, forest: Forest) -> DataFrame:
-    """One row per `doc_id`, with the `fingerprint`, the `size` and the `labels` of its shingle set."""
+    """One row per `doc_id`, with the `fingerprint`, `size` and `labels` of its shingle set."""
     ddl = "doc_id bigint, text_hash bigint, fingerprint binary, size bigint, labels array<bigint>"
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             signatures = zip(*(forest.signature(text.as_py()) for text in batch["text"]))
-            yield pa.record_batch([batch["doc_id"], batch["text_hash"], *map(list, signatures)], schema)
+            columns = [batch["doc_id"], batch["text_hash"], *map(list, signatures)]
+            yield pa.record_batch(columns, schema)
 
     signed = docs.withColumn("text", F.col("text").cast("binary")).mapInArrow(sign, ddl)
     return _smallest(signed, "doc_id", "text_hash").drop("n_rows")
@@ -159,7 +164,8 @@ def _distinct_texts(signed: DataFrame) -> DataFrame:
 def _smallest(rows: DataFrame, key: str, order: str) -> DataFrame:
     """For each `key`, the row that is smallest in `order`, and the number of rows."""
     others = F.struct(*(name for name in rows.columns if name != key))
-    chosen = rows.groupBy(key).agg(F.min_by(others, order).alias("row"), F.count("*").alias("n_rows"))
+    smallest = F.min_by(others, order).alias("row")
+    chosen = rows.groupBy(key).agg(smallest, F.count("*").alias("n_rows"))
     return chosen.select(key, "row.*", "n_rows")
 
 
@@ -173,7 +179,7 @@ def _tries(texts: DataFrame, forest: Forest) -> DataFrame:
 
 def _routes(texts: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
     """Where each text goes at each `depth`: to a `leader`, for the `trees` in a bit mask, as one of
-    the leader's `n_blocks` blocks. Only nodes that branch bring texts together for the first time."""
+    the leader's `n_blocks` blocks. Only nodes that branch bring new pairs together."""
 
     def step(level: int, depth: int) -> Column:
         child = F.shiftright("label", DIGIT_BITS * (level - 1)) if level else F.col("text_id")
@@ -200,7 +206,7 @@ def _routes(texts: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
 
 
 def _suspects(docs: DataFrame, texts: DataFrame, routes: DataFrame) -> DataFrame:
-    """The texts that have a candidate, with their content. They are usually a small share of all."""
+    """The texts that have a candidate, with their content. They are usually a small share."""
     wanted = broadcast_if_few(hold(routes.select("text_id").distinct()), _MAX_BROADCAST_IDS)
     contents, signatures = (
         rows.join(wanted, "text_id", "left_semi")

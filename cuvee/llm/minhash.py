@@ -93,12 +93,15 @@ class Forest:
         return xxhash.xxh3_128_digest(shingles.tobytes()), len(shingles), labels.view(np.int64)
 
 
-def verify_tile(members: list[dict], forest: Forest, depth: int, keep_pairs: bool) -> Iterator[dict]:
+def verify_tile(
+    members: list[dict], forest: Forest, depth: int, keep_pairs: bool
+) -> Iterator[dict]:
     """Check the candidates among texts that follow one leader, given in ascending `text_id` order.
 
-    Yields `FINDING_COLUMNS` for each text with a link: the smallest text that the tile's links lead it
-    to, and the documents at the other ends. For the recall estimate each link counts at one end only:
-    as 1 in `n_found`, and in `n_expected` as 1 / the chance of finding it at each of the forest's depths.
+    Yields `FINDING_COLUMNS` for each text with a link: the smallest text that the tile's links lead
+    it to, and the documents at the other ends. For the recall estimate each link counts at one end
+    only: as 1 in `n_found`, and in `n_expected` as 1 / the chance of finding it at each of the
+    forest's depths.
     """
     left, right = _candidates(members, forest, depth)
     if not len(left):
@@ -128,10 +131,10 @@ def verify_tile(members: list[dict], forest: Forest, depth: int, keep_pairs: boo
 
 
 def _candidates(members: list[dict], forest: Forest, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that meet at this depth and no deeper, first in a tree that the leader answers for."""
+    """The pairs that meet at this depth and no deeper, first in one of the leader's trees."""
     shift = DIGIT_BITS * (forest.depths[0] - depth)
     labels, trees = (np.array([row[name] for row in members]) for name in ("labels", "trees"))
-    is_left, is_right = (np.array([row[name] for row in members]) for name in ("is_left", "is_right"))
+    is_left, is_right = np.array([(row["is_left"], row["is_right"]) for row in members]).T
     all_right = np.flatnonzero(is_right)
     pairs = [np.zeros((2, 0), np.intp)]
     for own in np.flatnonzero(is_left):

@@ -2,10 +2,11 @@
 
 A source that should give 1.4 times its words gives every document once, and once more with
 probability 0.4. Independent draws would miss the target by many documents. Here the documents of a
-source meet in pairs instead, and at random one takes the other's expected words until one of the two
-is surely in or surely out. That keeps each document's probability and the pair's total. Whichever is
-still undecided moves up a reduction tree, whose nodes are small groups, until one document per source
-is left to round. A source therefore misses its target by at most half of one document.
+source meet in pairs instead, and at random one takes the other's expected words until one of the
+two is surely in or surely out. That keeps each document's probability and the pair's total.
+Whichever is still undecided moves up a reduction tree, whose nodes are small groups, until one
+document per source is left to round. A source therefore misses its target by at most half of one
+document.
 
 Everything here is built from Spark's own functions.
 """
@@ -80,13 +81,14 @@ def plan_mix(
     seed: int = 0,
     fan_in: int = 64,
 ) -> DataFrame:
-    """Decide how many `copies` of each document the mix takes; see `source_targets` for the targets.
-
-    Returns a row for each row of `docs`: `doc_id`, `source`, `size` in words, `source_size`, `target`,
-    `copies` and the key `unit`. The draws depend on `seed` and the rows alone, not on their layout.
-    Null is a source and an id like any other. A document without words gets only the whole copies
-    that its source's rate gives everyone. Repeated rows all count and are drawn together, as if they
-    were one long document. Other columns are ignored, and an empty table gives an empty plan.
+    """Decide how many `copies` of each document it takes to meet the `source_targets`.
+
+    Returns a row for each row of `docs`: `doc_id`, `source`, `size` in words, `source_size`,
+    `target`, `copies` and the key `unit`. The draws depend on `seed` and the rows alone, not on
+    their layout. Null is a source and an id like any other. A document without words gets only the
+    whole copies that its source's rate gives everyone. Repeated rows all count and are drawn
+    together, as if they were one long document. Other columns are ignored, and an empty table gives
+    an empty plan.
     """
     if fan_in < 2:
         raise ValueError("A node of the reduction tree needs at least two children")
@@ -141,7 +143,7 @@ def _draw(rated: DataFrame, most_units: int, seed: int, fan_in: int) -> DataFram
 
 
 def _duels(entrants: Column) -> Column:
-    """Pair each entrant with the one still undecided; gives the `winners` and the last `undecided`."""
+    """Pair each entrant with the one still undecided; gives `winners` and the last `undecided`."""
 
     def outcome(undecided: Column, winners: Column) -> Column:
         return F.struct(undecided.alias("undecided"), winners.alias("winners"))

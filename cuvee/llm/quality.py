@@ -4,14 +4,15 @@ Every rule is a ratio with a customary limit. A document's `severity` is the lar
 each divided by its limit, so a cutoff of 2 lets every rule go to twice its limit. Which cutoff a
 stratum gets is learnt from labelled documents, as in "Learn then Test" (Angelopoulos et al., 2021):
 
-- For each stratum and each cutoff of a fixed ladder, an exact binomial test asks whether the share of
-  good documents above the cutoff may exceed `max_false_rejection`.
+- For each stratum and each cutoff of a fixed ladder, an exact binomial test asks whether the share
+  of good documents above the cutoff may exceed `max_false_rejection`.
 - The allowed risk is split evenly among the strata (Bonferroni). Along the ladder the tests are
   nested, so they form a fixed sequence and need no further correction.
 - Of the cutoffs that pass, the one that misjudges the fewest labelled documents is taken.
 
-If the labelled documents are a random sample, then with probability `confidence` no stratum's cutoff
-rejects more than that share of its good documents. Everything is built from Spark's own functions.
+If the labelled documents are a random sample, then with probability `confidence` no stratum's
+cutoff rejects more than that share of its good documents. Everything is built from Spark's own
+functions.
 """
 
 import math
@@ -32,7 +33,7 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 
-# The calibrated rules: a count, the count that it is divided by, and the customary limit of the ratio.
+# The calibrated rules: a count, the count that it is divided by, and the ratio's customary limit.
 RULES = {
     ("n_symbols", "n_words"): 0.1,
     ("word_chars", "n_words"): 10.0,
@@ -132,7 +133,8 @@ def binomial_log_cdf(k: Column, n: Column, p: float) -> Column:
 
     def add_block(before: Column, block: Column) -> Column:
         first = block * _TERMS_AT_ONCE
-        return F.aggregate(F.sequence(first, F.least(first + _TERMS_AT_ONCE, k) - 1), before, add_term)
+        last = F.least(first + _TERMS_AT_ONCE, k) - 1
+        return F.aggregate(F.sequence(first, last), before, add_term)
 
     none = n * math.log1p(-p)
     return F.aggregate(positions(F.ceil(k / _TERMS_AT_ONCE)), state(none, none), add_block)["sum"]
@@ -143,8 +145,8 @@ def certified_cutoffs(
 ) -> DataFrame:
     """Choose a `cutoff` per stratum from labelled rows (`stratum`, `severity`, boolean `good`).
 
-    Also returns the counts and the `p_value` behind it. Of equally accurate cutoffs the highest wins.
-    A stratum for which no cutoff can be proven has no row.
+    Also returns the counts and the `p_value` behind it. Of equally accurate cutoffs the highest
+    wins. A stratum for which no cutoff can be proven has no row.
     """
     if not (0 < max_false_rejection < 1 and 0.5 < confidence < 1):
         raise ValueError("The rejected share must lie in (0, 1) and the confidence in (0.5, 1)")
@@ -167,7 +169,8 @@ def certified_cutoffs(
     )
     k, n = F.col("n_good_rejected"), F.col("n_good")
     # From the mean upwards the p-value is at least one half, so it need not be summed.
-    p_value = F.when(k < n * max_false_rejection, F.exp(binomial_log_cdf(k, n, max_false_rejection)))
+    tail = F.exp(binomial_log_cdf(k, n, max_false_rejection))
+    p_value = F.when(k < n * max_false_rejection, tail)
     proven = trials.withColumn("p_value", p_value).where(F.col("p_value") <= risk)
     return first_per_group(proven, ["stratum"], [k + F.col("n_bad_kept"), F.desc("cutoff")])
 
@@ -181,20 +184,22 @@ def judge_quality(
     rules: Mapping[tuple[str, str], float] = RULES,
     with_rows: bool = False,
 ) -> DataFrame:
-    """One row per row of `docs`: `doc_id`, its `measures`, `base_failed`, `severity`, `cutoff`, `kept`.
+    """For each row of `docs`: `doc_id`, `measures`, `base_failed`, `severity`, `cutoff`, `kept`.
 
     A document is kept if it passes the base rules and its severity is at most its stratum's cutoff.
     Null and empty texts fail the base rules. The guarantee concerns the documents that pass them.
 
-    `labels` has `doc_id` and `quality`, 1 for good and 0 for bad; other values are ignored. A document
-    counts once however often it or its label is repeated, and as good if any label says so. Null is a
-    stratum like any other. Where labels are too few to prove anything, `cutoff` is null and only the
-    base rules apply. With `with_rows`, the struct `row` holds all columns of `docs`.
+    `labels` has `doc_id` and `quality`, 1 for good and 0 for bad; other values are ignored. A
+    document counts once however often it or its label is repeated, and as good if any label says
+    so. Null is a stratum like any other. Where labels are too few to prove anything, `cutoff` is
+    null and only the base rules apply. With `with_rows`, the struct `row` holds all columns of
+    `docs`.
     """
     carried = [F.struct("*").alias("row")] if with_rows else []
     measured = hold(_measured(docs, stratum, rules, *carried))
     quality = F.col("quality")
-    known = labels.where(quality.isin(0, 1)).groupBy("doc_id").agg(F.max(quality == 1).alias("good"))
+    is_good = F.max(quality == 1).alias("good")
+    known = labels.where(quality.isin(0, 1)).groupBy("doc_id").agg(is_good)
     holdout = (
         measured.where(~F.col("base_failed"))
         .join(known, "doc_id")

@@ -20,7 +20,8 @@ WITH usable AS MATERIALIZED (
     SELECT vec_id, embedding FROM embeddings
     WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), vectors AS (
-    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector FROM usable
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector
+    FROM usable
 ), scores AS (
     SELECT asked.vec_id AS query_id, stored.vec_id,
            list_inner_product(asked.vector, stored.vector)::BIGINT AS score
@@ -45,7 +46,8 @@ WITH split AS (
     SELECT line_key, max(doc_id) AS keeper FROM keyed WHERE length(line_key) >= 20
     GROUP BY line_key HAVING count(DISTINCT doc_id) >= 3
 ), judged AS (
-    SELECT *, coalesce(doc_id <> keeper, false) AS dropped FROM keyed LEFT JOIN common USING (line_key)
+    SELECT *, coalesce(doc_id <> keeper, false) AS dropped
+    FROM keyed LEFT JOIN common USING (line_key)
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT dropped), ''))

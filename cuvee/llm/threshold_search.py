@@ -1,4 +1,4 @@
-"""Exact top-k search by inner product, with the threshold algorithm of Fagin, Lotem and Naor (2001).
+"""Exact top-k search by inner product, with the threshold algorithm of Fagin et al. (2001).
 
 The vectors are dealt into blocks of bounded size, and each block sorts its rows once per dimension.
 A query walks down all these lists from the end that its sign favours and scores the rows it meets.
@@ -78,11 +78,11 @@ def top_k(
 ) -> DataFrame:
     """Each query's `k` highest inner products: `query_id`, `rank` from 1, `vec_id` and `score`.
 
-    Both tables have a `vec_id` and a `vector` of integers; other columns are ignored. Ties go to the
-    smaller `vec_id`, and with `skip_own` a query does not find the row that has its own id. Rows with
-    a null id, vector or component take no part. Short vectors count as padded with zeros. Of rows
-    that share an id, the one with the smallest vector stands for all. If there are fewer than `k`
-    rows, all are returned. Scores are exact; one that does not fit 64 bits is an error.
+    Both tables have a `vec_id` and a `vector` of integers; other columns are ignored. Ties go to
+    the smaller `vec_id`, and with `skip_own` a query does not find the row that has its own id.
+    Rows with a null id, vector or component take no part. Short vectors count as padded with zeros.
+    Of rows that share an id, the one with the smallest vector stands for all. If there are fewer
+    than `k` rows, all are returned. Scores are exact; one that does not fit 64 bits is an error.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

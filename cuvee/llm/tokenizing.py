@@ -77,7 +77,8 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     at = np.flatnonzero((_IS_SPACE | _IS_MARK)[data[3:]]) + 3
     last, second_last, third_last = data[at - 1], data[at - 2], data[at - 3]
     # All white space beyond ASCII starts with the byte C2, E1, E2 or E3.
-    maybe_blank = (last <= 32) | (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
+    maybe_blank = (last <= 32) | (second_last == 0xC2)
+    maybe_blank |= (third_last >= 0xE1) & (third_last <= 0xE3)
     return at[np.where(_IS_SPACE[data[at]], ~maybe_blank, _IS_LETTER[last])]
 
 

@@ -44,6 +44,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 _BLANK_LINE = b"\r\n\r\n"
 _PLAIN_MAGIC, _GZIP_MAGIC = b"WARC/1.", b"\x1f\x8b\x08"
+_UNSAFE = re.compile(r"[\0- \x7f]")
 _READ_BYTES = 2**14
 _BYTES_PER_TASK = 128 * 2**20
 _BYTES_PER_BATCH = 8 * 2**20
@@ -123,7 +124,7 @@ def _format(page: dict, date: str) -> bytes:
         "WARC-Type": "response" if original is None else "revisit",
         "WARC-Record-ID": record_id(page["page_id"]),
         "WARC-Date": date,
-        "WARC-Target-URI": re.sub(r"[\0- \x7f]", lambda m: quote(m[0]), page["url"] or "about:blank"),
+        "WARC-Target-URI": _UNSAFE.sub(lambda found: quote(found[0]), page["url"] or "about:blank"),
         "WARC-Payload-Digest": f"sha256:{digest}",
         "Page-ID": page["page_id"],
     }
@@ -157,7 +158,7 @@ def read_warc(
     n_bytes, longest = (n or 0 for n in files.agg(F.sum("length"), F.max("length")).first())
     n_tasks = max(math.ceil(n_bytes / _BYTES_PER_TASK), 2 * spark.sparkContext.defaultParallelism)
 
-    def in_tasks(starts: DataFrame, work: Callable[[_Range], Iterator[dict]], ddl: str) -> DataFrame:
+    def in_tasks(starts: DataFrame, work: Callable[[_Range], Iterator], ddl: str) -> DataFrame:
         schema = to_arrow_schema(StructType.fromDDL(ddl))
 
         def each_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,7 +261,7 @@ class _Range:
 
     def pointers(self) -> Iterator[dict]:
         """For each candidate whose chain goes on in a later range, the offset at which it does."""
-        hits = [self._start + hit.start() for hit in re.finditer(re.escape(self._magic), self._data)]
+        hits = [self._start + m.start() for m in re.finditer(re.escape(self._magic), self._data)]
         targets = {}
         for offset in reversed(hits):
             if offset < self._end and (found := self._unit_at(offset)):
@@ -284,7 +285,8 @@ class _Range:
         at = offset - self._start
         if at + n_bytes <= len(self._data):
             return self._data[at : at + n_bytes]
-        return self._file.read_at(min(n_bytes, self._size - offset), offset) if offset < self._size else b""
+        n_bytes = min(n_bytes, self._size - offset)
+        return self._file.read_at(n_bytes, offset) if n_bytes > 0 else b""
 
     def _unit_at(self, offset: int) -> tuple[list[_Record], int] | None:
         """The plain record, or the records of the gzip member, at `offset`, and where they end."""

@@ -15,7 +15,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "\n\n",
     "one",
-    "Ünï cödé text   with 漢字 and 🙂, isn't it?  \n\n  <|endoftext|> 12.5%",
+    "Ünï cödé\u00a0text \u2003 with 漢字 and 🙂, isn't it?  \n\n  <|endoftext|> 12.5%",
     "x" * 3000,
 ]
 

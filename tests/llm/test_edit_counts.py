@@ -16,7 +16,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import frame, tuples
 
 LOG = "doc_id bigint, edit_no int, start bigint, length bigint, replacement string"
-REPLACEMENTS = ["", " ", "  \n", "'", "s", " ", "🙂", "<|endoftext|>", "7", prose(9, 200)]
+REPLACEMENTS = ["", " ", "  \n", "'", "s", "\u00a0", "🙂", "<|endoftext|>", "7", prose(9, 200)]
 
 
 def test_counts_follow_random_edits_over_stored_revisions(spark, encode):
@@ -29,7 +29,8 @@ def test_counts_follow_random_edits_over_stored_revisions(spark, encode):
         for doc_id in range(len(texts)):
             for edit_no in range(draw.randint(0, 8)):
                 text, new = texts[doc_id], draw.choice(REPLACEMENTS)
-                start, length = draw.randint(0, len(text)), draw.choice([0, 0, 1, 1, 2, 9, 150, 9999])
+                start = draw.randint(0, len(text))
+                length = draw.choice([0, 0, 1, 1, 2, 9, 150, 9999])
                 texts[doc_id] = text[:start] + new + text[start + length :]
                 log.append((doc_id, edit_no, start, length, new))
         unknown = [(-1, 0, 0, 0, "x"), (None, 0, 0, 0, "x")]

@@ -17,7 +17,10 @@ def padded_size(histogram, edges):
     return sum(n * min(e for e in edges if e >= length) for length, n in histogram.items())
 
 
-@given(st.dictionaries(st.integers(1, 99), st.integers(1, 50), min_size=1, max_size=11), st.integers(1, 5))
+@given(
+    st.dictionaries(st.integers(1, 99), st.integers(1, 50), min_size=1, max_size=11),
+    st.integers(1, 5),
+)
 def test_no_other_edges_pad_less(histogram, n_buckets):
     *shorter, longest = sorted(histogram)
     choices = combinations(shorter, min(n_buckets - 1, len(shorter)))
@@ -40,7 +43,8 @@ def test_every_token_gets_one_place_in_a_full_batch(spark):
         (doc_id, start, min(64, n - start)) for doc_id, n in rows for start in range(0, n or 0, 64)
     )
     histogram = Counter(row.n_tokens for row in placed)
-    assert sum(row.padded_length for row in placed) == padded_size(histogram, optimal_edges(histogram, 4))
+    least = padded_size(histogram, optimal_edges(histogram, 4))
+    assert sum(row.padded_length for row in placed) == least
     slots = defaultdict(list)
     for row in placed:
         slots[row.batch_id, row.padded_length].append(row.slot)

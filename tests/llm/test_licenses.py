@@ -8,7 +8,8 @@ from tests.support import tuples
 
 def test_every_template_is_found_as_itself_and_as_nothing_else(spark):
     templates = standard_templates()
-    texts = [f"{prose(n, n)}\n{text.upper()} {prose(n, n % 3)}" for n, (_, text) in enumerate(templates)]
+    notices = enumerate(text.upper() for _, text in templates)
+    texts = [f"{prose(n, n)}\n{notice} {prose(n, n % 3)}" for n, notice in notices]
     found = scan_licenses(documents(spark, enumerate(texts)))
     assert tuples(found.select("doc_id", "license", "containment", "first_word")) == [
         (n, name, 1.0, n) for n, (name, _) in enumerate(templates)

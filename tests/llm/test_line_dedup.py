@@ -22,13 +22,14 @@ def brute_force(rows):
             holders[found].append(doc_id)
     keepers = {k: max(ids) for k, ids in holders.items() if len(k) >= 20 and len(ids) >= 3}
     for doc_id, text in rows:
-        kept = (line for line in (text or "").split("\n") if keepers.get(key(line), doc_id) == doc_id)
+        lines = (text or "").split("\n")
+        kept = (line for line in lines if keepers.get(key(line), doc_id) == doc_id)
         yield doc_id, text and "\n".join(kept)
 
 
 def test_texts_agree_with_brute_force_when_one_line_is_everywhere(spark):
     draw = random.Random(0)
-    variants = [FOOTER, FOOTER.upper(), f"\t{FOOTER} \r", f"{FOOTER} ", "É" * 20, "é" * 20]
+    variants = [FOOTER, FOOTER.upper(), f"\t{FOOTER} \r", f"{FOOTER}\u00a0", "É" * 20, "é" * 20]
     pool = [*variants * 200, *["", "🙂" * 19, "🙂" * 20] * 50, *(prose(n, 6) for n in range(2000))]
     texts = ["\n".join(draw.choices(pool, k=draw.randint(1, 12))) for _ in range(1500)]
     very_long = "\n".join(f"{FOOTER}\nline number {n} of a long text" for n in range(40_000))
@@ -48,7 +49,7 @@ def test_bitmaps_are_runs_and_only_for_documents_that_change(spark):
 
 
 def test_repeated_rows_null_ids_and_other_columns(spark):
-    rows = [(None, f"{FOOTER}\na"), (1, f"b\n{FOOTER}"), (1, f"{FOOTER}\nc"), (2, FOOTER), (2, FOOTER)]
+    rows = [(None, f"{FOOTER}\na"), (1, f"b\n{FOOTER}"), (1, f"{FOOTER}\nc"), *[(2, FOOTER)] * 2]
     docs = documents(spark, rows).withColumn("n_chars", F.lit(-1))
     docs = with_clashes(docs, "document", "flips", "row", "lines", "kept", "position")
     result = dedup_lines(docs)

@@ -73,7 +73,8 @@ def test_prefixes_are_shortened_only_while_recall_falls_short(spark):
 
 def test_prefixes_collide_as_often_as_the_theory_says():
     forest = Forest()
-    labels = np.array([[forest.signature(prose(n, k).encode())[2] for k in (44, 54)] for n in range(800)])
+    pairs = [[prose(n, n_words).encode() for n_words in (44, 54)] for n in range(800)]
+    labels = np.array([[forest.signature(text)[2] for text in pair] for pair in pairs])
     for level, depth in enumerate(forest.depths):
         prefixes = labels >> DIGIT_BITS * level
         assert (prefixes[:, 0] == prefixes[:, 1]).mean() == pytest.approx(0.8**depth, abs=0.015)
@@ -81,7 +82,8 @@ def test_prefixes_collide_as_often_as_the_theory_says():
 
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     text = prose(0, 100)
-    rows = [(3, text), (3, text), (5, text + " more"), (7, prose(1, 50)), (None, text), (8, None), (9, "")]
+    rows = [(3, text), (3, text), (5, text + " more"), (7, prose(1, 50))]
+    rows += [(None, text), (8, None), (9, "")]
     docs = with_clashes(documents(spark, rows), "class_id", "text_id", "row", "hash", "labels")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

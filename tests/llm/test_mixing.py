@@ -25,7 +25,7 @@ def reshared(sizes, weights, volume, max_copies):
 
 @pytest.mark.parametrize("volume", [0.1, 1.5, 3])
 def test_targets_reshare_what_the_limit_cuts_off(spark, volume):
-    names = ["", "B", "a", "src10", "src2", "￿", "🙂", None]
+    names = ["", "B", "a", "src10", "src2", "\uffff", "🙂", None]
     sizes = dict(zip(names, [500, 0, 9000, 40, 700, 700, 3000, 2500]))
     weights = dict(zip(names, [5, 2, 1] * 3))
     sources = frame(spark, "source string, source_size bigint", reversed(sizes.items()))

@@ -35,7 +35,8 @@ def texts(small_dir):
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_sql(spark, small_dir, query):
-    assert_same_table(query(spark, small_dir).toArrow(), duckdb_result(STATEMENTS[query], small_dir))
+    expected = duckdb_result(STATEMENTS[query], small_dir)
+    assert_same_table(query(spark, small_dir).toArrow(), expected)
 
 
 def test_stored_ids_are_the_tokenizers(spark, small_dir, texts, encode):
@@ -55,7 +56,8 @@ def test_batches_hold_all_tokens_with_little_padding(spark, small_dir, texts, en
 def test_the_standard_mix_misses_no_target_by_more_than_half_a_document(spark, small_dir):
     sources = queries.source_mix(spark, small_dir).groupBy("source", "source_size", "target")
     found = sources.agg(F.sum("taken").alias("taken"), F.max("size").alias("largest")).collect()
-    assert sum(row.target for row in found) == pytest.approx(1.5 * sum(r.source_size for r in found))
+    n_words = sum(row.source_size for row in found)
+    assert sum(row.target for row in found) == pytest.approx(1.5 * n_words)
     assert all(abs(row.taken - row.target) <= row.largest / 2 for row in found)
 
 
@@ -89,7 +91,8 @@ def stage_results(spark, docs, data_dir):
 
 
 def test_each_stage_acts_on_what_the_one_before_it_left(spark, tiny_dir, encode):
-    *stages, packed = stage_results(spark, queries.read_table(spark, tiny_dir, "documents"), tiny_dir)
+    documents = queries.read_table(spark, tiny_dir, "documents")
+    *stages, packed = stage_results(spark, documents, tiny_dir)
     good, trimmed, distinct, mixed = (tuples(docs.select("doc_id", "text")) for docs in stages)
     verdicts = queries.quality_verdicts(spark, tiny_dir).collect()
     assert set(dict(good)) == {row.doc_id for row in verdicts if row.kept}
@@ -104,7 +107,7 @@ def test_each_stage_acts_on_what_the_one_before_it_left(spark, tiny_dir, encode)
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, tiny_dir):
     rows = [(n, text, None, None, None) for n, text in enumerate(ODD_TEXTS)]
     rows += [(20, prose(0, 50_000, 9), "en", "a", 1)] * 3 + [(None, prose(1, 50), "en", "b", None)]
-    docs = with_clashes(frame(spark, DOCUMENTS, rows), "kept", "row", "size", "n_tokens", "class_id")
+    docs = with_clashes(frame(spark, DOCUMENTS, rows), "kept", "row", "size", "n_tokens", "hash")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, tiny_dir).collect()
     assert stage_results(spark, docs.limit(0), tiny_dir)[-1].count() == 0

@@ -18,7 +18,7 @@ from cuvee.llm.tokenizing import Encoder, default_tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 TRICKY_PARTS = [
-    *"aZé漢9٣ \n\t\r.,!?'|#\x1c\x85  ᠎  　́×ªя🙂",
+    *"aZé漢9٣ \n\t\r.,!?'|#\x1c\x85\u00a0\u1680\u180e\u2003\u2028\u3000\u0301×ªя🙂",
     *("'s", "'ll", "  ", " word", "<|endoftext|>"),
 ]
 
@@ -29,7 +29,8 @@ def encoder():
 
 
 def encoded(encoder, texts):
-    return [ids for part in encoder.encode(pa.array(texts, pa.string())) for ids in part.to_pylist()]
+    parts = encoder.encode(pa.array(texts, pa.string()))
+    return [ids for part in parts for ids in part.to_pylist()]
 
 
 @given(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(0, 50), max_size=700).map(sorted))
@@ -78,7 +79,7 @@ def test_documents_come_back_in_id_order(spark, tmp_path, encode):
     rows += [(2**62, "a"), (2**62, "a"), (2**62, "b " + prose(0, 800_000)), (None, "no id")]
     path = str(tmp_path / "with space")
     docs = with_clashes(documents(spark, rows[::-1]), "ids", "start", "n_tokens", "file")
-    write_tokens(docs, path, ids_per_file=1000)
+    write_tokens(docs, path, ids_per_file=2)
 
     ids = [encode(text) + [0] for _, text in rows]
     stored = read_tokens(spark, path).toArrow().sort_by("start").to_pydict()

@@ -52,7 +52,7 @@ def test_urls_cannot_break_the_header(spark, tmp_path):
 
 @pytest.mark.parametrize("range_bytes", [37, 400])
 def test_archives_inside_payloads_are_not_records(spark, tmp_path, range_bytes):
-    # Made-up archives. One imitation shares its last bytes with its host and so joins the true chain.
+    # Made-up archives. One imitation ends with its host's last bytes and so joins the true chain.
     hidden = [record(b"a") * 20, record(b"b")[:-4], gzip.compress(record(b"c")) * 20, b""]
     records = [record(content, number) for number, content in enumerate(hidden)]
     (tmp_path / "plain.warc").write_bytes(b"".join(records))
