@@ -1,23 +1,33 @@
 """Exact top-k search by inner product, with the threshold algorithm of Fagin et al. (2001).
 
 The vectors are dealt into blocks of bounded size, and each block sorts its rows once per dimension.
-A query walks down all these lists from the end that its sign favours and scores the rows it meets.
-No row that it has not met can score more than the values at the present depth do together, so it
-stops as soon as its k-th score is above that bound. The blocks' winners are then merged.
+The queries walk these lists together, from both ends inwards, and score the rows that they meet. No
+row further in can score more than the values at the heads of the lists do together, so a query
+leaves the walk as soon as that bound cannot beat its k-th result.
+
+The blocks are searched in waves of growing size, and a query takes its k-th result so far into the
+next wave. There it stops sooner, and reports only the few rows that improve on what it has.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cuvee.functions.columns import is_finite
+from cuvee.llm.storage import hold
 from cuvee.operators.ordered import top_per_group
 
-_FIRST_DEPTH = 8
+# A step of the walk scores a growing number of rows, for a bounded number of queries at once.
+_FIRST_STEP, _LONGEST_STEP = 16, 512
+_QUERIES_AT_ONCE = 1024
+
+# After each wave, this many times as many blocks have been searched as before it.
+_WAVE_GROWTH = 8
+
 _HIT_COLUMNS = ("query_id", "vec_id", "score")
 
 
@@ -26,47 +36,70 @@ def quantize(vector: str | Column, scale: int = 1024) -> Column:
     return F.transform(vector, lambda x: F.when(is_finite(x), F.floor(x.cast("double") * scale)))
 
 
+class Leaders:
+    """The `k` best rows so far for each of some queries, the best first.
+
+    A row enters only if it beats the query's floor: by a higher score, or by the same score and a
+    smaller id. Places that no row has taken yet hold that floor.
+    """
+
+    def __init__(self, k: int, floor_scores: np.ndarray, floor_ids: np.ndarray):
+        self._floor = floor_scores[:, None], floor_ids[:, None]
+        self.scores, self.ids = (np.repeat(part, k, axis=1) for part in self._floor)
+
+    def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Let each row compete in the ranking of its query, which is given by its place."""
+        k = self.ids.shape[1]
+        enters = _beats(scores, ids, self.scores[queries, -1], self.ids[queries, -1])
+        changed = np.unique(queries[enters])
+        queries = np.concatenate([changed.repeat(k), queries[enters]])
+        ids = np.concatenate([self.ids[changed].ravel(), ids[enters]])
+        scores = np.concatenate([self.scores[changed].ravel(), scores[enters]])
+        order = np.lexsort((ids, -scores, queries))
+        best = order[queries[order].searchsorted(changed)[:, None] + np.arange(k)]
+        self.ids[changed], self.scores[changed] = ids[best], scores[best]
+
+    def hits(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query's place, the id and the score of every row that has taken a place."""
+        taken = _beats(self.scores, self.ids, *self._floor)
+        return taken.nonzero()[0], self.ids[taken], self.scores[taken].astype(np.int64)
+
+
+def _beats(scores, ids, other_scores, other_ids) -> np.ndarray:
+    return (scores > other_scores) | ((scores == other_scores) & (ids < other_ids))
+
+
 class SortedLists:
-    """The rows of one block, ordered by each dimension in turn."""
+    """The rows of one block, in the order in which a walk along its sorted lists meets them."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self._ids, self._vectors = ids, vectors
-        ascending = vectors.T.argsort(axis=1).astype(np.int32)
-        self._orders = np.concatenate([ascending, ascending[:, ::-1]])
-
-    def search(self, query: np.ndarray, k: int, barred_id: int | None = None):
-        """The ids and scores of the best `k` rows, and the number of rows that were scored."""
-        n_rows, n_dimensions = self._vectors.shape
-        dimensions = np.flatnonzero(query)
-        lists = dimensions + n_dimensions * (query[dimensions] > 0)
-        unseen = self._ids != barred_id
-        best_ids, best_scores = self._ids[:0], query[:0]
-        depth, n_scored = 0, 0
-        while unseen.any():
-            start, depth = depth, min(max(2 * depth, _FIRST_DEPTH), n_rows)
-            # A query of zeros has no list to follow, and all rows tie.
-            met = np.full(n_rows, len(lists) == 0)
-            met[self._orders[lists, start:depth]] = True
-            rows = np.flatnonzero(met & unseen)
-            unseen[rows], n_scored = False, n_scored + len(rows)
-            best_ids, best_scores = _best(
-                np.concatenate([best_ids, self._ids[rows]]),
-                np.concatenate([best_scores, self._vectors[rows] @ query]),
-                k,
-            )
-            bound = self._vectors[self._orders[lists, depth - 1], dimensions] @ query[dimensions]
+        places = vectors.argsort(axis=0).argsort(axis=0)
+        depths = np.minimum(places, len(ids) - 1 - places)
+        order = depths.min(axis=1, initial=len(ids)).argsort()
+        self._ids, self._vectors = ids[order], vectors[order]
+        # Row i holds the values at both heads of every list once the first i rows are struck out.
+        self._highs = np.maximum.accumulate(self._vectors[::-1])[::-1]
+        self._lows = np.minimum.accumulate(self._vectors[::-1])[::-1]
+
+    def search(
+        self, queries: np.ndarray, leaders: Leaders, barred_ids: np.ndarray | None = None
+    ) -> int:
+        """Offer `leaders` all rows that could enter; returns how many scores that took."""
+        rising, falling = np.maximum(queries, 0), np.minimum(queries, 0)
+        walking, start, n_scored = np.arange(len(queries)), 0, 0
+        while len(walking) and start < len(self._ids):
+            bounds = rising @ self._highs[start] + falling @ self._lows[start]
             # A row that only equals the k-th score could still win by its smaller id.
-            if len(best_ids) == k and best_scores[-1] > bound:
-                break
-        return best_ids, best_scores, n_scored
-
-
-def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(ids) > k:
-        contending = scores >= np.partition(scores, -k)[-k]
-        ids, scores = ids[contending], scores[contending]
-    order = np.lexsort((ids, -scores))[:k]
-    return ids[order], scores[order]
+            walking = np.flatnonzero(bounds >= leaders.scores[:, -1])
+            met = slice(start, start + min(max(start, _FIRST_STEP), _LONGEST_STEP))
+            scores = queries[walking] @ self._vectors[met].T
+            found = np.flatnonzero(scores >= leaders.scores[walking, -1:])
+            askers, rows = np.divmod(found, scores.shape[1])
+            askers, ids = walking[askers], self._ids[met][rows]
+            allowed = slice(None) if barred_ids is None else ids != barred_ids[askers]
+            leaders.offer(askers[allowed], ids[allowed], scores.take(found[allowed]))
+            start, n_scored = met.stop, n_scored + scores.size
+        return n_scored
 
 
 def top_k(
@@ -86,29 +119,32 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-
-    def search_block(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        hits = [np.zeros((0, 3), np.int64)]
-        if asked.num_rows and stored.num_rows:
-            (query_ids, query_vectors), block = _matrices([asked, stored])
-            lists = SortedLists(*block)
-            for query_id, query in zip(query_ids, query_vectors):
-                ids, scores, _ = lists.search(query, k, query_id if skip_own else None)
-                hits.append(np.column_stack([np.full_like(ids, query_id), ids, np.int64(scores)]))
-        return pa.table(dict(zip(_HIT_COLUMNS, np.concatenate(hits).T)))
-
     queries, vectors = _usable(queries), _usable(vectors)
-    n_query_blocks = max(math.ceil(queries.count() / block_rows), 1)
-    n_row_blocks = max(
-        math.ceil(vectors.count() / block_rows),
-        math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / n_query_blocks),
-    )
-    asked = _dealt(queries, "query_block", n_query_blocks, "row_block", n_row_blocks)
-    stored = _dealt(vectors, "row_block", n_row_blocks, "query_block", n_query_blocks)
-    hits = asked.cogroup(stored).applyInArrow(
-        search_block, ", ".join(f"{name} bigint" for name in _HIT_COLUMNS)
-    )
-    best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k, into="rank")
+    query_blocks = range(max(math.ceil(queries.count() / block_rows), 1))
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    wave = range(math.ceil(cores / len(query_blocks)))
+    n_row_blocks = max(math.ceil(vectors.count() / block_rows), len(wave))
+    asked = _in_blocks(queries, "query_block", len(query_blocks))
+    stored = _in_blocks(vectors, "row_block", n_row_blocks)
+
+    def hits(with_floors: DataFrame, row_blocks: range) -> DataFrame:
+        rows = stored.where(F.col("row_block").between(row_blocks[0], row_blocks[-1]))
+        tiles = _meeting(with_floors, "row_block", row_blocks).cogroup(
+            _meeting(rows, "query_block", query_blocks)
+        )
+        ddl = ", ".join(f"{name} bigint" for name in _HIT_COLUMNS)
+        return tiles.applyInArrow(lambda left, right: _search_tile(left, right, k, skip_own), ddl)
+
+    def ranked(found: DataFrame) -> DataFrame:
+        return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, into="rank")
+
+    unknown = F.lit(None).cast("long")
+    best = ranked(hits(asked.withColumns({"floor_id": unknown, "floor_score": unknown}), wave))
+    while wave := range(wave.stop, min(wave.stop * _WAVE_GROWTH, n_row_blocks)):
+        best = hold(best)
+        kth = best.where(F.col("rank") == k).select(*_HIT_COLUMNS)
+        with_floors = asked.join(kth.toDF("id", "floor_id", "floor_score"), "id", "left")
+        best = ranked(hits(with_floors, wave).union(best.select(*_HIT_COLUMNS)))
     return best.select("query_id", "rank", "vec_id", "score")
 
 
@@ -117,29 +153,49 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
-def _dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-    """Group the rows so that each of their blocks meets every block of the other table."""
-    own_block = F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int").alias(own)
-    other_blocks = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other)
-    # New names keep the two sides apart when both come from one table.
-    renamed = F.col("vec_id").alias("id"), F.col("vector").alias("components")
-    return rows.select(*renamed, own_block, other_blocks).groupBy("query_block", "row_block")
+def _in_blocks(rows: DataFrame, name: str, n_blocks: int) -> DataFrame:
+    """One row per `id` with its block. Repeats collapse first, so no id can swell its block."""
+    distinct = rows.groupBy(F.col("vec_id").alias("id")).agg(F.min("vector").alias("components"))
+    return distinct.withColumn(name, F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int"))
+
+
+def _meeting(rows: DataFrame, name: str, blocks: range) -> GroupedData:
+    """Group the rows so that each of their blocks meets these `blocks` of the other table."""
+    each_block = F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1])))
+    return rows.withColumn(name, each_block).groupBy("query_block", "row_block")
+
+
+def _search_tile(asked: pa.Table, stored: pa.Table, k: int, skip_own: bool) -> pa.Table:
+    """The rows of one block that beat the floors of one block of queries, at most `k` for each."""
+    hits = [np.zeros((3, 0), np.int64)]
+    if asked.num_rows and stored.num_rows:
+        queries, vectors = _matrices([asked, stored])
+        lists = SortedLists(stored["id"].to_numpy(), vectors)
+        query_ids, floor_ids = asked["id"].to_numpy(), asked["floor_id"].fill_null(0).to_numpy()
+        floor_scores = asked["floor_score"].fill_null(0).to_numpy().astype(queries.dtype)
+        floor_scores[asked["floor_score"].is_null().to_numpy()] = -np.inf
+        for own in _portions(len(queries)):
+            leaders = Leaders(min(k, len(vectors)), floor_scores[own], floor_ids[own])
+            lists.search(queries[own], leaders, query_ids[own] if skip_own else None)
+            places, ids, scores = leaders.hits()
+            hits.append(np.stack([query_ids[own][places], ids, scores]))
+    return pa.table(dict(zip(_HIT_COLUMNS, np.concatenate(hits, axis=1))))
+
+
+def _portions(n_queries: int) -> Iterator[slice]:
+    return (slice(at, at + _QUERIES_AT_ONCE) for at in range(0, n_queries, _QUERIES_AT_ONCE))
 
 
-def _matrices(tables: Iterable[pa.Table]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The distinct ids and the padded vectors of each table, in a type that keeps scores exact."""
+def _matrices(tables: Sequence[pa.Table]) -> list[np.ndarray]:
+    """The padded vectors of each table, in the fastest type that keeps their scores exact."""
     columns = [table["components"].combine_chunks() for table in tables]
     width = max(int(column.value_lengths().to_numpy().max()) for column in columns)
-    parts, bound = [], width
-    for table, column in zip(tables, columns):
-        ids, values = table["id"].to_numpy(), column.flatten().to_numpy()
-        matrix = np.zeros((len(ids), width), np.int64)
+    matrices, bound = [], width
+    for column in columns:
+        values = column.flatten().to_numpy()
+        matrix = np.zeros((len(column), width), np.int64)
         matrix[np.arange(width) < column.value_lengths().to_numpy()[:, None]] = values
-        if len(np.unique(ids)) < len(ids):
-            order = np.lexsort((ids, *matrix.T[::-1]))
-            ids, first = np.unique(ids[order], return_index=True)
-            matrix = matrix[order[first]]
-        parts.append((ids, matrix))
+        matrices.append(matrix)
         bound *= max(int(values.max(initial=1)), -int(values.min(initial=0)))
     exact = np.float32 if bound < 2**24 else np.float64 if bound < 2**53 else object
-    return [(ids, matrix.astype(exact)) for ids, matrix in parts]
+    return [matrix.astype(exact) for matrix in matrices]

@@ -3,7 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cuvee.llm.threshold_search import SortedLists, quantize, top_k
+from cuvee.llm.threshold_search import Leaders, SortedLists, quantize, top_k
 from tests.llm.corpus import with_clashes
 from tests.support import INF, NAN, frame, tuples
 
@@ -21,21 +21,44 @@ def brute_force(queries, vectors, k):
             yield query_id, rank, vec_id, -loss
 
 
+def no_leaders(k, n_queries):
+    return Leaders(k, np.full(n_queries, -INF), np.zeros(n_queries, np.int64))
+
+
 @settings(deadline=None)
-@given(st.integers(0, 999), st.integers(1, 300), st.integers(1, 5), st.integers(1, 12))
+@given(st.integers(0, 999), st.integers(1, 300), st.integers(0, 5), st.integers(1, 12))
 def test_a_block_agrees_with_brute_force_under_many_ties(seed, n_rows, width, k):
     random = np.random.default_rng(seed)
     ids, vectors = random.permutation(n_rows), random.integers(-2, 3, (n_rows, width))
-    found, scores, _ = SortedLists(ids, vectors).search(vectors[0], k, ids[0])
-    expected = brute_force([(ids[0], vectors[0])], list(zip(ids, vectors)), k)
-    assert list(zip(found, scores)) == [hit[2:] for hit in expected]
+    leaders = no_leaders(k, len(ids[:5]))
+    SortedLists(ids, vectors).search(vectors[:5], leaders, ids[:5])
+    places, found, scores = leaders.hits()
+    rows = list(zip(ids, vectors))
+    expected = [(query_id, *hit) for query_id, _, *hit in brute_force(rows[:5], rows, k)]
+    assert list(zip(ids[places], found, scores)) == expected
 
 
-def test_the_bound_stops_the_search_early():
+def test_the_bound_stops_the_search_early_and_a_floor_sooner_still():
     vectors = np.random.default_rng(0).normal(0, 1000, (20_000, 3)).astype(np.int64)
-    ids, _, n_scored = SortedLists(np.arange(20_000), vectors).search(np.array([5, -3, 1]), 10)
-    assert ids.tolist() == np.argsort(-vectors @ [5, -3, 1], kind="stable")[:10].tolist()
-    assert n_scored < 2000
+    lists, query = SortedLists(np.arange(20_000), vectors), np.array([[5, -3, 1]])
+    leaders = no_leaders(10, 1)
+    n_scored = lists.search(query, leaders)
+    best = np.argsort(-vectors @ query[0], kind="stable")[:10].tolist()
+    assert leaders.hits()[1].tolist() == best
+    assert n_scored < 3000
+
+    above_second = Leaders(10, leaders.scores[:, 1], leaders.ids[:, 1])
+    assert lists.search(query, above_second) < n_scored
+    assert above_second.hits()[1].tolist() == best[:1]
+    assert lists.search(query, Leaders(10, np.array([1e9]), np.array([0]))) == 0
+
+
+def test_waves_keep_ties_exact_when_one_vector_and_one_id_are_everywhere(spark):
+    values = np.random.default_rng(2).integers(-9, 9, (600, 3)).tolist()
+    rows = [(n, vector if n % 3 else [8, 8, -8]) for n, vector in enumerate(values)]
+    vectors = frame(spark, VECTORS, rows + [rows[7]] * 300)
+    found = top_k(frame(spark, VECTORS, rows[:8]), vectors, 6, block_rows=8)
+    assert tuples(found) == list(brute_force(rows[:8], rows, 6))
 
 
 @pytest.mark.parametrize("largest", [3, 10**5, 10**9])
