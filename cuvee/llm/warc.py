@@ -261,9 +261,8 @@ class _Range:
 
     def pointers(self) -> Iterator[dict]:
         """For each candidate whose chain goes on in a later range, the offset at which it does."""
-        hits = [self._start + m.start() for m in re.finditer(re.escape(self._magic), self._data)]
         targets = {}
-        for offset in reversed(hits):
+        for offset in reversed(self._hits()):
             if offset < self._end and (found := self._unit_at(offset)):
                 successor = found[1]
                 target = successor if successor >= self._end else targets.get(successor)
@@ -281,6 +280,17 @@ class _Range:
         if strict and offset < self._end:
             raise ValueError(f"The records of {self._uri} break off at offset {offset}")
 
+    def _hits(self) -> list[int]:
+        """The offsets at which the magic may open a record.
+
+        A plain record follows the blank line that closes the one before it. A header is read up to
+        the next such line, so a payload full of magic is still read only once.
+        """
+        hits = (found.start() for found in re.finditer(re.escape(self._magic), self._data))
+        before = _BLANK_LINE if self._magic == _PLAIN_MAGIC else b""
+        fitting = (at for at in hits if at < len(before) or self._data.endswith(before, 0, at))
+        return [self._start + at for at in fitting]
+
     def _read(self, offset: int, n_bytes: int) -> bytes:
         at = offset - self._start
         if at + n_bytes <= len(self._data):

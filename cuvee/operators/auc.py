@@ -7,8 +7,9 @@ Consecutive parts fold into one, so scores fold within ranges and ranges within
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,8 +67,38 @@ def with_auc(folded: DataFrame) -> DataFrame:
 
 def auc_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group of `score_counts`: `n_pos`, `n_neg`, the exact `points` and `auc`."""
-    ranged = _as_parts(in_ranges(counts, keys, ["prediction"]))
-    return with_auc(fold_parts(fold_parts(ranged, [*keys, RANGE], "prediction"), keys, RANGE))
+    return with_auc(fold_parts(_fold_ranges(counts, keys), keys, RANGE))
+
+
+def _fold_ranges(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One part per group and range of scores, folded in the task that sorts the range.
+
+    A window would shuffle the ranges once more. Instead the negatives are counted straight through
+    a range, and each group takes off those that came before its own first score.
+    """
+
+    @F.arrow_udf("bigint")
+    def sum_before(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        so_far = 0
+        for batch in batches:
+            values = batch.to_numpy()
+            yield pa.array(so_far + values.cumsum() - values)
+            so_far += values.sum()
+
+    summed = [name for name in counts.columns if name not in (*keys, "prediction")]
+    return (
+        in_ranges(counts, keys, ["prediction"])
+        .sortWithinPartitions(*keys, "prediction")
+        .withColumn("neg_before", sum_before.asNondeterministic()("n_neg"))
+        .groupBy(*keys, RANGE)
+        .agg(
+            *(F.sum(name).alias(name) for name in summed),
+            F.sum(_pairs("n_pos", "2 * neg_before + n_neg")).alias("points"),
+            F.min("neg_before").alias("neg_before"),
+        )
+        .withColumn("points", F.col("points") - _pairs("n_pos", "2 * neg_before"))
+        .drop("neg_before")
+    )
 
 
 def roc_auc(

@@ -63,6 +63,14 @@ def test_archives_inside_payloads_are_not_records(spark, tmp_path, range_bytes):
     assert tuples(found) == sorted(3 * list(enumerate(hidden)))
 
 
+def test_a_long_payload_full_of_magic_is_not_read_once_for_every_hit(spark, tmp_path):
+    # A made-up payload. Reading on from each of its hits would go through a terabyte.
+    contents = [b"first", b"Field: WARC/1.1\r\n" * 400_000, b"last"]
+    (tmp_path / "magic.warc").write_bytes(b"".join(map(record, contents, range(3))))
+    found = read_warc(spark, str(tmp_path)).selectExpr("page_id", "length(payload)")
+    assert tuples(found) == list(enumerate(map(len, contents)))
+
+
 def test_a_broken_chain_fails_the_read_unless_it_is_lenient(spark, tmp_path):
     # A made-up archive whose second record has lost its end.
     (tmp_path / "cut.warc").write_bytes(record(b"whole", 1) + record(record(b"x") * 9, 2)[:-30])

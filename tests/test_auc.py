@@ -9,6 +9,7 @@ from cuvee.operators.bootstrap import bootstrap_auc, resampled_counts
 from cuvee.operators.comparison import paired_auc_difference, promotion_verdicts
 from cuvee.operators.prepare import union_sources
 from cuvee.queries import evaluation
+from cuvee.session import defaults
 from tests.support import NAN, frame, pairwise_auc, tuples
 
 SCORED = "model string, label int, prediction double"
@@ -62,6 +63,18 @@ def test_area_equals_counting_pairs(spark, rows):
     assert areas(auc.roc_auc(frame(spark, SCORED, rows), ["model"])) == expected
 
 
+def test_ranges_fold_where_they_are_sorted_across_groups_and_batches(spark):
+    random = np.random.default_rng(5)
+    groups = {
+        name: (random.integers(0, 2, n).tolist(), random.random(n).round(3).tolist())
+        for name, n in {None: 40, "a": 900, "b": 25, "c": 60}.items()
+    }
+    result = auc.roc_auc(scored_frame(spark, groups), ["model"])
+    assert result._jdf.queryExecution().executedPlan().toString().count("Exchange") == 3
+    with defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert areas(result) == {name: pairwise_auc(*own) for name, own in groups.items()}
+
+
 def test_trillions_of_rows_do_not_overflow(spark):
     n = 10**12
     counts = frame(
