@@ -9,12 +9,15 @@ Consecutive parts fold into one, so scores fold within ranges and ranges within
 import math
 from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from cuvee.functions.columns import column, quoted
-from cuvee.operators.ordered import RANGE, in_ranges, running_sum, with_running
+from cuvee.operators.ordered import running_sum, with_running
 
 
 def is_usable() -> Column:
@@ -67,38 +70,60 @@ def with_auc(folded: DataFrame) -> DataFrame:
 
 def auc_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group of `score_counts`: `n_pos`, `n_neg`, the exact `points` and `auc`."""
-    return with_auc(fold_parts(_fold_ranges(counts, keys), keys, RANGE))
+    return with_auc(fold_parts(_fold_ranges(counts, keys), keys, "prediction"))
 
 
 def _fold_ranges(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One part per group and range of scores, folded in the task that sorts the range.
+    """One part per group and range of scores, with the lowest `prediction` in it.
 
-    A window would shuffle the ranges once more. Instead the negatives are counted straight through
-    a range, and each group takes off those that came before its own first score.
+    A window would shuffle the ranges once more, so each is folded in the task that sorts it.
     """
 
-    @F.arrow_udf("bigint")
-    def sum_before(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        so_far = 0
-        for batch in batches:
-            values = batch.to_numpy()
-            yield pa.array(so_far + values.cumsum() - values)
-            so_far += values.sum()
-
-    summed = [name for name in counts.columns if name not in (*keys, "prediction")]
-    return (
-        in_ranges(counts, keys, ["prediction"])
-        .sortWithinPartitions(*keys, "prediction")
-        .withColumn("neg_before", sum_before.asNondeterministic()("n_neg"))
-        .groupBy(*keys, RANGE)
-        .agg(
-            *(F.sum(name).alias(name) for name in summed),
-            F.sum(_pairs("n_pos", "2 * neg_before + n_neg")).alias("points"),
-            F.min("neg_before").alias("neg_before"),
-        )
-        .withColumn("points", F.col("points") - _pairs("n_pos", "2 * neg_before"))
-        .drop("neg_before")
-    )
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = None
+        for batch in filter(len, batches):
+            parts = _fold_runs(batch, keys, unfinished)
+            unfinished = parts[-1:]
+            yield parts[:-1]
+        if unfinished is not None:
+            yield unfinished
+
+    order = [*keys, "prediction"]
+    schema = StructType([*counts.schema, StructField("points", DecimalType(38, 0))])
+    return counts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(fold, schema)
+
+
+def _fold_runs(
+    counts: pa.RecordBatch, keys: Sequence[str], earlier: pa.RecordBatch | None
+) -> pa.RecordBatch:
+    """Fold sorted `counts`, and the one part that comes just before them, into a part per group."""
+    if earlier is not None:
+        counts = pa.concat_batches([earlier.drop_columns("points"), counts])
+    edges = np.unique(np.concatenate([[0, len(counts)], *(_run_ends(counts[key]) for key in keys)]))
+    starts = edges[:-1]
+
+    n_pos, n_neg = counts["n_pos"].to_numpy(), counts["n_neg"].to_numpy()
+    neg_before = n_neg.cumsum() - n_neg
+    neg_before -= neg_before[starts].repeat(np.diff(edges))
+    points = n_pos.astype(object) * (2 * neg_before + n_neg)
+    if earlier is not None:
+        points[0] = int(earlier["points"][0].as_py())
+
+    def folded(name: str) -> pa.Array | np.ndarray:
+        if name in (*keys, "prediction"):
+            return counts[name].take(starts)
+        return np.add.reduceat(counts[name].to_numpy(), starts)
+
+    parts = pa.record_batch(list(map(folded, counts.column_names)), counts.schema)
+    totals = pa.array(np.add.reduceat(points, starts), pa.decimal128(38, 0))
+    return parts.append_column("points", totals)
+
+
+def _run_ends(values: pa.Array) -> np.ndarray:
+    """The places at which the runs of equal values end. Nulls equal each other."""
+    if pa.types.is_nested(values.type):
+        values = pa.array(map(repr, values.to_pylist()))
+    return pc.run_end_encode(values).run_ends.to_numpy()
 
 
 def roc_auc(

@@ -75,6 +75,15 @@ def test_ranges_fold_where_they_are_sorted_across_groups_and_batches(spark):
         assert areas(result) == {name: pairwise_auc(*own) for name, own in groups.items()}
 
 
+def test_groups_may_be_keyed_by_nested_and_missing_values(spark):
+    groups = {None: ([0, 1, 1], [0.1, 0.1, 0.9]), "a": ([1, 0], [0.2, 0.8])}
+    scored = scored_frame(spark, groups).selectExpr(
+        "array(model) AS names", "double('NaN') AS weight", "label", "prediction"
+    )
+    result = auc.roc_auc(scored, ["weight", "names"]).selectExpr("names[0] AS model", "auc")
+    assert dict(result.collect()) == {None: 0.75, "a": 0.0}
+
+
 def test_trillions_of_rows_do_not_overflow(spark):
     n = 10**12
     counts = frame(
