@@ -19,7 +19,7 @@ from cuvee.session import Scratch
 
 def _document() -> Column:
     """What a bitmap belongs to. As a struct it joins on null ids too."""
-    return F.struct("doc_id", F.hash(whole_text()).alias("text_hash")).alias("document")
+    return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash")).alias("document")
 
 
 def line_key(line: Column) -> Column:

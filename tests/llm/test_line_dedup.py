@@ -62,5 +62,16 @@ def test_repeated_rows_null_ids_and_other_columns(spark):
     ]
 
 
+def test_texts_without_ids_keep_their_own_bitmaps_where_short_hashes_collide(spark):
+    def texts(first_line):
+        text = F.concat(F.lit(f"{first_line}\n"), F.md5(F.col("id").cast("string")))
+        return spark.range(200_000).select(F.hash(text).alias("hash"), text)
+
+    _, with_footer, clean = texts(FOOTER).join(texts("own"), "hash").first()
+    rows = [(None, with_footer), (None, clean), (1, FOOTER), (2, FOOTER)]
+    kept = {row.text for row in dedup_lines(documents(spark, rows)).collect()}
+    assert kept == {with_footer.removeprefix(f"{FOOTER}\n"), clean, "", FOOTER}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
