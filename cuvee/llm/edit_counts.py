@@ -10,14 +10,17 @@ that hold the edit and one character on either side of it are all the context th
 
 import re
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cuvee.llm.storage import hold
 from cuvee.llm.text import whole_text
 from cuvee.llm.tokenizing import SPACES, Encoder, SharedEncoder
+from cuvee.operators.ordered import running_count, with_running
 
 COUNTED_COLUMNS = (
     "doc_id bigint, text string, tree binary, n_tokens bigint, added_tokens bigint, "
@@ -30,6 +33,7 @@ LEAF_CHARS = 64
 _LEAF = re.compile(rf".{{{LEAF_CHARS}}}.*?(?<=\S)(?=[{SPACES}])|.+", re.DOTALL)
 _DOCS_AT_ONCE = 1024
 _STATE = ("doc_id", "text", "tree", "n_tokens")
+_TALLIES = ("added_tokens", "encoded_chars")
 
 
 def _leaves(text: str, encoder: Encoder) -> list[str]:
@@ -116,7 +120,7 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
             yield _counted(batch, texts, trees, list(map(len, texts)))
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.withColumn("n_tokens", F.lit(0)).mapInArrow(build, COUNTED_COLUMNS)
+    return _with_zeros(texts, "n_tokens", *_TALLIES).mapInArrow(build, COUNTED_COLUMNS)
 
 
 def apply_edits(counted: DataFrame, edits: Column, tokenizer: str | None = None) -> DataFrame:
@@ -128,6 +132,49 @@ def apply_edits(counted: DataFrame, edits: Column, tokenizer: str | None = None)
     `added_tokens` is the change in `n_tokens`, and `encoded_chars` the text encoded to find it.
     """
     shared = SharedEncoder(counted.sparkSession, tokenizer)
+    return _updated(_with_zeros(counted.select(*_STATE, edits.alias("edits")), *_TALLIES), shared)
+
+
+def apply_edit_log(
+    counted: DataFrame, log: DataFrame, tokenizer: str | None = None, edits_per_turn: int = 10_000
+) -> DataFrame:
+    """Apply a table of edits (`doc_id`, `edit_no`, `start`, `length`, `replacement`).
+
+    A document's edits take effect in the order of these columns. An edit that is logged twice takes
+    effect once, and one that names no known document is ignored. A document with more than
+    `edits_per_turn` edits gets them in several turns, so its history never has to fit in memory.
+    """
+    shared = SharedEncoder(counted.sparkSession, tokenizer)
+    turns = hold(_in_turns(log, edits_per_turn))
+
+    def with_edits(docs: DataFrame, turn: int) -> DataFrame:
+        return docs.join(turns.where(F.col("turn") == turn).drop("turn"), "doc_id", "left")
+
+    edits, finished = F.col("edits"), []
+    edited = _updated(with_edits(_with_zeros(counted.select(*_STATE), *_TALLIES), 0), shared)
+    for turn in range(1, (turns.agg(F.max("turn")).first()[0] or 0) + 1):
+        paired = hold(with_edits(edited, turn))
+        finished.append(paired.where(edits.isNull()).drop("edits"))
+        edited = _updated(paired.where(edits.isNotNull()), shared)
+    return reduce(DataFrame.union, finished, edited)
+
+
+def _in_turns(log: DataFrame, edits_per_turn: int) -> DataFrame:
+    """One row per `doc_id` and `turn`, counted from 0, with that turn's `edits` in order."""
+    edit = ("start", "length", "replacement")
+    entries = log.select("doc_id", "edit_no", *edit).dropna(subset="doc_id").distinct()
+    numbered = with_running(entries, ["doc_id"], ["edit_no", *edit], place=running_count())
+    turn = F.floor((F.col("place") - 1) / edits_per_turn).alias("turn")
+    in_order = F.sort_array(F.collect_list(F.struct("place", F.struct(*edit).alias("edit"))))
+    return numbered.groupBy("doc_id", turn).agg(in_order["edit"].alias("edits"))
+
+
+def _with_zeros(rows: DataFrame, *names: str) -> DataFrame:
+    return rows.withColumns(dict.fromkeys(names, F.lit(0)))
+
+
+def _updated(counted: DataFrame, shared: SharedEncoder) -> DataFrame:
+    """Apply the column `edits` and add what they change to the tallies."""
 
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.get()
@@ -138,23 +185,11 @@ def apply_edits(counted: DataFrame, edits: Column, tokenizer: str | None = None)
             ]
             yield _counted(batch, *zip(*results))
 
-    placed = F.filter(edits.cast(EDITS_TYPE), lambda edit: edit["start"].isNotNull())
-    inputs = counted.select(*_STATE, F.coalesce(placed, F.array()).alias("edits"))
+    placed = F.filter(F.col("edits").cast(EDITS_TYPE), lambda edit: edit["start"].isNotNull())
+    inputs = counted.select(*_STATE, *_TALLIES, F.coalesce(placed, F.array()).alias("edits"))
     return inputs.mapInArrow(update, COUNTED_COLUMNS)
 
 
-def apply_edit_log(counted: DataFrame, log: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Apply a table of edits (`doc_id`, `edit_no`, `start`, `length`, `replacement`).
-
-    A document's edits take effect in the order of these columns. An edit that is logged twice takes
-    effect once, and one that names no known document is ignored.
-    """
-    entry = F.struct("edit_no", F.struct("start", "length", "replacement").alias("edit"))
-    edits = log.groupBy("doc_id").agg(F.sort_array(F.collect_set(entry))["edit"].alias("edits"))
-    paired = counted.select(*_STATE).join(edits, "doc_id", "left")
-    return apply_edits(paired, F.col("edits"), tokenizer)
-
-
 def _edited(
     text: str, tree: SegmentTree, edits: Sequence[dict], encoder: Encoder
 ) -> tuple[str, SegmentTree, int]:
@@ -185,13 +220,14 @@ def _counted(
     encoded: Sequence[int],
 ) -> pa.RecordBatch:
     n_tokens = np.array([tree.n_tokens for tree in trees], np.int64)
+    n_at_first = before["n_tokens"].to_numpy() - before["added_tokens"].to_numpy()
     return pa.record_batch(
         {
             "doc_id": before["doc_id"],
             "text": pa.array(texts, pa.string()),
             "tree": pa.array([tree.to_bytes() for tree in trees], pa.binary()),
             "n_tokens": n_tokens,
-            "added_tokens": n_tokens - before["n_tokens"].to_numpy(),
-            "encoded_chars": pa.array(encoded, pa.int64()),
+            "added_tokens": n_tokens - n_at_first,
+            "encoded_chars": before["encoded_chars"].to_numpy() + np.array(encoded, np.int64),
         }
     )

@@ -49,6 +49,15 @@ def test_an_edit_encodes_only_its_surroundings(spark, encode):
     assert edited.encoded_chars < 3 * LEAF_CHARS
 
 
+def test_a_long_history_gives_the_same_result_in_several_turns(spark, encode):
+    counted = hold(count_tokens(documents(spark, [(n, prose(0, 40)) for n in (1, 1, 2, 3, None)])))
+    log = [(1, n, 7 * n % 90, n % 3, f" word{n}") for n in range(250)] + [(2, 0, 0, 4, "")]
+    whole, in_turns = (apply_edit_log(counted, frame(spark, LOG, log), None, n) for n in (250, 100))
+    found = tuples(in_turns.drop("tree"))
+    assert found == tuples(whole.drop("tree")) and len(found) == 5
+    assert all(n_tokens == len(encode(text)) for _, text, n_tokens, *_ in found)
+
+
 def test_nulls_and_spans_outside_the_text_are_harmless(spark):
     counted = count_tokens(documents(spark, [(None, "abc def"), (1, "abc"), (1, "abc")]))
     edits = "array(null, (null, 1, 'x'), (-2, 3, null), (99, 5, '!'), (1, null, '-'), (0, -4, '>'))"
