@@ -49,7 +49,7 @@ class JaccardJoin:
 
     `copies` gives each `doc_id` its `text_id`, the smallest `doc_id` with the same shingles, and
     their number `n_copies`. `depth` is the length of the shortest prefixes that were searched, and
-    `recall` the estimated share of all links that were found.
+    `recall` a cautious estimate of the share of all links that were found.
     """
 
     copies: DataFrame
@@ -112,20 +112,16 @@ def jaccard_join(
         routes = hold(_routes(texts, forest, block_texts))
         suspects = suspects_at.hold(_suspects(docs, texts, routes))
 
-        levels, n_found, n_expected = [], 0, [0.0] * len(forest.depths)
+        levels = []
         for level, depth in enumerate(forest.depths):
             own_routes = routes.where(F.col("depth") == depth)
             sent = suspects.join(own_routes.hint("shuffle_hash"), "text_id")
             levels.append(hold(_verified(sent, forest, depth, keep_pairs)))
-            sums = (F.sum(F.col("n_expected")[at]) for at in range(len(n_expected)))
-            found, *expected = (n or 0 for n in levels[-1].agg(F.sum("n_found"), *sums).first())
-            n_found, n_expected = n_found + found, list(map(sum, zip(n_expected, expected)))
-            # One imagined link at the threshold keeps a few easy links from ending the search.
-            imagined = 1 / forest.recall(forest.threshold, depth)
-            recall = (n_found + 1) / (n_expected[level] + imagined)
+            findings = reduce(DataFrame.union, levels)
+            recall = _estimated_recall(findings, forest, level)
             if recall >= forest.target_recall:
                 break
-        return JaccardJoin(hold(copies), reduce(DataFrame.union, levels), depth, recall)
+        return JaccardJoin(hold(copies), findings, depth, recall)
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -141,6 +137,20 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
     return named.union(docs.where(F.isnull("doc_id")))
 
 
+def _estimated_recall(findings: DataFrame, forest: Forest, level: int) -> float:
+    """Weigh the links that are probably still missing after `level` against those found.
+
+    At most one found link per text counts. A crowd of near copies has a link for each of its pairs,
+    and these would drown out what is missing elsewhere.
+    """
+    sums = F.sum("n_found"), F.sum(F.col("n_expected")[level]), F.count_distinct("text_id")
+    n_found, n_expected, n_texts = (n or 0 for n in findings.agg(*sums).first())
+    n_counted, n_missing = min(n_found, n_texts), n_expected - n_found
+    # One imagined link at the threshold keeps a few easy links from ending the search.
+    imagined = 1 / forest.recall(forest.threshold, forest.depths[level])
+    return (n_counted + 1) / (n_counted + n_missing + imagined)
+
+
 def _signed(docs: DataFrame, forest: Forest) -> DataFrame:
     """One row per `doc_id`, with the `fingerprint`, `size` and `labels` of its shingle set."""
     ddl = "doc_id bigint, text_hash bigint, fingerprint binary, size bigint, labels array<bigint>"

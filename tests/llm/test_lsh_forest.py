@@ -71,6 +71,20 @@ def test_prefixes_are_shortened_only_while_recall_falls_short(spark):
         assert found.classes().where("n_links = 1").count() == 200
 
 
+def test_the_many_links_of_a_crowd_do_not_end_the_search_for_other_pairs(spark):
+    forest = Forest()
+    crowd = [f"{prose(-1, 300)} {n}" for n in range(500)]
+    at_threshold = [prose(2 + n // 2, 44 + 10 * (n % 2)) for n in range(3000)]
+    labels = np.array([forest.signature(text.encode())[2] for text in at_threshold])
+    shortest = labels >> DIGIT_BITS * forest.extra_levels
+    n_at_once, n_at_all = (2 * (p[::2] == p[1::2]).any(axis=1).sum() for p in (labels, shortest))
+    assert n_at_once < n_at_all
+
+    classes = jaccard_join(documents(spark, enumerate(crowd + at_threshold))).classes()
+    n_docs = dict(classes.groupBy("n_links").count().collect())
+    assert (n_docs[1], n_docs[499]) == (n_at_all, 500)
+
+
 def test_prefixes_collide_as_often_as_the_theory_says():
     forest = Forest()
     pairs = [[prose(n, n_words).encode() for n_words in (44, 54)] for n in range(800)]
