@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuvee.models.trees import FOREST, Tree, TreeEnsemble, feature_matrix, leaf_sums
+from cuvee.models.stored import Ensemble
+from cuvee.models.trees import FOREST, Tree, feature_matrix, leaf_sums
 from cuvee.operators.quantiles import distribution, finite_readings
 
 # Contributions of a smaller magnitude are rounding errors and are given as 0.
@@ -86,7 +87,7 @@ def shapley_values(trees: Sequence[Tree], matrix: np.ndarray, typical: np.ndarra
 
 
 def explain(
-    rows: DataFrame, keep: Sequence[str], model: TreeEnsemble, typical: dict[str, float]
+    rows: DataFrame, keep: Sequence[str], model: Ensemble, typical: dict[str, float]
 ) -> DataFrame:
     """Per row and feature of `typical`: `keep`, `feature`, `base_value` and `contribution`.
 
@@ -98,7 +99,7 @@ def explain(
     if len(names) > _MAX_FEATURES:
         raise ValueError(f"Only models of up to {_MAX_FEATURES} features can be explained")
     centre = np.array([typical[name] for name in names])
-    divisor = len(trees) if model.learner == FOREST else 1
+    divisor = model.n_trees if model.learner == FOREST else 1
 
     @F.arrow_udf("array<double>")
     def contributions(packed: pa.Array) -> pa.Array:
