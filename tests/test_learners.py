@@ -181,6 +181,30 @@ def test_ten_fits_share_the_jobs_of_a_round(spark, train, val):
     assert [loss / data.n_val for loss in fits[-1].val_losses] == alone.val_losses
 
 
+def test_shallow_trees_on_many_rows_take_one_job_a_level_and_no_shuffle(spark, train, val):
+    context, group, params = spark.sparkContext, uuid.uuid4().hex, BoostingParams(max_rounds=3)
+    with boosting_data(train, val, FEATURES) as data:
+        shuffled = data.fit(params)
+    with boosting_data(train, val, FEATURES, branch_rows=100) as data:
+        context.setLocalProperty("spark.jobGroup.id", group)
+        fit = data.booster.start(params)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        grown = tuple(tree.to_tree(data.edges) for tree in fit.ended.result())
+    assert len(context.statusTracker().getJobIdsForGroup(group)) == 1 + 3 * params.max_depth
+    assert structure(replace(shuffled.model, trees=grown)) == structure(shuffled.model)
+    assert [loss / data.n_val for loss in fit.val_losses] == shuffled.val_losses
+
+
+def test_histograms_of_many_rows_equal_plain_sums():
+    random = np.random.default_rng(3)
+    bins = random.integers(N_BINS, size=(40_000, 3), dtype=np.uint8)
+    terms, place = random.integers(-9, 9, (2, 40_000)) / 8, random.integers(2, size=40_000)
+    expected = np.zeros((2, 2, 3, N_BINS))
+    for term, feature in np.ndindex(2, 3):
+        np.add.at(expected[term, :, feature], (place, bins[:, feature]), terms[term])
+    assert (growth.tally(bins, terms, place, 2) == expected).all()
+
+
 def test_one_class_gives_a_model_but_no_auc(train, val):
     train, val = (rows.withColumn("label", F.lit(0)) for rows in (train, val))
     with boosting_data(train, val, FEATURES) as data:
