@@ -1,19 +1,17 @@
 """Matching lab reports with their grades as both stream in."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuvee.sources.warehouse import Warehouse
+from cuvee.sources.warehouse import Table, Warehouse
 from cuvee.streaming.copies import first_copies
-from cuvee.streaming.job import StreamJob, state_partitions
+from cuvee.streaming.job import StreamJob
 from cuvee.wine import FEATURES, with_label
 
 LABELLED_REPORTS = "labelled_reports"
 
-GRADE_SALTS = 2
-MIN_REPORT_SALTS = 4
+# Every report and every grade seen so far.
+WAITING_ROWS = "reports_and_grades"
 
 
 def attach_labels(
@@ -24,47 +22,45 @@ def attach_labels(
 ) -> StreamJob:
     """Append each report with each grade that its sample got at most `within_days` days later.
 
-    Either side waits in the join's state for the other. Resent rows are dropped first so that they
-    cannot multiply. A sample's reports are dealt among the rows of a grid of join keys and its
-    grades among the columns, so each pair meets in exactly one cell.
+    Either side waits in a table for the other, and each batch is joined with it in bulk. A join of
+    two streams would instead read and write its state row by row, and Spark could not split a
+    much-measured sample over tasks. Resent rows are dropped first so that they cannot multiply.
     """
-    report_salts, grade_salts = _report_salts(warehouse), GRADE_SALTS
     measured = arrivals.select("arrival_id", "sample_id", "measured_at", *FEATURES)
-    reports = (
-        first_copies(measured.dropna(subset="measured_at"), "arrival_id")
-        .withColumn("grid_row", _own_salt("arrival_id", report_salts))
-        .withColumn("grid_column", _every_salt(grade_salts))
-    )
-    grades = (
-        first_copies(tastings.dropna(subset=["sample_id", "quality"]), "tasting_id")
-        .withColumn("grid_row", _every_salt(report_salts))
-        .withColumn("grid_column", _own_salt("tasting_id", grade_salts))
+    tasted = tastings.select("tasting_id", "sample_id", "tasted_at", "quality")
+    reports = first_copies(measured.dropna(subset="measured_at"), "arrival_id")
+    grades = first_copies(tasted.dropna(subset=["sample_id", "quality"]), "tasting_id")
+    both = reports.withColumn("is_report", F.lit(True)).unionByName(
+        grades.withColumn("is_report", F.lit(False)), allowMissingColumns=True
     )
-    cell = ["sample_id", "grid_row", "grid_column"]
-    pairs = reports.join(grades, cell).where(_tasted_in_time(within_days))
-    labelled = with_label(pairs).select("arrival_id", "tasting_id", "sample_id", *FEATURES, "label")
-    return StreamJob.appending(warehouse, LABELLED_REPORTS, labelled)
-
-
-def _report_salts(warehouse: Warehouse) -> int:
-    """The rows of the grid. Like the state partitions, they are fixed when the stream first starts.
-
-    More rows spread a much-measured sample further, but each one costs a copy of every grade. The
-    square root of the number of partitions balances the two.
-    """
-    name = f"{LABELLED_REPORTS}.salts"
-    if not warehouse.folder.holds(name):
-        n_salts = max(math.isqrt(state_partitions(warehouse.spark)), MIN_REPORT_SALTS)
-        warehouse.folder.put(name, str(n_salts).encode())
-    return int(warehouse.folder.get(name))
-
-
-def _own_salt(key: str, n_salts: int) -> Column:
-    return F.pmod(F.hash(key), F.lit(n_salts))
-
 
-def _every_salt(n_salts: int) -> Column:
-    return F.explode(F.lit(list(range(n_salts))))
+    def pairs(with_reports: DataFrame, with_grades: DataFrame) -> DataFrame:
+        left = with_reports.where("is_report").select(*measured.columns)
+        right = with_grades.where("NOT is_report").select(*tasted.columns)
+        labelled = with_label(left.join(right, "sample_id").where(_tasted_in_time(within_days)))
+        return labelled.select("arrival_id", "tasting_id", "sample_id", *FEATURES, "label")
+
+    waiting = _table_of_batches(warehouse, WAITING_ROWS, both)
+    matched = _table_of_batches(warehouse, LABELLED_REPORTS, pairs(waiting.read(), waiting.read()))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # A repeated batch is written again: its keys enter the stream's state only if it is read.
+        waiting.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        seen = waiting.read()
+        new = seen.where(F.col("batch_id") == batch_id)
+        # These bounds let the scan skip files that can hold no partner of a new row.
+        lowest, highest = new.agg(F.min("sample_id"), F.max("sample_id")).first()
+        near = seen.where(F.col("sample_id").between(lowest, highest))
+        of_new_reports = pairs(new, near.where(F.col("batch_id") <= batch_id))
+        of_old_reports = pairs(near.where(F.col("batch_id") < batch_id), new)
+        matched.append_once(of_new_reports.union(of_old_reports), batch_id)
+
+    return StreamJob.per_batch(warehouse, LABELLED_REPORTS, both, write)
+
+
+def _table_of_batches(warehouse: Warehouse, name: str, like: DataFrame) -> Table:
+    ddl = f"{like.schema.toNullable().toDDL()}, batch_id bigint"
+    return warehouse.table(name, partition_by="batch_id").create_if_absent(ddl)
 
 
 def _tasted_in_time(days: int) -> Column:

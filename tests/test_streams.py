@@ -15,7 +15,7 @@ from cuvee.sources.tables import read_table
 from cuvee.sources.warehouse import Table
 from cuvee.streaming import ingest, labels, monitors, scoring
 from cuvee.streaming.job import StreamJob
-from cuvee.streaming.replay import N_WAVES, Replay
+from cuvee.streaming.replay import N_WAVES, Replay, backfill
 from cuvee.tracking.registry import CHALLENGER, CHAMPION, Registry, StoredRegistry
 from cuvee.wine import FEATURES, MODEL_NAME
 from tests.awkward import HEADER
@@ -136,6 +136,16 @@ def test_reports_and_grades_meet_in_either_order(warehouse, scattered, awkward_d
     assert set(FEATURES) < set(warehouse.table(labels.LABELLED_REPORTS).read().columns)
 
 
+def test_reports_and_grades_wait_once_each_and_not_in_the_streams_state(warehouse, scattered):
+    reports, grades = scattered("wine_arrivals"), scattered("tastings")
+    job = labels.attach_labels(warehouse, reports.stream(), grades.stream())
+    backfill(job, reports, grades, n_waves=1)
+    operators = warehouse.spark.read.format("state-metadata").load(job.checkpoint.path)
+    assert set(tuples(operators.select("operatorName"))) == {("dedupe",)}
+    waiting = warehouse.table(labels.WAITING_ROWS).read().select("arrival_id", "tasting_id")
+    assert waiting.count() == waiting.distinct().count() > 0
+
+
 def test_late_reports_count_on_their_own_day(warehouse, scattered, awkward_dir):
     reports = scattered("wine_arrivals")
     job = monitors.watch_missing_values(warehouse, reports.stream(), FEATURES)
