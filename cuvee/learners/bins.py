@@ -36,6 +36,16 @@ def bin_edges(rows: DataFrame, features: Sequence[str]) -> np.ndarray:
     return edge_table(bin_ranges(rows, features).toArrow(), features)
 
 
+def matrix_edges(matrix: np.ndarray) -> np.ndarray:
+    """The `bin_edges` of rows that are all at hand, with one column per feature."""
+    edges = np.full((matrix.shape[1], N_BINS), np.inf)
+    for upper, own in zip(edges, matrix.T):
+        values, n = np.unique(own[np.isfinite(own)], return_counts=True)
+        last = np.flatnonzero(np.diff((n.cumsum() - n) * N_BINS // n.sum()))
+        upper[: len(last)] = values[last] / 2 + values[last + 1] / 2
+    return edges
+
+
 def to_bins(matrix: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Each value's bin, given one row of upper `edges` per feature. Missing values get bin 0."""
     bins = np.empty(matrix.shape, np.uint8)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuvee.functions.columns import column, quoted
-from cuvee.learners.bins import bin_ranges, edge_table
+from cuvee.learners.bins import bin_ranges, edge_table, matrix_edges
 from cuvee.learners.blocks import pack
 from cuvee.learners.forest import ForestParams, forest_inputs, forest_rows
 from cuvee.learners.growth import NODE
@@ -44,6 +44,35 @@ def _in_parts(rows: DataFrame, group: str, inputs: Sequence, shared: DataFrame,
     return own.groupBy("owner", "part").cogroup(copies.groupBy("owner", "part"))
 
 
+def _edges_per_group(
+    train: DataFrame, group: str, features: Sequence[str], task_rows: int
+) -> DataFrame:
+    """Each `owner`'s bin `edges`. Only groups too large for a task have their values shuffled."""
+
+    def as_row(own: pa.Table, edges: np.ndarray) -> pa.Table:
+        return own.select(["owner"])[:1].append_column("edges", [[edges.tobytes()]])
+
+    def of_rows(own: pa.Table) -> pa.Table:
+        return as_row(own, matrix_edges(feature_matrix(own["features"], len(features))))
+
+    def of_ranges(own: pa.Table) -> pa.Table:
+        return as_row(own, edge_table(own, features))
+
+    is_small, ddl = F.col("group_size") <= task_rows, "owner string, edges binary"
+    packed = Signature.of(train, features).pack().alias("features")
+    small = train.where(is_small).select(_owner(group), packed).groupBy("owner")
+    large = train.where(~is_small).select(_owner(group), *map(quoted, features))
+    ranges = bin_ranges(large, features, ["owner"]).groupBy("owner")
+    return small.applyInArrow(of_rows, ddl).union(ranges.applyInArrow(of_ranges, ddl))
+
+
+def _edges_in(own: pa.Table, width: int) -> np.ndarray:
+    """Unpack a row of `_edges_per_group`, which a group without a finite value may lack."""
+    if not len(own):
+        return matrix_edges(np.empty((0, width)))
+    return np.frombuffer(own["edges"][0].as_py()).reshape(width, -1)
+
+
 def fit_forest_per_group(
     rows: DataFrame,
     group: str,
@@ -54,22 +83,21 @@ def fit_forest_per_group(
 ) -> DataFrame:
     """Fit on each group's train rows; returns one row of `nodes` per group and `tree_no`."""
     train = rows.where(F.col("split") == "train")
-    owned = train.select(_owner(group), *map(quoted, features))
-    ranges = checkpoint(bin_ranges(owned, features, ["owner"]))
+    edges = checkpoint(_edges_per_group(train, group, features, task_rows))
 
-    def as_block(own: pa.Table, own_ranges: pa.Table) -> pa.Table:
-        packed = pack(own, edge_table(own_ranges, features), forest_rows(len(features)))
+    def as_block(own: pa.Table, own_edges: pa.Table) -> pa.Table:
+        packed = pack(own, _edges_in(own_edges, len(features)), forest_rows(len(features)))
         return own.select(["owner", "part"])[:1].append_column("block", [[packed.tobytes()]])
 
     inputs = forest_inputs(Signature.of(train, features), key)
-    parts = _in_parts(train, group, inputs, ranges, task_rows)
+    parts = _in_parts(train, group, inputs, edges, task_rows)
     forests = Scratch(rows.sparkSession)
     with cached(parts.applyInArrow(as_block, "owner string, part bigint, block binary")) as blocks:
         n_waves = max(math.ceil(blocks.where("part > 0").count() / PARTS_PER_WAVE), 1)
         for wave in range(n_waves):
             is_due = F.pmod(F.xxhash64("owner"), F.lit(n_waves)) == wave
-            due_blocks, due_ranges = blocks.where(is_due), ranges.where(is_due)
-            trees = _fit_wave(due_blocks, due_ranges, features, params, task_rows)
+            due_blocks, due_edges = blocks.where(is_due), edges.where(is_due)
+            trees = _fit_wave(due_blocks, due_edges, features, params, task_rows)
             trees.write.mode("append").parquet(forests.path)
     stored = rows.sparkSession.read.schema(trees.schema).parquet(forests.path)
     name = F.col("owner").cast(rows.schema[group].dataType).alias(group)
@@ -78,7 +106,7 @@ def fit_forest_per_group(
 
 def _fit_wave(
     blocks: DataFrame,
-    ranges: DataFrame,
+    group_edges: DataFrame,
     features: Sequence[str],
     params: ForestParams,
     task_rows: int,
@@ -92,9 +120,9 @@ def _fit_wave(
     def bare_trunk(key: TreeKey) -> Trunk:
         return params.trunk(key[1], is_crowded=False)
 
-    def assemble(group: tuple, parcels: pa.Table, own_ranges: pa.Table) -> pa.Table:
+    def assemble(group: tuple, parcels: pa.Table, own_edges: pa.Table) -> pa.Table:
         keys = [(group[0].as_py(), tree_no) for tree_no in tree_numbers]
-        edges, branches = edge_table(own_ranges, features), defaultdict(dict)
+        edges, branches = _edges_in(own_edges, len(features)), defaultdict(dict)
         for parcel in parcels.to_pylist():
             branches[parcel["tree_no"]][parcel["node"]] = np.frombuffer(parcel["content"], NODE)
         tops = [(trunks.get(key) or bare_trunk(key)).tree for key in keys]
@@ -110,7 +138,7 @@ def _fit_wave(
     grown = grower.grow_branches(blocks, trunks, shuffle_width(blocks.sparkSession), bare_trunk)
     return (
         grown.groupBy("owner")
-        .cogroup(ranges.groupBy("owner"))
+        .cogroup(group_edges.groupBy("owner"))
         .applyInArrow(assemble, f"owner string, tree_no int, nodes {NODES_TYPE}")
     )
 

@@ -8,6 +8,7 @@ were made. Gains and leaves follow the regularised second-order objective of Che
 Arrays of sums have the gradients at index 0 of their first axis and the hessians at index 1.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -190,16 +191,44 @@ def _joined(parts: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([part.view(np.uint8) for part in parts]).view(NODE)
 
 
+def grow_together(
+    leaves: Sequence[BinnedTree],
+    sizes: Sequence[int],
+    bins: np.ndarray,
+    terms: np.ndarray,
+    rule: GrowthRule,
+) -> list[np.ndarray]:
+    """Grow single leaves, each with the next `sizes` rows, in shared steps; returns their nodes."""
+    wood, level = BinnedTree(_joined([leaf.nodes for leaf in leaves])), np.arange(len(leaves))
+    wood.nodes["left"] = level
+    grow_branch(wood, bins, terms, rule, level.repeat(sizes))
+    left, root = wood.nodes["left"], np.arange(len(wood.nodes))
+    while len(level := level[left[level] != level]):
+        root[left[level]] = root[left[level] + 1] = root[level]
+        level = np.concatenate([left[level], left[level] + 1])
+    order = root.argsort(kind="stable")
+    starts = root.take(order).searchsorted(np.arange(len(leaves)))
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    wood.nodes["left"] = place.take(left) - starts.take(root)
+    return np.split(wood.nodes.take(order), starts[1:])
+
+
 def grow_branch(
-    tree: BinnedTree, bins: np.ndarray, terms: np.ndarray, rule: GrowthRule
+    tree: BinnedTree,
+    bins: np.ndarray,
+    terms: np.ndarray,
+    rule: GrowthRule,
+    roots: np.ndarray | int = 0,
 ) -> np.ndarray:
     """Grow a single leaf into a whole tree, given all its rows; returns the leaf of each row.
 
+    If `tree` is several single leaves, `roots` says which of them each row is in.
     Nodes are split a batch at a time and depth first, which bounds the histograms in memory.
     """
-    bins, reached = np.ascontiguousarray(bins), np.zeros(len(bins), np.intp)
-    root = tally(bins, terms, reached, 1).cumsum(axis=3)
-    pending = [(np.zeros(1, np.intp), root, np.arange(len(bins)), reached.copy())]
+    bins, reached = np.ascontiguousarray(bins), np.full(len(bins), roots, np.intp)
+    root = tally(bins, terms, reached, len(tree.nodes)).cumsum(axis=3)
+    pending = [(np.arange(len(tree.nodes)), root, np.arange(len(bins)), reached.copy())]
     while pending:
         nodes, upto, rows, place = pending.pop()
         chosen, children, sums = tree.split(nodes, upto, rule)

@@ -9,7 +9,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from cuvee.learners import boosting, grouped, growth, spread
-from cuvee.learners.bins import N_BINS, bin_edges, to_bins
+from cuvee.learners.bins import N_BINS, bin_edges, matrix_edges, to_bins
 from cuvee.learners.boosting import Booster, BoostingParams, boosting_data
 from cuvee.learners.forest import ForestParams, fit_forest, forest_data
 from cuvee.learners.grouped import fit_forest_per_group, score_per_group
@@ -266,6 +266,27 @@ def test_each_group_gets_the_forest_of_its_own_rows_however_they_are_spread(trai
     assert tuples(score(largest, alone).select(scored.columns)) == tuples(scored.where("group = 2"))
 
 
+def test_small_groups_get_the_same_bins_without_a_shuffle_of_their_values(train):
+    gappy = F.when(F.col("id") % 9 > 1, F.col("weak")).when(F.col("id") % 9 == 1, float("inf"))
+    rows = train.withColumns({"weak": gappy, "flat": F.lit(None).cast("int")})
+    matrix = rows.select(*FEATURES).toPandas().to_numpy(float)
+    assert (matrix_edges(matrix) == bin_edges(rows, FEATURES)).all()
+
+
+def test_trees_that_grow_together_equal_those_that_grow_alone():
+    random, sizes, params = np.random.default_rng(4), [300, 1, 80, 12, 2], ForestParams(seed=1)
+    bins = random.integers(N_BINS, size=(sum(sizes), 5), dtype=np.uint8)
+    terms = np.array([-random.integers(2, size=len(bins)), np.ones(len(bins))])
+    leaves, rule = [params.trunk(no).tree for no in range(len(sizes))], params.trunk(0).rule
+    together = growth.grow_together(leaves, sizes, bins, terms, rule)
+    own_rows = np.split(np.arange(len(bins)), np.cumsum(sizes)[:-1])
+    for alone, nodes, own in zip(leaves, together, own_rows, strict=True):
+        grow_branch(alone, bins[own], terms[:, own], rule)
+        ours, theirs = (tree.nodes[tree.leaves_of(bins)] for tree in (BinnedTree(nodes), alone))
+        assert len(nodes) == len(alone.nodes)
+        assert ours[["lot", "value"]].tolist() == theirs[["lot", "value"]].tolist()
+
+
 def test_random_proposals_are_repeatable_distinct_and_in_range():
     proposals = [propose(trial_no, 123) for trial_no in range(1, 97)]
     assert proposals[5] == propose(6, 123)
