@@ -6,15 +6,16 @@ were made. Gains and leaves follow the regularised second-order objective of Che
 (2016).
 
 Arrays of sums have the gradients at index 0 of their first axis and the hessians at index 1.
+*Paired* sums are complex numbers, gradient + hessian * 1j, so that one operation moves both.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from cuvee.learners.bins import N_BINS
-from cuvee.models.trees import Tree
+from cuvee.models.trees import Tree, pick
 
 # A leaf is its own left child and sends all bins there. `lot` seeds the node's random choices.
 NODE = np.dtype(
@@ -35,6 +36,12 @@ MIN_GAIN = 1e-6
 _PAIRS_AT_ONCE = 64
 _FEW_NODES = 128
 
+# With fewer rows than this, a node is counted sooner than its sibling is taken from its parent.
+_ROWS_WORTH_DERIVING = 64
+
+# Every so many rows tell how full the nodes are. That steers the effort and never changes a split.
+_GLANCE = 8
+
 
 def redraw(lots: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
     """New 64-bit draws that depend only on old ones and a salt, by the SplitMix64 mixer."""
@@ -64,6 +71,16 @@ def tally(bins: np.ndarray, terms: np.ndarray, place: np.ndarray, n_nodes: int)
     return sums
 
 
+def _paired(sums: np.ndarray) -> np.ndarray:
+    paired = np.empty(sums.shape[1:], complex)
+    paired.real, paired.imag = sums[:2]
+    return paired
+
+
+def _apart(paired: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return paired.real, paired.imag
+
+
 @dataclass(frozen=True)
 class GrowthRule:
     """Limits and penalties of one tree."""
@@ -90,6 +107,39 @@ class GrowthRule:
         """The best `gains` by node and feature, with 0 for features that a node may not use."""
         return gains
 
+    def best_cuts(self, upto: np.ndarray, lots: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each node's best gain, feature and last left bin, given its paired sums up to each bin.
+
+        Only cuts just after a filled bin and with enough weight on both sides are judged. In the
+        small nodes that make up most of a deep tree, those are few.
+        """
+        n_nodes, width, _ = upto.shape
+        flat, total = upto.ravel(), upto[:, 0, -1]
+        weight = flat.imag.copy().reshape(n_nodes, -1)
+        is_cut = weight >= self.min_child_weight
+        is_cut &= np.subtract(total.imag[:, None], weight, out=weight) >= self.min_child_weight
+        is_filled = np.ones(len(flat), bool)
+        parts = flat.view(float)
+        np.not_equal((parts[2:] != parts[:-2]).view(np.uint16), 0, out=is_filled[1:])
+        is_filled[::N_BINS] = True
+        cuts = np.flatnonzero(is_cut.ravel() & is_filled)
+        if not len(cuts):
+            return np.zeros(n_nodes), *np.zeros((2, n_nodes), np.intp)
+
+        starts = cuts.searchsorted(np.arange(0, len(flat) + 1, N_BINS))
+        left, right = pick(flat, cuts), total.repeat(starts[width::width] - starts[:-1:width])
+        right -= left
+        merit = self.merit(_apart(left))
+        merit += self.merit(_apart(right))
+        best, usable = np.zeros(n_nodes * width), np.flatnonzero(starts[:-1] < starts[1:])
+        best[usable] = np.maximum.reduceat(merit, starts.take(usable))
+        gains = self.eligible(best.reshape(-1, width) - self.merit(_apart(total))[:, None], lots)
+        feature = gains.argmax(axis=1)
+        won = np.arange(0, len(best), width) + feature
+        own_merits = merit.take(starts[won, None] + np.arange(N_BINS), mode="clip")
+        first_best = starts[won] + (own_merits == best[won, None]).argmax(axis=1)
+        return gains.take(won), feature, cuts.take(first_best, mode="clip") % N_BINS
+
     def _pull(self, sums: np.ndarray) -> np.ndarray:
         pull = np.abs(sums[0])
         pull -= self.reg_alpha
@@ -115,18 +165,25 @@ class BinnedTree:
         Returns their places in `nodes`, their pairs of children, and the children's sums.
         """
         total = upto[:, :, 0, -1]
+        gain, feature, last_bin = rule.best_cuts(_paired(upto), self.nodes["lot"][nodes])
+        left = upto[:, np.arange(len(nodes)), feature, last_bin]
+        return self.cut(nodes, gain, feature, last_bin, left, total, rule)
+
+    def cut(
+        self,
+        nodes: np.ndarray,
+        gain: np.ndarray,
+        feature: np.ndarray,
+        last_bin: np.ndarray,
+        left: np.ndarray,
+        total: np.ndarray,
+        rule: GrowthRule,
+    ):
+        """`split` nodes at their `best_cuts`, given the sums `left` of those and in `total`."""
         self.nodes["value"][nodes] = rule.leaf_value(total)
-        beyond = total[:, :, None, None] - upto
-        merit = rule.merit(upto)
-        merit += rule.merit(beyond)
-        merit *= np.minimum(upto[1], beyond[1]) >= rule.min_child_weight
-        gains = merit.max(axis=2) - rule.merit(total)[:, None]
-        gains = rule.eligible(gains, self.nodes["lot"][nodes])
         is_open = rule.may_split(total, self.nodes["depth"][nodes])
-        chosen = np.flatnonzero(is_open & (gains.max(axis=1) > MIN_GAIN))
-        parents, feature = nodes[chosen], gains[chosen].argmax(axis=1)
-        last_bin = merit[chosen, feature].argmax(axis=1)
-        sums = np.stack([side[:, chosen, feature, last_bin] for side in (upto, beyond)], axis=2)
+        chosen = np.flatnonzero(is_open & (gain > MIN_GAIN))
+        parents, sums = nodes[chosen], np.stack([left, total - left], axis=2).take(chosen, axis=1)
 
         children = len(self.nodes) + np.arange(2 * len(chosen)).reshape(-1, 2)
         added = np.zeros(children.shape, NODE)
@@ -134,12 +191,23 @@ class BinnedTree:
         added["value"] = rule.leaf_value(sums)
         added["depth"] = self.nodes["depth"][parents, None] + 1
         added["lot"] = redraw(self.nodes["lot"][parents, None], np.arange(2))
-        self.nodes["left"][parents], self.nodes["feature"][parents] = children[:, 0], feature
-        self.nodes["last_left_bin"][parents] = last_bin
-        self.nodes["gain"][parents] = gains[chosen, feature]
+        self.nodes["left"][parents], self.nodes["gain"][parents] = children[:, 0], gain[chosen]
+        self.nodes["feature"][parents] = feature[chosen]
+        self.nodes["last_left_bin"][parents] = last_bin[chosen]
         self.nodes = _joined([self.nodes, added.ravel()])
         return chosen, children, sums
 
+    def descend(
+        self, nodes: np.ndarray, bins: np.ndarray, starts: np.ndarray, n_levels: int = 1
+    ) -> np.ndarray:
+        """Move rows down from their `nodes`; their bins lie at `starts` in contiguous `bins`."""
+        feature, left = (self.nodes[field].astype(np.intp) for field in ("feature", "left"))
+        last_left_bin = self.nodes["last_left_bin"].astype(np.uint8)
+        for _ in range(n_levels):
+            own_bin = pick(bins.ravel(), pick(feature, nodes) + starts)
+            nodes = pick(left, nodes) + (own_bin > pick(last_left_bin, nodes))
+        return nodes
+
     def leaves_of(self, bins: np.ndarray) -> np.ndarray:
         """The leaf that each row reaches in the tree as it now stands."""
         feature, left = (self.nodes[field].astype(np.intp) for field in ("feature", "left"))
@@ -224,44 +292,85 @@ def grow_branch(
     """Grow a single leaf into a whole tree, given all its rows; returns the leaf of each row.
 
     If `tree` is several single leaves, `roots` says which of them each row is in.
-    Nodes are split a batch at a time and depth first, which bounds the histograms in memory.
+    The tree grows a level at a time. Only large nodes keep their histograms for the next level,
+    which bounds those in memory by the rows.
     """
-    bins, reached = np.ascontiguousarray(bins), np.full(len(bins), roots, np.intp)
-    root = tally(bins, terms, reached, len(tree.nodes)).cumsum(axis=3)
-    pending = [(np.arange(len(tree.nodes)), root, np.arange(len(bins)), reached.copy())]
-    while pending:
-        nodes, upto, rows, place = pending.pop()
-        chosen, children, sums = tree.split(nodes, upto, rule)
+    bins, paired, reached = np.ascontiguousarray(bins), _paired(terms), np.empty(len(bins), np.intp)
+    rows, node, has_terms = np.arange(len(bins)), np.full(len(bins), roots, np.intp), paired != 0
+    starts, counted, derived = rows * bins.shape[1], np.arange(len(tree.nodes)), []
+    while len(counted):
+        places = np.full(len(tree.nodes), -1)
+        places[counted] = np.arange(len(counted))
+        found = np.flatnonzero(pick(places >= 0, node) & has_terms)
+        own, place = pick(rows, found), pick(places, pick(node, found))
+        cuts, kept = [], {}
+        for nodes, upto, is_kept in _level_sums(bins, paired, own, place, counted, derived):
+            gain, feature, last_bin = rule.best_cuts(upto, tree.nodes["lot"][nodes])
+            sides = upto[np.arange(len(nodes)), feature, last_bin], upto[:, 0, -1]
+            cuts.append((nodes, gain, feature, last_bin, *(np.array(_apart(s)) for s in sides)))
+            if is_kept:
+                kept |= zip(nodes.tolist(), upto)
+        nodes, *cuts = (np.concatenate(parts, axis=-1) for parts in zip(*cuts))
+        chosen, children, sums = tree.cut(nodes, *cuts, rule)
         is_open = rule.may_split(sums, tree.nodes["depth"][children])
-
-        # A row's slot is twice its node's place, plus 1 if it goes right.
-        parents, slots = tree.nodes.take(nodes), 2 * chosen[:, None] + (0, 1)
-        own_bin = bins.take(rows * bins.shape[1] + parents["feature"].astype(np.intp).take(place))
-        slot = 2 * place + (own_bin > parents["last_left_bin"].astype(np.uint8).take(place))
-        is_leaf = np.ones(2 * len(nodes), bool)
-        is_leaf[slots[is_open]] = False
-        arrived = np.flatnonzero(is_leaf.take(slot))
-        reached[rows.take(arrived)] = (parents["left"][:, None] + (0, 1)).take(slot.take(arrived))
-
-        def rows_in(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            places = np.full(2 * len(nodes), -1)
-            places[wanted] = np.arange(len(wanted))
-            found = np.flatnonzero((places >= 0).take(slot))
-            return rows.take(found), places.take(slot.take(found))
-
-        open_pairs = np.flatnonzero(is_open.any(axis=1))
-        for start in range(0, len(open_pairs), _PAIRS_AT_ONCE):
-            # Only the lighter child is counted; the heavier one is its parent less its sibling.
-            pairs = open_pairs[start : start + _PAIRS_AT_ONCE]
-            lighter = sums[1, pairs].argmin(axis=1)
-            own, own_place = rows_in(slots[pairs, lighter])
-            counted = tally(bins.take(own, axis=0), terms.take(own, axis=1), own_place, len(pairs))
-            np.cumsum(counted, axis=3, out=counted)
-            light, heavy = (np.flatnonzero(is_open[pairs, side]) for side in (lighter, 1 - lighter))
-            which = np.concatenate([light, heavy])
-            below = counted.take(which, axis=1)
-            rest = below[:, len(light) :]
-            np.subtract(upto.take(chosen[pairs[heavy]], axis=1), rest, out=rest)
-            sides = pairs[which], np.concatenate([lighter[light], 1 - lighter[heavy]])
-            pending.append((children[sides], below, *rows_in(slots[sides])))
+        node = tree.descend(node, bins, starts)
+
+        sizes = _GLANCE * np.bincount(node[::_GLANCE], minlength=len(tree.nodes))[children]
+        counted, derived = _next_level(nodes[chosen], children, is_open, sizes, kept)
+        if sizes.sum() < 0.75 * len(rows):
+            reached[rows] = node
+            moving = np.flatnonzero(node >= len(tree.nodes) - children.size)
+            rows, node, has_terms = (pick(values, moving) for values in (rows, node, has_terms))
+            starts = rows * bins.shape[1]
+    reached[rows] = node
     return reached
+
+
+def _next_level(
+    parents: np.ndarray,
+    children: np.ndarray,
+    is_open: np.ndarray,
+    sizes: np.ndarray,
+    kept: dict[int, np.ndarray],
+) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
+    """The children to count, and the larger siblings of the first ones with their parents' sums."""
+    is_derived = is_open & (sizes >= _ROWS_WORTH_DERIVING)
+    is_derived &= sizes.argmax(axis=1)[:, None] == np.arange(2)
+    is_derived &= np.fromiter(map(kept.__contains__, parents.tolist()), bool)[:, None]
+    has_derived = is_derived[:, 0] | is_derived[:, 1]
+    counted = [children[is_derived[:, ::-1]], children[is_open & ~has_derived[:, None]]]
+    of_parents = map(kept.get, parents[has_derived].tolist())
+    return np.concatenate(counted), list(zip(children[is_derived].tolist(), of_parents))
+
+
+def _level_sums(
+    bins: np.ndarray,
+    paired: np.ndarray,
+    rows: np.ndarray,
+    place: np.ndarray,
+    counted: np.ndarray,
+    derived: Sequence[tuple[int, np.ndarray]],
+) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """A few nodes at a time, their paired sums up to each bin, and whether to keep those.
+
+    `place` says in which of the `counted` nodes each of `rows` is.
+    """
+    firsts = range(0, len(counted), _PAIRS_AT_ONCE)
+    ends = [len(rows)]
+    if len(firsts) > 1:
+        batch = (place // _PAIRS_AT_ONCE).astype(np.min_scalar_type(len(firsts)))
+        order, ends = batch.argsort(kind="stable"), np.bincount(batch, None, len(firsts)).cumsum()
+        rows, place = pick(rows, order), pick(place, order)
+    for first, start, end in zip(firsts, [0, *ends], ends):
+        nodes, siblings = (part[first : first + _PAIRS_AT_ONCE] for part in (counted, derived))
+        upto = np.empty((len(nodes) + len(siblings), bins.shape[1], N_BINS), complex)
+        sums, flat, own = upto[: len(nodes)], upto.ravel(), rows[start:end]
+        first_cell, own_terms = (place[start:end] - first) * upto[0].size, pick(paired, own)
+        sums.view(float).fill(0)
+        for feature, own_bins in enumerate(pick(bins, own).T):
+            np.add.at(flat[feature * N_BINS :], first_cell + own_bins, own_terms)
+        np.cumsum(sums, axis=2, out=sums)
+        for (_, of_parent), of_counted, rest in zip(siblings, sums, upto[len(nodes) :]):
+            np.subtract(of_parent, of_counted, out=rest)
+        nodes = np.concatenate([nodes, np.array([node for node, _ in siblings], np.intp)])
+        yield nodes, upto, bool(siblings) or len(own) >= _ROWS_WORTH_DERIVING * len(nodes)

@@ -29,6 +29,11 @@ def check_size(n_nodes: int) -> None:
         )
 
 
+def pick(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """`values[at]` for places known to be in range; without the check it is much faster."""
+    return values.take(at, axis=0, mode="wrap")
+
+
 @dataclass(frozen=True)
 class Tree:
     """A tree as one array per node field. Node 0 is the root, and a leaf is its own child."""
