@@ -3,10 +3,20 @@
 from unittest import mock
 
 import numpy as np
+import pytest
 
+from cuvee.learners import boosting
 from cuvee.learners.bins import N_BINS
+from cuvee.learners.boosting import BoostingParams, boosting_data
 from cuvee.learners.forest import ForestParams
 from cuvee.learners.growth import GrowthRule, grow_branch
+from tests.support import LEARNABLE_FEATURES as FEATURES
+from tests.support import learnable_rows
+
+
+@pytest.fixture(scope="module")
+def rows(spark):
+    return learnable_rows(spark, 1000)
 
 
 def watch(owner, name: str):
@@ -27,3 +37,10 @@ def test_only_cuts_that_part_a_nodes_rows_are_judged():
         tree, bins, _ = noise_tree()
     n_cuts = sum(call.args[1][0].size for call in merit.call_args_list) // 2
     assert n_cuts < len(tree.nodes) // 2 * bins.shape[1] * N_BINS / 2
+
+
+def test_trees_that_share_a_trunk_send_the_driver_one_histogram(rows):
+    with boosting_data(rows, rows, FEATURES) as data, watch(boosting._Fit, "add") as add:
+        data.fit(BoostingParams(8, max_rounds=4, rounds_per_trunk=4))
+    sizes = [len(call.args[2]) for call in add.call_args_list]
+    assert sizes == [2, 2, 2, 2 + 3 * len(FEATURES) * N_BINS]
