@@ -44,3 +44,11 @@ def test_trees_that_share_a_trunk_send_the_driver_one_histogram(rows):
         data.fit(BoostingParams(8, max_rounds=4, rounds_per_trunk=4))
     sizes = [len(call.args[2]) for call in add.call_args_list]
     assert sizes == [2, 2, 2, 2 + 3 * len(FEATURES) * N_BINS]
+
+
+def test_rounds_do_not_carry_the_plan_of_their_input(rows, monkeypatch):
+    monkeypatch.setattr(boosting, "ROUNDS_PER_UPDATE", 1)
+    with boosting_data(rows, rows, FEATURES) as data:
+        data.fit(BoostingParams(max_rounds=3))
+        plan = data.booster._cache.blocks.select("block")._jdf.queryExecution().toString()
+    assert "InMemoryRelation" in plan and "Exchange" not in plan
