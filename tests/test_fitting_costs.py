@@ -10,6 +10,7 @@ from cuvee.learners.bins import N_BINS
 from cuvee.learners.boosting import BoostingParams, boosting_data
 from cuvee.learners.forest import ForestParams
 from cuvee.learners.growth import GrowthRule, grow_branch
+from cuvee.models import trees
 from tests.support import LEARNABLE_FEATURES as FEATURES
 from tests.support import learnable_rows
 
@@ -52,3 +53,14 @@ def test_rounds_do_not_carry_the_plan_of_their_input(rows, monkeypatch):
         data.fit(BoostingParams(max_rounds=3))
         plan = data.booster._cache.blocks.select("block")._jdf.queryExecution().toString()
     assert "InMemoryRelation" in plan and "Exchange" not in plan
+
+
+def test_small_trees_score_alike_with_one_lookup_a_row():
+    grown, bins, _ = noise_tree(100)
+    tree = grown.to_tree(np.tile(np.arange(float(N_BINS)), (12, 1)))
+    tree.missing_left[::2] = False
+    matrix = np.where(bins % 7, bins, np.nan)
+    expected = trees.leaves_below(tree, 0, matrix)
+    with watch(trees, "pick") as pick:
+        assert (trees.leaf_sums([tree], matrix) == expected).all()
+    assert tree.depth() > 3 and pick.call_count == 1
