@@ -5,9 +5,11 @@ a large tree and gives 0 elsewhere, so the pieces with one `tree_no` add up to t
 moves them between tables, and a scoring task reads them a few at a time from the shared folder.
 """
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 from urllib.parse import unquote
 
 import numpy as np
@@ -67,7 +69,7 @@ class StoredEnsemble:
     def trees(self) -> tuple[Tree, ...]:
         """All pieces in memory, provided that they fit."""
         pieces, n_nodes = [], 0
-        for piece in self._each_piece():
+        for _, piece in self._each_piece():
             check_size(n_nodes := n_nodes + len(piece.value))
             pieces.append(piece)
         return tuple(pieces)
@@ -75,9 +77,12 @@ class StoredEnsemble:
     def probabilities(self, matrix: np.ndarray) -> np.ndarray:
         """The probability of label 1 for rows whose columns follow the signature."""
         sums, columns = np.zeros(len(matrix)), np.ascontiguousarray(matrix.T)
-        for piece in self._each_piece():
-            node, rows = _entrance(piece, columns)
-            sums[rows] += leaves_below(piece, node, pick(matrix, rows))
+        for _, own_pieces in itertools.groupby(self._each_piece(), itemgetter(0)):
+            on_path = {(): np.arange(len(matrix))}
+            for _, piece in own_pieces:
+                if piece.value.any():
+                    node, rows = _entrance(piece, columns, on_path)
+                    sums[rows] += leaves_below(piece, node, pick(matrix, rows))
         return sums / self.n_trees if self.learner == FOREST else sigmoid(sums)
 
     def prediction(self) -> Column:
@@ -91,9 +96,10 @@ class StoredEnsemble:
 
         return predict(self.signature.pack())
 
-    def _each_piece(self) -> Iterator[Tree]:
-        for batch in read_batches(self.files, ["nodes"]):
-            yield from read_trees(batch["nodes"], self.signature.names)
+    def _each_piece(self) -> Iterator[tuple[int, Tree]]:
+        for batch in read_batches(self.files, ["tree_no", "nodes"]):
+            pieces = read_trees(batch["nodes"], self.signature.names)
+            yield from zip(batch["tree_no"].to_pylist(), pieces)
 
 
 Ensemble = TreeEnsemble | StoredEnsemble
@@ -128,15 +134,23 @@ def _gathered(matrices: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(waiting)
 
 
-def _entrance(piece: Tree, columns: np.ndarray) -> tuple[int, np.ndarray]:
-    """Follow the splits that give 0 on one side; returns the node reached and the rows in it."""
+def _entrance(
+    piece: Tree, columns: np.ndarray, on_path: dict[tuple, np.ndarray]
+) -> tuple[int, np.ndarray]:
+    """Follow the splits that give 0 on one side; returns the node reached and the rows in it.
+
+    `on_path` remembers the rows behind each split, so that a tree's pieces share that work.
+    """
     is_leaf = piece.is_leaf()
     is_void = is_leaf & (piece.value == 0)
-    node, inside = 0, np.ones(columns.shape[1], bool)
+    node, path = 0, ()
     while not is_leaf[node] and (is_void[piece.left[node]] or is_void[piece.right[node]]):
-        values, threshold = columns[piece.feature[node]], piece.threshold[node]
-        goes_left = ~(values > threshold) if piece.missing_left[node] else values <= threshold
-        leads_left = is_void[piece.right[node]]
-        inside &= goes_left if leads_left else ~goes_left
-        node = piece.left[node] if leads_left else piece.right[node]
-    return node, np.flatnonzero(inside)
+        split = path, piece.feature[node], piece.threshold[node], piece.missing_left[node]
+        if (split, True) not in on_path:
+            rows = on_path[path]
+            goes_left = piece.goes_left(node, pick(columns[piece.feature[node]], rows))
+            on_path[split, True] = pick(rows, np.flatnonzero(goes_left))
+            on_path[split, False] = pick(rows, np.flatnonzero(~goes_left))
+        leads_left = bool(is_void[piece.right[node]])
+        node, path = piece.left[node] if leads_left else piece.right[node], (split, leads_left)
+    return node, on_path[path]

@@ -5,10 +5,10 @@ from unittest import mock
 import numpy as np
 import pytest
 
-from cuvee.learners import boosting
+from cuvee.learners import assembly, boosting
 from cuvee.learners.bins import N_BINS
 from cuvee.learners.boosting import BoostingParams, boosting_data
-from cuvee.learners.forest import ForestParams
+from cuvee.learners.forest import ForestParams, forest_data
 from cuvee.learners.growth import GrowthRule, grow_branch
 from cuvee.models import trees
 from tests.support import LEARNABLE_FEATURES as FEATURES
@@ -64,3 +64,17 @@ def test_small_trees_score_alike_with_one_lookup_a_row():
     with watch(trees, "pick") as pick:
         assert (trees.leaf_sums([tree], matrix) == expected).all()
     assert tree.depth() > 3 and pick.call_count == 1
+
+
+def test_the_pieces_of_a_tree_apply_each_split_above_them_once(rows, monkeypatch):
+    params = ForestParams(seed=1, n_estimators=1, min_leaf_rows=1)
+    with forest_data(rows, "id", FEATURES) as data:
+        whole = data.fit(params).model
+        monkeypatch.setattr(assembly, "MAX_FETCHED_LEAVES", 0)
+        pieced = data.fit(params, branch_rows=150).model
+    matrix = rows.select(*FEATURES).toPandas().to_numpy(float)
+    with watch(trees.Tree, "goes_left") as goes_left:
+        found = pieced.probabilities(matrix)
+    sizes = [len(call.args[2]) for call in goes_left.call_args_list]
+    assert len(pieced.trees) > 3 and sizes.count(len(matrix)) == 1
+    assert (found == whole.probabilities(matrix)).all()
