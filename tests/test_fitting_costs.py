@@ -1,5 +1,6 @@
 """Fitting and scoring spend work and memory only where these can change the result."""
 
+from dataclasses import replace
 from unittest import mock
 
 import numpy as np
@@ -10,6 +11,7 @@ from cuvee.learners.bins import N_BINS
 from cuvee.learners.boosting import BoostingParams, boosting_data
 from cuvee.learners.forest import ForestParams, forest_data
 from cuvee.learners.growth import GrowthRule, grow_branch
+from cuvee.learners.spread import Grower
 from cuvee.models import trees
 from tests.support import LEARNABLE_FEATURES as FEATURES
 from tests.support import learnable_rows
@@ -78,3 +80,19 @@ def test_the_pieces_of_a_tree_apply_each_split_above_them_once(rows, monkeypatch
     sizes = [len(call.args[2]) for call in goes_left.call_args_list]
     assert len(pieced.trees) > 3 and sizes.count(len(matrix)) == 1
     assert (found == whole.probabilities(matrix)).all()
+
+
+def test_a_level_updates_the_margins_of_only_the_rows_that_it_counts(spark, rows, monkeypatch):
+    n_updated, grow_trunks = spark.sparkContext.accumulator(0), Grower.grow_trunks
+
+    def counting(grower, *args):
+        def catch_up(key, own):
+            n_updated.add(len(own) * (key[1] == 1))
+            grower.catch_up(key, own)
+
+        grow_trunks(replace(grower, catch_up=catch_up), *args)
+
+    monkeypatch.setattr(Grower, "grow_trunks", counting)
+    with boosting_data(rows, rows, FEATURES, branch_rows=100) as data:
+        data.fit(BoostingParams(max_depth=2, max_rounds=2))
+    assert 0 < n_updated.value <= (data.n_train + data.n_val) / 2
