@@ -96,3 +96,11 @@ def test_a_level_updates_the_margins_of_only_the_rows_that_it_counts(spark, rows
     with boosting_data(rows, rows, FEATURES, branch_rows=100) as data:
         data.fit(BoostingParams(max_depth=2, max_rounds=2))
     assert 0 < n_updated.value <= (data.n_train + data.n_val) / 2
+
+
+def test_rows_leave_a_deep_tree_once_they_have_reached_a_leaf():
+    tree, bins, reached = noise_tree()
+    with watch(type(tree), "descend") as descend:
+        assert (tree.leaves_of(bins) == reached).all()
+    n_steps = sum(len(call.args[1]) * call.args[4] for call in descend.call_args_list)
+    assert 0 < n_steps < (tree.nodes["depth"][reached] + trees.LEVELS_AT_ONCE).sum()
