@@ -1,12 +1,13 @@
 """Cutting each feature into bins of about equal count, so that a row takes a byte per feature."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cuvee.functions.columns import column
 from cuvee.operators.quantiles import distribution, finite_readings
 
 N_BINS = 64
@@ -14,13 +15,32 @@ N_BINS = 64
 
 def bin_ranges(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Per group, `feature` and `bin`: its `low` and `high` value. The cuts are exact quantiles."""
-    spread = distribution(finite_readings(rows, features, keys), [*keys, "feature"])
+    if keys:
+        spread = distribution(finite_readings(rows, features, keys), [*keys, "feature"])
+    else:
+        spread = distribution(_counted_readings(rows, features), ["feature"], weight="n")
     own_bin = F.expr(f"(n_upto - n) * {N_BINS} div n_upto_final").alias("bin")
     return spread.groupBy(*keys, "feature", own_bin).agg(
         F.min("value").alias("low"), F.max("value").alias("high")
     )
 
 
+def _counted_readings(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """`finite_readings`, with the `n` equal ones of a batch as one row."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for feature, readings in zip(features, batch.columns):
+                own = readings.to_numpy(zero_copy_only=False)
+                values, n = np.unique(own[np.isfinite(own)], return_counts=True)
+                name = pa.repeat(feature, len(n))
+                yield pa.record_batch({"feature": name, "value": values, "n": n})
+
+    wide = rows.select(*(column(name).cast("double") for name in features))
+    numbered = wide.toDF(*(f"_{at}" for at in range(len(features))))
+    return numbered.mapInArrow(count, "feature string, value double, n bigint")
+
+
 def edge_table(ranges: pa.Table, features: Sequence[str]) -> np.ndarray:
     """One row of upper edges per feature, halfway between `bin_ranges` and padded with infinity."""
     ranges = ranges.sort_by("bin")

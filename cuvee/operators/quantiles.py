@@ -21,9 +21,13 @@ def finite_readings(
     return readings(rows, features, keep).where(is_finite(F.col("value")))
 
 
-def distribution(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group and distinct `value`: `n` rows have it, `n_upto` at most it, of `n_upto_final`."""
-    counts = values.groupBy(*keys, "value").agg(F.count("*").alias("n"))
+def distribution(values: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Per group and distinct `value`: `n` rows have it, `n_upto` at most it, of `n_upto_final`.
+
+    A column `weight` says for how many rows each of `values` stands.
+    """
+    n = F.sum(weight) if weight else F.count("*")
+    counts = values.groupBy(*keys, "value").agg(n.alias("n"))
     return with_running(counts, keys, ["value"], n_upto=running_sum(F.col("n")))
 
 

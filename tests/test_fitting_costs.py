@@ -5,8 +5,10 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cuvee.learners import assembly, boosting
+from cuvee.learners import bins as binning
 from cuvee.learners.bins import N_BINS
 from cuvee.learners.boosting import BoostingParams, boosting_data
 from cuvee.learners.forest import ForestParams, forest_data
@@ -104,3 +106,12 @@ def test_rows_leave_a_deep_tree_once_they_have_reached_a_leaf():
         assert (tree.leaves_of(bins) == reached).all()
     n_steps = sum(len(call.args[1]) * call.args[4] for call in descend.call_args_list)
     assert 0 < n_steps < (tree.nodes["depth"][reached] + trees.LEVELS_AT_ONCE).sum()
+
+
+def test_equal_readings_are_counted_before_spark_groups_them(spark):
+    x = F.when(F.col("id") % 11 > 1, F.col("id") % 7).when(F.col("id") % 11 == 1, float("nan"))
+    wide = spark.range(0, 5000, 1, 2).select(x.alias("x.y"), F.lit(None).cast("int").alias("gap"))
+    with watch(binning, "distribution") as distribution:
+        edges = binning.bin_edges(wide, wide.columns)
+    assert distribution.call_args.args[0].count() == 2 * 7
+    assert (edges == binning.matrix_edges(wide.toPandas().to_numpy(float))).all()
