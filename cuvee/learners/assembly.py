@@ -13,8 +13,7 @@ from cuvee.learners.blocks import each_record
 from cuvee.learners.growth import NODE, BinnedTree
 from cuvee.learners.spread import Trunk
 from cuvee.models.signature import Signature
-from cuvee.models.stored import PIECES, StoredEnsemble, in_tree_order
-from cuvee.models.trees import nodes_column
+from cuvee.models.stored import PACKED_PIECES, StoredEnsemble, in_tree_order, packed_piece
 from cuvee.session import small_frame
 
 # Trees that could have more leaves than this between them are not fetched from the executors.
@@ -46,15 +45,14 @@ def assemble(
             piece.nodes["value"] *= leaf_scale
             tree = piece.to_tree(edges)
             if part["node"] is None or tree.value[tree.is_leaf()].any():
-                tree_no = pa.array([part["tree_no"]], pa.int32())
-                nodes = nodes_column([tree], signature.names)
-                yield pa.record_batch({"tree_no": tree_no, "nodes": nodes})
+                yield packed_piece(part["tree_no"], tree)
 
     numbers = ({"tree_no": tree_no} for tree_no in range(len(trunks)))
     tops = small_frame(branches.sparkSession, numbers, "tree_no int, node int, content binary")
     parts = branches.where(F.col("tree_no") < len(trunks)).select(*tops.columns).union(tops)
-    pieces = in_tree_order(parts, F.length("content") / NODE.itemsize).mapInArrow(as_pieces, PIECES)
-    return StoredEnsemble.write(learner, signature, len(trunks), pieces)
+    ordered = in_tree_order(parts, F.length("content") / NODE.itemsize)
+    packed = ordered.mapInArrow(as_pieces, PACKED_PIECES)
+    return StoredEnsemble.write_packed(learner, signature, len(trunks), packed)
 
 
 def _on_its_path(top: BinnedTree, leaf: int, branch: np.ndarray) -> BinnedTree:

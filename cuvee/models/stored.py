@@ -3,6 +3,7 @@
 Such a model is a table of *pieces*. A piece is an ordinary tree that has the leaves of one part of
 a large tree and gives 0 elsewhere, so the pieces with one `tree_no` add up to that tree. Spark
 moves them between tables, and a scoring task reads them a few at a time from the shared folder.
+There each is *packed* into plain arrays, as every task would otherwise decode every node.
 """
 
 import itertools
@@ -27,6 +28,7 @@ from cuvee.models.trees import (
     check_size,
     feature_matrix,
     leaves_below,
+    nodes_column,
     pick,
     read_trees,
     sigmoid,
@@ -35,6 +37,7 @@ from cuvee.session import Scratch
 from cuvee.sources.tables import NODES_TYPE
 
 PIECES = f"tree_no int, nodes {NODES_TYPE}"
+PACKED_PIECES = "tree_no int, arrays binary"
 
 # Spark decodes a file's pieces all at once, so files are kept to about this many nodes.
 NODES_PER_FILE = 250_000
@@ -44,6 +47,16 @@ ROWS_PER_READING = 500_000
 
 _RECORDS_AT_ONCE = 8
 
+_ARRAYS = {
+    "threshold": np.dtype("<f8"),
+    "value": np.dtype("<f8"),
+    "feature": np.dtype("<i4"),
+    "left": np.dtype("<i4"),
+    "right": np.dtype("<i4"),
+    "missing_left": np.dtype(bool),
+}
+_NODE_BYTES = sum(kind.itemsize for kind in _ARRAYS.values())
+
 
 @dataclass(frozen=True)
 class StoredEnsemble:
@@ -59,11 +72,26 @@ class StoredEnsemble:
         cls, learner: str, signature: Signature, n_trees: int, pieces: DataFrame
     ) -> "StoredEnsemble":
         """Keep pieces that are `in_tree_order` in the shared folder."""
-        files = Scratch(pieces.sparkSession).hold(pieces.select("tree_no", "nodes")).inputFiles()
+        return cls.write_packed(learner, signature, n_trees, _packed(pieces, signature))
+
+    @classmethod
+    def write_packed(
+        cls, learner: str, signature: Signature, n_trees: int, packed: DataFrame
+    ) -> "StoredEnsemble":
+        """Keep packed pieces that are `in_tree_order` in the shared folder."""
+        files = Scratch(packed.sparkSession).hold(packed).inputFiles()
         return cls(learner, signature, n_trees, tuple(sorted(files, key=lambda f: (len(f), f))))
 
     def pieces(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(PIECES).parquet(*map(unquote, self.files))
+        """The pieces as tables store them, `in_tree_order`."""
+
+        def as_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tree_no, piece in _unpacked(batches):
+                nodes = nodes_column([piece], self.signature.names)
+                yield pa.record_batch({"tree_no": pa.array([tree_no], pa.int32()), "nodes": nodes})
+
+        packed = spark.read.schema(PACKED_PIECES).parquet(*map(unquote, self.files))
+        return in_tree_order(packed, F.length("arrays") / _NODE_BYTES).mapInArrow(as_nodes, PIECES)
 
     @property
     def trees(self) -> tuple[Tree, ...]:
@@ -97,14 +125,39 @@ class StoredEnsemble:
         return predict(self.signature.pack())
 
     def _each_piece(self) -> Iterator[tuple[int, Tree]]:
-        for batch in read_batches(self.files, ["tree_no", "nodes"]):
-            pieces = read_trees(batch["nodes"], self.signature.names)
-            yield from zip(batch["tree_no"].to_pylist(), pieces)
+        return _unpacked(read_batches(self.files, ["tree_no", "arrays"]))
 
 
 Ensemble = TreeEnsemble | StoredEnsemble
 
 
+def packed_piece(tree_no: int, piece: Tree) -> pa.RecordBatch:
+    """One row of `PACKED_PIECES`."""
+    arrays = b"".join(getattr(piece, name).astype(kind).tobytes() for name, kind in _ARRAYS.items())
+    return pa.record_batch({"tree_no": pa.array([tree_no], pa.int32()), "arrays": [arrays]})
+
+
+def _packed(pieces: DataFrame, signature: Signature) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, tree_no in enumerate(batch["tree_no"].to_pylist()):
+                (piece,) = read_trees(batch["nodes"][at : at + 1], signature.names)
+                yield packed_piece(tree_no, piece)
+
+    return pieces.select("tree_no", "nodes").mapInArrow(pack, PACKED_PIECES)
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Tree]]:
+    for batch in batches:
+        for tree_no, arrays in zip(batch["tree_no"].to_pylist(), batch["arrays"].to_pylist()):
+            fields, offset = {}, 0
+            for name, kind in _ARRAYS.items():
+                values = np.frombuffer(arrays, kind, len(arrays) // _NODE_BYTES, offset)
+                fields[name] = values.astype(np.intp) if kind.kind == "i" else values
+                offset += values.nbytes
+            yield tree_no, Tree(**fields)
+
+
 def in_tree_order(parts: DataFrame, n_nodes: Column | None = None) -> DataFrame:
     """Sort pieces, or other parts of trees with `n_nodes` each, into partitions of a file's size.
 

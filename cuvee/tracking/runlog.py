@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cuvee.models.stored import Ensemble, StoredEnsemble, in_tree_order
+from cuvee.models.stored import Ensemble, StoredEnsemble
 from cuvee.models.trees import TreeEnsemble, nodes_column
 from cuvee.operators.ordered import first_per_group
 from cuvee.operators.runs import abandoned_runs
@@ -149,8 +149,7 @@ class RunLog:
         """The runs' own rows are written last, so a finished run always has its model."""
         for run in runs:
             if isinstance(run.model, StoredEnsemble):
-                pieces = in_tree_order(run.model.pieces(self.spark))
-                self.append_models(pieces.withColumns(_model_columns(run)))
+                self.append_models(run.model.pieces(self.spark).withColumns(_model_columns(run)))
         models = [_model_rows(run) for run in runs if isinstance(run.model, TreeEnsemble)]
         if models:
             rows = self.spark.createDataFrame(pa.concat_tables(models), SCHEMAS["run_models"])

@@ -14,7 +14,7 @@ from cuvee.learners.boosting import BoostingParams, boosting_data
 from cuvee.learners.forest import ForestParams, forest_data
 from cuvee.learners.growth import GrowthRule, grow_branch
 from cuvee.learners.spread import Grower
-from cuvee.models import trees
+from cuvee.models import stored, trees
 from tests.support import LEARNABLE_FEATURES as FEATURES
 from tests.support import learnable_rows
 
@@ -115,3 +115,19 @@ def test_equal_readings_are_counted_before_spark_groups_them(spark):
         edges = binning.bin_edges(wide, wide.columns)
     assert distribution.call_args.args[0].count() == 2 * 7
     assert (edges == binning.matrix_edges(wide.toPandas().to_numpy(float))).all()
+
+
+@pytest.fixture(scope="module")
+def forests(rows):
+    """One forest, whole and in pieces."""
+    with forest_data(rows, "id", FEATURES) as data:
+        whole = data.fit(ForestParams(seed=1)).model
+        with mock.patch.object(assembly, "MAX_FETCHED_LEAVES", 0):
+            return whole, data.fit(ForestParams(seed=1), branch_rows=200).model
+
+
+def test_scoring_with_pieces_decodes_no_lists_of_nodes(rows, forests):
+    whole, pieced = forests
+    matrix = rows.select(*FEATURES).toPandas().to_numpy(float)
+    with mock.patch.object(stored, "read_trees", side_effect=AssertionError):
+        assert (pieced.probabilities(matrix) == whole.probabilities(matrix)).all()
