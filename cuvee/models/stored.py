@@ -158,13 +158,16 @@ def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Tree]]:
             yield tree_no, Tree(**fields)
 
 
-def in_tree_order(parts: DataFrame, n_nodes: Column | None = None) -> DataFrame:
+def in_tree_order(
+    parts: DataFrame, n_nodes: Column | None = None, total_nodes: int | None = None
+) -> DataFrame:
     """Sort pieces, or other parts of trees with `n_nodes` each, into partitions of a file's size.
 
-    The order fixes how a row's leaves add up, so predictions repeat to the last bit.
+    The order fixes how a row's leaves add up, so predictions repeat to the last bit. Knowing
+    `total_nodes` spares a pass over the parts.
     """
     n_nodes = F.size("nodes") if n_nodes is None else n_nodes
-    n_files = math.ceil((parts.agg(F.sum(n_nodes)).first()[0] or 1) / NODES_PER_FILE)
+    n_files = math.ceil((total_nodes or parts.agg(F.sum(n_nodes)).first()[0] or 1) / NODES_PER_FILE)
     return parts.repartitionByRange(n_files, "tree_no", n_nodes).sortWithinPartitions("tree_no")
 
 

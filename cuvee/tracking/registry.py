@@ -103,11 +103,11 @@ class Registry:
         if version.learner == PYTHON:
             return PythonModel.load(self.spark, version.tags["address"], version.signature)
         own = self.table("model_trees").where(F.col("version_id") == version.version_id)
-        n_nodes = sum(row[0] for row in own.select(F.size("nodes")).collect())
+        n_nodes = own.agg(F.sum(F.size("nodes"))).first()[0]
         if not n_nodes:
             raise NotFound(f"No trees saved for {version.model_name!r} {version.version_no}")
         if n_trees := int(version.tags.get(PIECED_TREES_TAG, 0)):
-            pieces = in_tree_order(own)
+            pieces = in_tree_order(own, total_nodes=n_nodes)
             return StoredEnsemble.write(version.learner, version.signature, n_trees, pieces)
         check_size(n_nodes)
         nodes = own.select("tree_no", "nodes").toArrow().sort_by("tree_no")["nodes"]
@@ -143,15 +143,15 @@ class StoredRegistry(Registry):
             if version.tags.get("run_id") == run_id:
                 return version
         saved = RunLog(self._warehouse).models().where(F.col("run_id") == run_id)
-        head = saved.where(F.col("tree_no") == 0).select("learner", "signature", "output").collect()
+        head = saved.where(F.col("tree_no") == 0).select("learner", "signature", "output").first()
         if not head:
             raise NotFound(f"Run {run_id} has saved no model")
-        signature = Signature.from_records(head[0].signature, head[0].output)
+        signature = Signature.from_records(head.signature, head.output)
         tags = {**(tags or {}), "run_id": run_id}
         n_rows, n_trees = saved.agg(F.count("*"), F.count_distinct("tree_no")).first()
         if n_rows > n_trees:
             saved, tags[PIECED_TREES_TAG] = in_tree_order(saved), str(n_trees)
-        version = _next_version(earlier, model_name, head[0].learner, tags, signature)
+        version = _next_version(earlier, model_name, head.learner, tags, signature)
         version_id = F.lit(version.version_id).cast("long")
         tree_id = F.xxhash64(version_id, "tree_no", "nodes")
         self._warehouse.table("model_trees").append(

@@ -15,6 +15,8 @@ from cuvee.learners.forest import ForestParams, forest_data
 from cuvee.learners.growth import GrowthRule, grow_branch
 from cuvee.learners.spread import Grower
 from cuvee.models import stored, trees
+from cuvee.tracking.registry import StoredRegistry
+from cuvee.tracking.runlog import Run, RunLog
 from tests.support import LEARNABLE_FEATURES as FEATURES
 from tests.support import learnable_rows
 
@@ -131,3 +133,19 @@ def test_scoring_with_pieces_decodes_no_lists_of_nodes(rows, forests):
     matrix = rows.select(*FEATURES).toPandas().to_numpy(float)
     with mock.patch.object(stored, "read_trees", side_effect=AssertionError):
         assert (pieced.probabilities(matrix) == whole.probabilities(matrix)).all()
+
+
+def test_the_registry_fetches_no_row_per_piece(warehouse, rows, forests):
+    whole, pieced = forests
+    RunLog(warehouse).record(run := Run("fit", model=pieced))
+    registry, collect, sizes = StoredRegistry(warehouse), type(rows).collect, []
+
+    def counting(frame):
+        sizes.append(len(fetched := collect(frame)))
+        return fetched
+
+    with mock.patch.object(type(rows), "collect", counting):
+        reloaded = registry.load(registry.register("m", run.run_id, "In pieces"))
+    matrix = rows.select(*FEATURES).toPandas().to_numpy(float)
+    assert max(sizes) == 1
+    assert (reloaded.probabilities(matrix) == whole.probabilities(matrix)).all()
