@@ -7,12 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cuvee.learners import assembly, boosting
+from cuvee.learners import assembly, boosting, forest
 from cuvee.learners import bins as binning
 from cuvee.learners.bins import N_BINS
 from cuvee.learners.boosting import BoostingParams, boosting_data
 from cuvee.learners.forest import ForestParams, forest_data
-from cuvee.learners.growth import GrowthRule, grow_branch
+from cuvee.learners.growth import GrowthRule, grow_branch, tally
 from cuvee.learners.spread import Grower
 from cuvee.models import stored, trees
 from cuvee.tracking.registry import StoredRegistry
@@ -149,3 +149,17 @@ def test_the_registry_fetches_no_row_per_piece(warehouse, rows, forests):
     matrix = rows.select(*FEATURES).toPandas().to_numpy(float)
     assert max(sizes) == 1
     assert (reloaded.probabilities(matrix) == whole.probabilities(matrix)).all()
+
+
+def test_a_forests_trunk_counts_only_the_smaller_of_two_large_siblings():
+    bins = np.arange(N_BINS, dtype=np.uint8).repeat(10)[:, None]
+    ones, trunk = np.ones(len(bins)), ForestParams(seed=1).trunk(0)
+    labels = (bins[:, 0] < 40) ^ (np.arange(len(bins)) % 10 == 0)
+    trunk.split(tally(bins, np.array([-ones * labels, ones, ones]), np.zeros(640, int), 1), 100)
+    assert [(trunk.tree.leaves_of(bins) == node).sum() for node in trunk.crowded] == [240]
+    assert not trunk.branches
+
+
+def test_draws_follow_the_poisson_table():
+    lots = np.random.default_rng(6).integers(2**64, size=100_000, dtype=np.uint64)
+    assert (forest._draws(lots) == forest._DRAWS_UP_TO.searchsorted(lots / 2.0**64)).all()
