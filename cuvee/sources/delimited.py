@@ -159,13 +159,16 @@ def folder_lines(
             "place": F.monotonically_increasing_id(),
         }
     )
+    # Spark gives a task to every few files, however small. Each reports to the driver and writes a
+    # file of its own, which passes the crowd of tasks on to every later job.
+    cores = folder.spark.sparkContext.defaultParallelism
+    placed = placed.coalesce(max(shuffle_width(text.sparkSession), cores))
     blocks = _block_headers(placed, block, folder)
     described = describe(F.col("file_path"))
     shift = F.coalesce("shift", F.raise_error("The second scan cut the files into other blocks"))
     # Spark sizes blocks by the number of cores, which may change between the two scans.
-    cores = str(folder.spark.sparkContext.defaultParallelism)
     with (
-        defaults(text.sparkSession, {"spark.sql.files.minPartitionNum": cores}),
+        defaults(text.sparkSession, {"spark.sql.files.minPartitionNum": str(cores)}),
         cached(_with_layout(blocks).withColumns(dict(described))) as headers,
     ):
         yield (

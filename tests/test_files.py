@@ -12,7 +12,7 @@ from cuvee.plans.ingest import (
     parsed_lines,
     restore_files,
 )
-from cuvee.session import defaults
+from cuvee.session import defaults, shuffle_width
 from cuvee.sources import delimited
 from cuvee.sources.folders import Folder
 from cuvee.sources.warehouse import Warehouse
@@ -70,6 +70,18 @@ def test_a_file_read_in_many_blocks_keeps_its_header_and_line_numbers(
     assert tuples(lines.select("line_no", "alcohol")) == [(n, n) for n in range(1, 3001)]
 
 
+def test_many_small_files_do_not_become_as_many_tasks(warehouse, tmp_path):
+    spark = warehouse.spark
+    n_tasks = max(shuffle_width(spark), spark.sparkContext.defaultParallelism)
+    for n in range(5 * n_tasks):
+        (tmp_path / f"file_id={n}.csv").write_text(f"alcohol\n{n}\n{n + 1}\n")
+    with defaults(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        lines = load_folder(warehouse, str(tmp_path))
+    expected = [(n, at + 1, n + at) for n in range(5 * n_tasks) for at in range(2)]
+    assert sorted(tuples(lines.select("file_id", "line_no", "alcohol"))) == expected
+    assert len(lines.inputFiles()) <= n_tasks
+
+
 def test_raw_lines_are_parsed_where_they_are_read(spark, tmp_path):
     (tmp_path / "a.csv").write_text("alcohol;quality\n9.5;6\n")
     folder = Folder(spark, str(tmp_path))
