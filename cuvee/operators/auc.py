Shuffle rare scores only once in sliced_auc

Symptom: sliced_auc wrote 248 MB and read 378 MB of shuffle for a 24 MB table of scores.
Evidence: Counting per slice and score wrote 130 MB only to turn 6.25 M rows into 5.81 M, as continuous scores seldom repeat; the sort read that twice and wrote another 111 MB.
Fix: With the new option stored=True, roc_auc counts only common scores ahead, found from a fixed number of hash buckets, and sends the other rows straight to the sort, where remaining ties are added up. The table is scanned four times instead of once.
Effect: at 1 GB of input CPU 706 -> 708 s, shuffle 2.09 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.77 GB, longest task 24 -> 33 s, peak JVM execution memory of a task 839 -> 604 MB; at 6 GB of input CPU 4548 -> 2955 s, shuffle 8.29 -> 5.61 GB, spill 3.74 -> 0.00 GB, read 1.24 -> 4.57 GB, longest task 69 -> 38 s, peak JVM execution memory of a task 1174 -> 872 MB; with hot keys, at 1 GB of input CPU 796 -> 675 s, shuffle 2.04 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.82 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 839 -> 570 MB.

@@ -18,6 +18,10 @@ from pyspark.sql.types import DecimalType, StructField, StructType
 
 from cuvee.functions.columns import column, quoted
 from cuvee.operators.ordered import running_sum, with_running
+from cuvee.session import checkpoint
+
+# Common scores are found by counting the rows in this many hash buckets, whatever the input's size.
+_SCORE_BUCKETS = 2**15
 
 
 def is_usable() -> Column:
@@ -41,6 +45,30 @@ def score_counts(
     )
 
 
+def _common_and_rare(scored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose score's bucket holds over twice its share of the rows, and all the others."""
+    bucket = F.pmod(F.xxhash64("prediction"), F.lit(_SCORE_BUCKETS))
+    sizes = checkpoint(scored.groupBy(bucket.alias("_bucket")).count())
+    share = sizes.agg(F.sum("count") / _SCORE_BUCKETS).scalar()
+    crowded = F.broadcast(sizes.where(F.col("count") > 2 * share).select("_bucket"))
+    in_bucket = bucket == F.col("_bucket")
+    return scored.join(crowded, in_bucket, "semi"), scored.join(crowded, in_bucket, "anti")
+
+
+def _as_counts(scored: DataFrame, keys: Sequence[str], tallies: Mapping[str, Column]) -> DataFrame:
+    """Each row by itself in the form of `score_counts`."""
+    conditions = {
+        "n_pos": is_usable() & (F.col("label") == 1),
+        "n_neg": is_usable() & (F.col("label") == 0),
+        **tallies,
+    }
+    ones = (F.when(holds, 1).otherwise(0).alias(name) for name, holds in conditions.items())
+    counts = scored.select(*keys, "prediction", *ones)
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    floating = [name for name, kind in counts.dtypes if kind in ("float", "double")]
+    return counts.withColumns({name: column(name) + 0 for name in floating})
+
+
 def _pairs(left: str, right: str) -> Column:
     """The product of two counts, which outgrows a bigint at a few billion rows."""
     return F.expr(f"CAST({left} AS DECIMAL(18, 0)) * CAST({right} AS DECIMAL(18, 0))")
@@ -68,12 +96,15 @@ def with_auc(folded: DataFrame) -> DataFrame:
     return folded.withColumn("auc", F.try_divide(F.col("points").cast("double"), possible))
 
 
-def auc_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group of `score_counts`: `n_pos`, `n_neg`, the exact `points` and `auc`."""
-    return with_auc(fold_parts(_fold_ranges(counts, keys), keys, "prediction"))
+def auc_of_counts(counts: DataFrame, keys: Sequence[str], distinct: bool = True) -> DataFrame:
+    """Per group of `score_counts`: `n_pos`, `n_neg`, the exact `points` and `auc`.
 
+    Unless `distinct`, a group may have several rows for one prediction.
+    """
+    return with_auc(fold_parts(_fold_ranges(counts, keys, distinct), keys, "prediction"))
 
-def _fold_ranges(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def _fold_ranges(counts: DataFrame, keys: Sequence[str], distinct: bool) -> DataFrame:
     """One part per group and range of scores, with the lowest `prediction` in it.
 
     A window would shuffle the ranges once more, so each is folded in the task that sorts it.
@@ -81,7 +112,7 @@ def _fold_ranges(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = None
-        for batch in filter(len, batches):
+        for batch in filter(len, batches if distinct else _add_up_ties(batches, order)):
             parts = _fold_runs(batch, keys, unfinished)
             unfinished = parts[-1:]
             yield parts[:-1]
@@ -93,6 +124,27 @@ def _fold_ranges(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(fold, schema)
 
 
+def _add_up_ties(
+    batches: Iterator[pa.RecordBatch], order: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Sorted counts with one row for each run of rows that are equal in `order`."""
+    unfinished = []
+    for batch in filter(len, batches):
+        counts = pa.concat_batches([*unfinished, batch])
+        is_edge = np.zeros(len(counts) + 1, bool)
+        for name in order:
+            is_edge[_run_ends(counts[name])] = True
+        starts = np.append(0, np.flatnonzero(is_edge[:-1]))
+        columns = [
+            values.take(starts) if name in order else np.add.reduceat(values.to_numpy(), starts)
+            for name, values in zip(counts.column_names, counts.columns)
+        ]
+        totals = pa.record_batch(columns, counts.schema)
+        unfinished = [totals[-1:]]
+        yield totals[:-1]
+    yield from unfinished
+
+
 def _fold_runs(
     counts: pa.RecordBatch, keys: Sequence[str], earlier: pa.RecordBatch | None
 ) -> pa.RecordBatch:
@@ -127,15 +179,28 @@ def _run_ends(values: pa.Array) -> np.ndarray:
 
 
 def roc_auc(
-    scored: DataFrame, keys: Sequence[str], tallies: Mapping[str, Column] | None = None
+    scored: DataFrame,
+    keys: Sequence[str],
+    tallies: Mapping[str, Column] | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """The exact AUC of `prediction` against `label` per group: `n_pos`, `n_neg` and `auc`.
 
     Rows that are not usable stay out of these three but keep their group in the result. Each of
     `tallies` adds a column that counts the rows meeting a condition, in the same pass.
+
+    `stored` says that the rows are cheap to read again and the same each time, as in a table. Only
+    common scores are then counted before the sort: for the others that shuffle would merge next to
+    nothing. It takes several scans instead of one, and the result is the same.
     """
-    extra = {name: F.count_if(condition) for name, condition in (tallies or {}).items()}
-    areas = auc_of_counts(score_counts(scored, keys, extra), keys)
+    tallies = tallies or {}
+    extra = {name: F.count_if(condition) for name, condition in tallies.items()}
+    if stored:
+        common, rare = _common_and_rare(scored)
+        counts = score_counts(common, keys, extra).unionByName(_as_counts(rare, keys, tallies))
+    else:
+        counts = score_counts(scored, keys, extra)
+    areas = auc_of_counts(counts, keys, distinct=not stored)
     return areas.select(*keys, *extra, "n_pos", "n_neg", "auc")
 
 
@@ -147,10 +212,12 @@ def by_slice(rows: DataFrame, slice_columns: Sequence[str], keep: Sequence[str])
     )
 
 
-def sliced_auc(scored: DataFrame, keys: Sequence[str], slice_columns: Sequence[str]) -> DataFrame:
-    """`roc_auc` for every value of each slice column, null included, in one scan."""
+def sliced_auc(
+    scored: DataFrame, keys: Sequence[str], slice_columns: Sequence[str], stored: bool = False
+) -> DataFrame:
+    """`roc_auc` for every value of each slice column, null included, in shared scans."""
     slices = by_slice(scored.where(is_usable()), slice_columns, [*keys, "label", "prediction"])
-    return roc_auc(slices, [*keys, "slice_column", "slice_value"])
+    return roc_auc(slices, [*keys, "slice_column", "slice_value"], stored=stored)
 
 
 def roc_curve(scored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -40,7 +40,8 @@ def operating_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliced_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version's AUC by colour, by lab and by winery."""
-    return auc.sliced_auc(_scored(spark, data_dir), BY_VERSION, ["is_red", "lab", "winery_id"])
+    slices = ["is_red", "lab", "winery_id"]
+    return auc.sliced_auc(_scored(spark, data_dir), BY_VERSION, slices, stored=True)
 
 
 def threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

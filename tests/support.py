@@ -60,6 +60,21 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """How many rows each shuffle in the plan writes when it is run, most first."""
+
+    def below(node) -> Iterator[int]:
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for at in range(node.children().size()):
+            yield from below(node.children().apply(at))
+
+    rows.collect()
+    return sorted(below(rows._jdf.queryExecution().executedPlan().executedPlan()), reverse=True)
+
+
 def duckdb_result(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):

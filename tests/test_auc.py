@@ -10,7 +10,7 @@ from cuvee.operators.comparison import paired_auc_difference, promotion_verdicts
 from cuvee.operators.prepare import union_sources
 from cuvee.queries import evaluation
 from cuvee.session import defaults
-from tests.support import NAN, frame, pairwise_auc, tuples
+from tests.support import INF, NAN, frame, pairwise_auc, shuffled_rows, tuples
 
 SCORED = "model string, label int, prediction double"
 
@@ -84,6 +84,41 @@ def test_groups_may_be_keyed_by_nested_and_missing_values(spark):
     assert dict(result.collect()) == {None: 0.75, "a": 0.0}
 
 
+def test_slices_shuffle_a_rare_score_once_and_a_common_one_only_as_counts(spark, tmp_path):
+    n_rare, n_common = 150_000, 50_000
+    spark.range(n_rare + n_common, numPartitions=1).selectExpr(
+        "1L AS version_id",
+        "id % 5 AS winery_id",
+        "string(id % 3) AS lab",
+        "int(id % 2) AS is_red",
+        "int(id % 7 = 0) AS label",
+        f"if(id < {n_rare}, sin(id), 0) AS prediction",
+    ).write.parquet(str(tmp_path / "scored_rows.parquet"))
+    assert sum(shuffled_rows(evaluation.sliced_auc(spark, str(tmp_path)))) < 1.1 * 3 * n_rare
+
+
+@pytest.mark.parametrize("n", [0, 1, 600])
+def test_stored_scores_give_the_same_areas_on_odd_rows(spark, monkeypatch, n):
+    monkeypatch.setattr(auc, "_SCORE_BUCKETS", 16)
+    random = np.random.default_rng(6)
+    choices = (
+        [None, 0.0, -0.0, NAN],
+        [None, "", "a", "A"],
+        [0, 0, 0, 1, 1, 2, None],
+        [*[0.5] * 12, 0.0, -0.0, INF, -INF, NAN, None, *random.random(12)],
+    )
+    rows = [[values[random.integers(len(values))] for values in choices] for _ in range(n)]
+    scored = frame(spark, "key double, lab string, label int, prediction double", rows + rows[:50])
+
+    def results(stored: bool) -> list[list[tuple]]:
+        sliced = auc.sliced_auc(scored, ["key"], ["lab"], stored)
+        tallied = auc.roc_auc(scored, ["key"], {"n_blank": F.col("lab") == ""}, stored)
+        return [tuples(own.withColumn("key", F.expr("string(key)"))) for own in (sliced, tallied)]
+
+    with defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert results(stored=True) == results(stored=False)
+
+
 def test_trillions_of_rows_do_not_overflow(spark):
     n = 10**12
     counts = frame(
