Walk trees with flat lookups in explain_predictions

Symptom: explain_predictions took 1174 CPU seconds per GB, 938 of them in Python.
Evidence: The stage that computes Shapley values took 37 task seconds, only 6 of them in the JVM. Its tree walk restacked and masked a four-row matrix of 64-bit values several times per level, and prepared each tree anew for every part of a batch.
Fix: Paths are separate arrays with masks no wider than the features need, selected by position through lookups made once per tree and batch. The sums keep their order, so the contributions are unchanged.
Effect: at 1 GB of input CPU 532 -> 434 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2901 -> 1720 s, shuffle 2.80 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 58 -> 36 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 676 -> 410 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 43 -> 21 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -8,7 +8,8 @@ numbers.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuvee.models.stored import Ensemble
-from cuvee.models.trees import FOREST, Tree, feature_matrix, leaf_sums
+from cuvee.models.trees import FOREST, Tree, feature_matrix, leaf_sums, pick
 from cuvee.operators.quantiles import distribution, finite_readings
 
 # Contributions of a smaller magnitude are rounding errors and are given as 0.
@@ -34,33 +35,63 @@ def typical_row(rows: DataFrame, features: Sequence[str]) -> dict[str, float]:
     return {name: medians.get(name, math.nan) for name in features}
 
 
-def _reachable_leaves(tree: Tree, matrix: np.ndarray, typical: np.ndarray) -> Iterator[np.ndarray]:
-    """Rows of (row, leaf, features that must be the row's, features that must be the typical ones).
+class _Paths(NamedTuple):
+    """Rows at nodes, with the features that must be their `own` to get there.
 
-    The two sets are bit masks. A path forks only where the row and the typical one part ways.
+    The features in `others` must be the typical row's. The two sets are bit masks.
     """
 
-    def child(nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
-        left = np.where(np.isnan(values), tree.missing_left[nodes], values <= tree.threshold[nodes])
-        return np.where(left, tree.left[nodes], tree.right[nodes])
-
-    is_leaf = tree.is_leaf()
-    typical_child = child(np.arange(len(is_leaf)), typical[tree.feature])
-    paths = np.zeros((4, len(matrix)), np.int64)
-    paths[0] = np.arange(len(matrix))
-    while paths.size:
-        arrived = is_leaf[paths[1]]
-        yield paths[:, arrived]
-        rows, nodes, own, others = paths[:, ~arrived]
-        feature = tree.feature[nodes]
-        own_way, typical_way = child(nodes, matrix[rows, feature]), typical_child[nodes]
-        bit = np.where(own_way != typical_way, 1 << feature, 0)
-        paths = np.hstack(
-            [
-                np.array([rows, own_way, own | bit, others])[:, others & bit == 0],
-                np.array([rows, typical_way, own, others | bit])[:, bit & ~own != 0],
-            ]
-        )
+    rows: np.ndarray
+    nodes: np.ndarray
+    own: np.ndarray
+    others: np.ndarray
+
+    def where(self, condition: np.ndarray) -> "_Paths":
+        (at,) = condition.nonzero()
+        return _Paths(*(pick(field, at) for field in self))
+
+
+def _joined(parts: Iterable[_Paths]) -> _Paths:
+    return _Paths(*map(np.concatenate, zip(*parts)))
+
+
+class _Ways:
+    """The lookups for walking a tree, which are the same for all rows."""
+
+    def __init__(self, tree: Tree, typical: np.ndarray):
+        self.tree = tree
+        typical_left = self._goes_left(np.arange(len(tree.value)), typical[tree.feature])
+        self.typical_child = np.where(typical_left, tree.left, tree.right)
+        self.bit = (1 << tree.feature).astype(np.min_scalar_type(2 ** len(typical) - 1))
+        self.is_leaf = tree.is_leaf()
+        self._children = np.column_stack([tree.right, tree.left]).ravel()
+
+    def child(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return pick(self._children, 2 * nodes + self._goes_left(nodes, values))
+
+    def _goes_left(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
+        left, gaps = values <= pick(self.tree.threshold, nodes), np.isnan(values).nonzero()
+        left[gaps] = self.tree.missing_left[nodes[gaps]]
+        return left
+
+
+def _reachable_leaves(ways: _Ways, matrix: np.ndarray) -> Iterator[_Paths]:
+    """The paths to leaves. A path forks only where the row and the typical one part ways."""
+    values, no_features = matrix.ravel(), np.zeros(len(matrix), ways.bit.dtype)
+    paths = _Paths(np.arange(len(matrix)), np.zeros(len(matrix), np.intp), no_features, no_features)
+    while len(paths.rows):
+        arrived = pick(ways.is_leaf, paths.nodes)
+        if arrived.any():
+            yield paths.where(arrived)
+            paths = paths.where(~arrived)
+        rows, nodes, own, others = paths
+        places = rows * matrix.shape[1] + pick(ways.tree.feature, nodes)
+        own_way = ways.child(nodes, pick(values, places))
+        typical_way = pick(ways.typical_child, nodes)
+        bit = pick(ways.bit, nodes) * (own_way != typical_way)
+        with_row = _Paths(rows, own_way, own | bit, others).where(others & bit == 0)
+        with_typical = _Paths(rows, typical_way, own, others | bit).where(bit & ~own != 0)
+        paths = _joined([with_row, with_typical])
 
 
 def shapley_values(trees: Sequence[Tree], matrix: np.ndarray, typical: np.ndarray) -> np.ndarray:
@@ -70,19 +101,24 @@ def shapley_values(trees: Sequence[Tree], matrix: np.ndarray, typical: np.ndarra
     chance = np.array(
         [[a and 1 / (a * math.comb(a + b, a)) for b in range(width + 1)] for a in range(width + 1)]
     )
+    gained, lost = chance.ravel(), chance.T.ravel()
     values = np.zeros((width, len(matrix)))
-    for tree in trees:
+
+    def add_shares(tree: Tree) -> None:
+        features, ways = np.unique(tree.feature).tolist(), _Ways(tree, typical)
         step = max(_PATHS_AT_ONCE // min(len(tree.value), 2**width), 1)
         for start in range(0, len(matrix), step):
             part, shares = matrix[start : start + step], values[:, start : start + step]
-            rows, leaves, own, others = np.hstack(list(_reachable_leaves(tree, part, typical)))
-            n_own, n_others = np.bitwise_count(own), np.bitwise_count(others)
-            gained, lost = chance[n_own, n_others], chance[n_others, n_own]
-            for masks, weight in ((own, gained), (others, -lost)):
-                worth = tree.value[leaves] * weight
-                for feature in np.unique(tree.feature):
-                    has = np.flatnonzero(masks >> feature & 1)
-                    shares[feature] += np.bincount(rows[has], worth[has], len(part))
+            rows, leaves, own, others = _joined(_reachable_leaves(ways, part))
+            sizes = np.bitwise_count(own) * np.intp(width + 1) + np.bitwise_count(others)
+            for masks, weights in ((own, gained), (others, -lost)):
+                worth = pick(tree.value, leaves) * pick(weights, sizes)
+                for feature in features:
+                    (has,) = (masks & (1 << feature) != 0).nonzero()
+                    shares[feature] += np.bincount(pick(rows, has), pick(worth, has), len(part))
+
+    for tree in trees:
+        add_shares(tree)
     return values.T
 
 

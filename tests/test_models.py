@@ -1,4 +1,6 @@
+import itertools
 import math
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -8,8 +10,8 @@ from pyspark.sql import functions as F
 from cuvee.models import python_model, trees
 from cuvee.models.signature import Signature, SignatureError
 from cuvee.models.trees import BOOSTED, FOREST, TreeEnsemble
-from cuvee.operators import scoring
-from cuvee.operators.explaining import explain, typical_row
+from cuvee.operators import explaining, scoring
+from cuvee.operators.explaining import explain, shapley_values, typical_row
 from cuvee.operators.labels import current_reports
 from cuvee.queries.preparation import preprocess_samples
 from cuvee.queries.scoring import champion_model, explain_predictions, permutation_importance
@@ -149,6 +151,59 @@ def test_contributions_of_a_small_forest_worked_out_by_hand(spark, nodes):
     ]
 
 
+def test_rows_with_repeated_or_null_ids_or_no_values_are_all_explained(spark, nodes):
+    model, typical = TreeEnsemble.from_nodes(FOREST, SIGNATURE, nodes), {"x": 0.0, "y": 0.0}
+    rows = frame(spark, "id int, x double, y int", [(1, 2, 1), (1, 2, 1), (None, NAN, None)])
+    assert tuples(explain(rows, ["id"], model, typical)) == [
+        *((None, feature, 0.25, 0) for feature in "xy"),
+        *[(1, "x", 0.25, 0.1875)] * 2,
+        *[(1, "y", 0.25, 0.0625)] * 2,
+    ]
+    assert tuples(explain(rows.limit(0), ["id"], model, typical)) == []
+
+
+def random_tree(random: np.random.Generator, features: list[int]) -> trees.Tree:
+    """A full tree of six levels, whose paths split on a feature more than once."""
+    at = np.arange(127)
+    inner = at < 63
+    return trees.Tree(
+        feature=random.choice(features, len(at)) * inner,
+        threshold=random.integers(-2, 3, len(at)).astype(float),
+        missing_left=random.random(len(at)) < 0.5,
+        left=np.where(inner, 2 * at + 1, at),
+        right=np.where(inner, 2 * at + 2, at),
+        value=random.normal(size=len(at)) * ~inner,
+    )
+
+
+@pytest.mark.parametrize("width", [3, 8, 9, 16, 17, 33, 63])
+def test_shares_equal_the_average_gain_over_all_orders_at_any_width(width):
+    random, used = np.random.default_rng(width), [0, width // 2, width - 1]
+    forest = [random_tree(random, used) for _ in range(2)]
+    matrix = random.choice([-INF, -2, -1, 0, 1, 2, INF, NAN], (200, width))
+    typical = np.append(NAN, np.zeros(width - 1))
+    expected = np.zeros(matrix.shape)
+    for order in itertools.permutations(used):
+        mixed = np.tile(typical, (len(matrix), 1))
+        for feature in order:
+            before = trees.leaf_sums(forest, mixed)
+            mixed[:, feature] = matrix[:, feature]
+            expected[:, feature] += (trees.leaf_sums(forest, mixed) - before) / 6
+    assert np.allclose(shapley_values(forest, matrix, typical), expected, rtol=0, atol=1e-12)
+    assert shapley_values(forest, matrix[:0], typical).shape == (0, width)
+
+
+def test_a_tree_is_prepared_once_however_many_parts_the_rows_come_in(monkeypatch):
+    random = np.random.default_rng(0)
+    arguments = [random_tree(random, [0, 1, 2])], random.normal(size=(100, 3)), np.zeros(3)
+    whole = shapley_values(*arguments)
+    monkeypatch.setattr(explaining, "_PATHS_AT_ONCE", 64)
+    is_leaf = mock.create_autospec(trees.Tree.is_leaf, side_effect=trees.Tree.is_leaf)
+    monkeypatch.setattr(trees.Tree, "is_leaf", is_leaf)
+    assert np.array_equal(shapley_values(*arguments), whole)
+    assert is_leaf.call_count == 1
+
+
 @pytest.mark.parametrize("tables", ["tiny_dir", "awkward_dir"])
 def test_contributions_equal_the_average_over_all_subsets(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
