@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cuvee.operators import auc
+from cuvee.operators import auc, comparison
 from cuvee.operators.bootstrap import bootstrap_auc, resampled_counts
 from cuvee.operators.comparison import paired_auc_difference, promotion_verdicts
 from cuvee.operators.prepare import union_sources
@@ -220,6 +220,81 @@ def test_versions_that_order_wines_alike_differ_by_exactly_nothing(spark):
     assert result.champion_auc == result.challenger_auc
 
 
+def test_pairs_are_shuffled_once_per_role(spark):
+    pairs = spark.range(40_000).selectExpr(
+        "'m' AS model_name",
+        "id AS row_id",
+        "int(id % 5 = 0) AS label",
+        "sin(id) AS champion",
+        "cos(id) AS challenger",
+    )
+    assert sum(shuffled_rows(paired_auc_difference(pairs))) < 2.1 * 40_000
+
+
+def test_a_score_that_most_pairs_share_is_spread_over_tasks(spark, monkeypatch):
+    with_points, largest = comparison._with_points, []
+
+    def watched(*arguments):
+        placed = with_points(*arguments)
+        tasks = placed.withColumn("task", F.spark_partition_id()).toPandas().task
+        largest.append(tasks.value_counts().max())
+        return placed
+
+    monkeypatch.setattr(comparison, "_with_points", watched)
+    pairs = spark.range(100_000).selectExpr(
+        "'m' AS model_name",
+        "int(id % 7 = 0) AS label",
+        "if(id % 5 = 0, sin(id), 0.5) AS champion",
+        "if(id % 5 = 1, cos(id), double('Infinity')) AS challenger",
+    )
+    paired_auc_difference(pairs)
+    assert max(largest) < 100_000 / 3
+
+
+def compared_pair_by_pair(pairs: np.ndarray) -> tuple:
+    """Class sizes, both AUCs and the standard error for rows of (label, champion, challenger)."""
+    labels, *versions = pairs.T
+    old, new = (
+        (own[labels == 1, None] > own[labels == 0])
+        + (own[labels == 1, None] == own[labels == 0]) / 2
+        for own in versions
+    )
+    gains = [(new - old).mean(axis) for axis in (0, 1)]
+    variance = sum(gain.var(ddof=1) / len(gain) for gain in gains)
+    return *old.shape, old.mean(), new.mean(), variance**0.5
+
+
+@pytest.mark.parametrize("band_size", [1, 25, 10_000])
+def test_paired_difference_on_odd_rows_however_scores_are_cut(spark, monkeypatch, band_size):
+    monkeypatch.setattr(comparison, "_PAIRS_PER_SALT", band_size)
+    random = np.random.default_rng(7)
+    labels = random.choice([0, 0, 0, 1, 1, 2, None], 500).tolist()
+    tied = [0.0, -0.0, -5e-324, 0.3, 0.1 + 0.2, np.finfo(float).max, INF, -INF, NAN, None]
+    scores = {
+        1: random.choice(tied, 500).tolist(),
+        2: random.choice([*tied * 20, *random.normal(size=200)], 500).tolist(),
+        3: random.random(500).tolist(),
+    }
+    rows = [(v, *row) for v, own in scores.items() for row in zip(range(500), labels, own)]
+    ddl = "version_id int, row_id int, label int, prediction double"
+    aliases = {"tied": (1, 2), "smooth": (2, 3), "itself": (3, 3)}
+    unpaired = {None: (1, 3), "no champion": (None, 2), "no challenger": (3, None), "new": (1, 4)}
+    models = frame(
+        spark,
+        "model_name string, champion_id int, challenger_id int",
+        [(name, *ids) for name, ids in (aliases | unpaired).items()],
+    )
+
+    def expected(name: str):
+        pairs = np.array([labels, *(scores[version] for version in aliases[name])], float).T
+        usable = (pairs[:, 0] < 2) & ~np.isnan(pairs).any(axis=1)
+        return pytest.approx(compared_pair_by_pair(pairs[usable]), rel=1e-12)
+
+    pairs = comparison.paired_scores(frame(spark, ddl, rows + rows[::3]), models)
+    found = [(row[0], row[1:]) for row in tuples(paired_auc_difference(pairs))]
+    assert found == [(name, expected(name)) for name in sorted(aliases)]
+
+
 def test_promotion_rules(spark):
     good, fair, poor, unscored = 1, 2, 3, 4
     scores = {good: [0.1, 0.9], fair: [0.5, 0.5], poor: [0.9, 0.1]}
