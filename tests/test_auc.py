@@ -220,6 +220,20 @@ def test_versions_that_order_wines_alike_differ_by_exactly_nothing(spark):
     assert result.champion_auc == result.challenger_auc
 
 
+def test_scores_that_cannot_pair_up_are_not_shuffled(spark):
+    scored = spark.range(3000).selectExpr(
+        "id % 3 AS version_id", "id DIV 3 AS row_id", "1 AS label", "id / 3000 AS prediction"
+    )
+    models = frame(
+        spark,
+        "model_name string, champion_id bigint, challenger_id bigint",
+        [("two rows", 0, None), ("two rows", None, 1), (None, 0, 1), ("unchallenged", 2, None)],
+    )
+    pairs = comparison.paired_scores(scored.where("version_id = 2 OR row_id < 10"), models)
+    assert sum(shuffled_rows(pairs)) < 100
+    assert dict(pairs.groupBy("model_name").count().collect()) == {"two rows": 10, None: 10}
+
+
 def test_pairs_are_shuffled_once_per_role(spark):
     pairs = spark.range(40_000).selectExpr(
         "'m' AS model_name",
